@@ -22,27 +22,28 @@ def decode(responses: DataFrame, element: DataType) -> DataFrame:
     - `item_count`: their number, or 0.
     - `next_cursor`: the cursor to follow; null for a failure and where the scan ends.
     """
-    envelope = struct(data=ArrayType(element), pagination=struct(cursor=TEXT))
-    # `from_json` ignores whatever follows the first value. Inside a wrapper, such a tail keeps the
-    # parser from reaching the member `closed`.
-    wrapped = F.concat(F.lit('{"envelope":'), "body", F.lit(',"closed":true}'))
-    wrapper = struct(envelope=envelope, closed=BooleanType(), flawed=TEXT)
+    envelope = struct(data=ArrayType(element), pagination=struct(cursor=TEXT), last=BooleanType())
+    # `from_json` ignores whatever follows the first value. In a list with a known last element,
+    # such a tail is an error or changes the length.
+    listed = F.concat(F.lit('{"parts":['), "body", F.lit(',{"last":true}]}'))
+    parsed = F.from_json(listed, struct(parts=ArrayType(envelope), flawed=TEXT), _STRICT_JSON)
     # `flawed` marks bad syntax and a value of an unexpected type alike. Only those few bodies are
     # parsed again, to tell the two apart.
     is_good = F.expr(
-        "(http_status = 200 AND closed AND envelope IS NOT NULL"
-        " AND (flawed IS NULL OR try_parse_json(body) IS NOT NULL)) IS TRUE"
+        """(http_status = 200 AND size(parts) = 2 AND get(parts, 0) IS NOT NULL
+            AND get(parts, 1).last AND (flawed IS NULL OR try_parse_json(body) IS NOT NULL))
+           IS TRUE"""
     )
-    data = F.expr("CASE WHEN is_good THEN envelope.data END")
+    content = F.when(F.col("is_good"), F.get("parts", 0))
     return (
         # A generator's output is computed once, however many filters and columns use it.
-        responses.select("*", F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON))))
+        responses.select("*", F.inline(F.array(parsed)))
         .withColumn("is_good", is_good)
         .select(
             *[name for name in responses.columns if name != "body"],
             "is_good",
-            data.alias("data"),
-            F.coalesce(F.array_size(data), F.lit(0)).alias("item_count"),
-            F.when(F.col("is_good"), or_null("envelope.pagination.cursor")).alias("next_cursor"),
+            content["data"].alias("data"),
+            F.coalesce(F.array_size(content["data"]), F.lit(0)).alias("item_count"),
+            or_null(content["pagination"]["cursor"]).alias("next_cursor"),
         )
     )

@@ -78,7 +78,6 @@ def promote(
         history = history.where(_capture_date().isin(list(dates)))
     typed = Location.of(typed)
     rows = usable(history).select("capture_date", *OBSERVATION.names)
-    promoted = replace_dates(rows, typed, "capture_date", dates or ())
     unusable = rejects(history).withColumn("capture_date", _capture_date())
-    replace_dates(unusable, quarantine, "capture_date", promoted.union(dates or ()))
+    replace_dates({typed: rows, quarantine: unusable}, "capture_date", dates or ())
     return history.sparkSession.read.schema(rows.schema).parquet(typed.uri).select(rows.columns)

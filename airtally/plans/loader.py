@@ -10,6 +10,7 @@ import json
 import logging
 from dataclasses import dataclass, field
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,15 @@ class Staging:
 
     def ensure(self) -> None:
         """Create the database and the table unless they exist."""
+        if not self.spark.catalog.tableExists(self.name):
+            self._create()
+            return
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name})
+        found = json.loads(described.first()[0])["location"]
+        if unquote(Location.of(found).path) != unquote(self.loads.location.path):
+            raise ValueError(f"{self.name} exists with another location: {found}")
+
+    def _create(self) -> None:
         if database := self.name.rpartition(".")[0]:
             statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)"
             arguments = {"database": database}
@@ -119,10 +129,10 @@ class Staging:
         with self.loads.new_batch(number) as batch:
             records.where("malformed IS NULL").drop("malformed").write.parquet(batch.uri)
             found = tally.get
-            if flawed_files := sorted(found["flawed_files"]):
+            if flawed_files := set(found["flawed_files"]):
                 if strict:
                     raise MalformedRecordsError(
-                        f"{found['rejected']} malformed records, the first in {flawed_files[0]}"
+                        f"{found['rejected']} malformed records, the first in {min(flawed_files)}"
                     )
                 rejects = snapshot_files(self.spark, folder, flawed_files).rejects()
                 self.quarantine.append(rejects, number)

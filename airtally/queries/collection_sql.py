@@ -7,6 +7,24 @@ _EXPECTED_FIELDS = str([field.name for field in ITEM_FIELDS.values()])
 
 COLLECT_SNAPSHOTS = f"WITH RECURSIVE {CHAINS} SELECT * FROM collected"
 
+# A scan gives up on a cursor after three attempts, even if a later one was recorded as good.
+COLLECT_LIVE_FEED = f"""
+WITH RECURSIVE {CHAINS},
+reached AS (
+    SELECT * FROM chain QUALIFY max(attempt) OVER (PARTITION BY run_id ORDER BY page_no) <= 3),
+scans AS (
+    SELECT run_id, count(page_no) AS page_count, coalesce(sum(attempt), 0) AS answered_requests,
+           CAST(coalesce(sum(reached.item_count), 0) AS BIGINT) AS item_count,
+           CASE WHEN count(page_no) = runs.page_count THEN run_state ELSE 'broken' END AS run_state,
+           coalesce(arg_max(next_cursor, page_no), '') AS last_cursor
+    FROM runs LEFT JOIN reached USING (run_id) GROUP BY run_id, runs.page_count, runs.run_state)
+SELECT run_id, run_state,
+       CAST(answered_requests + IF(run_state = 'broken', 3, 0) AS BIGINT) AS requests,
+       requests - page_count AS failures, page_count, item_count,
+       CASE WHEN run_state = 'broken' THEN last_cursor END AS resume_cursor
+FROM scans
+"""
+
 RESUME_COLLECTION = f"""
 WITH RECURSIVE {CHAINS}
 SELECT run_id, run_state, page_count AS pages_kept, item_count AS rows_kept,

@@ -88,9 +88,12 @@ items AS (
           FROM (SELECT *, json_extract(envelope, '$.data[*]') AS elements FROM responses)))"""
 
 CHAINS = f"""{RESPONSES},
+attempts AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id, asked ORDER BY fetched_at, fetch_id) AS attempt
+    FROM responses),
 first_answers AS (
-    SELECT run_id, fetch_id, asked, next_cursor, item_count FROM responses WHERE is_good
-    QUALIFY row_number() OVER (PARTITION BY run_id, asked ORDER BY fetched_at, fetch_id) = 1),
+    SELECT run_id, fetch_id, asked, next_cursor, item_count, attempt FROM attempts WHERE is_good
+    QUALIFY attempt = min(attempt) OVER (PARTITION BY run_id, asked)),
 chain AS (
     SELECT *, 1 AS page_no, [asked] AS followed FROM first_answers WHERE asked = ''
     UNION ALL

@@ -8,6 +8,7 @@ from airtally.queries.common_sql import (
     capture_time,
     service_time,
 )
+from airtally.schemas import OBSERVATION
 
 HISTORY_TSV_ROUNDTRIP = f"WITH {HISTORY} SELECT * FROM history"
 
@@ -42,7 +43,7 @@ FROM history WHERE reasons <> ''
 
 HISTORY_QUALITY_PROFILE = rf"""
 WITH {HISTORY}
-SELECT column_name, count(*) AS row_count, count(*) FILTER (text = '') AS blank_count,
+SELECT column_name, count(text) AS row_count, count(*) FILTER (text = '') AS blank_count,
        count(*) FILTER (text <> '' AND CASE column_name
            WHEN 'captured_at' THEN {capture_time("text")} IS NULL
            WHEN 'streamer_start_time' THEN {service_time("text")} IS NULL
@@ -50,8 +51,11 @@ SELECT column_name, count(*) AS row_count, count(*) FILTER (text = '') AS blank_
            WHEN 'viewer_count' THEN NOT regexp_full_match(text, '\d{{1,12}}') END
        ) AS malformed_count,
        count(DISTINCT nullif(text, '')) AS distinct_count,
-       CAST(max(length(text)) AS INTEGER) AS max_length
-FROM history UNPIVOT (text FOR column_name IN ({OBSERVATION_COLUMNS})) GROUP BY column_name
+       CAST(coalesce(max(length(text)), 0) AS INTEGER) AS max_length
+FROM (SELECT unnest({OBSERVATION.names}) AS column_name)
+LEFT JOIN (SELECT * FROM history UNPIVOT (text FOR column_name IN ({OBSERVATION_COLUMNS})))
+    USING (column_name)
+GROUP BY column_name
 """
 
 CAPTURE_GAPS = f"""

@@ -6,9 +6,10 @@ is never deleted: how long to keep superseded folders is up to whoever runs the
 """
 
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,6 @@ from airtally.sources import tsv
 from airtally.sources.files import Location, Place
 from airtally.sources.frames import empty
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class Batches:
     """A folder that grows by numbered subfolders, `batch=0000000000` and onwards.
@@ -248,22 +247,25 @@ def save_version(rows: DataFrame, place: Place) -> DataFrame:
 
 
 def replace_dates(
-    rows: DataFrame, place: Place, column: str, dates: Collection[date | None] = ()
-) -> set[date | None]:
-    """Replace the partitions of the dates in `rows`, and empty those of any other `dates`.
+    outputs: Mapping[Place, DataFrame], column: str, dates: Collection[date] = ()
+) -> None:
+    """Replace partitions of tables that share out the same rows, each split by a date `column`.
 
-    All other partitions stay untouched. Replaced ones are set aside in the hidden folder
-    `_replaced`, so a bad rerun can be undone. Returns the dates written.
+    A date that any of the `outputs` has rows for, or that is in `dates`, is replaced in all the
+    tables. Other partitions stay untouched. The old ones are set aside in the hidden folder
+    `_replaced`, so a bad rerun can be undone.
     """
-    table = Location.of(place)
-    aside = table / "_replaced" / uuid.uuid4().hex
-    with table.draft_folder() as draft:
-        rows.write.partitionBy(column).parquet(draft.uri)
-        written = draft.folder_names()
-        for name in {*written, *(f"{column}={day or _NULL_PARTITION}" for day in dates)}:
+    names = {f"{column}={day}" for day in dates}
+    with ExitStack() as cleanup:
+        drafts = {}
+        for place, rows in outputs.items():
+            table = Location.of(place)
+            drafts[table] = cleanup.enter_context(table.draft_folder())
+            rows.write.partitionBy(column).parquet(drafts[table].uri)
+            names.update(drafts[table].folder_names())
+        rerun = uuid.uuid4().hex
+        for name, (table, draft) in product(sorted(names), drafts.items()):
             if (table / name).exists():
-                (table / name).move_to(aside / name)
-            if name in written:
+                (table / name).move_to(table / "_replaced" / rerun / name)
+            if (draft / name).exists():
                 (draft / name).move_to(table / name)
-    values = (name.removeprefix(f"{column}=") for name in written)
-    return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}

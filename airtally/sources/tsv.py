@@ -5,6 +5,7 @@ double quotes, with inner quotes doubled. Backslashes mean nothing, empty lines
 an unclosed quote runs to the end of the file, and null is written as an empty field.
 """
 
+import re
 from collections.abc import Collection, Sequence
 from functools import reduce
 
@@ -92,7 +93,8 @@ class TsvFiles:
     """One file, or the `.tsv` files of a folder, read by position into a declared text schema.
 
     A missing location, an empty file and a file with only a header all give no rows, and reading
-    creates nothing. Empty fields are ''. `names` narrows a folder to the files so named.
+    creates nothing. Empty fields are ''. Either `recursive` widens a folder to its subfolders,
+    or `names` narrows it to the files so named.
     """
 
     def __init__(
@@ -107,17 +109,10 @@ class TsvFiles:
         split_above_bytes: int = SPLIT_ABOVE_BYTES,
     ):
         self._spark = spark
-        self._location = Location.of(place)
         self._columns = schema.names
         self._header = header
-        self._recursive = recursive
-        self._names = names
         self._split_above_bytes = split_above_bytes
-        files = self._location.files(recursive)
-        self._is_folder = [file.path for file in files] != [self._location.path]
-        self._sizes = [
-            file.size for file in files if file.base_name.endswith(SUFFIX) or not self._is_folder
-        ]
+        self._paths, self._pattern, self._sizes = _select(Location.of(place), recursive, names)
 
     def records(self) -> DataFrame:
         """Every data record: `file_name`, the schema's columns, and `malformed`.
@@ -163,15 +158,12 @@ class TsvFiles:
 
     def _scan(self, reader: DataFrameReader, large: bool) -> DataFrame:
         """The rows of either the large or the other files, each with its file and block."""
-        if self._is_folder:
-            reader = reader.option("pathGlobFilter", f"*{SUFFIX}")
-        rows = reader.load(self._location.uri, recursiveFileLookup=self._recursive)
-        name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-        wanted = (F.col("_metadata.file_size") > self._split_above_bytes) == large
-        if self._names is not None:
-            wanted &= name.isin(list(self._names))
-        return rows.where(wanted).select(
-            "_metadata.file_path", name.alias("file_name"), "_metadata.file_block_start", "*"
+        rows = reader.load(self._paths, pathGlobFilter=self._pattern, recursiveFileLookup=True)
+        return rows.where((F.col("_metadata.file_size") > self._split_above_bytes) == large).selectExpr(
+            "_metadata.file_path",
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            "_metadata.file_block_start",
+            "*",
         )
 
     def _read_whole(self) -> DataFrame:
@@ -206,6 +198,29 @@ class TsvFiles:
         ]
 
 
+def _select(
+    place: Location, recursive: bool, names: Collection[str] | None
+) -> tuple[list[str], str, list[int]]:
+    """The paths and the pattern of names by which Spark finds the wanted files, and their sizes."""
+    files = place.files(recursive)
+    if [file.path for file in files] == [place.path]:
+        return [_literal(place)], "*", [files[0].size]
+    wanted = [
+        file
+        for file in files
+        if file.base_name.endswith(SUFFIX) and (names is None or file.base_name in names)
+    ]
+    # Spark lists a folder much faster than it looks up each of the files in it.
+    is_whole_folder = recursive or (names is None and not place.folder_names())
+    paths = [place] if is_whole_folder else [place / file.base_name for file in wanted]
+    return list(map(_literal, paths)), f"*{SUFFIX}", [file.size for file in wanted]
+
+
+def _literal(place: Location) -> str:
+    """Spark's readers take a path for a glob pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", place.uri)
+
+
 def _join_lines(lines: DataFrame) -> DataFrame:
     """Number the records of files read line by line, rejoining those with a quoted CRLF.
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from airtally.sources.files import Location, Place
+from airtally.sources.tables import KeyedTable
 
 MAX_BYTES_PER_BATCH = 256 << 30
 
@@ -60,3 +61,20 @@ class StreamingJob(ABC):
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then return."""
         self.start(*streams).awaitTermination()
+
+
+class AggregatingJob(StreamingJob):
+    """A job whose `transform` aggregates in Spark's state store; `table` mirrors each update."""
+
+    output_mode = "update"
+    table: KeyedTable
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        if self.table.has(number):
+            # The state store advances only by computing the batch, even if its rows are stored.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(batch, number)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -9,14 +9,12 @@ from airtally.operators.keys import greatest_per_key, least_per_key
 from airtally.plans.observations import usable
 from airtally.sources.files import Place
 from airtally.sources.tables import DatedTable, KeyedTable
-from airtally.streaming.job import StreamingJob
+from airtally.streaming.job import AggregatingJob, StreamingJob
 
 
-class UnknownStreamers(StreamingJob):
+class UnknownStreamers(AggregatingJob):
     """A work list of the streamers without a profile: how often and when each was seen."""
 
-    output_mode = "update"
-
     def __init__(self, profiles: DataFrame, folder: Place):
         super().__init__(folder)
         self.known = profiles.select(F.col("user_id").alias("streamer_user_id")).distinct()
@@ -30,17 +28,12 @@ class UnknownStreamers(StreamingJob):
 
     def transform(self, history: DataFrame) -> DataFrame:
         captured_at = parse_capture_time(F.col("captured_at"))
-        return history.groupBy(or_blank("streamer_user_id").alias("streamer_user_id")).agg(
+        seen = history.groupBy(or_blank("streamer_user_id").alias("streamer_user_id")).agg(
             F.count("*").alias("observations"),
             F.min(captured_at).alias("first_seen"),
             F.max(captured_at).alias("last_seen"),
         )
-
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.table.upsert(batch.join(self.known, "streamer_user_id", "anti"), number)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        return seen.join(self.known, "streamer_user_id", "anti")
 
 
 class HourlyDeduplication(StreamingJob):
@@ -99,11 +92,9 @@ class StreamerState(StreamingJob):
         return self.table.read()
 
 
-class LanguageAudience(StreamingJob):
+class LanguageAudience(AggregatingJob):
     """Observations and audience size per language, in six-hour windows that start every hour."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: Place):
         super().__init__(folder)
         self.table = KeyedTable(
@@ -122,9 +113,3 @@ class LanguageAudience(StreamingJob):
             F.avg("viewer_count").alias("mean_viewers"),
             F.max("viewer_count").alias("peak_viewers"),
         )
-
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.table.upsert(batch, number)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
