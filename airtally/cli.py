@@ -13,9 +13,8 @@ from airtally.functions.times import utc_now
 from airtally.plans import collector, history, landing_checks, loader
 from airtally.plans.feed_scan import scan_feed
 from airtally.plans.ingest import ingest
-from airtally.plans.profile_requests import request_profiles
 from airtally.plans.reconcile import reconcile_files
-from airtally.plans.refresh import LookupSource, refresh, stored_lookups
+from airtally.plans.refresh import LookupSource, live_lookups, refresh, stored_lookups
 from airtally.queries.catalog import all_queries
 from airtally.schemas import FEED_PAGE, OBSERVATION, PROFILE, TIME, USER_LOOKUP, struct
 from airtally.sources.frames import from_rows
@@ -65,8 +64,7 @@ def _lookup_source(spark: SparkSession, args: Arguments) -> LookupSource:
     responses = Table(spark, args.lookups, USER_LOOKUP)
     if not args.users_url:
         return stored_lookups(responses.read())
-    service, started_at = _service(args.users_url, args), _run_start(args)
-    return lambda ids: request_profiles(ids, service, responses, started_at)
+    return live_lookups(_service(args.users_url, args), responses, _run_start(args))
 
 
 def _history(spark: SparkSession, args: Arguments) -> Table:

@@ -16,7 +16,7 @@ _STREAMER = "streamer_user_id"
 
 
 def behaviour(history: DataFrame) -> DataFrame:
-    """One row per streamer: audience size, time on air and variety. Repeated rows change nothing."""
+    """One row per streamer: audience size, time on air and variety of games."""
     counted = ["hour_start", "game_id"]
     parts = (
         usable(history)
@@ -69,4 +69,5 @@ def segment_streamers(history: DataFrame, segments: int = 6, seed: int = 1) -> D
         StandardScaler(withMean=True, inputCol="logs", outputCol="features"),
         KMeans(k=segments, seed=seed, maxIter=30, tol=0.02, predictionCol="segment"),
     ]
-    return Pipeline(stages=stages).fit(points).transform(points).select(*streamers.columns, "segment")
+    model = Pipeline(stages=stages).fit(points)
+    return model.transform(points).select(*streamers.columns, "segment")

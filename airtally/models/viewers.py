@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.times import hours, seconds_between, time_literal
 from airtally.operators.joins import join_dimension
-from airtally.plans.observations import hourly_readings, usable
+from airtally.plans.observations import fully_typed, hourly_readings, usable
 from airtally.plans.profiles import broadcaster_types
 from airtally.scratch import checkpoint
 
@@ -53,9 +53,12 @@ def forecast_next_hour(history: DataFrame, learn_before: datetime) -> DataFrame:
     """
     age = seconds_between(F.col("streamer_start_time"), F.col("captured_at")).cast("double") / 3600
     readings = (
-        usable(history)
+        fully_typed(history)
         .groupBy("stream_id", "hour_start")
-        .agg(F.max("viewer_count").alias("viewers"), F.max(F.when(age >= 0, age)).alias("age_hours"))
+        .agg(
+            F.max("viewer_count").alias("viewers"),
+            F.max(F.when(age >= 0, age)).alias("age_hours"),
+        )
     )
     # A broadcast has one reading an hour, which bounds its window.
     in_order = Window.partitionBy("stream_id").orderBy("hour_start")
@@ -129,7 +132,10 @@ def score_inflation(history: DataFrame, profiles: DataFrame) -> DataFrame:
     }
     peers = streamers.groupBy("broadcaster_type").agg(
         F.avg("level_mean").alias("peer_level"),
-        *[F.greatest(F.expr(v), F.lit(_LEAST_VARIANCE)).alias(name) for name, v in variances.items()],
+        *[
+            F.greatest(F.expr(variance), F.lit(_LEAST_VARIANCE)).alias(name)
+            for name, variance in variances.items()
+        ],
     )
     baselines = streamers.join(peers, "broadcaster_type").drop("hourly_squares")
 

@@ -1,6 +1,6 @@
 """Positions along linked lists, such as the pages of a scan that are tied together by cursors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airtally.scratch import store
@@ -55,25 +55,28 @@ def _walk(links: DataFrame, group: str, node: str, successor: str) -> DataFrame:
 def _rank_by_doubling(links: DataFrame) -> DataFrame:
     """List ranking by pointer jumping: about log2 of the longest chain's length steps.
 
-    Before each step, `reached` holds the first `stride` nodes of every chain, and `jumps` leads
-    from each node to the one `stride` places on.
+    Before each step, the first `stride` nodes of every chain know their position, and each node's
+    `target` is the node `stride` places on.
     """
     links = links.toDF("chain", "node", "target")
-    reached = links.where("node = ''").selectExpr("chain", "node", "1 AS position")
-    jumps = links.where("target IS NOT NULL")
-    stride = 1
-    while True:
+    nodes = links.selectExpr("*", "IF(node = '', 1, NULL) AS position")
+    stride = longest = 1
+    while longest == stride:
+        onward = nodes.selectExpr("chain", "node AS target", "target AS onward")
+        jumped = nodes.where("target IS NOT NULL").join(onward, ["chain", "target"])
+        news = jumped.selectExpr(
+            "chain",
+            f"""inline(array(
+                named_struct('node', node, 'target', onward, 'position', NULL),
+                named_struct('node', target, 'target', NULL, 'position', position + {stride})))""",
+        )
         # In a loop, several places lead to one node. Its first visit counts.
-        found = store(
-            reached.join(jumps, ["chain", "node"])
-            .groupBy("chain", F.col("target").alias("node"))
-            .agg((F.min("position") + stride).alias("position"))
-            .join(reached, ["chain", "node"], "anti")
+        merged = (
+            news.unionByName(nodes.drop("target"), allowMissingColumns=True)
+            .groupBy("chain", "node")
+            .agg(F.max("target").alias("target"), F.min("position").alias("position"))
         )
-        if found.isEmpty():
-            return reached
-        reached = reached.union(found)
-        onward = jumps.toDF("chain", "via", "target")
-        doubled = jumps.toDF("chain", "node", "via").join(onward, ["chain", "via"])
-        jumps = store(doubled.select("chain", "node", "target"))
-        stride *= 2
+        progress = Observation()
+        nodes = store(merged.observe(progress, F.max("position").alias("longest")))
+        stride, longest = 2 * stride, progress.get["longest"]
+    return nodes.where("position IS NOT NULL").drop("target")

@@ -4,6 +4,9 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The n
 with the logarithm of a component's size, and no step gathers a node's neighbours in one task.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +19,36 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     `edges` has two columns, the ends of an undirected edge. Roots themselves get no row.
     """
-    edges = store(_pointing_down(edges))
+    edges = store(_shorten(_pointing_down(edges)))
     while not _is_star_forest(edges):
         edges = store(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("neighbour", "root")
 
 
+def _shorten(edges: DataFrame) -> DataFrame:
+    """Turn each Arrow batch of edges into stars with the same components, which saves steps."""
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parents = {}
+            for ends in zip(*batch.to_pydict().values()):
+                low, high = sorted(_root(parents, end) for end in ends)
+                if low != high:
+                    parents[high] = low
+            roots = [_root(parents, node) for node in parents]
+            yield pa.record_batch([list(parents), roots], batch.schema)
+
+    return edges.mapInArrow(to_stars, edges.schema)
+
+
+def _root(parents: dict, node: object) -> object:
+    """The find of a union-find, with path halving."""
+    while node in parents:
+        parents[node] = parents.get(parents[node], parents[node])
+        node = parents[node]
+    return node
+
+
 def _pointing_down(edges: DataFrame) -> DataFrame:
     """Each edge once, from its greater end to its lesser one."""
     return (

@@ -6,6 +6,7 @@ See Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleanin
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.joins import join_dimension
 from airtally.operators.sliced import with_group_total
 from airtally.scratch import checkpoint
 
@@ -29,17 +30,18 @@ def shared_members(memberships: DataFrame, sets_per_tile: int = SETS_PER_TILE) -
     sets = pairs.groupBy("set_id").agg(
         F.count("*").alias("size"), F.max(F.struct("breadth", "member"))["member"].alias("anchor")
     )
-    prefixes = pairs.where("breadth > 1").join(sets, "set_id").where("member != anchor")
-    candidates = _meetings(prefixes, sets_per_tile)
+    prefixes = join_dimension(pairs.where("breadth > 1"), sets, "set_id").where("member != anchor")
+    candidates = _meetings(checkpoint(prefixes), sets_per_tile)
 
     def holds(side: str, anchor: str) -> DataFrame:
         return pairs.selectExpr(f"set_id AS {side}", f"member AS {anchor}", f"1 AS has_{anchor}")
 
-    anchors_shared = "coalesce(has_anchor_a, 0) + IF(anchor_a = anchor_b, 0, coalesce(has_anchor_b, 0))"
+    shared = "meetings + has_anchor_a + IF(anchor_a = anchor_b, 0, has_anchor_b) AS shared"
     return (
         candidates.join(holds("set_b", "anchor_a"), ["set_b", "anchor_a"], "left")
         .join(holds("set_a", "anchor_b"), ["set_a", "anchor_b"], "left")
-        .selectExpr("set_a", "set_b", "size_a", "size_b", f"meetings + {anchors_shared} AS shared")
+        .fillna(0, ["has_anchor_a", "has_anchor_b"])
+        .selectExpr("set_a", "set_b", "size_a", "size_b", shared)
         .where("shared >= 2")
     )
 

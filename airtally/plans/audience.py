@@ -13,7 +13,8 @@ _STREAMER = "streamer_user_id"
 
 
 def _viewer_hours(observations: DataFrame, *by: str) -> DataFrame:
-    return hourly_readings(observations, *by).groupBy(*by).agg(F.sum("viewers").alias("viewer_hours"))
+    readings = hourly_readings(observations, *by)
+    return readings.groupBy(*by).agg(F.sum("viewers").alias("viewer_hours"))
 
 
 def _most_watched(totals: DataFrame, group: str, member: str, rank: str, count: int) -> DataFrame:
@@ -36,7 +37,7 @@ def hourly_by_game(history: DataFrame) -> DataFrame:
     shares = with_group_total(
         games, "hour_start", F.sum, F.col("viewers"), "all_viewers", spread_by="game_id"
     )
-    return shares.select(*games.columns, F.try_divide("viewers", "all_viewers").alias("audience_share"))
+    return shares.selectExpr(*games.columns, "try_divide(viewers, all_viewers) AS audience_share")
 
 
 def daily_top_games(history: DataFrame, count: int = 10) -> DataFrame:
@@ -64,12 +65,11 @@ def daily_top_games(history: DataFrame, count: int = 10) -> DataFrame:
 def top_streamers(history: DataFrame, profiles: DataFrame, count: int = 5) -> DataFrame:
     """The most watched streamers of every game, with their stored profile."""
     totals = _viewer_hours(with_game(history), "game_id", _STREAMER)
+    shown = ["display_name", "broadcaster_type"]
     return (
         _most_watched(totals, "game_id", _STREAMER, "streamer_rank", count)
         .join(one_per_user(profiles).withColumnRenamed("user_id", _STREAMER), _STREAMER, "left")
-        .select(
-            "game_id", "streamer_rank", _STREAMER, "viewer_hours", "display_name", "broadcaster_type"
-        )
+        .select("game_id", "streamer_rank", _STREAMER, "viewer_hours", *shown)
     )
 
 
@@ -79,13 +79,11 @@ def by_segment(history: DataFrame, profiles: DataFrame) -> DataFrame:
     Maturity is taken as the text that was collected. The cube is built from one row per streamer
     and segment rather than from the readings.
     """
-    observations = usable(history.withColumn("maturity_text", F.col("maturity")))
-    segment = [_STREAMER, "stream_language", "maturity_text"]
+    segment = [_STREAMER, "stream_language", "maturity"]
     return (
-        hourly_readings(observations, *segment)
+        hourly_readings(usable(history), *segment)
         .groupBy(segment)
         .agg(F.count("*").alias("readings"), F.sum("viewers").alias("viewer_hours"))
-        .withColumnRenamed("maturity_text", "maturity")
         .join(broadcaster_types(profiles), _STREAMER, "left")
         .fillna({"broadcaster_type": "no_profile"})
         .cube("stream_language", "maturity", "broadcaster_type")

@@ -1,7 +1,8 @@
 """Turn complete runs of stored feed pages into snapshots, history and published landing files.
 
 Each of the three writes becomes visible at once and can be told from what is stored, so running
-the job again after a stop does exactly what is left.
+the job again after a stop does exactly what is left. The new snapshots of a call form one batch. A
+second copy of each waits in the batch's outbox, and publishing moves that copy to landing.
 """
 
 import logging
@@ -9,13 +10,13 @@ import re
 import time
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.plans import feed
 from airtally.schemas import OBSERVATION, SNAPSHOT_HEADER, text_struct
-from airtally.scratch import checkpoint
 from airtally.sources import tsv
 from airtally.sources.files import Location, Place, write_files
 from airtally.sources.frames import from_rows
@@ -30,6 +31,7 @@ PAGES_PER_FILE = 500
 _SNAPSHOT_NAME = r"^stream_(\d{14})(?:_part\d+)?\.tsv$"
 _OUTBOX = "_outbox"
 _WITHHELD = "_withheld"
+_FINISHED = "_FINISHED"
 
 
 class PublishError(RuntimeError):
@@ -61,9 +63,14 @@ def collect(
     """
     started = time.monotonic()
     batches = Batches(snapshots)
-    _write_snapshots(pages, batches, pages_per_file)
-    rows_saved = _extend_history(pages.sparkSession, batches, history)
-    published, withheld = _publish(batches, Location.of(landing))
+    texts = _snapshot_texts(_pages_to_save(pages, batches), pages_per_file)
+    with batches.new_batch() as folder:
+        write_files(texts, folder, folder / _OUTBOX)
+    unfinished = _unfinished(batches)
+    rows_saved = _extend_history(pages.sparkSession, unfinished, history)
+    published, withheld = _publish(unfinished, Location.of(landing))
+    for folder in unfinished:
+        (folder / _FINISHED).write_once(b"")
     rate = rows_saved / (time.monotonic() - started)
     report = CollectionReport(rows_saved, rate, published, tuple(withheld))
     log.info("%s", report)
@@ -72,12 +79,9 @@ def collect(
 
 def read_published(spark: SparkSession, landing: Place) -> DataFrame:
     """The observations of the snapshots in `landing`, each after its `run_id`."""
-    return (
-        snapshot_files(spark, landing)
-        .records()
-        .where("malformed IS NULL")
-        .select(F.regexp_extract("file_name", _SNAPSHOT_NAME, 1).alias("run_id"), *OBSERVATION.names)
-    )
+    records = snapshot_files(spark, landing).records().where("malformed IS NULL")
+    run_id = F.regexp_extract("file_name", _SNAPSHOT_NAME, 1)
+    return records.select(run_id.alias("run_id"), *OBSERVATION.names)
 
 
 def write_resume_list(pages: DataFrame, resume_list: Place) -> DataFrame:
@@ -85,9 +89,13 @@ def write_resume_list(pages: DataFrame, resume_list: Place) -> DataFrame:
 
     A looped run has no such cursor: the feed would only repeat itself.
     """
-    runs = feed.run_states(checkpoint(feed.page_links(feed.decode_pages(pages))))
+    runs = feed.run_states(feed.read_links(pages))
     unfinished = runs.where("run_state != 'complete'").selectExpr(
-        "run_id", "run_state", "page_count AS pages_kept", "item_count AS rows_kept", "resume_cursor"
+        "run_id",
+        "run_state",
+        "page_count AS pages_kept",
+        "item_count AS rows_kept",
+        "resume_cursor",
     )
     return save_version(unfinished, resume_list)
 
@@ -101,69 +109,75 @@ def _files_by_run(folder: Location, recursive: bool = False) -> dict[str, list[s
     return runs
 
 
-def _write_snapshots(pages: DataFrame, batches: Batches, pages_per_file: int) -> None:
-    """Write the new snapshots as one batch, together with the copies that wait to be published."""
+def _pages_to_save(pages: DataFrame, batches: Batches) -> DataFrame:
+    """The pages of the complete runs without a snapshot, with their `run_id` and `page_no`."""
     pages = pages.withColumn("run_id", feed.run_id())
     if saved := _files_by_run(batches.location, recursive=True):
         saved_runs = from_rows(pages.sparkSession, zip(saved), text_struct(["run_id"]))
         pages = pages.join(saved_runs, "run_id", "anti")
-    chain = feed.chain_pages(checkpoint(feed.page_links(feed.decode_pages(pages))))
-    complete = chain.join(chain.where("next_cursor IS NULL"), "run_id", "semi").selectExpr(
-        "run_id", "fetch_id", "page_no", f"(page_no - 1) DIV {pages_per_file} + 1 AS part"
-    )
-    position = ["run_id", "part", "page_no"]
-    records = feed.flatten(pages.join(complete, ["run_id", "fetch_id"]), keep=position).select(
-        *position,
-        "item_no",
-        F.concat(tsv.format_record(OBSERVATION.names), F.lit(tsv.RECORD_END)).alias("line"),
-    )
-    # The pages themselves join in without a line, so that a run without items still gets its file.
-    lines = records.unionByName(complete.select(position), allowMissingColumns=True)
+    chain = feed.chain_pages(feed.read_links(pages))
+    complete = chain.join(chain.where("next_cursor IS NULL"), "run_id", "semi")
+    return pages.join(complete.select("run_id", "fetch_id", "page_no"), ["run_id", "fetch_id"])
+
+
+def _snapshot_texts(pages: DataFrame, pages_per_file: int) -> DataFrame:
+    """The `file_name` and `file_text` of each snapshot file, with items in the feed's order."""
+    parts = pages.withColumn("part", F.ceil(F.col("page_no") / pages_per_file))
+    # A page without items stays, without a line, so that a run without any still gets its file.
+    items = feed.flatten(parts, ["run_id", "part", "page_no"], outer=True)
+    record = F.concat(tsv.format_record(OBSERVATION.names), F.lit(tsv.RECORD_END))
     in_order = F.sort_array(F.collect_list(F.struct("page_no", "item_no", "line")))["line"]
     header = F.lit(tsv.format_header(SNAPSHOT_HEADER.values()))
     name = F.expr("concat('stream_', run_id, IF(part = 1, '', concat('_part', part)), '.tsv')")
-    files = (
-        lines.repartition("run_id", "part")
+    return (
+        items.withColumn("line", F.when(F.col("item_no").isNotNull(), record))
+        .repartition("run_id", "part")
         .groupBy("run_id", "part")
         .agg(F.concat(header, F.array_join(in_order, "")).alias("file_text"))
         .withColumn("file_name", name)
     )
-    with batches.new_batch() as folder:
-        write_files(files, folder, folder / _OUTBOX)
 
 
-def _extend_history(spark: SparkSession, batches: Batches, history: Place) -> int:
+def _unfinished(batches: Batches) -> list[Location]:
+    """The batches of snapshots since the last one that was taken through all steps."""
+    newest_first = map(batches.folder, reversed(batches.numbers()))
+    return list(takewhile(lambda folder: not (folder / _FINISHED).exists(), newest_first))[::-1]
+
+
+def _extend_history(spark: SparkSession, folders: list[Location], history: Place) -> int:
     """Append the batches of snapshots that the history lacks, each known by its first run."""
     table = TsvTable(spark, history, OBSERVATION, header=False, label="runs_from")
-    appended = 0
-    for folder in map(batches.folder, batches.numbers()):
-        first_run = int(min(_files_by_run(folder)))
-        if not table.has(first_run):
-            appended += table.append(snapshot_files(spark, folder).rows(), first_run)
-    return appended
+    return sum(
+        table.append(snapshot_files(spark, folder).rows(), int(min(_files_by_run(folder))))
+        for folder in folders
+    )
 
 
-def _publish(batches: Batches, landing: Location) -> tuple[int, list[str]]:
-    """Move the waiting copies to `landing`. A copy that has left is never published again."""
+def _publish(folders: list[Location], landing: Location) -> tuple[int, list[str]]:
+    """Publish every waiting run that can be; returns how many were, and the runs withheld."""
     published, withheld, failures = 0, [], {}
-    for folder in map(batches.folder, batches.numbers()):
+    for folder in folders:
         for run, names in _files_by_run(folder / _OUTBOX).items():
             try:
-                is_taken = any((landing / name).exists() for name in names)
-                target = folder / _WITHHELD if is_taken else landing
-                # The first part goes last, so after a stop it still decides for the others.
-                for name in reversed(names):
-                    (folder / _OUTBOX / name).move_to(target / name)
-            except OSError as failure:
-                failures[run] = failure
-            else:
-                if is_taken:
+                if _publish_run(folder, names, landing):
+                    published += 1
+                else:
                     log.warning("run %s is in %s already and was not published", run, landing.uri)
                     withheld.append(run)
-                else:
-                    published += 1
+            except OSError as failure:
+                failures[run] = failure
     if failures:
-        run, failure = next(iter(failures.items()))
+        run = min(failures)
         message = f"{len(failures)} runs were not published to {landing.uri}, the first being {run}"
-        raise PublishError(message) from failure
+        raise PublishError(message) from failures[run]
     return published, withheld
+
+
+def _publish_run(folder: Location, names: list[str], landing: Location) -> bool:
+    """Move a run's files out of the outbox, which is what keeps them from being published twice."""
+    is_free = not any((landing / name).exists() for name in names)
+    target = landing if is_free else folder / _WITHHELD
+    # The first part goes last, so after a stop it still decides for the others.
+    for name in reversed(names):
+        (folder / _OUTBOX / name).move_to(target / name)
+    return is_free

@@ -25,10 +25,12 @@ def reconciliation_counts(history: DataFrame, profiles: DataFrame) -> DataFrame:
     The missing ids are what the seen ones add to the known ones.
     """
     # Ids are hashed first because a sketch would skip '', which is an id like any other.
-    ids = profiles.select(F.xxhash64(or_blank("user_id")).alias("known")).unionByName(
-        history.select(F.xxhash64(or_blank("streamer_user_id")).alias("seen")), True
+    known_ids = profiles.select(F.xxhash64(or_blank("user_id")).alias("known"))
+    seen_ids = history.select(F.xxhash64(or_blank("streamer_user_id")).alias("seen"))
+    sketches = known_ids.unionByName(seen_ids, allowMissingColumns=True).agg(
+        F.hll_sketch_agg("known", HLL_LG_REGISTERS).alias("known"),
+        F.hll_sketch_agg("seen", HLL_LG_REGISTERS).alias("seen"),
     )
-    sketches = ids.agg(*[F.hll_sketch_agg(side, HLL_LG_REGISTERS).alias(side) for side in ids.columns])
     known, seen = F.hll_sketch_estimate("known"), F.hll_sketch_estimate("seen")
     added = F.hll_sketch_estimate(F.hll_union("known", "seen")) - known
     return sketches.select(

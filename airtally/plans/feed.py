@@ -18,6 +18,7 @@ from airtally.functions.times import format_capture_time, format_run_id
 from airtally.operators.chains import chain_positions
 from airtally.operators.keys import least_per_key
 from airtally.schemas import ITEM_FIELDS
+from airtally.scratch import checkpoint
 
 
 def run_id() -> Column:
@@ -33,15 +34,18 @@ def flatten(
     pages: DataFrame,
     keep: Sequence[str] = ("fetch_id",),
     columns: Sequence[str] = tuple(ITEM_FIELDS),
+    outer: bool = False,
 ) -> DataFrame:
     """One all-text observation per item of every good response, after `keep` and its `item_no`.
 
     The capture time is the stored time of the response, so flattening again gives the same rows.
+    With `outer`, a response without items gives one row, whose `item_no` is null.
     """
+    unnest = F.posexplode_outer if outer else F.posexplode
     items = decode_pages(pages, columns).select(
         *keep,
         format_capture_time(F.col("fetched_at")).alias("captured_at"),
-        F.posexplode("data").alias("item_no", "item"),
+        unnest("data").alias("item_no", "item"),
     )
     fields = fields_as_text("item", {name: ITEM_FIELDS[name] for name in columns})
     return items.select(*keep, "item_no", "captured_at", *fields)
@@ -61,6 +65,11 @@ def page_links(decoded: DataFrame) -> DataFrame:
     )
 
 
+def read_links(pages: DataFrame) -> DataFrame:
+    """The `page_links` of raw responses, checkpointed so that each body is parsed only once."""
+    return checkpoint(page_links(decode_pages(pages)))
+
+
 def first_answers(links: DataFrame) -> DataFrame:
     """Each run's page for each cursor, whether or not the chain reaches it."""
     good = links.where("is_good").select(

@@ -37,7 +37,7 @@ def page_status(pages: DataFrame) -> DataFrame:
 
 def run_metrics(pages: DataFrame) -> DataFrame:
     """Requests, failures, rows and throughput of every run, timed from start to last response."""
-    runs = feed.run_states(checkpoint(feed.page_links(feed.decode_pages(pages))))
+    runs = feed.run_states(feed.read_links(pages))
     elapsed = seconds_between(F.col("run_started_at"), F.col("last_fetched_at")).cast("double")
     return runs.withColumn("elapsed_seconds", elapsed).select(
         "run_id",
@@ -53,14 +53,16 @@ def run_metrics(pages: DataFrame) -> DataFrame:
 def page_positions(pages: DataFrame) -> DataFrame:
     """Each good response's place on its run's chain, or why it has none.
 
-    It is `superseded` by an earlier answer to the same cursor, or an `orphan` that nothing leads to.
+    It is `superseded` by an earlier answer to its cursor, or an `orphan` that nothing leads to.
     """
-    links = checkpoint(feed.page_links(feed.decode_pages(pages)).where("is_good"))
+    links = feed.read_links(pages).where("is_good")
     response = ["run_id", "fetch_id"]
+    earliest = feed.first_answers(links).select(*response, "cursor")
+    reached = feed.chain_pages(links).select(*response, "page_no")
     claims = (
         links.select(response)
-        .unionByName(feed.first_answers(links).select(*response, "cursor"), True)
-        .unionByName(feed.chain_pages(links).select(*response, "page_no"), True)
+        .unionByName(earliest, allowMissingColumns=True)
+        .unionByName(reached, allowMissingColumns=True)
     )
     role = F.expr(
         """CASE WHEN count(page_no) > 0 THEN 'chain'

@@ -7,22 +7,19 @@ import uuid
 from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from airtally.plans import feed
 from airtally.schemas import FEED_PAGE
-from airtally.scratch import checkpoint, store
+from airtally.scratch import store
 from airtally.sources.service import Lane, Service, call_service
 from airtally.sources.tables import Table
 
 PAGE_SIZE = 100
 
 # Responses are stored after this many pages of each run, which is the most that a stop can cost.
-PAGES_PER_PASS = 200
-
-_SCANNED = StructType([*FEED_PAGE, StructField("is_paused", BooleanType())])
+PAGES_PER_PASS = 1000
 
 
 def scan_feed(
@@ -37,49 +34,54 @@ def scan_feed(
     A run goes on from where its stored pages end, and one that is complete or looped sends nothing.
     A run whose request fails at every attempt is left broken, for a later call to resume.
     """
-    runs = runs.groupBy(feed.run_id()).agg(F.min("run_started_at").alias("run_started_at"))
     follow = partial(_follow_cursors, page_size=page_size, page_budget=pages_per_pass)
     work = _resume_points(runs, pages)
     requests = 0
     while True:
-        outcome = Observation()
-        responses = call_service(work, "run_id", service, follow, _SCANNED, fresh=not requests)
-        requests += pages.append(responses.observe(outcome, F.bool_or("is_paused").alias("paused")))
-        if not outcome.get["paused"]:
+        number = pages.next_number()
+        sent = pages.append(call_service(work, "run_id", service, follow, FEED_PAGE, not requests))
+        requests += sent
+        if sent < pages_per_pass:
+            return requests
+        work = store(_paused_runs(pages, number))
+        if work.isEmpty():
             return requests
-        budgeted = work.select(
-            "run_id", "run_started_at", (F.col("pages_kept") + pages_per_pass).alias("budget_end")
-        )
-        # A run that fell short of its budget has failed, and is not tried again in this call.
-        work = _resume_points(budgeted, pages).where("pages_kept >= budget_end").drop("budget_end")
 
 
 def _resume_points(runs: DataFrame, pages: Table) -> DataFrame:
-    """Those of `runs` that can go on, with their `pages_kept` and `resume_cursor`."""
+    """Those of `runs` that can go on, each with its `resume_cursor`."""
+    runs = runs.groupBy(feed.run_id()).agg(F.min("run_started_at").alias("run_started_at"))
     if not pages.location.exists():
-        return runs.withColumns({"pages_kept": F.lit(0), "resume_cursor": F.lit("")})
+        return runs.withColumn("resume_cursor", F.lit(""))
+    runs = store(runs)
     stored = pages.read().withColumn("run_id", feed.run_id()).join(runs, "run_id", "semi")
-    states = feed.run_states(checkpoint(feed.page_links(feed.decode_pages(stored)))).selectExpr(
-        "run_id", "run_state", "page_count AS pages_kept", "resume_cursor"
-    )
-    return store(
+    states = feed.run_states(feed.read_links(stored)).select("run_id", "run_state", "resume_cursor")
+    return (
         runs.join(states, "run_id", "left")
-        .fillna({"run_state": "broken", "pages_kept": 0, "resume_cursor": ""})
-        .where("run_state = 'broken'")
+        .where("run_state IS NULL OR run_state = 'broken'")
         .drop("run_state")
+        .fillna("")
+    )
+
+
+def _paused_runs(pages: Table, number: int) -> DataFrame:
+    """The runs that batch `number` left at a cursor which they have never asked for."""
+    asked = pages.read().select(feed.run_id(), F.col("after_cursor").alias("resume_cursor"))
+    return (
+        feed.decode_pages(pages.read_batch(number))
+        .select(feed.run_id(), "run_started_at", F.col("next_cursor").alias("resume_cursor"))
+        .dropna()
+        .join(asked, ["run_id", "resume_cursor"], "anti")
     )
 
 
 def _follow_cursors(run: dict, lane: Lane, page_size: int, page_budget: int) -> Iterator[dict]:
     cursor = run["resume_cursor"]
     followed = set()
-    while True:
+    while cursor not in followed and len(followed) < page_budget:
         followed.add(cursor)
         params = {"first": page_size, "after": cursor} if cursor else {"first": page_size}
         attempts = lane.ask(params, run.get("context"))
-        next_cursor = _next_cursor(attempts[-1].envelope)
-        goes_on = bool(next_cursor) and next_cursor not in followed
-        is_paused = goes_on and len(followed) == page_budget
         for attempt in attempts:
             yield {
                 "fetch_id": uuid.uuid4().int >> 65,
@@ -87,11 +89,10 @@ def _follow_cursors(run: dict, lane: Lane, page_size: int, page_budget: int) ->
                 "after_cursor": cursor,
                 "fetched_at": attempt.fetched_at,
                 **attempt.response._asdict(),
-                "is_paused": is_paused,
             }
-        if is_paused or not goes_on:
+        cursor = _next_cursor(attempts[-1].envelope)
+        if not cursor:
             return
-        cursor = next_cursor
 
 
 def _next_cursor(envelope: dict | None) -> str:

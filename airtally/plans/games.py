@@ -43,7 +43,7 @@ def switches(history: DataFrame) -> DataFrame:
     return (
         timeline.lag(captures, ["game_id", "viewer_count"], "before")
         .where("game_id != before.game_id")
-        .groupBy(F.col("before.game_id").alias("from_game_id"), F.col("game_id").alias("to_game_id"))
+        .groupBy(F.expr("before.game_id AS from_game_id"), F.expr("game_id AS to_game_id"))
         .agg(
             F.count("*").alias("switches"),
             F.expr("sum(viewer_count - before.viewer_count)").alias("viewer_change"),

@@ -7,16 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.text import or_blank
-from airtally.functions.times import parse_capture_time
+from airtally.functions.times import hour_start, parse_capture_time
 from airtally.operators.keys import key_status, missing_keys
-from airtally.plans.observations import rejects, usable
+from airtally.plans.observations import fully_typed, rejects
 from airtally.schemas import OBSERVATION
 from airtally.sources.files import Location, Place
 from airtally.sources.landing import snapshot_files
 from airtally.sources.tables import Table, VersionedTable, replace_dates
 
-# Up to this many capture hours of landed records are turned into a filter on the history.
-MAX_FILTERED_HOURS = 10_000
+# Up to this many capture dates of landed records are turned into a filter on the history.
+MAX_FILTERED_DAYS = 10_000
 
 
 class RowTotalError(RuntimeError):
@@ -27,23 +27,51 @@ def _capture_date() -> Column:
     return parse_capture_time(F.col("captured_at")).cast("date")
 
 
+def _compare(landed: DataFrame, history: DataFrame) -> DataFrame:
+    """Whole rows as keys: `is_seen` in `landed`, `is_known` in `history`.
+
+    Landing holds a few days and the history holds years, so the history of other days is kept out
+    of the shuffle where possible.
+    """
+    day = or_blank("captured_at").substr(1, len("yyyy-MM-dd"))
+    landed_days = landed.select(day).distinct().take(MAX_FILTERED_DAYS + 1)
+    if len(landed_days) <= MAX_FILTERED_DAYS:
+        history = history.where(day.isin([text for (text,) in landed_days]))
+    return key_status(landed, history)
+
+
 def repair(history: Table, landing: Place) -> DataFrame:
     """Append, once each, the landed records that `history` lacks, and return them as stored.
 
-    A collector that stopped between its two writes leaves such records. Only the history of the
-    hours that landed can hold them, so the rest is kept out of the comparison where possible.
+    A collector that stopped between its two writes leaves such records.
     """
     landed = snapshot_files(history.spark, landing).rows(strict=False)
-    stored = history.read()
-    capture_hour = or_blank("captured_at").substr(1, len("yyyy-MM-dd HH"))
-    landed_hours = landed.select(capture_hour).distinct().take(MAX_FILTERED_HOURS + 1)
-    if len(landed_hours) <= MAX_FILTERED_HOURS:
-        stored = stored.where(capture_hour.isin([hour for (hour,) in landed_hours]))
     number = history.next_number()
-    history.append(missing_keys(key_status(landed, stored)))
+    history.append(missing_keys(_compare(landed, history.read())))
     return history.read_batch(number)
 
 
+def landing_balance(history: DataFrame, landing: Place) -> DataFrame:
+    """For each hour of the days that landed, the distinct rows in both places and in only one.
+
+    Rows `only_landed` call for a `repair`. Rows `only_in_history` belong to a snapshot that was
+    never published, or cut off on the way, and will not reach staging.
+    """
+    status = _compare(snapshot_files(history.sparkSession, landing).rows(strict=False), history)
+    hour = hour_start(parse_capture_time(F.col("captured_at"))).alias("hour_start")
+    by_hour = status.groupBy(hour).agg(
+        F.expr("count_if(is_seen AND is_known)").alias("in_both"),
+        F.expr("count_if(NOT is_known)").alias("only_landed"),
+        F.expr("count_if(NOT is_seen)").alias("only_in_history"),
+    )
+    landed_that_day = F.expr("sum(in_both + only_landed) OVER (PARTITION BY to_date(hour_start))")
+    return (
+        by_hour.withColumn("landed_that_day", landed_that_day)
+        .where("hour_start IS NOT NULL AND landed_that_day > 0")
+        .drop("landed_that_day")
+    )
+
+
 def compact(history: DataFrame, target: Place) -> DataFrame:
     """Write and return a new version of `target`: the distinct rows, by date, with their `copies`.
 
@@ -77,7 +105,7 @@ def promote(
     if dates is not None:
         history = history.where(_capture_date().isin(list(dates)))
     typed = Location.of(typed)
-    rows = usable(history).select("capture_date", *OBSERVATION.names)
+    rows = fully_typed(history).select("capture_date", *OBSERVATION.names)
     unusable = rejects(history).withColumn("capture_date", _capture_date())
     replace_dates({typed: rows, quarantine: unusable}, "capture_date", dates or ())
     return history.sparkSession.read.schema(rows.schema).parquet(typed.uri).select(rows.columns)

@@ -52,8 +52,8 @@ def _with_previous_hour(rows: DataFrame, *keys: str) -> DataFrame:
 
 def capture_gaps(history: DataFrame) -> DataFrame:
     """The collector's outages: stretches of clock hours without any observation."""
-    times = history.select("captured_at").distinct()
-    captured = times.select(hour_start(parse_capture_time(F.col("captured_at"))).alias("hour_start"))
+    hour = hour_start(parse_capture_time(F.col("captured_at")))
+    captured = history.select("captured_at").distinct().select(hour.alias("hour_start"))
     gaps = _with_previous_hour(captured.distinct().dropna()).select(
         (F.col("previous_hour") + hours(1)).alias("gap_start"), F.col("hour_start").alias("gap_end")
     )

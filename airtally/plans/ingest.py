@@ -42,7 +42,7 @@ def ingest(
 
 
 def account_for_streamers(staged: DataFrame, report: RefreshReport) -> DataFrame:
-    """Each staged streamer's rows, and whether their profile is `known`, `added` or `unresolved`."""
+    """Each streamer's rows, and whether their profile is `known`, `added` or `unresolved`."""
     key = "streamer_user_id"
     was_missing = report.before.missing.withColumn("was_missing", F.lit(True))
     added = report.added.selectExpr(f"user_id AS {key}", "login AS added_login")

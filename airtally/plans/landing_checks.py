@@ -15,7 +15,7 @@ from airtally.sources.tables import save_version
 
 
 def inventory(listing: DataFrame) -> DataFrame:
-    """For each listed file: whether the loader takes it, its run, and how long after that it came."""
+    """For each file: whether the loader takes it, its run, and how long after that it came."""
     run_id = or_null(F.regexp_extract("file_name", r"\Astream_([0-9]{14})\.tsv\z", 1))
     delay = F.floor(seconds_between(parse_run_id(F.col("run_id")), F.col("landed_at")))
     return listing.withColumn("run_id", run_id).select(
@@ -39,8 +39,8 @@ def quarantine_malformed(spark: SparkSession, landing: Place, quarantine: Place)
 def duplicate_files(files: DataFrame) -> DataFrame:
     """Snapshots whose text landed before under another name, and the rows each would repeat.
 
-    `files` has `file_name`, `landed_at` and `file_text`. Texts are compared by their SHA-256
-    digests, so none of them is shuffled.
+    `files` has `file_name`, `landed_at` and `file_text`, as from `sources.landing.read_texts`.
+    Texts are compared by their SHA-256 digests, so none of them is shuffled.
     """
     fingerprints = checkpoint(
         files.where(is_loadable(F.col("file_name"))).select(

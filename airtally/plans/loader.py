@@ -82,8 +82,8 @@ class Staging:
         if not self.spark.catalog.tableExists(self.name):
             self._create()
             return
-        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name})
-        found = json.loads(described.first()[0])["location"]
+        describe = "DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON"
+        found = json.loads(self.spark.sql(describe, {"name": self.name}).first()[0])["location"]
         if unquote(Location.of(found).path) != unquote(self.loads.location.path):
             raise ValueError(f"{self.name} exists with another location: {found}")
 
@@ -142,10 +142,12 @@ class Staging:
     def file_ledger(self, number: int) -> DataFrame:
         """One row per file of a load, empty ones included: what it added and what was rejected."""
         names = [(file.base_name,) for file in self.archive.folder(number).files()]
+        loaded = self.loads.read_batch(number).select("file_name", "streamer_user_id")
+        rejected = self.quarantine.read_batch(number).select("file_name", "record_no")
         entries = (
             from_rows(self.spark, names, text_struct(["file_name"]))
-            .unionByName(self.loads.read_batch(number).select("file_name", "streamer_user_id"), True)
-            .unionByName(self.quarantine.read_batch(number).select("file_name", "record_no"), True)
+            .unionByName(loaded, allowMissingColumns=True)
+            .unionByName(rejected, allowMissingColumns=True)
         )
         return entries.groupBy("file_name").agg(
             F.count("streamer_user_id").alias("loaded_rows"),

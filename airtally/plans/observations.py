@@ -14,6 +14,8 @@ from airtally.functions.text import is_count, parse_flag
 from airtally.functions.times import hour_start, parse_capture_time, parse_service_time
 from airtally.schemas import TIME
 
+CHECKED_COLUMNS = ("captured_at", "stream_id", "streamer_user_id", "viewer_count")
+
 
 def _rules() -> dict[str, Column]:
     """What a usable row satisfies, each under the name of the fault if it does not."""
@@ -26,15 +28,13 @@ def _rules() -> dict[str, Column]:
 
 
 def usable(history: DataFrame) -> DataFrame:
-    """The usable rows, typed, with their `capture_date` and `hour_start`. Null text is ''.
+    """The usable rows with a typed time and count, and their `capture_date` and `hour_start`.
 
-    An ill-formed start time or maturity does not make a row unusable; it becomes null.
+    Only the `CHECKED_COLUMNS` have to be there. Any others stay text, with '' for null.
     """
     captured_at = F.col("captured_at")
     typed = {
         "captured_at": captured_at.try_cast(TIME),
-        "streamer_start_time": parse_service_time(F.col("streamer_start_time")),
-        "maturity": parse_flag(F.col("maturity")),
         "viewer_count": F.col("viewer_count").try_cast("long"),
     }
     derived = {"capture_date": captured_at.cast("date"), "hour_start": hour_start(captured_at)}
@@ -42,6 +42,16 @@ def usable(history: DataFrame) -> DataFrame:
     return kept.fillna("").withColumns(typed).withColumns(derived)
 
 
+def fully_typed(history: DataFrame) -> DataFrame:
+    """The `usable` rows with their start time and maturity typed too, or null if ill-formed."""
+    return usable(history).withColumns(
+        {
+            "streamer_start_time": parse_service_time(F.col("streamer_start_time")),
+            "maturity": parse_flag(F.col("maturity")),
+        }
+    )
+
+
 def rejects(history: DataFrame) -> DataFrame:
     """The other rows as they are, with all their faults in `reasons`."""
     faults = [F.when(rule, None).otherwise(fault) for fault, rule in _rules().items()]

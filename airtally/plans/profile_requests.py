@@ -8,8 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.times import time_literal, utc_now
+from airtally.functions.times import (
+    parse_run_id,
+    period_number,
+    seconds_between,
+    time_literal,
+    utc_now,
+)
 from airtally.operators.sliced import GROUP_SLICES, SlicedWindow
+from airtally.plans.feed import run_id
 from airtally.plans.lookups import decode_lookups
 from airtally.schemas import USER_LOOKUP
 from airtally.scratch import checkpoint
@@ -76,6 +83,33 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def quota_audit(responses: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Whether each lookup run kept to the quota, judged by the times of its responses.
+
+    The burst that a request needed is the most by which any stretch of requests ending with it
+    outran the steady rate. It is `over_quota` if that is more than the policy allows.
+    """
+    requests = responses.select(run_id(), "fetched_at", "lookup_id").distinct()
+    at = F.col("fetched_at")
+    timeline = SlicedWindow(["run_id"], period_number(at, 60), ["fetched_at", "lookup_id"])
+    elapsed = seconds_between(parse_run_id(F.col("run_id")), at)
+    rate = F.lit(policy.requests_per_second).cast("decimal(12, 3)")
+    unused = F.col("unused")
+    numbered = timeline.row_number(requests, "sent")
+    paced = numbered.withColumn("unused", rate * elapsed - F.col("sent"))
+    burst = F.greatest("most_unused", unused) - unused + 1
+    return (
+        timeline.max_before(checkpoint(paced), unused, "most_unused")
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("requests"),
+            F.max(burst).cast("double").alias("peak_burst"),
+            F.count_if(burst > policy.burst).alias("over_quota"),
+            F.min(F.when(burst > policy.burst, at)).alias("first_over_quota_at"),
+        )
+    )
+
+
 def _request(work: dict, lane: Lane) -> Iterator[dict]:
     for attempt in lane.ask({"id": work["requested_id"]}, work.get("context")):
         yield {

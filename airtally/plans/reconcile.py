@@ -7,9 +7,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.operators.joins import join_dimension
 from airtally.operators.keys import key_counts, key_status, keys_at, missing_keys
 from airtally.schemas import OBSERVATION, PROFILE
-from airtally.scratch import checkpoint
+from airtally.scratch import checkpoint, store
 from airtally.sources.files import Place
 from airtally.sources.tables import TsvTable
 
@@ -34,7 +35,7 @@ def streamer_status(observations: DataFrame, profiles: DataFrame) -> DataFrame:
 def reconcile(seen: DataFrame, known: DataFrame) -> Reconciliation:
     """Count both sets of keys and keep the missing ones, all in one pass."""
     counts = Observation()
-    missing = checkpoint(missing_keys(key_status(seen, known).observe(counts, *key_counts())))
+    missing = store(missing_keys(key_status(seen, known).observe(counts, *key_counts())))
     outcome = Reconciliation(**counts.get, missing=missing)
     log.info("%s", outcome)
     return outcome
@@ -63,5 +64,5 @@ def missing_logins(observations: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs of id and login that no profile has. With `id_known`, the stored login is stale."""
     pairs = missing_keys(key_status(keys_at(observations, [2, 3]), keys_at(profiles, [0, 1])))
     known_ids = profiles.select(F.col("user_id").alias("streamer_user_id")).distinct()
-    flagged = pairs.join(known_ids.withColumn("id_known", F.lit(True)), "streamer_user_id", "left")
-    return flagged.fillna(False)
+    flags = known_ids.withColumn("id_known", F.lit(True))
+    return join_dimension(checkpoint(pairs), flags, "streamer_user_id").fillna(False)

@@ -4,16 +4,19 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from airtally.plans.lookups import found_profiles
+from airtally.plans.profile_requests import request_profiles
 from airtally.plans.reconcile import Reconciliation, reconcile
+from airtally.sources.service import Service
 from airtally.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# Takes distinct ids in a column `requested_id` and gives the service's responses to them.
+# Takes distinct ids in a column `user_id` and gives a row of the user table for each one found.
 LookupSource = Callable[[DataFrame], DataFrame]
 
 
@@ -29,7 +32,14 @@ class RefreshReport:
 
 def stored_lookups(lookups: DataFrame) -> LookupSource:
     """Answers from responses that were fetched earlier."""
-    return lambda ids: lookups.join(ids, "requested_id", "semi")
+    return lambda ids: found_profiles(lookups).join(ids, "user_id", "semi")
+
+
+def live_lookups(
+    service: Service, responses: Table, run_started_at: datetime | None = None
+) -> LookupSource:
+    """Asks the service, and keeps all that it says in `responses`."""
+    return lambda ids: found_profiles(request_profiles(ids, service, responses, run_started_at))
 
 
 def refresh(observations: DataFrame, users: Table, source: LookupSource) -> RefreshReport:
@@ -43,7 +53,7 @@ def refresh(observations: DataFrame, users: Table, source: LookupSource) -> Refr
     before = reconcile(observations.select("streamer_user_id"), users.read().select("user_id"))
     saved = 0
     if before.missing_ids:
-        saved = users.append(found_profiles(source(before.missing.toDF("requested_id"))))
+        saved = users.append(source(before.missing.toDF("user_id")))
     rate = saved / (time.monotonic() - started)
     report = RefreshReport(before, saved, rate, users.read_batch(number))
     log.info("%s", report)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtally.functions.text import ascii_lower
 from airtally.operators.components import component_roots
 from airtally.operators.sliced import SlicedWindow, with_group_total
-from airtally.plans.observations import usable
+from airtally.plans.observations import fully_typed, usable
 from airtally.scratch import checkpoint
 
 _STREAMER = "streamer_user_id"
@@ -16,11 +16,10 @@ def broadcasts(history: DataFrame) -> DataFrame:
     """One row per broadcast: when it ran, how many games it showed, and its audience."""
     broadcast = ["stream_id", _STREAMER]
     # One scan serves both distinct counts: a row per hour of a broadcast, and a row per game.
+    counted = ["hour_start", "game_id"]
     parts = (
-        usable(history)
-        .groupingSets(
-            [[*broadcast, "hour_start"], [*broadcast, "game_id"]], *broadcast, "hour_start", "game_id"
-        )
+        fully_typed(history)
+        .groupingSets([[*broadcast, name] for name in counted], *broadcast, *counted)
         .agg(
             F.min("streamer_start_time").alias("started_at"),
             F.min("captured_at").alias("first_seen"),
@@ -82,7 +81,7 @@ def retention(history: DataFrame) -> DataFrame:
 
 
 def daily_profile_coverage(history: DataFrame, profiles: DataFrame) -> DataFrame:
-    """By day: streamers seen, seen for the first time, without a profile, and the share with one."""
+    """By day: streamers seen, new ones, those without a profile, and the share with one."""
     known = profiles.select("user_id").distinct()
     return (
         _active_days(history)

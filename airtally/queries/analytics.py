@@ -10,7 +10,9 @@ from airtally.sources.tables import save_version
 
 def enrich_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable observation with its streamer's stored profile."""
-    return enrichment.with_stored_profile(stream_history(spark, folder), user_profiles(spark, folder))
+    return enrichment.with_stored_profile(
+        stream_history(spark, folder), user_profiles(spark, folder)
+    )
 
 
 def enrich_observations_asof(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from airtally import replay
 from airtally.plans import collector, feed, feed_reports
 from airtally.plans.feed_scan import scan_feed
 from airtally.schemas import FEED_PAGE
-from airtally.scratch import checkpoint, new_folder
+from airtally.scratch import new_folder
 from airtally.sources.dataset import feed_pages
 from airtally.sources.tables import Table
 
@@ -14,7 +14,8 @@ from airtally.sources.tables import Table
 def collect_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Run the collector on the stored pages and return the snapshots that it published."""
     work = new_folder(spark, "collect")
-    collector.collect(feed_pages(spark, folder), work / "snapshots", work / "history", work / "landing")
+    pages = feed_pages(spark, folder)
+    collector.collect(pages, work / "snapshots", work / "history", work / "landing")
     return collector.read_published(spark, work / "landing")
 
 
@@ -28,7 +29,7 @@ def collect_live_feed(spark: SparkSession, folder: str) -> DataFrame:
     pages = Table(spark, work / "pages", FEED_PAGE)
     scan_feed(recorded.select("run_started_at"), replay.recorded_feed(recorded), pages)
     collector.collect(pages.read(), work / "snapshots", work / "history", work / "landing")
-    runs = feed.run_states(checkpoint(feed.page_links(feed.decode_pages(pages.read()))))
+    runs = feed.run_states(feed.read_links(pages.read()))
     return runs.select(
         "run_id", "run_state", "requests", "failures", "page_count", "item_count", "resume_cursor"
     )

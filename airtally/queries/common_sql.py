@@ -89,7 +89,8 @@ items AS (
 
 CHAINS = f"""{RESPONSES},
 attempts AS (
-    SELECT *, row_number() OVER (PARTITION BY run_id, asked ORDER BY fetched_at, fetch_id) AS attempt
+    SELECT *,
+           row_number() OVER (PARTITION BY run_id, asked ORDER BY fetched_at, fetch_id) AS attempt
     FROM responses),
 first_answers AS (
     SELECT run_id, fetch_id, asked, next_cursor, item_count, attempt FROM attempts WHERE is_good

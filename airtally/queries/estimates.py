@@ -14,7 +14,9 @@ FORECAST_FROM = datetime(2024, 3, 1)
 
 def approx_reconciliation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """About how many ids are known, seen, and seen but not known."""
-    return estimates.reconciliation_counts(stream_history(spark, folder), user_profiles(spark, folder))
+    return estimates.reconciliation_counts(
+        stream_history(spark, folder), user_profiles(spark, folder)
+    )
 
 
 def approx_missing_streamers(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,12 @@ def repair_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def landing_history_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour by hour, the rows that reached both the history and landing, or only one of them."""
+    landing = replay.restore_files(landing_files(spark, folder), new_folder(spark, "balance"))
+    return history.landing_balance(stream_history(spark, folder), landing)
+
+
 def compact_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history rewritten by capture date, with repeated rows folded into a count."""
     return history.compact(stream_history(spark, folder), new_folder(spark, "compact"))

@@ -16,6 +16,22 @@ REPAIR_HISTORY = f"""
 WITH {HISTORY}, {LANDED} SELECT {OBSERVATION_COLUMNS} FROM loaded EXCEPT SELECT * FROM history
 """
 
+LANDING_HISTORY_BALANCE = f"""
+WITH {HISTORY}, {LANDED},
+landed AS (SELECT {OBSERVATION_COLUMNS} FROM loaded),
+placed AS (
+    SELECT 'both' AS place, captured_at FROM (FROM landed INTERSECT FROM history)
+    UNION ALL SELECT 'landed', captured_at FROM (FROM landed EXCEPT FROM history)
+    UNION ALL SELECT 'history', captured_at FROM (FROM history EXCEPT FROM landed)),
+timed AS (SELECT place, date_trunc('hour', {capture_time("captured_at")}) AS hour_start FROM placed)
+SELECT hour_start, count(*) FILTER (place = 'both') AS in_both,
+       count(*) FILTER (place = 'landed') AS only_landed,
+       count(*) FILTER (place = 'history') AS only_in_history
+FROM timed
+WHERE date(hour_start) IN (SELECT date(hour_start) FROM timed WHERE place <> 'history')
+GROUP BY hour_start
+"""
+
 COMPACT_HISTORY = f"""
 WITH {HISTORY}
 SELECT *, CAST({capture_time("captured_at")} AS DATE) AS capture_date, count(*) AS copies

@@ -34,7 +34,7 @@ def staging_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger of one load at the end of each day on which files landed, and one the day after."""
+    """The ledger of a load at the end of each day on which files landed, and of one more."""
     work = new_folder(spark, "daily")
     ledger = loader.DailyLedger(replay.new_staging(spark, work), work / "ledger")
     for day in replay.land_by_day(landing_files(spark, folder), work / "landing"):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally import replay
+from airtally.plans.observations import CHECKED_COLUMNS
 from airtally.plans.refresh import stored_lookups
 from airtally.scratch import new_folder
 from airtally.sources.dataset import (
@@ -24,6 +25,11 @@ from airtally.streaming.observations import (
 from airtally.streaming.sessions import StreamerSessions
 
 
+def _observations(spark: SparkSession, folder: str, *other_columns: str) -> DataFrame:
+    """All rows of the history, with just the columns that a job reads."""
+    return stream_history(spark, folder).select(*CHECKED_COLUMNS, *other_columns)
+
+
 def streaming_landing_load(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger of loading each snapshot into staging as its arrival is announced."""
     work = new_folder(spark, "landing-load")
@@ -44,42 +50,42 @@ def streaming_profile_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The profiles appended to a copy of the user table while feed pages arrive."""
     work = new_folder(spark, "profile-refresh")
     users = replay.working_copy(user_profiles(spark, folder), work / "users")
-    existing = users.read().select("user_id").distinct()
     job = ProfileRefresh(users, stored_lookups(user_lookups(spark, folder)), work / "job")
-    return replay.stream_through(job, feed_pages(spark, folder)).join(existing, "user_id", "anti")
+    replay.stream_through(job, feed_pages(spark, folder))
+    return users.read_since(1)
 
 
 def streaming_unknown_streamers(spark: SparkSession, folder: str) -> DataFrame:
     """The work list of streamers without a profile."""
     job = UnknownStreamers(user_profiles(spark, folder), new_folder(spark, "unknown"))
-    return replay.stream_through(job, stream_history(spark, folder))
+    return replay.stream_through(job, _observations(spark, folder))
 
 
 def streaming_dedup_observations(spark: SparkSession, folder: str) -> DataFrame:
     """One observation per broadcast and hour."""
     job = HourlyDeduplication(spark, new_folder(spark, "dedup"))
-    return replay.stream_through(job, stream_history(spark, folder))
+    return replay.stream_through(job, _observations(spark, folder, "game_id"))
 
 
 def streaming_streamer_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamer's latest observation."""
     job = StreamerState(spark, new_folder(spark, "state"))
-    return replay.stream_through(job, stream_history(spark, folder))
+    return replay.stream_through(job, _observations(spark, folder, "game_id", "streamer_title"))
 
 
 def streaming_language_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding six-hour audience figures for each language."""
     job = LanguageAudience(spark, new_folder(spark, "languages"))
-    return replay.stream_through(job, stream_history(spark, folder))
+    return replay.stream_through(job, _observations(spark, folder, "stream_language"))
 
 
 def streaming_streamer_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamer's on-air sessions."""
     job = StreamerSessions(spark, new_folder(spark, "sessions"))
-    return replay.stream_through(job, stream_history(spark, folder))
+    return replay.stream_through(job, _observations(spark, folder))
 
 
 def streaming_late_profile_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each broadcast with the profiles that were fetched up to a day after it was seen."""
     job = LateProfileJoin(spark, new_folder(spark, "late-profiles"))
-    return replay.stream_through(job, stream_history(spark, folder), user_lookups(spark, folder))
+    return replay.stream_through(job, _observations(spark, folder), user_lookups(spark, folder))

@@ -7,7 +7,7 @@ from airtally import replay
 from airtally.operators.keys import distinct_keys, missing_keys
 from airtally.plans import lookups, profile_requests, profiles
 from airtally.plans.reconcile import streamer_status
-from airtally.plans.refresh import refresh, stored_lookups
+from airtally.plans.refresh import live_lookups, refresh, stored_lookups
 from airtally.schemas import PROFILE, USER_LOOKUP
 from airtally.scratch import new_folder
 from airtally.sources.dataset import landing_files, stream_history, user_lookups, user_profiles
@@ -18,17 +18,17 @@ USERS_URL = "https://api.example/users"
 
 
 def _missing_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return missing_keys(streamer_status(stream_history(spark, folder), user_profiles(spark, folder)))
+    status = streamer_status(stream_history(spark, folder), user_profiles(spark, folder))
+    return missing_keys(status)
 
 
 def refresh_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The user table after appending the profiles of missing streamers, which are `is_new`."""
     users = replay.working_copy(user_profiles(spark, folder), new_folder(spark, "refresh"))
-    existing = users.read().fillna("")
-    report = refresh(stream_history(spark, folder), users, stored_lookups(user_lookups(spark, folder)))
-    return existing.withColumn("is_new", F.lit(False)).union(
-        report.added.withColumn("is_new", F.lit(True))
-    )
+    source = stored_lookups(user_lookups(spark, folder))
+    refresh(stream_history(spark, folder), users, source)
+    existing = users.read_batch(0).fillna("").withColumn("is_new", F.lit(False))
+    return existing.union(users.read_since(1).withColumn("is_new", F.lit(True)))
 
 
 def bootstrap_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +52,7 @@ def fetch_live_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return refresh(
         stream_history(spark, folder),
         replay.working_copy(user_profiles(spark, folder), work / "users"),
-        lambda ids: profile_requests.request_profiles(ids, service, responses),
+        live_lookups(service, responses),
     ).added
 
 
@@ -82,6 +82,11 @@ def lookup_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.run_metrics(user_lookups(spark, folder))
 
 
+def lookup_quota_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The burst that each lookup run needed, and how many of its requests broke the quota."""
+    return profile_requests.quota_audit(user_lookups(spark, folder))
+
+
 def unresolved_streamer_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """The missing ids that every refresh will ask for again, and why."""
     return lookups.backlog(
@@ -104,4 +109,5 @@ def duplicate_profile_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_versions(spark: SparkSession, folder: str) -> DataFrame:
     """A stored table of each profile's versions, with the period in which each held."""
-    return save_version(profiles.versions(user_lookups(spark, folder)), new_folder(spark, "versions"))
+    versions = profiles.versions(user_lookups(spark, folder))
+    return save_version(versions, new_folder(spark, "versions"))

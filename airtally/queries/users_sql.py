@@ -68,6 +68,23 @@ SELECT run_id, count(*) AS requests, count(*) FILTER (is_hit) AS hits,
 FROM paced GROUP BY run_id
 """
 
+LOOKUP_QUOTA_AUDIT = """
+WITH requests AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY fetched_at, lookup_id) AS sent
+    FROM (SELECT DISTINCT strftime(run_started_at, '%Y%m%d%H%M%S') AS run_id, fetched_at, lookup_id
+          FROM user_lookups)),
+bursts AS (
+    SELECT this.run_id, this.fetched_at,
+           max((this.sent - since.sent + 1) * 100000
+               - (epoch_us(this.fetched_at) - epoch_us(since.fetched_at))) / 100000 AS burst
+    FROM requests this JOIN requests since ON since.run_id = this.run_id AND since.sent <= this.sent
+    GROUP BY this.run_id, this.fetched_at, this.sent)
+SELECT run_id, count(*) AS requests, max(burst) AS peak_burst,
+       count(*) FILTER (burst > 30) AS over_quota,
+       min(fetched_at) FILTER (burst > 30) AS first_over_quota_at
+FROM bursts GROUP BY run_id
+"""
+
 UNRESOLVED_STREAMER_BACKLOG = f"""
 WITH {HISTORY}, {MISSING}, {LOOKUPS}
 SELECT user_id AS streamer_user_id,

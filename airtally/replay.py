@@ -14,7 +14,7 @@ from airtally.functions.text import or_blank
 from airtally.plans import feed
 from airtally.plans.feed_scan import PAGES_PER_PASS
 from airtally.plans.loader import Staging
-from airtally.scratch import checkpoint
+from airtally.scratch import store
 from airtally.sources.files import Location, write_files
 from airtally.sources.service import Policy, Request, Response, Service
 from airtally.sources.tables import Table
@@ -23,13 +23,11 @@ from airtally.streaming.job import StreamingJob, read_arrivals
 # Recorded responses cost nobody anything, so a replay raises the quota and does not back off.
 REPLAY_POLICY = Policy(requests_per_second=1_000_000, burst=100_000, backoff_seconds=0)
 
-DELIVERIES = 3
-
 
 def working_copy(rows: DataFrame, folder: Location) -> Table:
-    """A copy of a table that a job may append to."""
+    """A table that a job may append to, with `rows` as its batch 0."""
     table = Table(rows.sparkSession, folder, rows.schema)
-    table.append(rows)
+    table.append(rows, 0)
     return table
 
 
@@ -56,7 +54,7 @@ def restore_files(files: DataFrame, folder: Location) -> Location:
 
 
 def land_by_day(files: DataFrame, landing: Location) -> Iterator[date]:
-    """Yield each date of arrival once its files are in `landing`, and then the day after the last."""
+    """Yield each date of arrival once its files are in `landing`, then the day after the last."""
     by_day = files.withColumn("subfolder", F.to_date("landed_at").cast("string"))
     waiting = restore_files(by_day, landing / "_waiting")
     days = waiting.folder_names()
@@ -68,7 +66,7 @@ def land_by_day(files: DataFrame, landing: Location) -> Iterator[date]:
         yield date.fromisoformat(days[-1]) + timedelta(days=1)
 
 
-def stream_through(job: StreamingJob, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_through(job: StreamingJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
     """Feed `tables` to `job` as streams, and return its result.
 
     Rows are dealt to the deliveries by a hash, so they arrive in no order. The job stops after
@@ -109,17 +107,22 @@ def recorded_feed(
     A task is handed only the responses that one pass of `pages_per_pass` pages can ask for.
     """
     recorded = pages.withColumns({"run_id": feed.run_id(), "asked": or_blank("after_cursor")})
-    chain = feed.chain_pages(checkpoint(feed.page_links(feed.decode_pages(pages))))
-    cursors = (
-        chain.selectExpr("run_id", "next_cursor AS asked", "page_no AS pages_before")
+    chain = feed.chain_pages(feed.read_links(pages))
+    cursors = store(
+        chain.selectExpr("run_id", "next_cursor AS asked", "page_no AS place")
         .union(recorded.selectExpr("run_id", "''", "0"))
         .groupBy("run_id", "asked")
-        .agg(F.min("pages_before").alias("pages_before"))
+        .agg(F.min("place").alias("place"))
     )
 
     def prepare(work: DataFrame) -> DataFrame:
-        ahead = (F.col("pages_before") - F.col("pages_kept")).between(0, pages_per_pass - 1)
-        due = recorded.join(cursors.join(work, "run_id").where(ahead), ["run_id", "asked"], "semi")
+        ahead = (
+            cursors.toDF("run_id", "resume_cursor", "start")
+            .join(work, ["run_id", "resume_cursor"])
+            .join(cursors, "run_id")
+            .where(f"place >= start AND place < start + {pages_per_pass}")
+        )
+        due = recorded.join(ahead, ["run_id", "asked"], "semi")
         first = _first_attempts(due, ["run_id", "asked"], "fetch_id", policy.attempts)
         return work.join(_as_context(first, "run_id"), "run_id", "left")
 

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from airtally.sources.files import Location
 
@@ -25,7 +27,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
     """An unused location in the shared folder."""
-    return Location.of(shared_folder(spark)) / f"airtally-{purpose}-{uuid.uuid4().hex}"
+    return Location.of(_unused_path(spark, purpose))
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/airtally-{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -34,12 +40,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_dates(rows: DataFrame, column: str) -> tuple[DataFrame, list[date]]:
+    """Also find, in the same pass, the distinct dates that `column` falls on."""
+    seen = Observation()
+    rows = checkpoint(rows.observe(seen, F.collect_set(F.to_date(column)).alias("dates")))
+    return rows, list(seen.get["dates"])
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` as a table and read it back.
 
     Loops use this instead of `checkpoint`, which hands the planner's size estimate on to the next
     step, where every self-join squares it. A written table has its true size.
     """
-    folder = new_folder(rows.sparkSession, "step").uri
+    folder = _unused_path(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

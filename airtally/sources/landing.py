@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType
 from airtally.schemas import OBSERVATION, TEXT, TIME, struct
 from airtally.sources.files import Location, Place
 from airtally.sources.frames import from_rows
-from airtally.sources.tsv import SUFFIX, TsvFiles
+from airtally.sources.tsv import FILE_NAME, SUFFIX, TsvFiles
 
 LISTING = struct(file_name=TEXT, size_bytes=LongType(), landed_at=TIME)
 
@@ -31,8 +31,19 @@ def list_folder(spark: SparkSession, landing: Place) -> DataFrame:
     return from_rows(spark, entries, LISTING)
 
 
+def read_texts(spark: SparkSession, landing: Place) -> DataFrame:
+    """The name, arrival time and whole text of each loadable file that is not empty."""
+    files = spark.read.load(Location.of(landing).uri, "binaryFile", pathGlobFilter=f"*{SUFFIX}")
+    return files.selectExpr(
+        f"{FILE_NAME} AS file_name",
+        "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
+        " AS landed_at",
+        "CAST(content AS STRING) AS file_text",
+    )
+
+
 def list_copy(files: DataFrame) -> DataFrame:
-    """The same listing for a landing folder that was copied into a table."""
+    """The listing of a landing folder that was copied into a table."""
     size = F.octet_length("file_text").cast("long").alias("size_bytes")
     return files.select("file_name", size, "landed_at")
 

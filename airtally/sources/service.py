@@ -41,7 +41,7 @@ class Policy:
 
 
 class Request(NamedTuple):
-    """`attempt` counts from 1; `context` is what `Service.prepare` attached to the piece of work."""
+    """`attempt` counts from 1; `context` is what `Service.prepare` attached to the work."""
 
     params: Mapping[str, str | int]
     attempt: int = 1

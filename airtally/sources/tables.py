@@ -9,14 +9,14 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import date
+from functools import reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from airtally.operators.keys import greatest_per_key
-from airtally.scratch import checkpoint
 from airtally.sources import tsv
 from airtally.sources.files import Location, Place
 from airtally.sources.frames import empty
@@ -72,6 +72,11 @@ class Table(Batches):
     def read_batch(self, number: int) -> DataFrame:
         return self._read(self.folder(number))
 
+    def read_since(self, first: int) -> DataFrame:
+        """The rows of batch `first` and all later ones."""
+        later = [self.read_batch(number) for number in self.numbers() if number > first]
+        return reduce(DataFrame.union, later, self.read_batch(first))
+
     def append(self, rows: DataFrame, number: int | None = None) -> int:
         """Add `rows` as one batch and return how many were written.
 
@@ -133,12 +138,6 @@ class DatedTable(Table):
         names = self.folder(number).folder_names()
         return [date.fromisoformat(name.removeprefix(f"{self.column}=")) for name in names]
 
-    def checkpoint_with_dates(self, rows: DataFrame) -> tuple[DataFrame, list[date]]:
-        """Compute `rows` once, and find in the same pass which dates they have."""
-        seen = Observation()
-        rows = checkpoint(rows.observe(seen, F.collect_set(self.column).alias("dates")))
-        return rows, list(seen.get["dates"])
-
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         return self.read().where(F.col(self.column).isin(sorted(dates)))
 
@@ -181,8 +180,13 @@ class KeyedTable(Batches):
         self.deleted = deleted
         self.fold_every = fold_every
 
-    def read(self) -> DataFrame:
-        return self._current(self._stored(self._live_numbers()))
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows. `where` is applied to the files, before the rows of a key are compared.
+
+        So it must be a condition that no update of a key can turn from true to false.
+        """
+        stored = self._stored(self._live_numbers())
+        return self._current(stored if where is None else stored.where(where))
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Merge `rows` in as batch `number`, unless that batch is already there."""
@@ -228,8 +232,9 @@ class VersionedTable(Batches):
         self.schema = schema
 
     def read(self) -> DataFrame:
-        numbers = self.numbers()
-        return self.read_from(self.folder(numbers[-1])) if numbers else empty(self.spark, self.schema)
+        if numbers := self.numbers():
+            return self.read_from(self.folder(numbers[-1]))
+        return empty(self.spark, self.schema)
 
     def read_from(self, folder: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder.uri).select(self.schema.names)

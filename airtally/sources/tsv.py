@@ -27,6 +27,9 @@ RECORD_END = "\r\n"
 SPLIT_ABOVE_BYTES = 1 << 30
 RECORDS_PER_FILE = 1_000_000
 
+# Spark reports the name of a row's file as it would stand in a URI.
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
 _CSV_OPTIONS = {
     "sep": "\t",
     "lineSep": RECORD_END,
@@ -47,7 +50,7 @@ def format_record(columns: Sequence[str]) -> Column:
     """The named text columns as one record, without its line end."""
     # A leading byte order mark is quoted too, or readers would drop it at the start of a file.
     fields = [
-        rf"""CASE WHEN `{name}` RLIKE r'[\t"\r\n]' OR startswith(`{name}`, '﻿')
+        rf"""CASE WHEN `{name}` RLIKE r'[\t"\r\n]' OR startswith(`{name}`, '\ufeff')
              THEN concat('"', replace(`{name}`, '"', '""'), '"') ELSE coalesce(`{name}`, '') END"""
         for name in columns
     ]
@@ -159,9 +162,10 @@ class TsvFiles:
     def _scan(self, reader: DataFrameReader, large: bool) -> DataFrame:
         """The rows of either the large or the other files, each with its file and block."""
         rows = reader.load(self._paths, pathGlobFilter=self._pattern, recursiveFileLookup=True)
-        return rows.where((F.col("_metadata.file_size") > self._split_above_bytes) == large).selectExpr(
+        is_large = F.col("_metadata.file_size") > self._split_above_bytes
+        return rows.where(is_large == large).selectExpr(
             "_metadata.file_path",
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            f"{FILE_NAME} AS file_name",
             "_metadata.file_block_start",
             "*",
         )
@@ -173,7 +177,8 @@ class TsvFiles:
         reader = self._spark.read.format("csv").schema(text_struct(columns))
         rows = self._scan(reader.options(header=self._header, **_CSV_OPTIONS), large=False)
         # Spark refuses to scan for the corrupt-record column alone, so it is tied to a real one.
-        return rows.withColumn("malformed", F.coalesce("malformed", F.nullif(*columns[:1] * 2)))
+        nothing = F.nullif(columns[0], columns[0])
+        return rows.withColumn("malformed", F.coalesce("malformed", nothing))
 
     def _read_in_blocks(self) -> list[DataFrame]:
         """The records of the large files, if there are any."""

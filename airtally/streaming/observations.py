@@ -7,6 +7,7 @@ from airtally.functions.text import or_blank
 from airtally.functions.times import parse_capture_time
 from airtally.operators.keys import greatest_per_key, least_per_key
 from airtally.plans.observations import usable
+from airtally.scratch import checkpoint_with_dates
 from airtally.sources.files import Place
 from airtally.sources.tables import DatedTable, KeyedTable
 from airtally.streaming.job import AggregatingJob, StreamingJob
@@ -58,7 +59,7 @@ class HourlyDeduplication(StreamingJob):
         return usable(history).select(self.table.schema.names)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        candidates, dates = self.table.checkpoint_with_dates(least_per_key(batch, self._KEY))
+        candidates, dates = checkpoint_with_dates(least_per_key(batch, self._KEY), "hour_start")
         self.table.append(candidates.join(self.table.read_dates(dates), self._KEY, "anti"), number)
 
     def result(self) -> DataFrame:
@@ -106,7 +107,8 @@ class LanguageAudience(AggregatingJob):
         )
 
     def transform(self, history: DataFrame) -> DataFrame:
-        windows = usable(history).groupBy(F.window("captured_at", "6 hours", "1 hour"), "stream_language")
+        sliding = F.window("captured_at", "6 hours", "1 hour")
+        windows = usable(history).groupBy(sliding, "stream_language")
         return windows.agg(
             F.col("window.start").alias("window_start"),
             F.count("*").alias("observations"),

@@ -1,11 +1,13 @@
 """On-air sessions of streamers, kept current as sightings arrive in any order."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.times import hour_start
 from airtally.plans.observations import usable
-from airtally.scratch import checkpoint
+from airtally.scratch import checkpoint_with_dates
 from airtally.sources.files import Place
 from airtally.sources.tables import KeyedTable
 from airtally.streaming.job import StreamingJob
@@ -30,7 +32,7 @@ class StreamerSessions(StreamingJob):
             spark,
             self.folder / "session_broadcasts",
             """streamer_user_id string, first_seen timestamp_ntz, stream_id string,
-               last_seen timestamp_ntz, peak_viewers bigint, is_absorbed boolean""",
+               last_seen timestamp_ntz, last_date date, peak_viewers bigint, is_absorbed boolean""",
             keys=[_STREAMER, "first_seen", "stream_id"],
             deleted="is_absorbed",
         )
@@ -48,20 +50,24 @@ class StreamerSessions(StreamingJob):
             F.max("viewer_count").alias("peak_viewers"),
             F.lit(True).alias("is_fresh"),
         )
-        stored = (
-            self.table.read()
-            .join(batch.select(_STREAMER).distinct(), _STREAMER, "semi")
-            .withColumns({"hour_start": hour_start(F.col("first_seen")), "is_fresh": F.lit(False)})
+        fresh, dates = checkpoint_with_dates(fresh, "hour_start")
+        if not dates:
+            return
+        # Sessions only grow, and one that ended days before the batch cannot be reached by it.
+        recent = self.table.read(F.col("last_date") >= min(dates) - timedelta(days=1))
+        stored = recent.withColumns(
+            {"hour_start": hour_start(F.col("first_seen")), "is_fresh": F.lit(False)}
         )
-        pieces = checkpoint(fresh.union(stored.select(fresh.columns)))
+        pieces = fresh.union(stored.select(fresh.columns))
         placed = pieces.join(_changed_sessions(pieces), [_STREAMER, "hour_start"])
-        # A stored piece whose session now starts earlier also leaves a mark that removes its old row.
+        # A stored piece whose session now starts earlier also marks its old row for removal.
         moves = F.expr("IF(is_fresh, array(session_start), array(session_start, first_seen))")
         changes = (
             placed.withColumn("first_seen", F.explode(moves))
             .groupBy(self.table.keys)
             .agg(
                 F.max("session_end").alias("last_seen"),
+                F.to_date(F.max("session_end")).alias("last_date"),
                 F.max("peak_viewers").alias("peak_viewers"),
                 F.expr("any(first_seen != session_start)").alias("is_absorbed"),
             )
@@ -87,7 +93,8 @@ def _changed_sessions(pieces: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy(_STREAMER).orderBy("hour_start")
     earlier_end = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(F.col("start") <= earlier_end + F.expr(MAX_GAP), None).otherwise(F.col("start"))
+    is_bridged = F.col("start") <= earlier_end + F.expr(MAX_GAP)
+    opening = F.when(is_bridged, None).otherwise(F.col("start"))
     session = Window.partitionBy(_STREAMER, "session_start")
     return (
         hours.withColumn("opening", opening)

@@ -41,8 +41,8 @@ AWKWARD_TEXTS = [
     "\\N",
     "null",
     " outer ",
-    "日本語 🎮 é",
-    "﻿mark",
+    "日本語 🎮 e\u0301",
+    "\ufeffmark",
     "nul\x00\t",
     "#tag",
     "",

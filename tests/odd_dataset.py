@@ -1,4 +1,4 @@
-"""A tiny dataset of corner cases. All of it, the damaged text included, is made up for the tests."""
+"""A tiny dataset of corner cases. All of it, the damaged text included, is made up."""
 
 from datetime import datetime, timedelta
 
@@ -23,6 +23,7 @@ def _seen(at, stream, streamer, viewers, game="g1", login=None, **others):
 
 
 def _history():
+    too_late, unreal = "2024-03-13T00:00:00Z", "2024-02-30T00:00:00Z"
     twice = _seen("2024-03-09 23:59:59", "a", "1", "007", game_name="Old", maturity="True")
     return [
         twice,
@@ -34,8 +35,8 @@ def _history():
         # Exactly 150 minutes later, and then one second more than that.
         _seen("2024-03-10 05:00:00", "b", "1", "0", None, maturity="None"),
         _seen("2024-03-10 07:30:01", "b", "1", "999999999999", "g2"),
-        _seen("2024-03-12 00:00:00", "c", "2", "4", "g1", streamer_start_time="2024-03-13T00:00:00Z"),
-        _seen("2024-03-12 01:00:00", "c", "2", "4", "g2", streamer_start_time="2024-02-30T00:00:00Z"),
+        _seen("2024-03-12 00:00:00", "c", "2", "4", "g1", streamer_start_time=too_late),
+        _seen("2024-03-12 01:00:00", "c", "2", "4", "g2", streamer_start_time=unreal),
         _seen("2025-01-01 00:00:00", "c", "007", "1", "g1", "RENAMED"),
         _seen("2024-12-31 23:00:00", "c", "7 ", "1", "g1", "Élan"),
         _seen("2024-03-09 10:00:00", "d", "7", "1", "日本", "élan"),

@@ -21,8 +21,8 @@ PAGES = [
 @pytest.fixture
 def collect(spark, tmp_path, landing):
     def run(pages=PAGES, landing=landing, **options):
-        rows = frame(spark, "feed_pages", pages)
-        return collector.collect(rows, tmp_path / "snapshots", tmp_path / "history", landing, **options)
+        places = tmp_path / "snapshots", tmp_path / "history", landing
+        return collector.collect(frame(spark, "feed_pages", pages), *places, **options)
 
     return run
 
@@ -92,7 +92,7 @@ def test_a_failed_publish_is_reported_and_made_up_for(collect, tmp_path, landing
 
 
 @pytest.mark.parametrize("rename", range(1, 9))
-def test_a_stop_at_any_step_loses_and_repeats_nothing(collect, tmp_path, landing, monkeypatch, rename):
+def test_a_stop_loses_and_repeats_nothing(collect, tmp_path, landing, monkeypatch, rename):
     stop_at_rename(monkeypatch, rename)
     with pytest.raises(Stop):
         collect(pages_per_file=1)

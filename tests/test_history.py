@@ -30,9 +30,9 @@ def test_a_second_append_leaves_the_first_intact(spark, tmp_path, stored):
     assert before.items() < contents(tmp_path).items()
 
 
-@pytest.mark.parametrize("max_hours", [history.MAX_FILTERED_HOURS, 1])
-def test_a_repair_appends_each_lacking_record_once(stored, landing, monkeypatch, max_hours):
-    monkeypatch.setattr(history, "MAX_FILTERED_HOURS", max_hours)
+@pytest.mark.parametrize("max_days", [history.MAX_FILTERED_DAYS, 1])
+def test_a_repair_appends_each_lacking_record_once(stored, landing, monkeypatch, max_days):
+    monkeypatch.setattr(history, "MAX_FILTERED_DAYS", max_days)
     land(landing, "one.tsv", on(1, "a"), on(1, "lost"), on(1, "lost"))
     land(landing, "two.tsv", on(1, "lost"), on(2, "b"), on(3, "late"))
     stop_at_rename(monkeypatch, 2)
@@ -59,8 +59,8 @@ class TestPromotion:
     @pytest.fixture
     def promote(self, spark, tmp_path):
         def run(*observations, dates=None):
-            quarantine = tmp_path / "quarantine"
-            typed = history.promote(rows(spark, *observations), tmp_path / "typed", quarantine, dates)
+            given, quarantine = rows(spark, *observations), tmp_path / "quarantine"
+            typed = history.promote(given, tmp_path / "typed", quarantine, dates)
             rejected = spark.read.parquet(str(quarantine))
             return column(typed, "stream_id"), dict(tuples(rejected.select("stream_id", "reasons")))
 

@@ -1,5 +1,6 @@
 """The loader, alone and within the whole ingestion. Torn records are made up for the tests."""
 
+import os
 from collections import Counter
 from datetime import date
 
@@ -11,7 +12,7 @@ from airtally.plans.refresh import stored_lookups
 from airtally.queries import staging as staging_queries
 from airtally.queries.staging_sql import LOAD_STAGING
 from airtally.schemas import OBSERVATION, PROFILE
-from airtally.sources.landing import list_folder
+from airtally.sources.landing import list_folder, read_texts
 from airtally.sources.tables import Table
 from tests.builders import (
     Stop,
@@ -130,6 +131,15 @@ def test_a_real_folder_is_listed_without_change(spark, tmp_path, landing):
     assert contents(landing) == before
 
 
+def test_second_uploads_are_found_in_a_real_folder(spark, landing):
+    for age, name in enumerate(["a again.tsv", "z.tsv", "z.tsv.bak"]):
+        land(landing, name, ROW, ROW)
+        os.utime(landing / name, (0, 1_700_000_000 - age))
+    land(landing, "other.tsv", ROW)
+    duplicates = landing_checks.duplicate_files(read_texts(spark, landing))
+    assert tuples(duplicates) == [("a again.tsv", "z.tsv", 2)]
+
+
 class TestIngest:
     @pytest.fixture
     def users(self, spark, tmp_path):

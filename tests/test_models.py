@@ -112,7 +112,8 @@ def test_inferred_games_beat_the_commonest_game(spark, sample):
     held_out = rows[rows.game_id != ""]
     baseline = held_out.game_id.value_counts(normalize=True).max()
     assert (held_out.game_id == held_out.predicted_game_id).mean() >= baseline + 0.3
-    assert rows.groupby(["streamer_user_id", "streamer_title"]).predicted_game_id.nunique().max() == 1
+    alike = rows.groupby(["streamer_user_id", "streamer_title"])
+    assert alike.predicted_game_id.nunique().max() == 1
 
 
 def test_held_out_games_are_not_learned(spark):
@@ -135,10 +136,8 @@ def test_forecasts_beat_the_previous_reading(spark, sample):
 
 def test_forecasts_do_not_see_their_own_hour_or_later(spark, sample):
     history, moment = stream_history(spark, sample), "2024-03-02 12:00:00"
-    altered = history.withColumn(
-        "viewer_count",
-        F.expr(f"IF(captured_at >= '{moment}', translate(viewer_count, '123', '789'), viewer_count)"),
-    )
+    count = f"IF(captured_at >= '{moment}', translate(viewer_count, '123', '789'), viewer_count)"
+    altered = history.withColumn("viewer_count", F.expr(count))
     one, other = (
         viewers.forecast_next_hour(rows, estimates.FORECAST_FROM)
         .where(f"hour_start <= TIMESTAMP_NTZ '{moment}'")
@@ -162,4 +161,5 @@ def test_inflated_broadcasts_stand_out_and_large_streamers_do_not(spark):
                 count = int(usual * choose.lognormvariate(0, 0.25) + extra)
                 rows.append(observation(str(at), stream, str(streamer), str(count)))
     history, profiles = frame(spark, "stream_history", rows), frame(spark, "user_profiles", [])
-    assert set(column(viewers.score_inflation(history, profiles).where("is_suspect"), "stream_id")) == inflated
+    suspects = viewers.score_inflation(history, profiles).where("is_suspect")
+    assert set(column(suspects, "stream_id")) == inflated

@@ -23,16 +23,6 @@ def rows_of(spark, rows, schema):
     return from_rows(spark, rows, StructType.fromDDL(schema))
 
 
-@pytest.fixture
-def shuffled_joins(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 def test_keys_compare_as_exact_text(spark):
     seen = rows_of(spark, zip(["1", "2", "2", "007", "", None, "9 "]), "id string")
     status = keys.key_status(seen, rows_of(spark, zip(["1", "1", "7", "9"]), "user string"))
@@ -42,7 +32,8 @@ def test_keys_compare_as_exact_text(spark):
 
 
 def test_composite_keys_compare_field_by_field(spark):
-    seen = rows_of(spark, [("23", "x", "1"), ("3", "x", "12"), (None, "x", "2")], "a string, b string, c string")
+    rows = [("23", "x", "1"), ("3", "x", "12"), (None, "x", "2")]
+    seen = rows_of(spark, rows, "a string, b string, c string")
     known = rows_of(spark, [("1", "23"), ("2", "")], "id string, login string")
     assert tuples(keys.missing_keys(keys.key_status(keys.keys_at(seen, [2, 0]), known))) == [
         ("12", "3")
@@ -58,7 +49,10 @@ def test_sliced_windows_equal_plain_ones(spark):
     earlier = f"{over} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     value = F.col("value")
     for sliced, plain in [
-        (window.lag(rows, ["value"], "x").withColumn("x", F.to_json("x")), f"to_json(lag(struct(value)) {over}))"),
+        (
+            window.lag(rows, ["value"], "x").withColumn("x", F.to_json("x")),
+            f"to_json(lag(struct(value)) {over}))",
+        ),
         (window.lead(rows, ["at"], "x").withColumn("x", F.col("x.at")), f"lead(at) {over})"),
         (window.row_number(rows, "x"), f"row_number() {over})"),
         (window.sum_before(rows, value, "x"), f"coalesce(sum(value) {earlier}, 0)"),
@@ -71,7 +65,9 @@ def test_sliced_windows_equal_plain_ones(spark):
         assert bag(sliced) == bag(rows.selectExpr("*", plain)), plain
 
 
-def test_a_hot_key_of_identical_facts_is_spread_and_joined_exactly(spark, shuffled_joins):
+def test_a_hot_key_of_identical_facts_is_spread_and_joined_exactly(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
     facts = spark.range(0, 6000, numPartitions=60).selectExpr("IF(id % 2 = 0, 1, id) AS key")
     dimension = spark.range(0, 3000).selectExpr("id AS key", "id * 2 AS value")
     joined = join_dimension(facts, dimension, "key", rows_per_salt=50)
@@ -94,10 +90,12 @@ def test_as_of_takes_the_last_update_so_far(spark):
         "seen",
         ["fetched", "tie"],
     )
-    assert bag(joined) == Counter(
-        (key, seen, *max((u[1:] for u in updates if u[0] == key and u[1] <= seen), default=[None] * 2))
-        for key, seen in facts
-    )
+
+    def last_update(key, seen):
+        earlier = [(at, tie) for owner, at, tie in updates if owner == key and at <= seen]
+        return max(earlier, default=(None, None))
+
+    assert bag(joined) == Counter((*fact, *last_update(*fact)) for fact in facts)
 
 
 def chains():
@@ -131,7 +129,9 @@ def test_chains_are_followed_to_their_end(spark, max_walked_links):
     assert bag(chain_positions(links, "run", "node", "next", max_walked_links)) == expected
 
 
-def test_components_of_a_long_path_a_star_and_a_cycle(spark):
+@pytest.mark.parametrize("edges_per_batch", [1, 20, 10_000])
+def test_components_of_a_long_path_a_star_and_a_cycle(spark, configure, edges_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     path = list(range(60))
     random.Random(3).shuffle(path)
     edges = [
@@ -156,7 +156,8 @@ def test_overlaps_equal_pairwise_intersections(spark, sets_per_tile):
         for a, b in combinations(sorted(sets), 2)
         if len(sets[a] & sets[b]) >= 2
     )
-    assert bag(shared_members(rows_of(spark, memberships, "a int, b int"), sets_per_tile)) == expected
+    found = shared_members(rows_of(spark, memberships, "a int, b int"), sets_per_tile)
+    assert bag(found) == expected
 
 
 def test_a_member_of_every_set_is_never_paired(spark):

@@ -40,7 +40,7 @@ def asked():
 @pytest.fixture
 def source(lookups, asked):
     def answer(ids):
-        asked.append(column(ids, "requested_id"))
+        asked.append(column(ids, "user_id"))
         return stored_lookups(lookups)(ids)
 
     return answer

@@ -7,11 +7,17 @@ from datetime import timedelta
 from urllib import error, parse, response
 
 import pytest
+from pyspark import TaskContext
 
 from airtally import replay
 from airtally.plans import feed
 from airtally.plans.feed_scan import scan_feed
-from airtally.plans.profile_requests import request_outcomes, request_plan, request_profiles
+from airtally.plans.profile_requests import (
+    quota_audit,
+    request_outcomes,
+    request_plan,
+    request_profiles,
+)
 from airtally.schemas import FEED_PAGE, USER_LOOKUP, text_struct
 from airtally.sources.frames import from_rows
 from airtally.sources.service import HttpGet, Lane, Policy, Request, Response, Service
@@ -24,6 +30,7 @@ from tests.builders import (
     contents,
     frame,
     item,
+    lookup,
     page,
     stop_at_rename,
     tuples,
@@ -54,9 +61,9 @@ def lane_with(replies, policy=Policy(), lanes=1, fresh=True):
 
 
 def keeps_to_quota(times, policy, slack=1e-6):
-    times = sorted(times)
+    times, rate = sorted(times), policy.requests_per_second
     return all(
-        last - first + 1 <= policy.burst + policy.requests_per_second * (times[last] - start) + slack
+        last - first + 1 <= policy.burst + rate * (times[last] - start) + slack
         for first, start in enumerate(times)
         for last in range(first, len(times))
     )
@@ -154,6 +161,28 @@ def test_a_resumed_lookup_run_repeats_no_stored_request(spark, tmp_path, monkeyp
     assert column(responses, "requested_id") == sorted(map(str, range(30)))
 
 
+def test_a_task_that_dies_midway_stores_each_response_once(spark, tmp_path):
+    def send(request):
+        if request.params["id"] == "900" and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is lost")
+        return Response(200, "{}")
+
+    service = Service(send, Policy(requests_per_second=1e6, burst=1))
+    table = Table(spark, tmp_path / "responses", USER_LOOKUP)
+    responses = request_profiles(ids(spark, range(1000)), service, table)
+    assert column(responses, "requested_id") == sorted(map(str, range(1000)))
+
+
+def test_the_audit_finds_requests_beyond_the_burst(spark):
+    def at(seconds):
+        return RUN + timedelta(seconds=seconds)
+
+    # The burst is spent at once, the rate is kept for a while, and then one request comes early.
+    times = [0] * 30 + [0.1, 0.2, 0.25] + [100] * 30
+    lookups = frame(spark, "user_lookups", [lookup("1", at=at(seconds)) for seconds in times])
+    assert tuples(quota_audit(lookups.union(lookups)).drop("run_id")) == [(63, 30.5, 1, at(0.25))]
+
+
 def test_the_request_plan_numbers_and_paces_every_id(spark):
     odd = {"": "", "a b": "a+b", "é~&": "%C3%A9%7E%26", ".-*_": ".-*_"}
     encoded = odd | {str(n): str(n) for n in range(3000)}
@@ -181,7 +210,7 @@ class TestFeedScan:
 
     @staticmethod
     def states(stored):
-        runs = feed.run_states(feed.page_links(feed.decode_pages(stored.read())))
+        runs = feed.run_states(feed.read_links(stored.read()))
         return tuples(runs.orderBy("run_id").select("run_state", "page_count", "requests"))
 
     def test_it_asks_for_full_pages_and_passes_the_cursor_back(self, spark, stored):
@@ -192,7 +221,8 @@ class TestFeedScan:
         runs = frame(spark, "feed_pages", [page("", "")]).select("run_started_at")
         scan_feed(runs, Service(send), stored)
         bodies = map(json.loads, column(stored.read(), "body"))
-        assert [(body["first"], body.get("after")) for body in bodies] == [(100, None), (100, "next")]
+        asked = [(body["first"], body.get("after")) for body in bodies]
+        assert asked == [(100, None), (100, "next")]
 
     def test_it_resumes_a_broken_run_and_then_rests(self, scan, stored, tmp_path):
         first = page("", "a", [item("1")])

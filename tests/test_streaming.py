@@ -36,7 +36,7 @@ def odd(tmp_path):
 
 @pytest.fixture
 def replayed_batches(monkeypatch):
-    """Every job dies after writing its second batch, before Spark records that, and is restarted."""
+    """A job dies after writing its second batch, before Spark records that, and is restarted."""
     catch_up, replayed = StreamingJob.catch_up, []
 
     def with_a_stop(job, *inputs):
