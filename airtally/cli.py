@@ -9,14 +9,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.functions.times import utc_now
+from airtally import schemas
+from airtally.functions.times import time_literal, utc_now
 from airtally.plans import collector, history, landing_checks, loader
 from airtally.plans.feed_scan import scan_feed
 from airtally.plans.ingest import ingest
 from airtally.plans.reconcile import reconcile_files
 from airtally.plans.refresh import LookupSource, live_lookups, refresh, stored_lookups
 from airtally.queries.catalog import all_queries
-from airtally.schemas import FEED_PAGE, OBSERVATION, PROFILE, TIME, USER_LOOKUP, struct
 from airtally.sources.frames import from_rows
 from airtally.sources.landing import list_folder
 from airtally.sources.service import HttpGet, Policy, Service
@@ -42,6 +42,7 @@ _OPTIONS = {
     "--rate": dict(type=float, default=Policy.requests_per_second, help="requests per second"),
     "--burst": dict(type=int, default=Policy.burst, help="requests that may be sent at once"),
     "--resume": dict(type=datetime.fromisoformat, help="UTC start of a stopped run to go on with"),
+    "--since": dict(type=datetime.fromisoformat, help="skip the runs started before this UTC time"),
     "--output": dict(help="new folder for the whole result as Parquet; by default it is shown"),
     "name": dict(help="one of the names that `list` prints"),
     "folder": dict(help="folder that holds the five tables"),
@@ -61,18 +62,23 @@ def _run_start(args: Arguments) -> datetime:
 
 
 def _lookup_source(spark: SparkSession, args: Arguments) -> LookupSource:
-    responses = Table(spark, args.lookups, USER_LOOKUP)
+    responses = Table(spark, args.lookups, schemas.USER_LOOKUP)
     if not args.users_url:
         return stored_lookups(responses.read())
     return live_lookups(_service(args.users_url, args), responses, _run_start(args))
 
 
+def _pages(spark: SparkSession, args: Arguments) -> DataFrame:
+    pages = Table(spark, args.pages, schemas.FEED_PAGE).read()
+    return pages.where(pages.run_started_at >= time_literal(args.since)) if args.since else pages
+
+
 def _history(spark: SparkSession, args: Arguments) -> Table:
-    return TsvTable(spark, args.history, OBSERVATION, header=False)
+    return TsvTable(spark, args.history, schemas.OBSERVATION, header=None)
 
 
 def _users(spark: SparkSession, args: Arguments) -> Table:
-    return TsvTable(spark, args.users, PROFILE, header=True)
+    return TsvTable(spark, args.users, schemas.PROFILE, header=schemas.USER_HEADER)
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
@@ -84,15 +90,14 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
 
 def _scan(spark: SparkSession, args: Arguments) -> None:
     """Page through the live feed and store every response."""
-    run = from_rows(spark, [(_run_start(args),)], struct(run_started_at=TIME))
-    requests = scan_feed(run, _service(args.feed_url, args), Table(spark, args.pages, FEED_PAGE))
-    print(f"{requests} requests")
+    run = from_rows(spark, [(_run_start(args),)], schemas.struct(run_started_at=schemas.TIME))
+    pages = Table(spark, args.pages, schemas.FEED_PAGE)
+    print(f"{scan_feed(run, _service(args.feed_url, args), pages)} requests")
 
 
 def _collect(spark: SparkSession, args: Arguments) -> None:
     """Write snapshots and history for the complete runs, and publish them."""
-    pages = Table(spark, args.pages, FEED_PAGE).read()
-    print(collector.collect(pages, args.snapshots, args.history, args.landing))
+    print(collector.collect(_pages(spark, args), args.snapshots, args.history, args.landing))
 
 
 def _inventory(spark: SparkSession, args: Arguments) -> None:
@@ -125,7 +130,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Collect, load and refresh in one go."""
     report = ingest(
-        Table(spark, args.pages, FEED_PAGE).read(),
+        _pages(spark, args),
         _lookup_source(spark, args),
         snapshots=args.snapshots,
         history=args.history,
@@ -148,14 +153,14 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "scan": (_scan, f"--feed-url --pages {_SERVICE_OPTIONS}"),
-    "collect": (_collect, "--pages --snapshots --history --landing"),
+    "collect": (_collect, "--pages --since --snapshots --history --landing"),
     "inventory": (_inventory, "--landing --output"),
     "load": (_load, "--landing --table --location --strict"),
     "missing": (_missing, "--history --users --stream-key --user-key --output"),
     "refresh": (_refresh, f"--history --users --lookups --users-url {_SERVICE_OPTIONS}"),
     "ingest": (
         _ingest,
-        "--pages --snapshots --history --landing --table --location"
+        "--pages --since --snapshots --history --landing --table --location"
         f" --users --lookups --users-url {_SERVICE_OPTIONS}",
     ),
     "repair": (_repair, "--history --landing"),
@@ -185,4 +190,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "query" and args.name not in all_queries():
         parser.error(f"there is no query {args.name!r}")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    args.run(SparkSession.builder.appName(f"airtally {args.command}").getOrCreate(), args)
+    builder = SparkSession.builder.appName(f"airtally {args.command}")
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+    args.run(builder.getOrCreate(), args)

@@ -29,15 +29,30 @@ def _clues() -> Column:
     return F.explode(F.array_union(words, streamer)).alias("clue")
 
 
-def learn_rules(training: DataFrame) -> DataFrame:
-    """For each clue, the games it points to. Adding weights combines rules as independent hints."""
+def game_shares(training: DataFrame) -> DataFrame:
+    """Each game's `share` of the examples: its chance before any clue is looked at."""
+    total = training.count() + _PRIOR_MISSES
+    return training.groupBy("game_id").agg((F.count("*") / total).alias("share"))
+
+
+def learn_rules(training: DataFrame, shares: DataFrame) -> DataFrame:
+    """For each clue, the games that it makes likelier than they are anyway.
+
+    Adding up weights combines rules as independent hints. Since a rule earns only what it adds to
+    its game's share, everyday words do not pile up in favour of the most played game.
+    """
     pairs = training.select("game_id", _clues()).groupBy("clue", "game_id").count()
     pairs = with_group_total(pairs, "clue", F.sum, F.col("count"), "uses", spread_by="game_id")
     confidence = F.col("count") / (F.col("uses") + _PRIOR_MISSES)
+    confident = checkpoint(pairs.where(confidence >= MIN_CONFIDENCE))
     # Whole-number weights add up to the same score in any order.
-    weight = (-1e6 * F.log1p(-confidence)).cast("long").alias("weight")
-    rules = pairs.where(confidence >= MIN_CONFIDENCE).groupBy("clue")
-    return rules.agg(F.collect_list(F.struct("game_id", weight)).alias("rules"))
+    weight = (1e6 * (F.log1p(-F.col("share")) - F.log1p(-confidence))).cast("long")
+    return (
+        join_dimension(confident, shares, "game_id")
+        .where(weight > 0)
+        .groupBy("clue")
+        .agg(F.collect_list(F.struct("game_id", weight.alias("weight"))).alias("rules"))
+    )
 
 
 def apply_rules(examples: DataFrame, rules: DataFrame, default: str | None) -> DataFrame:
@@ -63,6 +78,7 @@ def infer_games(history: DataFrame) -> DataFrame:
     examples = checkpoint(usable(history).select(_EXAMPLE).distinct())
     is_training = (F.col("game_id") != "") & ~F.col("stream_id").endswith("0")
     training = examples.where(is_training)
-    commonest = training.groupBy("game_id").count().orderBy(F.desc("count"), "game_id").first()
+    shares = game_shares(training)
+    commonest = shares.orderBy(F.desc("share"), "game_id").first()
     default = commonest.game_id if commonest else None
-    return apply_rules(examples.where(~is_training), learn_rules(training), default)
+    return apply_rules(examples.where(~is_training), learn_rules(training, shares), default)

@@ -20,7 +20,8 @@ GROUP_SLICES = 1024
 class SlicedWindow:
     """The rows of each value of `keys`, ordered by `slice_by` and then by the columns `order`.
 
-    None of these may be null, and together they must tell all rows apart.
+    None of these may be null, and together they must tell all rows apart. With no `keys`, the
+    whole table is one sequence, of which only the summary rows meet in one task.
     """
 
     keys: Sequence[str]

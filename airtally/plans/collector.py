@@ -127,7 +127,7 @@ def _snapshot_texts(pages: DataFrame, pages_per_file: int) -> DataFrame:
     items = feed.flatten(parts, ["run_id", "part", "page_no"], outer=True)
     record = F.concat(tsv.format_record(OBSERVATION.names), F.lit(tsv.RECORD_END))
     in_order = F.sort_array(F.collect_list(F.struct("page_no", "item_no", "line")))["line"]
-    header = F.lit(tsv.format_header(SNAPSHOT_HEADER.values()))
+    header = F.lit(tsv.format_header(SNAPSHOT_HEADER))
     name = F.expr("concat('stream_', run_id, IF(part = 1, '', concat('_part', part)), '.tsv')")
     return (
         items.withColumn("line", F.when(F.col("item_no").isNotNull(), record))
@@ -146,7 +146,7 @@ def _unfinished(batches: Batches) -> list[Location]:
 
 def _extend_history(spark: SparkSession, folders: list[Location], history: Place) -> int:
     """Append the batches of snapshots that the history lacks, each known by its first run."""
-    table = TsvTable(spark, history, OBSERVATION, header=False, label="runs_from")
+    table = TsvTable(spark, history, OBSERVATION, header=None, label="runs_from")
     return sum(
         table.append(snapshot_files(spark, folder).rows(), int(min(_files_by_run(folder))))
         for folder in folders

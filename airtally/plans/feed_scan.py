@@ -19,7 +19,7 @@ from airtally.sources.tables import Table
 PAGE_SIZE = 100
 
 # Responses are stored after this many pages of each run, which is the most that a stop can cost.
-PAGES_PER_PASS = 1000
+PAGES_PER_PASS = 500
 
 
 def scan_feed(
@@ -41,6 +41,7 @@ def scan_feed(
         number = pages.next_number()
         sent = pages.append(call_service(work, "run_id", service, follow, FEED_PAGE, not requests))
         requests += sent
+        # With so few requests, no run can have used up its pages for this pass.
         if sent < pages_per_pass:
             return requests
         work = store(_paused_runs(pages, number))

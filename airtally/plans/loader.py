@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 20
 REJECT = "file_name string, record_no bigint, field_count int, record string"
 
+_STAGED = "_STAGED"
+
 
 class MalformedRecordsError(ValueError):
     """A strict load met records that do not have the fields of an observation."""
@@ -86,6 +88,7 @@ class Staging:
         found = json.loads(self.spark.sql(describe, {"name": self.name}).first()[0])["location"]
         if unquote(Location.of(found).path) != unquote(self.loads.location.path):
             raise ValueError(f"{self.name} exists with another location: {found}")
+        self.spark.catalog.refreshTable(self.name)
 
     def _create(self) -> None:
         if database := self.name.rpartition(".")[0]:
@@ -108,16 +111,26 @@ class Staging:
     def preview(self) -> DataFrame:
         return self.read().limit(PREVIEW_ROWS)
 
+    def next_load(self) -> int:
+        """The number of the load that was interrupted, or else of a new one.
+
+        The archive marks its staged folders itself, so emptying the table reloads nothing.
+        """
+        number = max(self.archive.next_number() - 1, self.loads.next_number())
+        return number + 1 if (self.archive.folder(number) / _STAGED).exists() else number
+
     def claimed(self) -> Location:
         """The folder for the files of the next load."""
-        return self.archive.folder(self.loads.next_number())
+        return self.archive.folder(self.next_load())
 
     def stage_claimed(self, strict: bool = False) -> LoadCounts:
         """Add the claimed files to the table, after quarantining their malformed records."""
-        number, folder = self.loads.next_number(), self.claimed()
+        number = self.next_load()
+        folder = self.archive.folder(number)
         file_count = len(folder.files())
         if not file_count:
             return LoadCounts()
+        # One pass writes the rows and notes which files need a second look for their rejects.
         tally = Observation()
         records = snapshot_files(self.spark, folder).records()
         records = records.observe(
@@ -136,6 +149,7 @@ class Staging:
                     )
                 rejects = snapshot_files(self.spark, folder, flawed_files).rejects()
                 self.quarantine.append(rejects, number)
+        (folder / _STAGED).write_once(b"")
         self.spark.catalog.refreshTable(self.name)
         return LoadCounts(file_count, found["rows"], found["rejected"])
 
@@ -204,7 +218,7 @@ class DailyLedger:
         before = {"loads": 0, "staged_rows": 0}
         if entries:
             before = json.loads((self.location / entries[-1].base_name).read_bytes())
-        loads = self.staging.loads.next_number()
+        loads = self.staging.next_load()
         new_folders = map(self.staging.archive.folder, range(before["loads"], loads))
         staged_rows = self.staging.read().count()
         entry = {

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from airtally.operators.joins import join_dimension
 from airtally.operators.keys import key_counts, key_status, keys_at, missing_keys
-from airtally.schemas import OBSERVATION, PROFILE
+from airtally.schemas import OBSERVATION, PROFILE, USER_HEADER
 from airtally.scratch import checkpoint, store
 from airtally.sources.files import Place
 from airtally.sources.tables import TsvTable
+from airtally.sources.tsv import Header
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +49,8 @@ def reconcile_files(
     stream_key: Sequence[int] = (2,),
     user_key: Sequence[int] = (0,),
     *,
-    stream_header: bool = False,
-    user_header: bool = True,
+    stream_header: Header = None,
+    user_header: Header = USER_HEADER,
 ) -> Reconciliation:
     """Reconcile tab-separated observations and profiles on the columns at the given positions.
 

@@ -14,7 +14,7 @@ from airtally.sources.tables import TsvTable
 def history_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The whole history, exported in two appends as headerless TSV files and read back."""
     rows = stream_history(spark, folder)
-    export = TsvTable(spark, new_folder(spark, "export"), OBSERVATION, header=False)
+    export = TsvTable(spark, new_folder(spark, "export"), OBSERVATION, header=None)
     goes_first = F.xxhash64("captured_at") < 0
     export.append(rows.where(goes_first))
     export.append(rows.where(~goes_first))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.keys import distinct_keys, key_counts, matched_keys
 from airtally.plans import reconcile, streamers
+from airtally.schemas import USER_HEADER
 from airtally.scratch import new_folder
 from airtally.sources import tsv
 from airtally.sources.dataset import stream_history, user_profiles
@@ -12,8 +13,8 @@ from airtally.sources.dataset import stream_history, user_profiles
 def find_missing_streamers(spark: SparkSession, folder: str) -> DataFrame:
     """The streamers seen without a profile, found from both tables as tab-separated files."""
     work = new_folder(spark, "missing")
-    tsv.write(stream_history(spark, folder), work / "history", header=False)
-    tsv.write(user_profiles(spark, folder), work / "users", header=True)
+    tsv.write(stream_history(spark, folder), work / "history", header=None)
+    tsv.write(user_profiles(spark, folder), work / "users", header=USER_HEADER)
     return reconcile.reconcile_files(spark, work / "history", work / "users").missing
 
 

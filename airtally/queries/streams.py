@@ -57,7 +57,8 @@ def streaming_profile_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_unknown_streamers(spark: SparkSession, folder: str) -> DataFrame:
     """The work list of streamers without a profile."""
-    job = UnknownStreamers(user_profiles(spark, folder), new_folder(spark, "unknown"))
+    cores = spark.sparkContext.defaultParallelism
+    job = UnknownStreamers(user_profiles(spark, folder), new_folder(spark, "unknown"), cores)
     return replay.stream_through(job, _observations(spark, folder))
 
 

@@ -8,7 +8,7 @@ from airtally.operators.keys import distinct_keys, missing_keys
 from airtally.plans import lookups, profile_requests, profiles
 from airtally.plans.reconcile import streamer_status
 from airtally.plans.refresh import live_lookups, refresh, stored_lookups
-from airtally.schemas import PROFILE, USER_LOOKUP
+from airtally.schemas import PROFILE, USER_HEADER, USER_LOOKUP
 from airtally.scratch import new_folder
 from airtally.sources.dataset import landing_files, stream_history, user_lookups, user_profiles
 from airtally.sources.landing import snapshot_files
@@ -35,7 +35,7 @@ def bootstrap_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """A new tab-separated user table, made by a first refresh from the landed snapshots."""
     work = new_folder(spark, "bootstrap")
     landing = replay.restore_files(landing_files(spark, folder), work / "landing")
-    users = TsvTable(spark, work / "users", PROFILE, header=True)
+    users = TsvTable(spark, work / "users", PROFILE, header=USER_HEADER)
     observations = snapshot_files(spark, landing).rows(strict=False)
     refresh(observations, users, stored_lookups(user_lookups(spark, folder)))
     return users.read()

@@ -26,7 +26,7 @@ def text_struct(names: Iterable[str]) -> StructType:
 
 
 # The columns of an observation in file order, each with its name in a snapshot's header.
-SNAPSHOT_HEADER = {
+HEADER_NAMES = {
     "captured_at": "Timestamp",
     "stream_id": "StreamID",
     "streamer_user_id": "StreamerUserID",
@@ -73,7 +73,10 @@ RECORD_FIELDS = {
     "created_at": StructField("created_at", TEXT),
 }
 
-OBSERVATION = text_struct(SNAPSHOT_HEADER)
+SNAPSHOT_HEADER = tuple(HEADER_NAMES.values())
+USER_HEADER = ("id", *(field.name for field in RECORD_FIELDS.values()))
+
+OBSERVATION = text_struct(HEADER_NAMES)
 PROFILE = text_struct(["user_id", *RECORD_FIELDS])
 
 LANDED_FILE = struct(file_name=TEXT, landed_at=TIME, file_text=TEXT)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from airtally.schemas import OBSERVATION, TEXT, TIME, struct
+from airtally.schemas import OBSERVATION, SNAPSHOT_HEADER, TEXT, TIME, struct
 from airtally.sources.files import Location, Place
 from airtally.sources.frames import from_rows
 from airtally.sources.tsv import FILE_NAME, SUFFIX, TsvFiles
@@ -52,7 +52,7 @@ def snapshot_files(
     spark: SparkSession, folder: Place, names: Collection[str] | None = None
 ) -> TsvFiles:
     """The snapshots in a folder: observations under a header."""
-    return TsvFiles(spark, folder, OBSERVATION, header=True, names=names)
+    return TsvFiles(spark, folder, OBSERVATION, header=SNAPSHOT_HEADER, names=names)
 
 
 def take_files(names: Iterable[str], landing: Location, target: Location) -> None:

@@ -6,17 +6,16 @@ is never deleted: how long to keep superseded folders is up to whoever runs the
 """
 
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from datetime import date
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from airtally.operators.keys import greatest_per_key
 from airtally.sources import tsv
 from airtally.sources.files import Location, Place
 from airtally.sources.frames import empty
@@ -112,7 +111,7 @@ class TsvTable(Table):
         place: Place,
         schema: StructType,
         *,
-        header: bool,
+        header: tsv.Header,
         label: str = "batch",
     ):
         super().__init__(spark, place, schema, label)
@@ -126,103 +125,6 @@ class TsvTable(Table):
         return files.rows()
 
 
-class DatedTable(Table):
-    """An append-only Parquet table split by a date column, so that a read can skip other dates."""
-
-    def __init__(self, spark: SparkSession, place: Place, schema: StructType | str, column: str):
-        super().__init__(spark, place, schema)
-        self.column = column
-
-    def dates_in(self, number: int) -> list[date]:
-        """The dates that a batch has rows for."""
-        names = self.folder(number).folder_names()
-        return [date.fromisoformat(name.removeprefix(f"{self.column}=")) for name in names]
-
-    def read_dates(self, dates: Collection[date]) -> DataFrame:
-        return self.read().where(F.col(self.column).isin(sorted(dates)))
-
-    def _write(self, rows: DataFrame, folder: Location) -> None:
-        rows.to(self.schema).write.partitionBy(self.column).parquet(folder.uri)
-
-    def _read(self, folder: Location) -> DataFrame:
-        if not folder.folder_names():
-            return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(folder.uri).select(self.schema.names)
-
-
-class KeyedTable(Batches):
-    """A table with one row per key, updated at the cost of the changed rows only.
-
-    A batch holds changed rows. Of the rows with one key, the greatest by the columns `precedence`
-    counts, and among equals the one written last. Where the column `deleted` is named, a row in
-    which it is true removes its key. Every `fold_every`-th write merges everything into one full
-    batch, so a read never opens more batches than that.
-    """
-
-    _FULL_MARK = "_FULL"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        place: Place,
-        schema: str,
-        keys: Sequence[str],
-        *,
-        precedence: Sequence[str] = (),
-        deleted: str | None = None,
-        fold_every: int = 16,
-    ):
-        super().__init__(place)
-        self.spark = spark
-        self.schema = StructType.fromDDL(schema)
-        self.keys = keys
-        self.precedence = precedence
-        self.deleted = deleted
-        self.fold_every = fold_every
-
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. `where` is applied to the files, before the rows of a key are compared.
-
-        So it must be a condition that no update of a key can turn from true to false.
-        """
-        stored = self._stored(self._live_numbers())
-        return self._current(stored if where is None else stored.where(where))
-
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Merge `rows` in as batch `number`, unless that batch is already there."""
-        if self.has(number):
-            return
-        rows = rows.to(self.schema)
-        live = self._live_numbers()
-        with self.new_batch(number) as folder:
-            if len(live) < self.fold_every:
-                rows.write.parquet(folder.uri)
-            else:
-                merged = self._stored(live).unionByName(rows.withColumn("batch", F.lit(number)))
-                self._current(merged).write.parquet(folder.uri)
-                (folder / self._FULL_MARK).write_once(b"")
-
-    def _live_numbers(self) -> list[int]:
-        live = []
-        for number in reversed(self.numbers()):
-            live.append(number)
-            if (self.folder(number) / self._FULL_MARK).exists():
-                break
-        return live
-
-    def _stored(self, numbers: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("batch", LongType())])
-        if not numbers:
-            return empty(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.location.uri)
-        return reader.parquet(*[self.folder(number).uri for number in numbers])
-
-    def _current(self, stored: DataFrame) -> DataFrame:
-        rows = greatest_per_key(stored, self.keys, [*self.precedence, "batch"])
-        rows = rows.select(self.schema.names)
-        return rows.where(~F.col(self.deleted)) if self.deleted else rows
-
-
 class VersionedTable(Batches):
     """A Parquet table that is rewritten whole. Readers see the old or the new version."""
 

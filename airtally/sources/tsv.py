@@ -19,6 +19,9 @@ from airtally.scratch import checkpoint
 from airtally.sources.files import Location, Place
 from airtally.sources.frames import empty
 
+# The names in the first record of a file, or None for a file that starts with its data.
+Header = Sequence[str] | None
+
 SUFFIX = ".tsv"
 RECORD_END = "\r\n"
 
@@ -30,6 +33,7 @@ RECORDS_PER_FILE = 1_000_000
 # Spark reports the name of a row's file as it would stand in a URI.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
+_MAX_FIELDS = 1 << 20
 _CSV_OPTIONS = {
     "sep": "\t",
     "lineSep": RECORD_END,
@@ -59,12 +63,12 @@ def format_record(columns: Sequence[str]) -> Column:
     return F.concat_ws("\t", *map(F.expr, fields))
 
 
-def format_header(names: Collection[str]) -> str:
+def format_header(names: Sequence[str]) -> str:
     return "\t".join(names) + RECORD_END
 
 
-def write(rows: DataFrame, folder: Place, header: bool) -> None:
-    """Write text columns as `.tsv` files in a new folder, with a header in each if asked.
+def write(rows: DataFrame, folder: Place, header: Header) -> None:
+    """Write text columns as `.tsv` files in a new folder, each under the `header` if there is one.
 
     Spark's CSV writer cannot end records with CRLF without also changing the line breaks inside
     fields, so records are formatted as a column and written as text.
@@ -74,7 +78,7 @@ def write(rows: DataFrame, folder: Place, header: bool) -> None:
     if header:
         # The low 33 bits of this id count the rows of one task.
         opens_file = F.monotonically_increasing_id() % (1 << 33) % RECORDS_PER_FILE == 0
-        opening = F.when(opens_file, format_header(rows.columns)).otherwise("")
+        opening = F.when(opens_file, format_header(header)).otherwise("")
         lines = lines.select(F.concat(opening, "line"))
     writer = lines.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
     writer.text(folder.uri, compression="none", lineSep=RECORD_END)
@@ -106,7 +110,7 @@ class TsvFiles:
         place: Place,
         schema: StructType,
         *,
-        header: bool,
+        header: Header,
         recursive: bool = False,
         names: Collection[str] | None = None,
         split_above_bytes: int = SPLIT_ABOVE_BYTES,
@@ -174,8 +178,13 @@ class TsvFiles:
         columns = [*self._columns, "malformed"]
         if not self._sizes:
             return empty(self._spark, text_struct(["file_path", "file_name", *columns]))
-        reader = self._spark.read.format("csv").schema(text_struct(columns))
-        rows = self._scan(reader.options(header=self._header, **_CSV_OPTIONS), large=False)
+        names = self._header or self._columns
+        reader = self._spark.read.format("csv").schema(text_struct([*names, "malformed"]))
+        # A file with other line ends is one very wide record, which must not overflow the parser.
+        widest = len(columns) + min(max(self._sizes), _MAX_FIELDS)
+        reader = reader.options(header=bool(self._header), maxColumns=widest, **_CSV_OPTIONS)
+        rows = self._scan(reader, large=False)
+        rows = rows.withColumnsRenamed(dict(zip(names, self._columns, strict=True)))
         # Spark refuses to scan for the corrupt-record column alone, so it is tied to a real one.
         nothing = F.nullif(columns[0], columns[0])
         return rows.withColumn("malformed", F.coalesce("malformed", nothing))
@@ -189,7 +198,7 @@ class TsvFiles:
         lines = checkpoint(lines.withColumn("line_no", F.monotonically_increasing_id()))
         records = (
             _join_lines(lines)
-            .withColumn("record_no", F.col("record_no") - int(self._header))
+            .withColumn("record_no", F.col("record_no") - (1 if self._header else 0))
             .where(F.col("record_no") > 0)
             .withColumn("fields", F.transform(_raw_fields(F.col("record")), _unquote))
         )

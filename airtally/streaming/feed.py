@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from airtally.plans import feed
 from airtally.plans.refresh import LookupSource, refresh
 from airtally.sources.files import Place
-from airtally.sources.tables import DatedTable, KeyedTable, Table
+from airtally.sources.tables import Table
 from airtally.streaming.job import StreamingJob
+from airtally.streaming.tables import DatedTable, KeyedTable
 
 
 class RunStatus(StreamingJob):
@@ -39,9 +40,9 @@ class RunStatus(StreamingJob):
         return links.withColumn("run_date", F.to_date("run_started_at"))
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.links.append(batch, number)
-        touched = self.links.read_batch(number).select("run_id").distinct()
-        links = self.links.read_dates(self.links.dates_in(number)).join(touched, "run_id", "semi")
+        known = self.links.read(self.links.append(batch, number))
+        touched = known.where(F.col("batch") == number).select("run_id").distinct()
+        links = known.join(touched, "run_id", "semi")
         self.runs.upsert(feed.run_states(links), number)
 
     def result(self) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from airtally.sources.files import Location, Place
-from airtally.sources.tables import KeyedTable
+from airtally.streaming.tables import KeyedTable
 
 MAX_BYTES_PER_BATCH = 256 << 30
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_arrivals(
     spark: SparkSession, folder: Place, schema: StructType, max_bytes: int = MAX_BYTES_PER_BATCH
@@ -64,11 +66,29 @@ class StreamingJob(ABC):
 
 
 class AggregatingJob(StreamingJob):
-    """A job whose `transform` aggregates in Spark's state store; `table` mirrors each update."""
+    """A job whose `transform` aggregates in Spark's state store; `table` mirrors each update.
+
+    Every batch commits every partition of the state, however small, and the first start fixes
+    their number. `state_partitions` sets it apart from the session's shuffle partitions.
+    """
 
     output_mode = "update"
     table: KeyedTable
 
+    def __init__(self, folder: Place, state_partitions: int | None = None):
+        super().__init__(folder)
+        self.state_partitions = state_partitions
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        settings = streams[0].sparkSession.conf
+        usual = settings.get(_PARTITIONS)
+        # A query copies the settings as it starts, so the session has its own back right after.
+        settings.set(_PARTITIONS, self.state_partitions or usual)
+        try:
+            return super().start(*streams, every=every)
+        finally:
+            settings.set(_PARTITIONS, usual)
+
     def write_batch(self, batch: DataFrame, number: int) -> None:
         if self.table.has(number):
             # The state store advances only by computing the batch, even if its rows are stored.

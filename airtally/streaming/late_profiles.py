@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from airtally.plans.lookups import hits
 from airtally.plans.observations import usable
 from airtally.sources.files import Place
-from airtally.sources.tables import DatedTable, KeyedTable
 from airtally.streaming.job import StreamingJob
+from airtally.streaming.tables import DatedTable
 
 _STREAMER = "streamer_user_id"
 
@@ -27,15 +27,15 @@ class LateProfileJoin(StreamingJob):
             spark,
             self.folder / "events",
             """streamer_user_id string, stream_id string, lookup_id bigint, broadcaster_type string,
-               first_at timestamp_ntz, last_at timestamp_ntz, arrived_in bigint, event_date date""",
+               first_at timestamp_ntz, last_at timestamp_ntz, event_date date""",
             "event_date",
         )
-        self.matches = KeyedTable(
+        self.matches = DatedTable(
             spark,
             self.folder / "matches",
             """stream_id string, lookup_id bigint, streamer_user_id string,
-               fetched_at timestamp_ntz, broadcaster_type string""",
-            keys=["stream_id", "lookup_id"],
+               fetched_at timestamp_ntz, broadcaster_type string, fetch_date date""",
+            "fetch_date",
         )
 
     def transform(self, history: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -49,19 +49,19 @@ class LateProfileJoin(StreamingJob):
         # Sightings of one date are under 24 hours apart, so the first and last stand for them all.
         event = [_STREAMER, "stream_id", "lookup_id", "broadcaster_type"]
         spans = batch.groupBy(*event, F.to_date("at").alias("event_date")).agg(
-            F.min("at").alias("first_at"),
-            F.max("at").alias("last_at"),
-            F.lit(number).alias("arrived_in"),
+            F.min("at").alias("first_at"), F.max("at").alias("last_at")
         )
-        self.events.append(spans, number)
-        dates = self.events.dates_in(number)
-        nearby = self.events.read_dates({day + timedelta(by) for day in dates for by in (-1, 0, 1)})
-        is_new = F.col("arrived_in") == number
+        own_dates = self.events.append(spans, number)
+        dates = {day + timedelta(days) for day in own_dates for days in (-1, 0, 1)}
+        nearby = self.events.read(dates)
+        is_new = F.col("batch") == number
         new, old = nearby.where(is_new), nearby.where(~is_new)
-        self.matches.upsert(_match(new, nearby).union(_match(old, new)).distinct(), number)
+        found = _match(new, nearby).union(_match(old, new)).distinct()
+        unseen = found.join(self.matches.read(dates), ["stream_id", "lookup_id"], "anti")
+        self.matches.append(unseen, number)
 
     def result(self) -> DataFrame:
-        return self.matches.read()
+        return self.matches.read().drop("fetch_date", "batch")
 
 
 def _match(sighting_events: DataFrame, hit_events: DataFrame) -> DataFrame:
@@ -74,9 +74,10 @@ def _match(sighting_events: DataFrame, hit_events: DataFrame) -> DataFrame:
         "lookup_id",
         "first_at AS fetched_at",
         "broadcaster_type",
+        "event_date AS fetch_date",
     )
     return (
         sightings.join(fetched, [_STREAMER, "event_date"])
         .where("fetched_at BETWEEN first_at AND last_at + INTERVAL 24 HOURS")
-        .select("stream_id", "lookup_id", _STREAMER, "fetched_at", "broadcaster_type")
+        .select("stream_id", "lookup_id", _STREAMER, "fetched_at", "broadcaster_type", "fetch_date")
     )

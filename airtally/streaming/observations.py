@@ -9,15 +9,15 @@ from airtally.operators.keys import greatest_per_key, least_per_key
 from airtally.plans.observations import usable
 from airtally.scratch import checkpoint_with_dates
 from airtally.sources.files import Place
-from airtally.sources.tables import DatedTable, KeyedTable
 from airtally.streaming.job import AggregatingJob, StreamingJob
+from airtally.streaming.tables import DatedTable, KeyedTable
 
 
 class UnknownStreamers(AggregatingJob):
     """A work list of the streamers without a profile: how often and when each was seen."""
 
-    def __init__(self, profiles: DataFrame, folder: Place):
-        super().__init__(folder)
+    def __init__(self, profiles: DataFrame, folder: Place, state_partitions: int | None = None):
+        super().__init__(folder, state_partitions)
         self.known = profiles.select(F.col("user_id").alias("streamer_user_id")).distinct()
         self.table = KeyedTable(
             profiles.sparkSession,
@@ -60,10 +60,10 @@ class HourlyDeduplication(StreamingJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         candidates, dates = checkpoint_with_dates(least_per_key(batch, self._KEY), "hour_start")
-        self.table.append(candidates.join(self.table.read_dates(dates), self._KEY, "anti"), number)
+        self.table.append(candidates.join(self.table.read(dates), self._KEY, "anti"), number)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("capture_date")
+        return self.table.read().drop("capture_date", "batch")
 
 
 class StreamerState(StreamingJob):
@@ -94,10 +94,13 @@ class StreamerState(StreamingJob):
 
 
 class LanguageAudience(AggregatingJob):
-    """Observations and audience size per language, in six-hour windows that start every hour."""
+    """Observations and audience size per language, in six-hour windows that start every hour.
 
-    def __init__(self, spark: SparkSession, folder: Place):
-        super().__init__(folder)
+    The state gains one row per language and hour, whatever the number of observations.
+    """
+
+    def __init__(self, spark: SparkSession, folder: Place, state_partitions: int = 4):
+        super().__init__(folder, state_partitions)
         self.table = KeyedTable(
             spark,
             self.folder / "language_audience",

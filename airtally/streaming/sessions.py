@@ -9,8 +9,8 @@ from airtally.functions.times import hour_start
 from airtally.plans.observations import usable
 from airtally.scratch import checkpoint_with_dates
 from airtally.sources.files import Place
-from airtally.sources.tables import KeyedTable
 from airtally.streaming.job import StreamingJob
+from airtally.streaming.tables import KeyedTable
 
 # Long enough to bridge a reconnect and one missed hourly snapshot.
 MAX_GAP = "INTERVAL 150 MINUTES"

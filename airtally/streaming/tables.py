@@ -1,0 +1,125 @@
+"""The Parquet tables in which streaming jobs remember things. Writing a batch twice is harmless."""
+
+from collections.abc import Iterable, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from airtally.operators.keys import greatest_per_key
+from airtally.sources.files import Location, Place
+from airtally.sources.frames import empty
+from airtally.sources.tables import Batches
+
+
+def _read_folders(
+    spark: SparkSession, table: Location, folders: Iterable[Location], schema: StructType
+) -> DataFrame:
+    """The rows in some partition folders of `table`, each with the number of its `batch`."""
+    schema = StructType([*schema, StructField("batch", LongType())])
+    paths = [folder.uri for folder in folders if folder.exists()]
+    if not paths:
+        return empty(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", table.uri)
+    return reader.parquet(*paths).select(schema.names)
+
+
+class DatedTable:
+    """An append-only table split by the date `column` and then by batch.
+
+    Reading some dates neither opens nor lists the others, however long the table has grown.
+    """
+
+    def __init__(self, spark: SparkSession, place: Place, schema: str, column: str):
+        self.spark = spark
+        self.location = Location.of(place)
+        self.schema = StructType.fromDDL(schema)
+        self.column = column
+
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """The rows of `dates`, or all rows, each with the number of its `batch`."""
+        folders = [self.location] if dates is None else map(self._folder, sorted(dates))
+        return _read_folders(self.spark, self.location, folders, self.schema)
+
+    def append(self, rows: DataFrame, number: int) -> list[date]:
+        """Add `rows` as batch `number` to each date that lacks it; returns the dates of `rows`."""
+        with self.location.draft_folder() as draft:
+            rows.to(self.schema).write.partitionBy(self.column).parquet(draft.uri)
+            dates = [date.fromisoformat(name.partition("=")[2]) for name in draft.folder_names()]
+            for folder in map(self._folder, dates):
+                if not Batches(folder).has(number):
+                    (draft / folder.name).move_to(Batches(folder).folder(number))
+        return dates
+
+    def _folder(self, day: date) -> Location:
+        return self.location / f"{self.column}={day}"
+
+
+class KeyedTable(Batches):
+    """A table with one row per key, updated at the cost of the changed rows only.
+
+    A batch holds changed rows. Of the rows with one key, the greatest by the columns `precedence`
+    counts, and among equals the one written last. Where the column `deleted` is named, a row in
+    which it is true removes its key. Every `fold_every`-th write merges everything into one full
+    batch, so a read never opens more batches than that.
+    """
+
+    _FULL_MARK = "_FULL"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        place: Place,
+        schema: str,
+        keys: Sequence[str],
+        *,
+        precedence: Sequence[str] = (),
+        deleted: str | None = None,
+        fold_every: int = 16,
+    ):
+        super().__init__(place)
+        self.spark = spark
+        self.schema = StructType.fromDDL(schema)
+        self.keys = keys
+        self.precedence = precedence
+        self.deleted = deleted
+        self.fold_every = fold_every
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows. `where` is applied to the files, before the rows of a key are compared.
+
+        So it must be a condition that no update of a key can turn from true to false.
+        """
+        stored = self._stored(self._live_numbers())
+        return self._current(stored if where is None else stored.where(where))
+
+    def upsert(self, rows: DataFrame, number: int) -> None:
+        """Merge `rows` in as batch `number`, unless that batch is already there."""
+        if self.has(number):
+            return
+        rows = rows.to(self.schema)
+        live = self._live_numbers()
+        with self.new_batch(number) as folder:
+            if len(live) < self.fold_every:
+                rows.write.parquet(folder.uri)
+            else:
+                merged = self._stored(live).unionByName(rows.withColumn("batch", F.lit(number)))
+                self._current(merged).write.parquet(folder.uri)
+                (folder / self._FULL_MARK).write_once(b"")
+
+    def _live_numbers(self) -> list[int]:
+        live = []
+        for number in reversed(self.numbers()):
+            live.append(number)
+            if (self.folder(number) / self._FULL_MARK).exists():
+                break
+        return live
+
+    def _stored(self, numbers: Sequence[int]) -> DataFrame:
+        return _read_folders(self.spark, self.location, map(self.folder, numbers), self.schema)
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        rows = greatest_per_key(stored, self.keys, [*self.precedence, "batch"])
+        rows = rows.select(self.schema.names)
+        return rows.where(~F.col(self.deleted)) if self.deleted else rows

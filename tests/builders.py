@@ -113,7 +113,7 @@ def read_tab_file(path: Path):
 
 
 def snapshot_text(*observations):
-    return tab_text([schemas.SNAPSHOT_HEADER.values(), *map(fields, observations)])
+    return tab_text([schemas.SNAPSHOT_HEADER, *map(fields, observations)])
 
 
 def land(folder: Path, name, *observations, tail=""):

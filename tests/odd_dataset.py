@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from airtally.schemas import SNAPSHOT_HEADER
+from airtally.schemas import HEADER_NAMES
 from tests.builders import (
     AWKWARD_TEXTS,
     RUN,
@@ -50,7 +50,7 @@ def _history():
         *[_seen("2024-03-09 12:00:00", "x", "5", n) for n in [None, "-1", "1\n", "٣", "1" * 13]],
         _seen("2024-03-09 13:00:00", None, None, "1"),
         _seen("2024-03-09 13:00:00", "", "", "1"),
-        SNAPSHOT_HEADER,
+        HEADER_NAMES,
     ]
 
 

@@ -6,7 +6,6 @@ from airtally.plans import collector
 from airtally.schemas import SNAPSHOT_HEADER
 from tests.builders import RUN, Stop, contents, frame, item, page, read_tab_file, stop_at_rename
 
-HEADER = tuple(SNAPSHOT_HEADER.values())
 FULL, EMPTY, BROKEN = "stream_20240310023000.tsv", "stream_20240310033000.tsv", "20240310043000"
 
 PAGES = [
@@ -36,9 +35,9 @@ def test_complete_runs_are_saved_and_published_in_page_order(collect, tmp_path,
     assert (report.rows_saved, report.runs_published, report.runs_withheld) == (5, 2, ())
     assert report.rows_per_second > 0
     assert sorted(path.name for path in landing.iterdir()) == [FULL, EMPTY]
-    assert read_tab_file(landing / EMPTY) == [HEADER]
+    assert read_tab_file(landing / EMPTY) == [SNAPSHOT_HEADER]
     header, *records = read_tab_file(landing / FULL)
-    assert header == HEADER
+    assert header == SNAPSHOT_HEADER
     assert [(r[0][-2:], r[1]) for r in records] == [
         ("01", "2"),
         ("01", "1"),

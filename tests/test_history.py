@@ -19,7 +19,7 @@ def on(day, stream, viewers="5"):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    table = TsvTable(spark, tmp_path / "history", OBSERVATION, header=False)
+    table = TsvTable(spark, tmp_path / "history", OBSERVATION, header=None)
     table.append(rows(spark, on(1, "a"), on(1, "a"), on(2, "b")))
     return table
 

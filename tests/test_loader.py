@@ -62,6 +62,16 @@ def test_each_file_loads_once_and_others_are_left_alone(landing, staging):
     assert bag(staging.read()) == {fields(ROW): 31}
 
 
+def test_batches_taken_out_of_staging_are_not_loaded_again(tmp_path, landing, staging):
+    land(landing, "a.tsv", observation(stream="a"))
+    loader.load(landing, staging)
+    (batch,) = (tmp_path / "staging").iterdir()
+    batch.rename(tmp_path / "handed on")
+    land(landing, "b.tsv", observation(stream="b"))
+    loader.load(landing, staging)
+    assert column(staging.read(), "stream_id") == ["b"]
+
+
 def test_only_empty_files_still_make_a_load(landing, staging):
     (landing / "empty.tsv").write_text("")
     assert loader.load(landing, staging).counts == loader.LoadCounts(1, 0, 0)

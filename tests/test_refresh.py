@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from airtally.plans import profiles
 from airtally.plans.reconcile import reconcile_files
 from airtally.plans.refresh import refresh, stored_lookups
-from airtally.schemas import PROFILE
+from airtally.schemas import PROFILE, USER_HEADER
 from airtally.sources.tables import Table, TsvTable, VersionedTable
 from tests.builders import (
     bag,
@@ -62,10 +62,10 @@ def test_only_missing_ids_are_asked_for_and_added_once(spark, tmp_path, seen, so
 
 
 def test_a_first_refresh_makes_a_table_with_headers(spark, tmp_path, seen, source, asked):
-    users = TsvTable(spark, tmp_path / "users", PROFILE, header=True)
+    users = TsvTable(spark, tmp_path / "users", PROFILE, header=USER_HEADER)
     assert [refresh(seen, users, source).users_saved for _ in range(2)] == [3, 0]
     assert asked == [["1", "2", "3", "4"], ["4"]]
-    assert {read_tab_file(path)[0] for path in tmp_path.rglob("*.tsv")} == {tuple(PROFILE.names)}
+    assert {read_tab_file(path)[0] for path in tmp_path.rglob("*.tsv")} == {USER_HEADER}
     assert column(users.read(), "description") == ["a\tb\r\n"] * 3
 
 
@@ -81,7 +81,7 @@ def test_files_are_reconciled_on_any_key_positions(spark, tmp_path):
     streams, users = tmp_path / "streams.tsv", tmp_path / "users.tsv"
     streams.write_bytes(tab_text(map(fields, rows)).encode())
     assert reconcile_files(spark, streams, users).missing_ids == 3
-    known = [PROFILE.names, ["1", "a", *[""] * 8], ["2", "b", *[""] * 8]]
+    known = [USER_HEADER, ["1", "a", *[""] * 8], ["2", "b", *[""] * 8]]
     users.write_bytes(tab_text(known).encode())
     assert tuples(reconcile_files(spark, streams, users).missing) == [("007",)]
     pairs = reconcile_files(spark, streams, users, [3, 2], [1, 0]).missing

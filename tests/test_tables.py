@@ -6,7 +6,8 @@ from pyspark.errors import PySparkException
 
 from airtally import scratch
 from airtally.sources.files import Location
-from airtally.sources.tables import DatedTable, KeyedTable, Table, VersionedTable
+from airtally.sources.tables import Table, VersionedTable
+from airtally.streaming.tables import DatedTable, KeyedTable
 from tests.builders import Stop, bag, column, stop_at_rename, tuples
 
 
@@ -73,14 +74,26 @@ def test_a_version_is_replaced_whole_or_not_at_all(spark, tmp_path, monkeypatch)
     assert column(table.read(), "id") == [5, 6]
 
 
+def three_days(spark):
+    return spark.range(3).selectExpr("id", "DATE'2024-03-01' + INT(id) AS day")
+
+
 def test_a_dated_table_opens_only_the_dates_asked_for(spark, tmp_path):
     table = DatedTable(spark, tmp_path / "t", "id bigint, day date", "day")
-    table.append(spark.range(3).selectExpr("id", "DATE'2024-03-01' + INT(id) AS day"), 0)
-    table.append(table.read().limit(0), 1)
-    assert table.dates_in(0) == [date(2024, 3, day) for day in (1, 2, 3)]
-    for path in (tmp_path / "t").rglob("day=2024-03-01/*.parquet"):
-        path.write_bytes(b"unreadable")
-    assert tuples(table.read_dates([date(2024, 3, 2)])) == [(1, date(2024, 3, 2))]
+    assert table.append(three_days(spark), 0) == [date(2024, 3, day) for day in (1, 2, 3)]
+    assert table.append(three_days(spark).limit(0), 1) == []
+    (first_day,) = (tmp_path / "t").glob("day=2024-03-01/*/*.parquet")
+    first_day.write_bytes(b"unreadable")
+    assert tuples(table.read([date(2024, 3, 2), date(2024, 3, 9)])) == [(1, date(2024, 3, 2), 0)]
+
+
+def test_a_batch_that_reached_only_some_dates_is_completed(spark, tmp_path, monkeypatch):
+    table = DatedTable(spark, tmp_path / "t", "id bigint, day date", "day")
+    stop_at_rename(monkeypatch, 2)
+    with pytest.raises(Stop):
+        table.append(three_days(spark), 0)
+    assert len(table.append(three_days(spark), 0)) == 3
+    assert column(table.read(), "id") == [0, 1, 2]
 
 
 def test_upserts_survive_folding(spark, tmp_path):
