@@ -1,11 +1,13 @@
 """Models of streamers, from how they behave on air."""
 
+from operator import mul
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.plans.observations import usable
@@ -43,19 +45,31 @@ def predict_broadcaster_type(history: DataFrame, profiles: DataFrame) -> DataFra
                  ELSE 'train' END"""
     )
     types = broadcaster_types(profiles).withColumnRenamed("broadcaster_type", "actual_type")
-    features = F.array("log_viewers", *map(F.log1p, ["peak_viewers", "hours_seen", "games"]))
-    streamers = checkpoint(behaviour(history).join(types, _STREAMER, "left")).withColumns(
-        {"data_split": split, "features": array_to_vector(features)}
+    features = [F.col("log_viewers"), *map(F.log1p, ["peak_viewers", "hours_seen", "games"])]
+    streamers = checkpoint(behaviour(history).join(types, _STREAMER, "left"))
+    streamers = streamers.withColumn("data_split", split)
+    predicted = _fit_classifier(streamers.where("data_split = 'train'"), features, "actual_type")
+    return streamers.select(
+        _STREAMER, "data_split", "actual_type", predicted.alias("predicted_type")
     )
-    shown = [_STREAMER, "data_split", "actual_type"]
-    training = streamers.where("data_split = 'train'")
-    labels = StringIndexer(inputCol="actual_type", outputCol="label").fit(training)
-    classes = F.lit(labels.labels).cast("array<string>")
+
+
+def _fit_classifier(training: DataFrame, features: list[Column], target: str) -> Column:
+    """An expression for the likeliest value of the text column `target`; null without examples."""
+    labels = StringIndexer(inputCol=target, outputCol="label").fit(training)
     if len(labels.labels) < 2:
-        return streamers.select(*shown, F.get(classes, 0).alias("predicted_type"))
-    model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-3).fit(labels.transform(training))
-    predicted = F.get(classes, F.col("prediction").cast("int"))
-    return model.transform(streamers).select(*shown, predicted.alias("predicted_type"))
+        return F.lit(next(iter(labels.labels), None)).cast("string")
+    examples = labels.transform(training).withColumn("features", array_to_vector(F.array(features)))
+    regression = LogisticRegression(family="multinomial", regParam=0.001, maxIter=50, tol=1e-3)
+    model = regression.fit(examples)
+    # The model is applied through its coefficients. With two classes it holds on to the session,
+    # and Spark cannot send that to tasks once any job has observed metrics.
+    scores = []
+    for index, name in enumerate(labels.labels):
+        weights = model.coefficientMatrix.toArray()[index].tolist()
+        score = sum(map(mul, features, weights), float(model.interceptVector[index]))
+        scores.append(F.struct(score.alias("score"), F.lit(name).alias("name")))
+    return F.greatest(*scores)["name"]
 
 
 def segment_streamers(history: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:

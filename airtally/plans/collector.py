@@ -15,9 +15,9 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.functions.tab_format import RECORD_END, format_header, format_record
 from airtally.plans import feed
 from airtally.schemas import OBSERVATION, SNAPSHOT_HEADER, text_struct
-from airtally.sources import tsv
 from airtally.sources.files import Location, Place, write_files
 from airtally.sources.frames import from_rows
 from airtally.sources.landing import snapshot_files
@@ -125,9 +125,9 @@ def _snapshot_texts(pages: DataFrame, pages_per_file: int) -> DataFrame:
     parts = pages.withColumn("part", F.ceil(F.col("page_no") / pages_per_file))
     # A page without items stays, without a line, so that a run without any still gets its file.
     items = feed.flatten(parts, ["run_id", "part", "page_no"], outer=True)
-    record = F.concat(tsv.format_record(OBSERVATION.names), F.lit(tsv.RECORD_END))
+    record = F.concat(format_record(OBSERVATION.names), F.lit(RECORD_END))
     in_order = F.sort_array(F.collect_list(F.struct("page_no", "item_no", "line")))["line"]
-    header = F.lit(tsv.format_header(SNAPSHOT_HEADER))
+    header = F.lit(format_header(SNAPSHOT_HEADER))
     name = F.expr("concat('stream_', run_id, IF(part = 1, '', concat('_part', part)), '.tsv')")
     return (
         items.withColumn("line", F.when(F.col("item_no").isNotNull(), record))

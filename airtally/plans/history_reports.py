@@ -1,6 +1,6 @@
 """Reports on how complete and how clean the history is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.text import is_count, or_blank, parse_flag
@@ -43,19 +43,19 @@ def quality_profile(history: DataFrame) -> DataFrame:
     return names.join(figures, "column_name", "left").fillna(0)
 
 
-def _with_previous_hour(rows: DataFrame, *keys: str) -> DataFrame:
-    """Add the nearest earlier `hour_start` of the same `keys` as `previous_hour`."""
-    by_year = SlicedWindow(keys, F.year("hour_start"), ["hour_start"])
-    linked = by_year.lag(rows, ["hour_start"], "previous_hour")
-    return linked.withColumn("previous_hour", F.col("previous_hour.hour_start"))
+def _calendar() -> SlicedWindow:
+    """The order of a table with one row per hour."""
+    return SlicedWindow([], F.year("hour_start"), ["hour_start"])
 
 
 def capture_gaps(history: DataFrame) -> DataFrame:
     """The collector's outages: stretches of clock hours without any observation."""
     hour = hour_start(parse_capture_time(F.col("captured_at")))
     captured = history.select("captured_at").distinct().select(hour.alias("hour_start"))
-    gaps = _with_previous_hour(captured.distinct().dropna()).select(
-        (F.col("previous_hour") + hours(1)).alias("gap_start"), F.col("hour_start").alias("gap_end")
+    steps = _calendar().lag(captured.distinct().dropna(), ["hour_start"], "before")
+    gaps = steps.select(
+        (F.col("before.hour_start") + hours(1)).alias("gap_start"),
+        F.col("hour_start").alias("gap_end"),
     )
     missing_hours = seconds_between(F.col("gap_start"), F.col("gap_end")) / 3600
     return gaps.where("gap_start < gap_end").withColumn("missing_hours", missing_hours.cast("long"))
@@ -68,15 +68,17 @@ def hourly_churn(history: DataFrame) -> DataFrame:
     in is the previous captured hour, so counting by those two hours is enough.
     """
     sightings = usable(history).select("stream_id", "hour_start").distinct()
+    # A broadcast has one row an hour, which bounds its window.
+    last_seen = F.lag("hour_start").over(Window.partitionBy("stream_id").orderBy("hour_start"))
     steps = checkpoint(
-        _with_previous_hour(sightings, "stream_id")
+        sightings.withColumn("previous_hour", last_seen)
         .groupBy("hour_start", "previous_hour")
         .agg(F.count("*").alias("continued"))
     )
     live = steps.groupBy("hour_start").agg(F.sum("continued").alias("live"))
-    calendar = SlicedWindow([], F.year("hour_start"), ["hour_start"])
     return (
-        calendar.lag(live, ["hour_start", "live"], "before")
+        _calendar()
+        .lag(live, ["hour_start", "live"], "before")
         .selectExpr("*", "before.hour_start AS previous_hour", "before.live AS previous_live")
         .join(steps, ["hour_start", "previous_hour"], "left")
         .fillna(0)

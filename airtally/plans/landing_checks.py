@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.functions.tab_format import count_records
 from airtally.functions.text import or_null
 from airtally.functions.times import parse_run_id, seconds_between
 from airtally.operators.sliced import with_group_total
 from airtally.schemas import OBSERVATION
 from airtally.scratch import checkpoint
-from airtally.sources import tsv
 from airtally.sources.files import Place
 from airtally.sources.landing import is_loadable, snapshot_files
 from airtally.sources.tables import save_version
@@ -47,7 +47,7 @@ def duplicate_files(files: DataFrame) -> DataFrame:
             "file_name",
             "landed_at",
             F.sha2("file_text", 256).alias("digest"),
-            tsv.count_records(F.col("file_text"), len(OBSERVATION)).alias("repeated_rows"),
+            count_records(F.col("file_text"), len(OBSERVATION)).alias("repeated_rows"),
         )
     ).where("repeated_rows > 0")
     arrival = F.struct("landed_at", "file_name")

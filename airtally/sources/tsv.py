@@ -1,9 +1,4 @@
-"""The quoted tab format of snapshots, the history and exported tables.
-
-Records end with CRLF and tabs split their fields. A field with a tab, quote, CR or LF stands in
-double quotes, with inner quotes doubled. Backslashes mean nothing, empty lines are not records,
-an unclosed quote runs to the end of the file, and null is written as an empty field.
-"""
+"""Files in the quoted tab format that `functions.tab_format` describes."""
 
 import re
 from collections.abc import Collection, Sequence
@@ -13,6 +8,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airtally.functions.tab_format import (
+    RECORD_END,
+    ends_inside_quotes,
+    format_header,
+    format_record,
+    split_fields,
+)
 from airtally.operators.sliced import SlicedWindow
 from airtally.schemas import text_struct
 from airtally.scratch import checkpoint
@@ -23,7 +25,6 @@ from airtally.sources.frames import empty
 Header = Sequence[str] | None
 
 SUFFIX = ".tsv"
-RECORD_END = "\r\n"
 
 # Spark's CSV source reads a file with quoted line breaks in one task. Larger files than this are
 # read in blocks instead, at the price of a shuffle.
@@ -44,28 +45,6 @@ _CSV_OPTIONS = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^\t]*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD}\t)*+"{_QUOTED_TEXT}\z'
-_QUOTED_FIELD = rf'"(?<=\A"|\t"|\r\n"){_QUOTED_TEXT}"?'
-
-
-def format_record(columns: Sequence[str]) -> Column:
-    """The named text columns as one record, without its line end."""
-    # A leading byte order mark is quoted too, or readers would drop it at the start of a file.
-    fields = [
-        rf"""CASE WHEN `{name}` RLIKE r'[\t"\r\n]' OR startswith(`{name}`, '\ufeff')
-             THEN concat('"', replace(`{name}`, '"', '""'), '"') ELSE coalesce(`{name}`, '') END"""
-        for name in columns
-    ]
-    if len(fields) == 1:
-        return F.expr(f"""coalesce(nullif({fields[0]}, ''), '""')""")
-    return F.concat_ws("\t", *map(F.expr, fields))
-
-
-def format_header(names: Sequence[str]) -> str:
-    return "\t".join(names) + RECORD_END
-
 
 def write(rows: DataFrame, folder: Place, header: Header) -> None:
     """Write text columns as `.tsv` files in a new folder, each under the `header` if there is one.
@@ -86,16 +65,6 @@ def write(rows: DataFrame, folder: Place, header: Header) -> None:
         (folder / part.base_name).move_to(folder / (part.base_name.removesuffix(".txt") + SUFFIX))
 
 
-def count_records(file_text: Column, field_count: int) -> Column:
-    """The number of records with `field_count` fields after the header of a file's text."""
-    lines = F.split(F.regexp_replace(file_text, _QUOTED_FIELD, "_"), RECORD_END)
-    fitting = F.filter(
-        F.array_remove(lines, ""),
-        lambda record, index: (index > 0) & (F.size(F.split(record, "\t")) == field_count),
-    )
-    return F.size(fitting).cast("long")
-
-
 class TsvFiles:
     """One file, or the `.tsv` files of a folder, read by position into a declared text schema.
 
@@ -157,7 +126,7 @@ class TsvFiles:
         columns = [
             "file_name",
             "record_no",
-            F.size(_raw_fields(F.col("malformed"))).alias("field_count"),
+            F.size(split_fields(F.col("malformed"))).alias("field_count"),
             F.col("malformed").alias("record"),
         ]
         parts = [numbered, *self._read_in_blocks()]
@@ -194,13 +163,11 @@ class TsvFiles:
         if all(size <= self._split_above_bytes for size in self._sizes):
             return []
         reader = self._spark.read.format("text").option("lineSep", RECORD_END)
-        lines = self._scan(reader, large=True)
-        lines = checkpoint(lines.withColumn("line_no", F.monotonically_increasing_id()))
         records = (
-            _join_lines(lines)
+            _join_lines(self._scan(reader, large=True))
             .withColumn("record_no", F.col("record_no") - (1 if self._header else 0))
             .where(F.col("record_no") > 0)
-            .withColumn("fields", F.transform(_raw_fields(F.col("record")), _unquote))
+            .withColumn("fields", split_fields(F.col("record")))
         )
         return [
             records.select(
@@ -243,25 +210,23 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     the start of each line without reading a file in order.
     """
     line = F.col("value")
-    opens = line.rlike(_ENDS_INSIDE_QUOTES)
-    settles = opens == F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES)
+    opens = ends_inside_quotes(line)
+    marks = {
+        "line_no": F.monotonically_increasing_id(),
+        "is_empty": line == "",
+        "opens": opens,
+        "settles": line.contains('"') & (opens == ends_inside_quotes(F.concat(F.lit('"'), line))),
+    }
+    # The checkpoint fixes the blocks and line numbers, which another scan might choose anew.
+    lines = checkpoint(lines.withColumns(marks))
     in_file = SlicedWindow(["file_path"], F.col("file_block_start"), ["line_no"])
-    lines = in_file.sum_before(lines, opens.cast("long"), "flips")
-    lines = in_file.max_before(lines, F.when(settles, F.col("flips")), "settled_flips")
-    starts_record = (F.col("flips") - F.coalesce("settled_flips", F.lit(0))) % 2 == 0
-    lines = lines.where(~starts_record | (line != ""))
+    lines = in_file.sum_before(lines, F.col("opens").cast("long"), "flips")
+    lines = in_file.max_before(lines, F.expr("IF(settles, flips, NULL)"), "settled_flips")
+    starts_record = F.expr("(flips - coalesce(settled_flips, 0)) % 2 = 0")
+    lines = lines.where(~(starts_record & F.col("is_empty")))
     lines = in_file.sum_before(lines, starts_record.cast("long"), "records_before")
     record_no = F.col("records_before") + starts_record.cast("long")
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "line_no", "value")))
     return lines.groupBy("file_path", "file_name", record_no.alias("record_no")).agg(
-        F.array_join(pieces, RECORD_END).alias("record")
+        F.array_join(in_order["value"], RECORD_END).alias("record")
     )
-
-
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit("\t"), record), F.lit(rf"\t({_FIELD})"), 1)
-
-
-def _unquote(field: Column) -> Column:
-    text = F.replace(F.regexp_extract(field, f'"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), text).otherwise(field)

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from airtally.models import games, streamers, viewers
@@ -90,6 +91,17 @@ def test_too_few_classes_need_no_model(spark, known, predicted):
     assert bag(found.select("predicted_type")) == {(predicted,): 3}
 
 
+def test_two_classes_are_told_apart_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    sizes = {"2": 2, "3": 3, "4": 900, "5": 800, "6": 1, "7": 999}
+    rows = [observation(streamer=id_, viewers=str(size)) for id_, size in sizes.items()]
+    known = [profile(id_, broadcaster_type="partner" * (sizes[id_] > 9)) for id_ in "2345"]
+    found = streamers.predict_broadcaster_type(
+        frame(spark, "stream_history", rows), frame(spark, "user_profiles", known)
+    )
+    assert column(found.where("predicted_type = 'partner'"), "streamer_user_id") == ["4", "5", "7"]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_tight(spark, data_root, scale):
     rows = estimates.cluster_streamers(spark, str(data_root / scale)).toArrow().to_pandas()

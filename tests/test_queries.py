@@ -1,4 +1,4 @@
-"""Every query runs on sample, odd and empty tables, and equals its SQL where it has any."""
+"""Every exact query equals its SQL on sample, odd, random and empty tables."""
 
 import importlib
 import importlib.util
@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from airtally.queries.catalog import all_queries
-from tests import odd_dataset
+from tests import odd_dataset, random_dataset
 from tests.builders import bag, run_sql, write_dataset
 
 
@@ -17,12 +17,12 @@ def sql_of(query):
     return None
 
 
-@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sample", "odd", "random", "empty"])
 def folder(request, sample, tmp_path_factory):
     if request.param == "sample":
         return sample
-    tables = odd_dataset.tables() if request.param == "odd" else {}
-    return write_dataset(tmp_path_factory.mktemp(request.param), **tables)
+    tables = {"odd": odd_dataset.tables(), "random": random_dataset.tables(seed=1), "empty": {}}
+    return write_dataset(tmp_path_factory.mktemp(request.param), **tables[request.param])
 
 
 EXACT = [name for name, query in all_queries().items() if sql_of(query)]
