@@ -21,9 +21,24 @@ from airtally.sources.frames import from_rows
 from airtally.sources.landing import list_folder
 from airtally.sources.service import HttpGet, Policy, Service
 from airtally.sources.tables import Table, TsvTable
+from airtally.streaming.feed import RunStatus
+from airtally.streaming.job import read_arrivals
+from airtally.streaming.late_profiles import LateProfileJoin
+from airtally.streaming.observations import HourlyDeduplication, LanguageAudience, StreamerState
+from airtally.streaming.sessions import StreamerSessions
 
 Arguments = argparse.Namespace
 
+# The streaming jobs that need nothing but their input, each with the schemas of its streams.
+_STREAMS = {
+    "dedup": (HourlyDeduplication, [schemas.OBSERVATION]),
+    "state": (StreamerState, [schemas.OBSERVATION]),
+    "languages": (LanguageAudience, [schemas.OBSERVATION]),
+    "sessions": (StreamerSessions, [schemas.OBSERVATION]),
+    "late-profiles": (LateProfileJoin, [schemas.OBSERVATION, schemas.USER_LOOKUP]),
+    "runs": (RunStatus, [schemas.FEED_PAGE]),
+}
+
 _OPTIONS = {
     "--pages": dict(required=True, help="Parquet table of the feed's responses"),
     "--lookups": dict(required=True, help="Parquet table of the user service's responses"),
@@ -44,6 +59,12 @@ _OPTIONS = {
     "--resume": dict(type=datetime.fromisoformat, help="UTC start of a stopped run to go on with"),
     "--since": dict(type=datetime.fromisoformat, help="skip the runs started before this UTC time"),
     "--output": dict(help="new folder for the whole result as Parquet; by default it is shown"),
+    "--target": dict(required=True, help="folder of the table or job to write"),
+    "--quarantine": dict(required=True, help="folder for the rows that cannot be typed"),
+    "--dates": dict(type=date.fromisoformat, nargs="+", help="capture dates; by default, all"),
+    "--inputs": dict(required=True, nargs="+", help="folders in which Parquet files arrive"),
+    "--every": dict(help="keep running at this interval, such as '5 minutes'"),
+    "job": dict(choices=_STREAMS),
     "name": dict(help="one of the names that `list` prints"),
     "folder": dict(help="folder that holds the five tables"),
 }
@@ -146,6 +167,28 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
     print(f"{history.repair(_history(spark, args), args.landing).count()} rows appended")
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Write the history without its repeated rows, by capture date."""
+    print(f"{history.compact(_history(spark, args).read(), args.target).count()} distinct rows")
+
+
+def _promote(spark: SparkSession, args: Arguments) -> None:
+    """Write the history's usable rows as a typed table, by capture date."""
+    typed = history.promote(_history(spark, args).read(), args.target, args.quarantine, args.dates)
+    print(f"{typed.count()} typed rows")
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job until it has caught up, or for good."""
+    make_job, layouts = _STREAMS[args.job]
+    if len(args.inputs) != len(layouts):
+        raise SystemExit(f"{args.job} reads {len(layouts)} input folder(s)")
+    job = make_job(spark, args.target)
+    streams = [read_arrivals(spark, folder, layout) for folder, layout in zip(args.inputs, layouts)]
+    job.start(*streams, every=args.every).awaitTermination()
+    _deliver(job.result(), args)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a query on a folder of tables."""
     _deliver(all_queries()[args.name](spark, args.folder), args)
@@ -164,6 +207,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
         f" --users --lookups --users-url {_SERVICE_OPTIONS}",
     ),
     "repair": (_repair, "--history --landing"),
+    "compact": (_compact, "--history --target"),
+    "promote": (_promote, "--history --target --quarantine --dates"),
+    "stream": (_stream, "job --inputs --target --every --output"),
     "query": (_query, "name folder --output"),
 }
 

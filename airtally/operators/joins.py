@@ -1,65 +1,106 @@
-"""Joins that attach one row to each fact without losing, multiplying or piling up facts."""
+"""Joins that attach one row to each fact without losing, multiplying or piling up facts.
+
+Both treat the keys in a list of `hot_keys` apart. The list only steers the work: the result is the
+same whichever keys it holds, so it may come from any cheap source of the same keys.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.operators.sliced import SlicedWindow
+from airtally.scratch import checkpoint
+
+ROWS_PER_SALT = 10_000
+MAX_SALTS = 4096
+MAX_HOT_KEYS = 10_000
+
 
-ROWS_PER_SALT = 1_000_000
-MAX_SALTED_KEYS = 10_000
+def hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """The keys with more than `rows_per_salt` rows, and how many `_salts` each calls for.
+
+    The list is broadcast, which its limit makes safe. A key that misses the limit holds less than
+    one in `MAX_HOT_KEYS` of the rows.
+    """
+    return F.broadcast(
+        rows.groupBy(key)
+        .count()
+        .where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"), key)
+        .limit(MAX_HOT_KEYS)
+        .selectExpr(f"`{key}`", f"least(ceil(count / {rows_per_salt}), {MAX_SALTS}) AS _salts")
+    )
 
 
 def join_dimension(
-    facts: DataFrame, dimension: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT
+    facts: DataFrame, dimension: DataFrame, key: str, hot: DataFrame | None = None
 ) -> DataFrame:
-    """Left join to a table with one row per `key`, spreading hot keys over many tasks.
+    """Left join to a table with one row per `key`.
 
-    A key with more than `rows_per_salt` facts gets as many salts as it needs, and its dimension
-    row is copied once for each. Only the list of the hottest keys is broadcast, which the limit
-    bounds; any other key joins unsalted, with the same result.
+    The facts of a hot key are scattered over its salts, and its dimension row is copied to each.
     """
-    hot_keys = F.broadcast(
-        facts.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), key)
-        .limit(MAX_SALTED_KEYS)
-    )
+    hot = hot_keys(facts, key) if hot is None else hot
     salts = F.coalesce("_salts", F.lit(1))
     # The partition is hashed too, so that even identical facts are spread.
     scatter = F.xxhash64(F.spark_partition_id(), *facts.columns)
-    salted = facts.join(hot_keys, key, "left").withColumn(
+    salted = facts.join(hot, key, "left").withColumn(
         "_salt", F.when(salts > 1, F.pmod(scatter, salts)).otherwise(0)
     )
-    copies = dimension.join(hot_keys, key, "left").withColumn(
+    copies = dimension.join(hot, key, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
     return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], "left").drop("_salt")
 
 
 def join_as_of(
-    facts: DataFrame, updates: DataFrame, key: str, fact_time: str, update_order: Sequence[str]
+    facts: DataFrame,
+    updates: DataFrame,
+    key: str,
+    fact_time: str,
+    update_order: Sequence[str],
+    hot: DataFrame,
 ) -> DataFrame:
     """Left join each fact to the last update of its `key` at or before `fact_time`.
 
-    `update_order` names the update's time and then any columns that break ties. The sweep through
-    time sees each distinct moment of a key once, however many facts share it, and is sliced by day.
+    `update_order` names the update's time and then any columns that break ties.
     """
     others = [name for name in updates.columns if name not in (key, *update_order)]
-    published = updates.select(
+    updates = updates.select(
         key,
         F.col(update_order[0]).alias(fact_time),
         F.struct(*update_order, *others).alias("_update"),
     )
+    hot = F.broadcast(checkpoint(hot))
+    if hot.isEmpty():
+        joined = _sweep(facts, updates, key, fact_time)
+    else:
+        cool_sides = (side.join(hot, key, "anti") for side in (facts, updates))
+        hot_sides = (side.join(hot, key, "semi") for side in (facts, updates))
+        joined = _sweep(*cool_sides, key, fact_time).unionByName(
+            _sweep_moments(*hot_sides, key, fact_time)
+        )
+    return joined.select(*facts.columns, "_update.*")
+
+
+def _sweep(facts: DataFrame, updates: DataFrame, key: str, time: str) -> DataFrame:
+    """One shuffle: go through each key's updates and facts together, in time order."""
+    events = facts.withColumn("_is_fact", F.lit(True)).unionByName(
+        updates, allowMissingColumns=True
+    )
+    latest = F.max("_update").over(Window.partitionBy(key).orderBy(time))
+    return events.withColumn("_update", latest).where("_is_fact").drop("_is_fact")
+
+
+def _sweep_moments(facts: DataFrame, updates: DataFrame, key: str, time: str) -> DataFrame:
+    """Go through only the distinct times of each key, sliced by day, and join the facts to them."""
     moments = (
-        published.unionByName(facts.select(key, fact_time), allowMissingColumns=True)
-        .groupBy(key, fact_time)
+        updates.unionByName(facts.select(key, time), allowMissingColumns=True)
+        .groupBy(key, time)
         .agg(F.max("_update").alias("_update"))
     )
-    timeline = SlicedWindow([key], F.to_date(fact_time), [fact_time])
+    timeline = SlicedWindow([key], F.to_date(time), [time])
     in_force = timeline.max_before(moments, F.col("_update"), "_earlier").select(
-        key, fact_time, F.coalesce("_update", "_earlier").alias("_update")
+        key, time, F.coalesce("_update", "_earlier").alias("_update")
     )
-    return facts.join(in_force, [key, fact_time], "left").select(*facts.columns, "_update.*")
+    return facts.join(in_force, [key, time], "left")

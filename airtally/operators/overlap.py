@@ -23,7 +23,7 @@ def shared_members(memberships: DataFrame, sets_per_tile: int = SETS_PER_TILE) -
     that is in most sets. Two sets with two common members still meet through the narrower one,
     and the anchors are added to the count afterwards by key lookups.
     """
-    pairs = memberships.toDF("set_id", "member").distinct()
+    pairs = checkpoint(memberships.toDF("set_id", "member").distinct())
     pairs = checkpoint(
         with_group_total(pairs, "member", F.sum, F.lit(1), "breadth", spread_by="set_id")
     )

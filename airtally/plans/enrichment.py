@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.times import parse_service_time
-from airtally.operators.joins import join_as_of, join_dimension
+from airtally.operators.joins import hot_keys, join_as_of, join_dimension
 from airtally.plans.lookups import hits
 from airtally.plans.observations import usable
 from airtally.plans.profiles import one_per_user
@@ -21,7 +21,7 @@ def with_stored_profile(history: DataFrame, profiles: DataFrame) -> DataFrame:
         "broadcaster_type",
         parse_service_time(F.col("created_at")).cast("date").alias("created_on"),
     )
-    return join_dimension(facts, dimension, _STREAMER).select(
+    return join_dimension(facts, dimension, _STREAMER, hot_keys(history, _STREAMER)).select(
         *facts.columns,
         F.col("display_name").isNotNull().alias("has_profile"),
         "display_name",
@@ -36,5 +36,6 @@ def with_profile_as_of(history: DataFrame, lookups: DataFrame) -> DataFrame:
     fetched = hits(lookups, ["login", "broadcaster_type"]).withColumnsRenamed(
         {"user_id": _STREAMER, "fetched_at": "profile_fetched_at"}
     )
+    hot = hot_keys(history.select(_STREAMER).union(lookups.select("requested_id")), _STREAMER)
     order = ["profile_fetched_at", "lookup_id"]
-    return join_as_of(sightings, fetched, _STREAMER, "captured_at", order).drop("lookup_id")
+    return join_as_of(sightings, fetched, _STREAMER, "captured_at", order, hot).drop("lookup_id")

@@ -26,12 +26,11 @@ ENRICH_OBSERVATIONS_ASOF = f"""
 WITH {USABLE}, {LOOKUPS}
 SELECT streamer_user_id, stream_id, captured_at, fetched_at AS profile_fetched_at,
        login, broadcaster_type
-FROM usable
-LEFT JOIN (SELECT * FROM lookups WHERE is_hit)
-  ON user_id = streamer_user_id AND fetched_at <= captured_at
-QUALIFY row_number() OVER (
-    PARTITION BY streamer_user_id, stream_id, captured_at ORDER BY fetched_at DESC, lookup_id DESC
-) = 1
+FROM (SELECT DISTINCT streamer_user_id, stream_id, captured_at FROM usable)
+ASOF LEFT JOIN (
+    SELECT * FROM lookups WHERE is_hit
+    QUALIFY lookup_id = max(lookup_id) OVER (PARTITION BY user_id, fetched_at)
+) ON user_id = streamer_user_id AND captured_at >= fetched_at
 """
 
 BROADCAST_SUMMARY = f"""

@@ -46,6 +46,11 @@ def test_the_jobs_follow_one_another(run, services, landing):
     land(landing, "late.tsv", observation(streamer="8"))
     assert "1 rows appended" in run("repair --history @history --landing @landing")
     assert "seen_ids=2" in run(f"ingest {collected} {staged} --users @users --lookups @lookups")
+    assert "2 distinct rows" in run("compact --history @history --target @compact")
+    assert "1 typed rows" in run(
+        "promote --history @history --target @typed --quarantine @unusable --dates 2024-03-01"
+    )
+    assert "2024-03-01 10:00:00" in run("stream state --inputs @staged --target @state")
 
 
 def test_queries_are_listed_and_run_by_name(spark, run, sample, tmp_path):

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from airtally.operators import bloom, keys
 from airtally.operators.chains import chain_positions
 from airtally.operators.components import component_roots
-from airtally.operators.joins import join_as_of, join_dimension
+from airtally.operators.joins import hot_keys, join_as_of, join_dimension
 from airtally.operators.overlap import shared_members
 from airtally.operators.sliced import SlicedWindow, with_group_total
 from airtally.sources.frames import from_rows
@@ -70,12 +70,13 @@ def test_a_hot_key_of_identical_facts_is_spread_and_joined_exactly(spark, config
     configure("spark.sql.adaptive.enabled", False)
     facts = spark.range(0, 6000, numPartitions=60).selectExpr("IF(id % 2 = 0, 1, id) AS key")
     dimension = spark.range(0, 3000).selectExpr("id AS key", "id * 2 AS value")
-    joined = join_dimension(facts, dimension, "key", rows_per_salt=50)
+    joined = join_dimension(facts, dimension, "key", hot_keys(facts, "key", rows_per_salt=50))
     assert bag(joined) == bag(facts.join(dimension, "key", "left"))
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 1500
 
 
-def test_as_of_takes_the_last_update_so_far(spark):
+@pytest.mark.parametrize("rows_per_salt", [1000, 60, 1], ids=["cool", "one hot", "all hot"])
+def test_as_of_takes_the_last_update_so_far(spark, rows_per_salt):
     choose = random.Random(1)
 
     def event():
@@ -83,12 +84,14 @@ def test_as_of_takes_the_last_update_so_far(spark):
 
     facts = [event() for _ in range(200)] + [("never updated", RUN)]
     updates = [(*event(), tie) for tie in range(60)]
+    fact_rows = rows_of(spark, facts, "key string, seen timestamp_ntz")
     joined = join_as_of(
-        rows_of(spark, facts, "key string, seen timestamp_ntz"),
+        fact_rows,
         rows_of(spark, updates, "key string, fetched timestamp_ntz, tie int"),
         "key",
         "seen",
         ["fetched", "tie"],
+        hot_keys(fact_rows, "key", rows_per_salt),
     )
 
     def last_update(key, seen):
