@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 Aggregate = Callable[[Column], Column]
 
-GROUP_SLICES = 1024
+HASH_SLICES = 1024
+
+
+def hash_slice(column: str) -> Column:
+    """One of `HASH_SLICES` slices, for rows in no particular order."""
+    # Unlike a remainder, a mask is known not to be null. So a join on it adds no filter to either
+    # side, and both can share one shuffle.
+    return F.xxhash64(column).bitwiseAND(HASH_SLICES - 1)
 
 
 @dataclass(frozen=True, eq=False)
@@ -96,7 +103,7 @@ def with_group_total(
 
     Groups are sliced by a hash of the column `spread_by`, which should vary within a group.
     """
-    rows = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(GROUP_SLICES)))
+    rows = rows.withColumn("_slice", hash_slice(spread_by))
     totals = (
         rows.groupBy(key, "_slice")
         .agg(aggregate(value).alias(name))

@@ -15,7 +15,7 @@ from airtally.functions.times import (
     time_literal,
     utc_now,
 )
-from airtally.operators.sliced import GROUP_SLICES, SlicedWindow
+from airtally.operators.sliced import SlicedWindow, hash_slice
 from airtally.plans.feed import run_id
 from airtally.plans.lookups import decode_lookups
 from airtally.schemas import USER_LOOKUP
@@ -30,7 +30,7 @@ SECONDS_PER_WAVE = 600
 def request_plan(ids: DataFrame, url: str, policy: Policy = Policy()) -> DataFrame:
     """Number the requests for the distinct `ids`, each with its URL and earliest send time."""
     ids = checkpoint(ids.toDF("requested_id"))
-    any_order = SlicedWindow([], F.xxhash64("requested_id") % GROUP_SLICES, ["requested_id"])
+    any_order = SlicedWindow([], hash_slice("requested_id"), ["requested_id"])
     after_burst = F.greatest(F.col("request_no") - policy.burst, F.lit(0))
     return any_order.row_number(ids, "request_no").select(
         "requested_id",
