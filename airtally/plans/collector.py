@@ -64,8 +64,9 @@ def collect(
     started = time.monotonic()
     batches = Batches(snapshots)
     texts = _snapshot_texts(_pages_to_save(pages, batches), pages_per_file)
+    copies = F.explode(F.array("file_name", F.concat(F.lit(f"{_OUTBOX}/"), "file_name")))
     with batches.new_batch() as folder:
-        write_files(texts, folder, folder / _OUTBOX)
+        write_files(texts.withColumn("file_path", copies), folder)
     unfinished = _unfinished(batches)
     rows_saved = _extend_history(pages.sparkSession, unfinished, history)
     published, withheld = _publish(unfinished, Location.of(landing))
@@ -104,8 +105,8 @@ def _files_by_run(folder: Location, recursive: bool = False) -> dict[str, list[s
     """The names of the snapshot files of each run; its first part comes first."""
     runs = defaultdict(list)
     for file in folder.files(recursive):
-        if match := re.match(_SNAPSHOT_NAME, file.base_name):
-            runs[match[1]].append(file.base_name)
+        if match := re.match(_SNAPSHOT_NAME, file.name):
+            runs[match[1]].append(file.name)
     return runs
 
 

@@ -155,7 +155,7 @@ class Staging:
 
     def file_ledger(self, number: int) -> DataFrame:
         """One row per file of a load, empty ones included: what it added and what was rejected."""
-        names = [(file.base_name,) for file in self.archive.folder(number).files()]
+        names = [(file.name,) for file in self.archive.folder(number).files()]
         loaded = self.loads.read_batch(number).select("file_name", "streamer_user_id")
         rejected = self.quarantine.read_batch(number).select("file_name", "record_no")
         entries = (
@@ -178,11 +178,11 @@ def load_waiting_files(landing: Place, staging: Staging, strict: bool = False) -
     landing = Location.of(landing)
     try:
         resumed = staging.stage_claimed(strict)
-        take_files((file.base_name for file in landing.files()), landing, staging.claimed())
+        take_files((file.name for file in landing.files()), landing, staging.claimed())
         return resumed + staging.stage_claimed(strict)
     except MalformedRecordsError:
         claimed = staging.claimed()
-        take_files((file.base_name for file in claimed.files()), claimed, landing)
+        take_files((file.name for file in claimed.files()), claimed, landing)
         raise
 
 
@@ -217,7 +217,7 @@ class DailyLedger:
         entries = self.location.files()
         before = {"loads": 0, "staged_rows": 0}
         if entries:
-            before = json.loads((self.location / entries[-1].base_name).read_bytes())
+            before = json.loads((self.location / entries[-1].name).read_bytes())
         loads = self.staging.next_load()
         new_folders = map(self.staging.archive.folder, range(before["loads"], loads))
         staged_rows = self.staging.read().count()

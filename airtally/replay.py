@@ -49,18 +49,19 @@ def recorded_name() -> Column:
 
 def restore_files(files: DataFrame, folder: Location) -> Location:
     """Write the rows of a copied landing folder as real files, and return `folder`."""
-    write_files(files.withColumn("file_name", stored_name()), folder)
+    write_files(files.withColumn("file_path", stored_name()), folder)
     return folder
 
 
 def land_by_day(files: DataFrame, landing: Location) -> Iterator[date]:
     """Yield each date of arrival once its files are in `landing`, then the day after the last."""
-    by_day = files.withColumn("subfolder", F.to_date("landed_at").cast("string"))
-    waiting = restore_files(by_day, landing / "_waiting")
+    waiting = landing / "_waiting"
+    by_day = F.concat_ws("/", F.to_date("landed_at"), stored_name())
+    write_files(files.withColumn("file_path", by_day), waiting)
     days = waiting.folder_names()
     for day in days:
         for file in (waiting / day).files():
-            (waiting / day / file.base_name).move_to(landing / file.base_name)
+            (waiting / day / file.name).move_to(landing / file.name)
         yield date.fromisoformat(day)
     if days:
         yield date.fromisoformat(days[-1]) + timedelta(days=1)

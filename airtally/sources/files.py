@@ -1,4 +1,4 @@
-"""Listing, renaming and writing files on the file system that Spark reads."""
+"""Files and folders on any file system that Spark reads."""
 
 from __future__ import annotations
 
@@ -7,18 +7,20 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import truediv
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)")
-
+from airtally.functions.tab_format import RECORD_END
+from airtally.sources.file_systems import Entry, HadoopFiles, MountedFiles
 
-def is_hidden(name: str) -> bool:
-    """Spark's readers skip these names, which is where writers keep unfinished work."""
-    return name.startswith(("_", "."))
+_URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)")
 
 
 def _qualified(path: str) -> str:
@@ -35,27 +37,29 @@ def _qualified(path: str) -> str:
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder: `uri` is its address for Spark, `path` its address within `system`."""
+    """A file or folder: the `path` within the file system whose address is `root`."""
 
-    uri: str
-    system: FileSystem = field(repr=False, compare=False)
-    path: str = field(repr=False, compare=False)
+    root: str
+    path: str
+    system: HadoopFiles | MountedFiles = field(repr=False, compare=False)
 
     @classmethod
     def of(cls, place: Place) -> Location:
         if isinstance(place, Location):
             return place
-        uri = _qualified(os.fspath(place)).rstrip("/")
-        scheme, authority, path = _URI.fullmatch(uri).groups("")
-        if scheme == "file":
-            return cls(uri, LocalFileSystem(), path)
-        system, root = FileSystem.from_uri(f"{scheme}://{authority}/")
-        return cls(uri, system, root.rstrip("/") + path)
+        scheme, authority, path = _URI.fullmatch(_qualified(os.fspath(place))).groups("")
+        root = f"{scheme}://{authority}"
+        system = MountedFiles() if scheme == "file" else HadoopFiles(SparkSession.active(), root)
+        return cls(root, path.rstrip("/"), system)
 
     def __truediv__(self, name: str) -> Location:
         if "/" in name or name in ("", ".", ".."):
             raise ValueError(f"not a file name: {name!r}")
-        return Location(f"{self.uri}/{name}", self.system, f"{self.path}/{name}")
+        return replace(self, path=f"{self.path}/{name}")
+
+    @property
+    def uri(self) -> str:
+        return self.root + self.path
 
     @property
     def name(self) -> str:
@@ -63,57 +67,58 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(self.uri.rpartition("/")[0], self.system, self.path.rpartition("/")[0])
+        return replace(self, path=self.path.rpartition("/")[0])
+
+    def entry(self) -> Entry | None:
+        return self.system.entry(self.path)
 
     def exists(self) -> bool:
-        return self.system.get_file_info(self.path).type != FileType.NotFound
+        return self.entry() is not None
 
-    def files(self, recursive: bool = False) -> list[FileInfo]:
-        """The visible files of this folder, or this file itself. A missing folder has none."""
-        own = self.system.get_file_info(self.path)
-        if own.is_file:
-            return [own]
+    def files(self, recursive: bool = False) -> list[Entry]:
+        """The files of this folder, by name. A missing folder has none."""
         found = []
-        for entry in self._entries():
+        for entry in self._visible_entries():
             if entry.is_file:
                 found.append(entry)
             elif recursive:
-                found += (self / entry.base_name).files(recursive)
+                found += (self / entry.name).files(recursive)
         return found
 
     def folder_names(self) -> list[str]:
-        return [entry.base_name for entry in self._entries() if not entry.is_file]
+        return [entry.name for entry in self._visible_entries() if not entry.is_file]
 
-    def _entries(self) -> list[FileInfo]:
-        entries = self.system.get_file_info(FileSelector(self.path, allow_not_found=True))
-        visible = (entry for entry in entries if not is_hidden(entry.base_name))
-        return sorted(visible, key=lambda entry: entry.base_name)
+    def _visible_entries(self) -> list[Entry]:
+        """Like Spark's readers, skip the names under which writers keep unfinished work."""
+        entries = self.system.entries(self.path) if self.exists() else []
+        return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
-        self.system.create_dir(self.path)
+        self.system.make_folder(self.path)
 
     def move_to(self, target: Location) -> None:
-        """Rename, never over something that exists."""
-        if target.exists():
-            raise FileExistsError(target.uri)
-        if not self.system.equals(target.system):
+        """Rename, never over something that exists. Any failure is an `OSError`."""
+        if self.root != target.root:
             raise OSError(f"{self.uri} and {target.uri} are on different file systems")
-        target.parent.make_folder()
-        self.system.move(self.path, target.path)
+        try:
+            if target.exists():
+                raise FileExistsError(target.uri)
+            target.parent.make_folder()
+            self.system.rename(self.path, target.path)
+        except Py4JJavaError as failure:
+            raise OSError(f"could not move {self.uri} to {target.uri}") from failure
 
     def read_bytes(self) -> bytes:
-        with self.system.open_input_stream(self.path, compression=None) as stream:
-            return stream.read()
+        return self.system.read(self.path)
 
-    def write_once(self, content: bytes | pa.Buffer) -> None:
+    def write_once(self, content: bytes) -> None:
         """Create this file whole or not at all. One that exists stays, so a retry does no harm."""
         if self.exists():
             return
         self.parent.make_folder()
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"
-        with self.system.open_output_stream(draft.path, compression=None) as stream:
-            stream.write(content)
-        self.system.move(draft.path, self.path)
+        self.system.write(draft.path, content)
+        self.system.rename(draft.path, self.path)
 
     @contextmanager
     def draft_folder(self) -> Iterator[Location]:
@@ -123,28 +128,44 @@ class Location:
         try:
             yield holder / "data"
         finally:
-            self.system.delete_dir(holder.path)
+            self.system.remove_folder(holder.path)
 
 
 Place = str | os.PathLike | Location
 
 
-def write_files(files: DataFrame, *folders: Location) -> None:
-    """Let the executors write each row's `file_text`, as `file_name`, into each of `folders`.
+def write_files(files: DataFrame, folder: Location) -> None:
+    """Let the executors write each row's `file_text` to the relative `file_path` under `folder`.
 
-    Spark's own writers choose the names of their files, while here the name carries meaning. If
-    the rows have a column `subfolder`, each file goes one level down, into the folder it names.
+    Spark's writers choose the names of their files, while here the name carries meaning.
     """
-    steps = ["subfolder", "file_name"] if "subfolder" in files.columns else ["file_name"]
+    files = files.select("file_path", "file_text")
+    if isinstance(folder.system, MountedFiles):
+        _write_in_place(files, folder)
+    else:
+        _write_and_rename(files, folder)
+
+
+def _below(folder: Location, path: str) -> Location:
+    return reduce(truediv, path.split("/"), folder)
+
 
+def _write_in_place(files: DataFrame, folder: Location) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, *names in zip(*batch.columns):
-                for target in folders:
-                    for name in names:
-                        target /= name.as_py()
-                    target.write_once(text.as_buffer())
-            yield batch.select(["file_name"])
-
-    written = files.select("file_text", *steps).mapInArrow(write, "file_name string")
-    written.write.format("noop").mode("append").save()
+            for path, text in zip(*batch.columns):
+                _below(folder, path.as_py()).write_once(text.as_buffer())
+            yield batch.select(["file_path"])
+
+    files.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+
+
+def _write_and_rename(files: DataFrame, folder: Location) -> None:
+    """Each file is written as a partition of one line, so one that lacks a last CRLF gets it."""
+    lines = files.withColumn("file_text", F.regexp_replace("file_text", rf"{RECORD_END}\z", ""))
+    with folder.parent.draft_folder() as draft:
+        lines.write.partitionBy("file_path").text(draft.uri, "none", RECORD_END)
+        for partition in draft.folder_names():
+            (part,) = (draft / partition).files()
+            path = unquote(partition.removeprefix("file_path="))
+            (draft / partition / part.name).move_to(_below(folder, path))

@@ -2,7 +2,8 @@
 
 from collections.abc import Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC
+from datetime import UTC, datetime
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from airtally.sources.tsv import FILE_NAME, SUFFIX, TsvFiles
 LISTING = struct(file_name=TEXT, size_bytes=LongType(), landed_at=TIME)
 
 _PARALLEL_RENAMES = 16
+_NAMES_AT_ONCE = 1000
 
 
 def is_loadable(file_name: Column) -> Column:
@@ -25,7 +27,7 @@ def is_loadable(file_name: Column) -> Column:
 def list_folder(spark: SparkSession, landing: Place) -> DataFrame:
     """The name, size and arrival time of each file, empty ones too. A missing folder has none."""
     entries = [
-        (file.base_name, file.size, file.mtime.astimezone(UTC).replace(tzinfo=None))
+        (file.name, file.size, datetime.fromtimestamp(file.modified, UTC).replace(tzinfo=None))
         for file in Location.of(landing).files()
     ]
     return from_rows(spark, entries, LISTING)
@@ -66,4 +68,5 @@ def take_files(names: Iterable[str], landing: Location, target: Location) -> Non
             (landing / name).move_to(target / name)
 
     with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(take, set(names)))
+        for some in batched(names, _NAMES_AT_ONCE):
+            list(pool.map(take, set(some)))

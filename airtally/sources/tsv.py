@@ -62,7 +62,7 @@ def write(rows: DataFrame, folder: Place, header: Header) -> None:
     writer = lines.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
     writer.text(folder.uri, compression="none", lineSep=RECORD_END)
     for part in folder.files():
-        (folder / part.base_name).move_to(folder / (part.base_name.removesuffix(".txt") + SUFFIX))
+        (folder / part.name).move_to(folder / (part.name.removesuffix(".txt") + SUFFIX))
 
 
 class TsvFiles:
@@ -183,17 +183,16 @@ def _select(
     place: Location, recursive: bool, names: Collection[str] | None
 ) -> tuple[list[str], str, list[int]]:
     """The paths and the pattern of names by which Spark finds the wanted files, and their sizes."""
-    files = place.files(recursive)
-    if [file.path for file in files] == [place.path]:
-        return [_literal(place)], "*", [files[0].size]
+    if (own := place.entry()) and own.is_file:
+        return [_literal(place)], "*", [own.size]
     wanted = [
         file
-        for file in files
-        if file.base_name.endswith(SUFFIX) and (names is None or file.base_name in names)
+        for file in place.files(recursive)
+        if file.name.endswith(SUFFIX) and (names is None or file.name in names)
     ]
     # Spark lists a folder much faster than it looks up each of the files in it.
     is_whole_folder = recursive or (names is None and not place.folder_names())
-    paths = [place] if is_whole_folder else [place / file.base_name for file in wanted]
+    paths = [place] if is_whole_folder else [place / file.name for file in wanted]
     return list(map(_literal, paths)), f"*{SUFFIX}", [file.size for file in wanted]
 
 

@@ -34,10 +34,8 @@ class LandingLoad(StreamingJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         self.staging.stage_claimed()
-        landing, claimed = self.landing, self.staging.claimed()
-        batch.distinct().foreachPartition(
-            lambda notices: take_files((notice.file_name for notice in notices), landing, claimed)
-        )
+        names = (notice.file_name for notice in batch.toLocalIterator())
+        take_files(names, self.landing, self.staging.claimed())
         self.staging.stage_claimed()
         for load in sorted(set(self.staging.loads.numbers()) - set(self.ledger.numbers())):
             self.ledger.append(self.staging.file_ledger(load), load)

@@ -13,11 +13,13 @@ from airtally.plans.loader import Staging
 def spark(tmp_path_factory):
     # A zone with daylight saving shows up any result that depends on the session's time zone.
     # A failed task is tried a second time, as on a cluster.
+    shared = tmp_path_factory.mktemp("shared")
     session = (
         SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.hadoop.fs.viewfs.mounttable.cluster.link./shared", shared.as_uri())
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -31,10 +33,17 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Changes a setting of the session for one test."""
+
+    def put_back(name, value):
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
     with ExitStack() as restore:
 
         def set_for_test(name, value):
-            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            restore.callback(put_back, name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
         yield set_for_test

@@ -1,4 +1,5 @@
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 
@@ -33,7 +34,6 @@ def history_records(tmp_path):
 def test_complete_runs_are_saved_and_published_in_page_order(collect, tmp_path, landing):
     report = collect()
     assert (report.rows_saved, report.runs_published, report.runs_withheld) == (5, 2, ())
-    assert report.rows_per_second > 0
     assert sorted(path.name for path in landing.iterdir()) == [FULL, EMPTY]
     assert read_tab_file(landing / EMPTY) == [SNAPSHOT_HEADER]
     header, *records = read_tab_file(landing / FULL)
@@ -50,6 +50,11 @@ def test_complete_runs_are_saved_and_published_in_page_order(collect, tmp_path,
     assert kept.read_bytes() == (landing / FULL).read_bytes()
 
 
+def test_the_rate_covers_the_whole_call(collect, monkeypatch):
+    monkeypatch.setattr(collector, "time", SimpleNamespace(monotonic=iter([10, 14]).__next__))
+    assert collect().rows_per_second == 5 / 4
+
+
 def test_a_rerun_changes_nothing_even_after_the_loader_took_a_file(collect, tmp_path, landing):
     collect()
     (landing / FULL).rename(tmp_path / "loaded")

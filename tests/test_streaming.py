@@ -9,7 +9,7 @@ from airtally.queries import streams, streams_sql
 from airtally.queries.common_sql import USABLE
 from airtally.streaming.feed import RunStatus
 from airtally.streaming.job import StreamingJob, read_arrivals
-from airtally.streaming.observations import StreamerState
+from airtally.streaming.observations import LanguageAudience, StreamerState
 from airtally.streaming.sessions import StreamerSessions
 from tests import odd_dataset
 from tests.builders import (
@@ -113,6 +113,17 @@ def test_late_responses_close_a_gap_and_replace_a_page(spark, tmp_path, deliver)
     assert deliver(job, "feed_pages", page("a", "a", second=0.1))[0][1:] == ("looped", 2, 1)
 
 
+def test_totals_carry_over_restarts_and_folds_on_rocksdb(spark, tmp_path, configure, deliver):
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    configure("spark.sql.streaming.stateStore.providerClass", provider)
+    job = LanguageAudience(spark, tmp_path / "job", state_partitions=2)
+    job.table.fold_every = 2
+    for viewers in (1, 2, 3, 10):
+        windows = deliver(job, "stream_history", seen_after(0, "a", viewers))
+    assert [window[2:] for window in windows] == [(4, 4.0, 10)] * 6
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_job_can_keep_running(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     job = StreamerState(spark, tmp_path / "job")
