@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.times import hours, seconds_between, time_literal
-from airtally.operators.joins import join_dimension
+from airtally.operators.joins import broadcast_if_small, join_dimension
 from airtally.plans.observations import fully_typed, hourly_readings, usable
 from airtally.plans.profiles import broadcaster_types
 from airtally.scratch import checkpoint
@@ -137,7 +137,7 @@ def score_inflation(history: DataFrame, profiles: DataFrame) -> DataFrame:
             for name, variance in variances.items()
         ],
     )
-    baselines = streamers.join(peers, "broadcaster_type").drop("hourly_squares")
+    baselines = streamers.join(broadcast_if_small(peers), "broadcaster_type").drop("hourly_squares")
 
     # The peers count as this many broadcasts of the streamer's own.
     peer_weight = F.col("between_broadcasts") / F.col("between_streamers")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from airtally.operators.joins import broadcast_if_small
 from airtally.scratch import store
 
 # A list with at most this many links is followed inside one row. Longer ones are ranked by joins.
@@ -25,6 +26,7 @@ def chain_positions(
     long_groups = links.groupBy(group).count().where(F.col("count") > max_walked_links)
     if long_groups.isEmpty():
         return _walk(links, group, node, successor)
+    long_groups = broadcast_if_small(long_groups)
     long_links = store(links.join(long_groups, group, "semi"))
     ranks = _rank_by_doubling(long_links.select(group, node, successor))
     ranked = long_links.join(ranks.toDF(group, node, "position"), [group, node])

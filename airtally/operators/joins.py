@@ -1,22 +1,34 @@
 """Joins that attach one row to each fact without losing, multiplying or piling up facts.
 
-Both treat the keys in a list of `hot_keys` apart. The list only steers the work: the result is the
+They treat the keys in a list of `hot_keys` apart. The list only steers the work: the result is the
 same whichever keys it holds, so it may come from any cheap source of the same keys.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from airtally.operators.sliced import SlicedWindow
 from airtally.scratch import checkpoint
 
+MAX_BROADCAST_ROWS = 200_000
+
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 4096
 MAX_HOT_KEYS = 10_000
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a narrow table, and mark it for broadcast if it turns out to be short.
+
+    The other side of the join then stays where it is, however few values its key has.
+    """
+    size = Observation()
+    rows = checkpoint(rows.observe(size, F.count("*").alias("rows")))
+    return F.broadcast(rows) if size.get["rows"] <= max_rows else rows
+
+
 def hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The keys with more than `rows_per_salt` rows, and how many `_salts` each calls for.
 

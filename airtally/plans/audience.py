@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.operators.joins import broadcast_if_small
 from airtally.operators.sliced import with_group_total
 from airtally.plans.games import with_game
 from airtally.plans.observations import hourly_readings, usable
@@ -51,7 +52,7 @@ def daily_top_games(history: DataFrame, count: int = 10) -> DataFrame:
     day_before = totals.withColumn("capture_date", F.date_add("capture_date", 1))
     game_day = ["capture_date", "game_id"]
     previous_ranks = (
-        day_before.join(leaders, game_day, "semi")
+        broadcast_if_small(day_before.join(leaders, game_day, "semi"))
         .join(day_before.toDF("capture_date", "rival_id", "rival_hours"), "capture_date")
         .where("rival_hours > viewer_hours OR rival_hours = viewer_hours AND rival_id <= game_id")
         .groupBy(game_day)

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.tab_format import RECORD_END, format_header, format_record
+from airtally.operators.joins import broadcast_if_small
 from airtally.plans import feed
 from airtally.schemas import OBSERVATION, SNAPSHOT_HEADER, text_struct
+from airtally.scratch import checkpoint
 from airtally.sources.files import Location, Place, write_files
 from airtally.sources.frames import from_rows
 from airtally.sources.landing import snapshot_files
@@ -116,8 +118,9 @@ def _pages_to_save(pages: DataFrame, batches: Batches) -> DataFrame:
     if saved := _files_by_run(batches.location, recursive=True):
         saved_runs = from_rows(pages.sparkSession, zip(saved), text_struct(["run_id"]))
         pages = pages.join(saved_runs, "run_id", "anti")
-    chain = feed.chain_pages(feed.read_links(pages))
-    complete = chain.join(chain.where("next_cursor IS NULL"), "run_id", "semi")
+    chain = checkpoint(feed.chain_pages(feed.read_links(pages)))
+    ended = broadcast_if_small(chain.where("next_cursor IS NULL").select("run_id"))
+    complete = chain.join(ended, "run_id", "semi")
     return pages.join(complete.select("run_id", "fetch_id", "page_no"), ["run_id", "fetch_id"])
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.operators.joins import broadcast_if_small
 from airtally.plans import feed
 from airtally.plans.refresh import LookupSource, refresh
 from airtally.sources.files import Place
@@ -42,7 +43,7 @@ class RunStatus(StreamingJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         known = self.links.read(self.links.append(batch, number))
         touched = known.where(F.col("batch") == number).select("run_id").distinct()
-        links = known.join(touched, "run_id", "semi")
+        links = known.join(broadcast_if_small(touched), "run_id", "semi")
         self.runs.upsert(feed.run_states(links), number)
 
     def result(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from airtally.operators import bloom, keys
 from airtally.operators.chains import chain_positions
 from airtally.operators.components import component_roots
-from airtally.operators.joins import hot_keys, join_as_of, join_dimension
+from airtally.operators.joins import broadcast_if_small, hot_keys, join_as_of, join_dimension
 from airtally.operators.overlap import shared_members
 from airtally.operators.sliced import SlicedWindow, with_group_total
 from airtally.sources.frames import from_rows
@@ -65,6 +65,15 @@ def test_sliced_windows_equal_plain_ones(spark):
         assert bag(sliced) == bag(rows.selectExpr("*", plain)), plain
 
 
+@pytest.mark.parametrize("size, is_broadcast", [(5, True), (6, False)])
+def test_only_a_short_table_is_broadcast(spark, configure, capsys, size, is_broadcast):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = spark.range(100).join(broadcast_if_small(spark.range(size), max_rows=5), "id")
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+    assert joined.count() == size
+
+
 def test_a_hot_key_of_identical_facts_is_spread_and_joined_exactly(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
