@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally import schemas
 from airtally.functions.times import time_literal, utc_now
 from airtally.plans import collector, history, landing_checks, loader
-from airtally.plans.feed_scan import scan_feed
+from airtally.plans.feed_scan import resume_runs, scan_feed
 from airtally.plans.ingest import ingest
 from airtally.plans.reconcile import reconcile_files
 from airtally.plans.refresh import LookupSource, live_lookups, refresh, stored_lookups
@@ -23,6 +23,7 @@ from airtally.sources.service import HttpGet, Policy, Service
 from airtally.sources.tables import Table, TsvTable
 from airtally.streaming.feed import RunStatus
 from airtally.streaming.job import read_arrivals
+from airtally.streaming.landing import LandingLoad, watch_folder
 from airtally.streaming.late_profiles import LateProfileJoin
 from airtally.streaming.observations import HourlyDeduplication, LanguageAudience, StreamerState
 from airtally.streaming.sessions import StreamerSessions
@@ -68,7 +69,7 @@ _OPTIONS = {
     "name": dict(help="one of the names that `list` prints"),
     "folder": dict(help="folder that holds the five tables"),
 }
-_SERVICE_OPTIONS = "--headers-file --rate --burst --resume"
+_SERVICE_OPTIONS = "--headers-file --rate --burst"
 
 
 def _service(url: str, args: Arguments) -> Service:
@@ -116,6 +117,13 @@ def _scan(spark: SparkSession, args: Arguments) -> None:
     print(f"{scan_feed(run, _service(args.feed_url, args), pages)} requests")
 
 
+def _resume(spark: SparkSession, args: Arguments) -> None:
+    """List the unfinished runs, and go on with those that are broken."""
+    unfinished = collector.write_resume_list(_pages(spark, args), args.target)
+    pages = Table(spark, args.pages, schemas.FEED_PAGE)
+    print(f"{resume_runs(unfinished, _service(args.feed_url, args), pages)} requests")
+
+
 def _collect(spark: SparkSession, args: Arguments) -> None:
     """Write snapshots and history for the complete runs, and publish them."""
     print(collector.collect(_pages(spark, args), args.snapshots, args.history, args.landing))
@@ -136,6 +144,13 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     staging.preview().show()
 
 
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    """Load snapshots as they land, with a ledger row for each."""
+    job = LandingLoad(args.landing, loader.Staging(spark, args.table, args.location), args.target)
+    job.start(watch_folder(spark, args.landing), every=args.every).awaitTermination()
+    _deliver(job.result(), args)
+
+
 def _missing(spark: SparkSession, args: Arguments) -> None:
     """List the keys that the history has and the user table lacks."""
     outcome = reconcile_files(spark, args.history, args.users, args.stream_key, args.user_key)
@@ -195,16 +210,18 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
-    "scan": (_scan, f"--feed-url --pages {_SERVICE_OPTIONS}"),
+    "scan": (_scan, f"--feed-url --pages --resume {_SERVICE_OPTIONS}"),
+    "resume": (_resume, f"--feed-url --pages --since --target {_SERVICE_OPTIONS}"),
     "collect": (_collect, "--pages --since --snapshots --history --landing"),
     "inventory": (_inventory, "--landing --output"),
     "load": (_load, "--landing --table --location --strict"),
+    "watch": (_watch, "--landing --table --location --target --every --output"),
     "missing": (_missing, "--history --users --stream-key --user-key --output"),
-    "refresh": (_refresh, f"--history --users --lookups --users-url {_SERVICE_OPTIONS}"),
+    "refresh": (_refresh, f"--history --users --lookups --users-url --resume {_SERVICE_OPTIONS}"),
     "ingest": (
         _ingest,
         "--pages --since --snapshots --history --landing --table --location"
-        f" --users --lookups --users-url {_SERVICE_OPTIONS}",
+        f" --users --lookups --users-url --resume {_SERVICE_OPTIONS}",
     ),
     "repair": (_repair, "--history --landing"),
     "compact": (_compact, "--history --target"),

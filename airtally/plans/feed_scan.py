@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.times import parse_run_id
 from airtally.plans import feed
 from airtally.schemas import FEED_PAGE
 from airtally.scratch import store
@@ -49,6 +50,12 @@ def scan_feed(
             return requests
 
 
+def resume_runs(resume_list: DataFrame, service: Service, pages: Table) -> int:
+    """Go on with the runs in the collector's resume list; returns the requests made."""
+    runs = resume_list.select(parse_run_id(F.col("run_id")).alias("run_started_at"))
+    return scan_feed(runs, service, pages)
+
+
 def _resume_points(runs: DataFrame, pages: Table) -> DataFrame:
     """Those of `runs` that can go on, each with its `resume_cursor`."""
     runs = runs.groupBy(feed.run_id()).agg(F.min("run_started_at").alias("run_started_at"))

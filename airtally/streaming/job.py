@@ -11,6 +11,9 @@ from airtally.streaming.tables import KeyedTable
 
 MAX_BYTES_PER_BATCH = 256 << 30
 
+# By default a file source ignores a file that was modified over a week before the newest one.
+ANY_FILE_AGE = "36500d"
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -19,8 +22,7 @@ def read_arrivals(
 ) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under `folder`."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
-    # By default a file is ignored if it was modified over a week before the newest one.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = reader.option("maxFileAge", ANY_FILE_AGE)
     return reader.parquet(Location.of(folder).uri, recursiveFileLookup=True)
 
 

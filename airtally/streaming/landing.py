@@ -1,21 +1,33 @@
 """Load snapshots into staging as they land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.plans.loader import Staging
 from airtally.sources.files import Location, Place
 from airtally.sources.landing import is_loadable, take_files
 from airtally.sources.tables import Table
-from airtally.streaming.job import StreamingJob
+from airtally.sources.tsv import FILE_NAME
+from airtally.streaming.job import ANY_FILE_AGE, StreamingJob
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def watch_folder(spark: SparkSession, landing: Place, max_files: int = 10_000) -> DataFrame:
+    """Arrival notices made by listing `landing`, where the uploader sends none.
+
+    Spark's file source passes over empty files, so those wait for the batch loader.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = reader.options(maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE)
+    return reader.load(Location.of(landing).uri).selectExpr(f"{FILE_NAME} AS file_name")
 
 
 class LandingLoad(StreamingJob):
     """Stages the files that a stream of arrival notices names, with a ledger row for each.
 
-    A notice is a row with a `file_name`. Following notices spares listing a large folder over and
-    over, and unlike Spark's file source it does not pass over empty files. A file is loaded by
-    moving it, so a repeated notice or a batch given twice finds nothing left to load.
+    A notice is a row with a `file_name`, from the uploader or from `watch_folder`. A file is loaded
+    by moving it, so a repeated notice or a batch given twice finds nothing left to load.
     """
 
     def __init__(self, landing: Place, staging: Staging, folder: Place):

@@ -1,11 +1,12 @@
 import json
 import uuid
+from datetime import timedelta
 
 import pytest
 
 from airtally import cli
 from airtally.sources.service import Response
-from tests.builders import land, observation
+from tests.builders import RUN, land, observation, page, write_table
 
 
 @pytest.fixture
@@ -53,6 +54,24 @@ def test_the_jobs_follow_one_another(run, services, landing):
     assert "2024-03-01 10:00:00" in run("stream state --inputs @staged --target @state")
 
 
+def test_broken_runs_are_resumed(run, services, tmp_path):
+    (tmp_path / "pages").mkdir()
+    recorded = [page("", "lost"), page("", None, run=RUN + timedelta(hours=1))]
+    write_table(tmp_path / "pages" / "earlier.parquet", "feed_pages", recorded)
+    command = "resume --feed-url feed --headers-file @headers.json --pages @pages --target @list"
+    assert [run(command), run(command)] == ["1 requests\n", "0 requests\n"]
+
+
+def test_a_watched_folder_is_loaded_as_files_land(spark, run, landing):
+    table = f"db_{uuid.uuid4().hex}.staged"
+    for name in ("first file.tsv", "second.tsv"):
+        land(landing, name, observation())
+        shown = run(f"watch --landing @landing --table {table} --location @staged --target @job")
+        assert name in shown
+    assert spark.table(table).count() == 2
+    assert list(landing.iterdir()) == []
+
+
 def test_queries_are_listed_and_run_by_name(spark, run, sample, tmp_path):
     assert "capture_gaps" in run("list")
     run(f"query reconciliation_counts {sample} --output @counts")

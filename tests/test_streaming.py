@@ -9,6 +9,7 @@ from airtally.queries import streams, streams_sql
 from airtally.queries.common_sql import USABLE
 from airtally.streaming.feed import RunStatus
 from airtally.streaming.job import StreamingJob, read_arrivals
+from airtally.streaming.landing import LandingLoad, watch_folder
 from airtally.streaming.observations import LanguageAudience, StreamerState
 from airtally.streaming.sessions import StreamerSessions
 from tests import odd_dataset
@@ -18,9 +19,11 @@ from tests.builders import (
     Stop,
     bag,
     item,
+    land,
     observation,
     page,
     run_sql,
+    stop_at_rename,
     tuples,
     write_dataset,
     write_table,
@@ -89,6 +92,18 @@ def test_one_real_row_is_kept_per_broadcast_and_hour(spark, request, replayed_ba
     assert bag(kept.select("stream_id", "hour_start")) == {row[:2]: 1 for row in candidates}
 
 
+def test_watched_files_load_once_after_a_stop(spark, tmp_path, landing, staging, monkeypatch):
+    for name in ("a.tsv", "b.tsv"):
+        land(landing, name, observation())
+    job = LandingLoad(landing, staging, tmp_path / "job")
+    stop_at_rename(monkeypatch, 3)
+    with pytest.raises(StreamingQueryException):
+        job.catch_up(watch_folder(spark, landing))
+    job.catch_up(watch_folder(spark, landing))
+    assert sorted(tuples(job.result())) == [("a.tsv", 1, 0, 1), ("b.tsv", 1, 0, 1)]
+    assert staging.read().count() == 2
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path, deliver):
     job = StreamerSessions(spark, tmp_path / "job")
     apart = [seen_after(0, "a", 3), seen_after(300, "a", 9), seen_after(301, "b", 1)]

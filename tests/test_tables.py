@@ -83,6 +83,7 @@ def test_a_dated_table_opens_only_the_dates_asked_for(spark, tmp_path):
     assert table.append(three_days(spark), 0) == [date(2024, 3, day) for day in (1, 2, 3)]
     assert table.append(three_days(spark).limit(0), 1) == []
     (first_day,) = (tmp_path / "t").glob("day=2024-03-01/*/*.parquet")
+    # The damage is made up for the test: opening this file would fail the read.
     first_day.write_bytes(b"unreadable")
     assert tuples(table.read([date(2024, 3, 2), date(2024, 3, 9)])) == [(1, date(2024, 3, 2), 0)]
 
