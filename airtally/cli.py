@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from airtally.sources.frames import from_rows
 from airtally.sources.landing import list_folder
 from airtally.sources.service import HttpGet, Policy, Service
 from airtally.sources.tables import Table, TsvTable
+from airtally.sources.tsv import OnMalformed
 from airtally.streaming.feed import RunStatus
 from airtally.streaming.job import read_arrivals
 from airtally.streaming.landing import LandingLoad, watch_folder
@@ -50,6 +52,11 @@ _OPTIONS = {
     "--table": dict(required=True, help="catalog name of the staging table, as database.table"),
     "--location": dict(required=True, help="folder of the staging table"),
     "--strict": dict(action="store_true", help="fail on malformed records instead of quarantining"),
+    "--malformed": dict(
+        choices=get_args(OnMalformed),
+        default="fail",
+        help="what to do with a torn record of the history or the user table",
+    ),
     "--stream-key": dict(type=int, nargs="+", default=[2], help="key positions in the history"),
     "--user-key": dict(type=int, nargs="+", default=[0], help="key positions in the user table"),
     "--feed-url": dict(required=True, help="address of the feed"),
@@ -70,6 +77,7 @@ _OPTIONS = {
     "folder": dict(help="folder that holds the five tables"),
 }
 _SERVICE_OPTIONS = "--headers-file --rate --burst"
+_REFRESH_OPTIONS = f"--users --malformed --lookups --users-url --resume {_SERVICE_OPTIONS}"
 
 
 def _service(url: str, args: Arguments) -> Service:
@@ -96,11 +104,13 @@ def _pages(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _history(spark: SparkSession, args: Arguments) -> Table:
-    return TsvTable(spark, args.history, schemas.OBSERVATION, header=None)
+    return TsvTable(spark, args.history, schemas.OBSERVATION, header=None, malformed=args.malformed)
 
 
 def _users(spark: SparkSession, args: Arguments) -> Table:
-    return TsvTable(spark, args.users, schemas.PROFILE, header=schemas.USER_HEADER)
+    return TsvTable(
+        spark, args.users, schemas.PROFILE, header=schemas.USER_HEADER, malformed=args.malformed
+    )
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
@@ -153,7 +163,9 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
 
 def _missing(spark: SparkSession, args: Arguments) -> None:
     """List the keys that the history has and the user table lacks."""
-    outcome = reconcile_files(spark, args.history, args.users, args.stream_key, args.user_key)
+    outcome = reconcile_files(
+        spark, args.history, args.users, args.stream_key, args.user_key, malformed=args.malformed
+    )
     print(outcome)
     _deliver(outcome.missing, args)
 
@@ -216,16 +228,15 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "inventory": (_inventory, "--landing --output"),
     "load": (_load, "--landing --table --location --strict"),
     "watch": (_watch, "--landing --table --location --target --every --output"),
-    "missing": (_missing, "--history --users --stream-key --user-key --output"),
-    "refresh": (_refresh, f"--history --users --lookups --users-url --resume {_SERVICE_OPTIONS}"),
+    "missing": (_missing, "--history --users --malformed --stream-key --user-key --output"),
+    "refresh": (_refresh, f"--history {_REFRESH_OPTIONS}"),
     "ingest": (
         _ingest,
-        "--pages --since --snapshots --history --landing --table --location"
-        f" --users --lookups --users-url --resume {_SERVICE_OPTIONS}",
+        f"--pages --since --snapshots --history --landing --table --location {_REFRESH_OPTIONS}",
     ),
-    "repair": (_repair, "--history --landing"),
-    "compact": (_compact, "--history --target"),
-    "promote": (_promote, "--history --target --quarantine --dates"),
+    "repair": (_repair, "--history --malformed --landing"),
+    "compact": (_compact, "--history --malformed --target"),
+    "promote": (_promote, "--history --malformed --target --quarantine --dates"),
     "stream": (_stream, "job --inputs --target --every --output"),
     "query": (_query, "name folder --output"),
 }

@@ -45,7 +45,7 @@ def repair(history: Table, landing: Place) -> DataFrame:
 
     A collector that stopped between its two writes leaves such records.
     """
-    landed = snapshot_files(history.spark, landing).rows(strict=False)
+    landed = snapshot_files(history.spark, landing).rows(malformed="skip")
     number = history.next_number()
     history.append(missing_keys(_compare(landed, history.read())))
     return history.read_batch(number)
@@ -57,7 +57,8 @@ def landing_balance(history: DataFrame, landing: Place) -> DataFrame:
     Rows `only_landed` call for a `repair`. Rows `only_in_history` belong to a snapshot that was
     never published, or cut off on the way, and will not reach staging.
     """
-    status = _compare(snapshot_files(history.sparkSession, landing).rows(strict=False), history)
+    landed = snapshot_files(history.sparkSession, landing).rows(malformed="skip")
+    status = _compare(landed, history)
     hour = hour_start(parse_capture_time(F.col("captured_at"))).alias("hour_start")
     by_hour = status.groupBy(hour).agg(
         F.expr("count_if(is_seen AND is_known)").alias("in_both"),

@@ -13,7 +13,7 @@ from airtally.schemas import OBSERVATION, PROFILE, USER_HEADER
 from airtally.scratch import checkpoint, store
 from airtally.sources.files import Place
 from airtally.sources.tables import TsvTable
-from airtally.sources.tsv import Header
+from airtally.sources.tsv import Header, OnMalformed
 
 log = logging.getLogger(__name__)
 
@@ -51,14 +51,15 @@ def reconcile_files(
     *,
     stream_header: Header = None,
     user_header: Header = USER_HEADER,
+    malformed: OnMalformed = "fail",
 ) -> Reconciliation:
     """Reconcile tab-separated observations and profiles on the columns at the given positions.
 
     The defaults fit the collector's history, which has no header, and the user table, which has.
     """
-    observations = TsvTable(spark, streams, OBSERVATION, header=stream_header).read()
-    profiles = TsvTable(spark, users, PROFILE, header=user_header).read()
-    return reconcile(keys_at(observations, stream_key), keys_at(profiles, user_key))
+    observations = TsvTable(spark, streams, OBSERVATION, header=stream_header, malformed=malformed)
+    profiles = TsvTable(spark, users, PROFILE, header=user_header, malformed=malformed)
+    return reconcile(keys_at(observations.read(), stream_key), keys_at(profiles.read(), user_key))
 
 
 def missing_logins(observations: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def bootstrap_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     work = new_folder(spark, "bootstrap")
     landing = replay.restore_files(landing_files(spark, folder), work / "landing")
     users = TsvTable(spark, work / "users", PROFILE, header=USER_HEADER)
-    observations = snapshot_files(spark, landing).rows(strict=False)
+    observations = snapshot_files(spark, landing).rows(malformed="skip")
     refresh(observations, users, stored_lookups(user_lookups(spark, folder)))
     return users.read()
 

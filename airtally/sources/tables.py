@@ -112,17 +112,19 @@ class TsvTable(Table):
         schema: StructType,
         *,
         header: tsv.Header,
+        malformed: tsv.OnMalformed = "fail",
         label: str = "batch",
     ):
         super().__init__(spark, place, schema, label)
         self.header = header
+        self.malformed = malformed
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
         tsv.write(rows, folder, self.header)
 
     def _read(self, folder: Location) -> DataFrame:
         files = tsv.TsvFiles(self.spark, folder, self.schema, header=self.header, recursive=True)
-        return files.rows()
+        return files.rows(self.malformed)
 
 
 class VersionedTable(Batches):

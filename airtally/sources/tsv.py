@@ -3,6 +3,7 @@
 import re
 from collections.abc import Collection, Sequence
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from airtally.sources.frames import empty
 # The names in the first record of a file, or None for a file that starts with its data.
 Header = Sequence[str] | None
 
+OnMalformed = Literal["fail", "skip", "keep"]
+
 SUFFIX = ".tsv"
 
 # Spark's CSV source reads a file with quoted line breaks in one task. Larger files than this are
@@ -100,13 +103,20 @@ class TsvFiles:
         found = reduce(DataFrame.union, [part.select(columns) for part in parts])
         return found.fillna("", self._columns)
 
-    def rows(self, strict: bool = True) -> DataFrame:
-        """The records that fit the schema. Any other fails the read, unless `strict` is off."""
+    def rows(self, malformed: OnMalformed = "fail") -> DataFrame:
+        """The schema's columns.
+
+        A record with another number of fields will `fail` the read, unless the caller chooses to
+        `skip` it or to `keep` it, cut or padded to fit.
+        """
         fits = F.col("malformed").isNull()
-        if strict:
-            message = F.concat("file_name", F.lit(": a record has the wrong number of fields"))
-            fits = F.when(fits, True).otherwise(F.raise_error(message))
-        return self.records().where(fits).select(self._columns)
+        message = F.concat("file_name", F.lit(": a record has the wrong number of fields"))
+        wanted = {
+            "fail": F.when(fits, True).otherwise(F.raise_error(message)),
+            "skip": fits,
+            "keep": F.lit(True),
+        }
+        return self.records().where(wanted[malformed]).select(self._columns)
 
     def rejects(self) -> DataFrame:
         """The records that do not fit: `file_name`, `record_no`, `field_count` and `record`.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.times import hour_start
 from airtally.plans.observations import usable
-from airtally.scratch import checkpoint_with_dates
+from airtally.scratch import checkpoint, checkpoint_with_dates
 from airtally.sources.files import Place
 from airtally.streaming.job import StreamingJob
 from airtally.streaming.tables import KeyedTable
@@ -58,7 +58,7 @@ class StreamerSessions(StreamingJob):
         stored = recent.withColumns(
             {"hour_start": hour_start(F.col("first_seen")), "is_fresh": F.lit(False)}
         )
-        pieces = fresh.union(stored.select(fresh.columns))
+        pieces = fresh.union(checkpoint(stored.select(fresh.columns)))
         placed = pieces.join(_changed_sessions(pieces), [_STREAMER, "hour_start"])
         # A stored piece whose session now starts earlier also marks its old row for removal.
         moves = F.expr("IF(is_fresh, array(session_start), array(session_start, first_seen))")

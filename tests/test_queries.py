@@ -2,6 +2,8 @@
 
 import importlib
 import importlib.util
+import re
+from pathlib import Path
 
 import pytest
 
@@ -42,3 +44,8 @@ def test_query_equals_its_sql(spark, folder, name):
 def test_query_without_sql_finds_nothing_in_empty_tables(spark, tmp_path, name):
     found = bag(all_queries()[name](spark, write_dataset(tmp_path)))
     assert found == ({(0, 0, 0): 1} if name == "approx_reconciliation_counts" else {})
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == sorted(all_queries())
