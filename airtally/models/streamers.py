@@ -12,20 +12,19 @@ from pyspark.sql import functions as F
 
 from airtally.plans.observations import usable
 from airtally.plans.profiles import broadcaster_types
+from airtally.schemas import STREAMER
 from airtally.scratch import checkpoint
 
-_STREAMER = "streamer_user_id"
-
 
 def behaviour(history: DataFrame) -> DataFrame:
     """One row per streamer: audience size, time on air and variety of games."""
     counted = ["hour_start", "game_id"]
     parts = (
         usable(history)
-        .groupingSets([[_STREAMER, name] for name in counted], _STREAMER, *counted)
+        .groupingSets([[STREAMER, name] for name in counted], STREAMER, *counted)
         .agg(F.max("viewer_count").alias("viewers"))
     )
-    return parts.groupBy(_STREAMER).agg(
+    return parts.groupBy(STREAMER).agg(
         F.max("viewers").alias("peak_viewers"),
         F.count("hour_start").alias("hours_seen"),
         F.expr("count_if(game_id != '')").alias("games"),
@@ -41,16 +40,16 @@ def predict_broadcaster_type(history: DataFrame, profiles: DataFrame) -> DataFra
     """
     split = F.expr(
         f"""CASE WHEN actual_type IS NULL THEN 'unlabelled'
-                 WHEN right({_STREAMER}, 1) IN ('0', '1') THEN 'test'
+                 WHEN right({STREAMER}, 1) IN ('0', '1') THEN 'test'
                  ELSE 'train' END"""
     )
     types = broadcaster_types(profiles).withColumnRenamed("broadcaster_type", "actual_type")
     features = [F.col("log_viewers"), *map(F.log1p, ["peak_viewers", "hours_seen", "games"])]
-    streamers = checkpoint(behaviour(history).join(types, _STREAMER, "left"))
+    streamers = checkpoint(behaviour(history).join(types, STREAMER, "left"))
     streamers = streamers.withColumn("data_split", split)
     predicted = _fit_classifier(streamers.where("data_split = 'train'"), features, "actual_type")
     return streamers.select(
-        _STREAMER, "data_split", "actual_type", predicted.alias("predicted_type")
+        STREAMER, "data_split", "actual_type", predicted.alias("predicted_type")
     )
 
 
@@ -75,7 +74,7 @@ def _fit_classifier(training: DataFrame, features: list[Column], target: str) ->
 def segment_streamers(history: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     """Each streamer's `segment`, by k-means on standardised logarithms of peak, hours and games."""
     measures = ["peak_viewers", "hours_seen", "games"]
-    streamers = checkpoint(behaviour(history).select(_STREAMER, *measures))
+    streamers = checkpoint(behaviour(history).select(STREAMER, *measures))
     if streamers.isEmpty():
         return streamers.withColumn("segment", F.lit(0))
     points = streamers.withColumn("logs", array_to_vector(F.array(*map(F.log1p, measures))))

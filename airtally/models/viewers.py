@@ -12,10 +12,9 @@ from airtally.functions.times import hours, seconds_between, time_literal
 from airtally.operators.joins import broadcast_if_small, join_dimension
 from airtally.plans.observations import fully_typed, hourly_readings, usable
 from airtally.plans.profiles import broadcaster_types
+from airtally.schemas import STREAMER
 from airtally.scratch import checkpoint
 
-_STREAMER = "streamer_user_id"
-
 # With fewer examples than this, a forecast is just the previous reading.
 MIN_TRAINING_ROWS = 100
 
@@ -103,8 +102,8 @@ def score_inflation(history: DataFrame, profiles: DataFrame) -> DataFrame:
     sending their viewers over looks the same.
     """
     broadcasts = checkpoint(
-        hourly_readings(usable(history), _STREAMER)
-        .groupBy("stream_id", _STREAMER)
+        hourly_readings(usable(history), STREAMER)
+        .groupBy("stream_id", STREAMER)
         .agg(
             F.count("*").alias("hours_seen"),
             F.max("viewers").alias("peak_viewers"),
@@ -113,7 +112,7 @@ def score_inflation(history: DataFrame, profiles: DataFrame) -> DataFrame:
         )
     )
     streamers = checkpoint(
-        broadcasts.groupBy(_STREAMER)
+        broadcasts.groupBy(STREAMER)
         .agg(
             F.expr("count(*) - 1").alias("other_broadcasts"),
             F.sum("level").alias("level_sum"),
@@ -122,7 +121,7 @@ def score_inflation(history: DataFrame, profiles: DataFrame) -> DataFrame:
             F.sum("hourly_squares").alias("hourly_squares"),
             F.expr("sum(hours_seen - 1)").alias("other_hours"),
         )
-        .join(broadcaster_types(profiles), _STREAMER, "left")
+        .join(broadcaster_types(profiles), STREAMER, "left")
         .fillna({"broadcaster_type": "no_profile"})
     )
     variances = {
@@ -144,9 +143,9 @@ def score_inflation(history: DataFrame, profiles: DataFrame) -> DataFrame:
     evidence = F.col("other_broadcasts") + peer_weight
     usual = (F.col("level_sum") - F.col("level") + peer_weight * F.col("peer_level")) / evidence
     deviation = F.sqrt(F.col("between_hours") + F.col("between_broadcasts") * (1 + 1 / evidence))
-    scored = join_dimension(broadcasts, baselines, _STREAMER).select(
+    scored = join_dimension(broadcasts, baselines, STREAMER).select(
         "stream_id",
-        _STREAMER,
+        STREAMER,
         "broadcaster_type",
         "hours_seen",
         "other_broadcasts",

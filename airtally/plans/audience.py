@@ -8,10 +8,9 @@ from airtally.operators.sliced import with_group_total
 from airtally.plans.games import with_game
 from airtally.plans.observations import hourly_readings, usable
 from airtally.plans.profiles import broadcaster_types, one_per_user
+from airtally.schemas import STREAMER
 from airtally.scratch import checkpoint
 
-_STREAMER = "streamer_user_id"
-
 
 def _viewer_hours(observations: DataFrame, *by: str) -> DataFrame:
     readings = hourly_readings(observations, *by)
@@ -65,12 +64,12 @@ def daily_top_games(history: DataFrame, count: int = 10) -> DataFrame:
 
 def top_streamers(history: DataFrame, profiles: DataFrame, count: int = 5) -> DataFrame:
     """The most watched streamers of every game, with their stored profile."""
-    totals = _viewer_hours(with_game(history), "game_id", _STREAMER)
+    totals = _viewer_hours(with_game(history), "game_id", STREAMER)
     shown = ["display_name", "broadcaster_type"]
     return (
-        _most_watched(totals, "game_id", _STREAMER, "streamer_rank", count)
-        .join(one_per_user(profiles).withColumnRenamed("user_id", _STREAMER), _STREAMER, "left")
-        .select("game_id", "streamer_rank", _STREAMER, "viewer_hours", *shown)
+        _most_watched(totals, "game_id", STREAMER, "streamer_rank", count)
+        .join(one_per_user(profiles).withColumnRenamed("user_id", STREAMER), STREAMER, "left")
+        .select("game_id", "streamer_rank", STREAMER, "viewer_hours", *shown)
     )
 
 
@@ -80,17 +79,17 @@ def by_segment(history: DataFrame, profiles: DataFrame) -> DataFrame:
     Maturity is taken as the text that was collected. The cube is built from one row per streamer
     and segment rather than from the readings.
     """
-    segment = [_STREAMER, "stream_language", "maturity"]
+    segment = [STREAMER, "stream_language", "maturity"]
     return (
         hourly_readings(usable(history), *segment)
         .groupBy(segment)
         .agg(F.count("*").alias("readings"), F.sum("viewers").alias("viewer_hours"))
-        .join(broadcaster_types(profiles), _STREAMER, "left")
+        .join(broadcaster_types(profiles), STREAMER, "left")
         .fillna({"broadcaster_type": "no_profile"})
         .cube("stream_language", "maturity", "broadcaster_type")
         .agg(
             F.sum("readings").alias("readings"),
             F.sum("viewer_hours").alias("viewer_hours"),
-            F.count_distinct(_STREAMER).alias("streamers"),
+            F.count_distinct(STREAMER).alias("streamers"),
         )
     )

@@ -8,20 +8,19 @@ from airtally.operators.joins import hot_keys, join_as_of, join_dimension
 from airtally.plans.lookups import hits
 from airtally.plans.observations import usable
 from airtally.plans.profiles import one_per_user
-
-_STREAMER = "streamer_user_id"
+from airtally.schemas import STREAMER
 
 
 def with_stored_profile(history: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every usable observation, once, with its streamer's profile and the age of the account."""
-    facts = usable(history).select("captured_at", "stream_id", _STREAMER, "game_id", "viewer_count")
+    facts = usable(history).select("captured_at", "stream_id", STREAMER, "game_id", "viewer_count")
     dimension = one_per_user(profiles).select(
-        F.col("user_id").alias(_STREAMER),
+        F.col("user_id").alias(STREAMER),
         "display_name",
         "broadcaster_type",
         parse_service_time(F.col("created_at")).cast("date").alias("created_on"),
     )
-    return join_dimension(facts, dimension, _STREAMER, hot_keys(history, _STREAMER)).select(
+    return join_dimension(facts, dimension, STREAMER, hot_keys(history, STREAMER)).select(
         *facts.columns,
         F.col("display_name").isNotNull().alias("has_profile"),
         "display_name",
@@ -32,10 +31,10 @@ def with_stored_profile(history: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def with_profile_as_of(history: DataFrame, lookups: DataFrame) -> DataFrame:
     """Every distinct sighting with the profile as last fetched by then, never a later one."""
-    sightings = usable(history).select(_STREAMER, "stream_id", "captured_at").distinct()
+    sightings = usable(history).select(STREAMER, "stream_id", "captured_at").distinct()
     fetched = hits(lookups, ["login", "broadcaster_type"]).withColumnsRenamed(
-        {"user_id": _STREAMER, "fetched_at": "profile_fetched_at"}
+        {"user_id": STREAMER, "fetched_at": "profile_fetched_at"}
     )
-    hot = hot_keys(history.select(_STREAMER).union(lookups.select("requested_id")), _STREAMER)
+    hot = hot_keys(history.select(STREAMER).union(lookups.select("requested_id")), STREAMER)
     order = ["profile_fetched_at", "lookup_id"]
-    return join_as_of(sightings, fetched, _STREAMER, "captured_at", order, hot).drop("lookup_id")
+    return join_as_of(sightings, fetched, STREAMER, "captured_at", order, hot).drop("lookup_id")

@@ -7,14 +7,13 @@ from airtally.functions.text import ascii_lower
 from airtally.operators.components import component_roots
 from airtally.operators.sliced import SlicedWindow, with_group_total
 from airtally.plans.observations import fully_typed, usable
+from airtally.schemas import STREAMER
 from airtally.scratch import checkpoint
 
-_STREAMER = "streamer_user_id"
-
 
 def broadcasts(history: DataFrame) -> DataFrame:
     """One row per broadcast: when it ran, how many games it showed, and its audience."""
-    broadcast = ["stream_id", _STREAMER]
+    broadcast = ["stream_id", STREAMER]
     # One scan serves both distinct counts: a row per hour of a broadcast, and a row per game.
     counted = ["hour_start", "game_id"]
     parts = (
@@ -43,15 +42,15 @@ def login_changes(history: DataFrame) -> DataFrame:
     captures = (
         usable(history)
         .where("streamer_login_name != ''")
-        .groupBy(_STREAMER, "captured_at")
+        .groupBy(STREAMER, "captured_at")
         .agg(F.max("streamer_login_name").alias("login"))
     )
-    timeline = SlicedWindow([_STREAMER], F.to_date("captured_at"), ["captured_at"])
+    timeline = SlicedWindow([STREAMER], F.to_date("captured_at"), ["captured_at"])
     return (
         timeline.lag(captures, ["captured_at", "login"], "before")
         .where("login != before.login")
         .selectExpr(
-            _STREAMER,
+            STREAMER,
             "captured_at AS changed_at",
             "before.captured_at AS previous_seen_at",
             "before.login AS old_login",
@@ -62,8 +61,8 @@ def login_changes(history: DataFrame) -> DataFrame:
 
 def _active_days(history: DataFrame) -> DataFrame:
     """One row per streamer and day on air, with the first such day as `cohort_date`."""
-    days = usable(history).select(_STREAMER, "capture_date").distinct()
-    return days.withColumn("cohort_date", F.min("capture_date").over(Window.partitionBy(_STREAMER)))
+    days = usable(history).select(STREAMER, "capture_date").distinct()
+    return days.withColumn("cohort_date", F.min("capture_date").over(Window.partitionBy(STREAMER)))
 
 
 def retention(history: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ def daily_profile_coverage(history: DataFrame, profiles: DataFrame) -> DataFrame
     known = profiles.select("user_id").distinct()
     return (
         _active_days(history)
-        .join(known, F.col(_STREAMER) == F.col("user_id"), "left")
+        .join(known, F.col(STREAMER) == F.col("user_id"), "left")
         .groupBy("capture_date")
         .agg(
             F.count("*").alias("seen_ids"),
@@ -100,7 +99,7 @@ def identity_groups(history: DataFrame, profiles: DataFrame) -> DataFrame:
     """Group the ids that shared logins link, over any number of steps, under the least of them."""
     claims = checkpoint(
         profiles.select("user_id", "login")
-        .union(history.select(_STREAMER, "streamer_login_name"))
+        .union(history.select(STREAMER, "streamer_login_name"))
         .where("user_id != '' AND login != ''")
         .withColumn("login", ascii_lower("login"))
         .distinct()

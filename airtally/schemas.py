@@ -16,6 +16,9 @@ from pyspark.sql.types import (
 TEXT = StringType()
 TIME = TimestampNTZType()
 
+# The column that ties an observation to a profile.
+STREAMER = "streamer_user_id"
+
 
 def struct(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])

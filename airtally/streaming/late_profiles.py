@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from airtally.plans.lookups import hits
 from airtally.plans.observations import usable
+from airtally.schemas import STREAMER
 from airtally.sources.files import Place
 from airtally.streaming.job import StreamingJob
 from airtally.streaming.tables import DatedTable
 
-_STREAMER = "streamer_user_id"
-
 
 class LateProfileJoin(StreamingJob):
     """One row per broadcast and hit fetched 0 to 24 hours after any sighting of it.
@@ -39,15 +38,15 @@ class LateProfileJoin(StreamingJob):
         )
 
     def transform(self, history: DataFrame, lookups: DataFrame) -> DataFrame:
-        sightings = usable(history).selectExpr(_STREAMER, "stream_id", "captured_at AS at")
+        sightings = usable(history).selectExpr(STREAMER, "stream_id", "captured_at AS at")
         fetched = hits(lookups, ["broadcaster_type"]).withColumnsRenamed(
-            {"user_id": _STREAMER, "fetched_at": "at"}
+            {"user_id": STREAMER, "fetched_at": "at"}
         )
         return sightings.unionByName(fetched, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         # Sightings of one date are under 24 hours apart, so the first and last stand for them all.
-        event = [_STREAMER, "stream_id", "lookup_id", "broadcaster_type"]
+        event = [STREAMER, "stream_id", "lookup_id", "broadcaster_type"]
         spans = batch.groupBy(*event, F.to_date("at").alias("event_date")).agg(
             F.min("at").alias("first_at"), F.max("at").alias("last_at")
         )
@@ -66,10 +65,10 @@ class LateProfileJoin(StreamingJob):
 
 def _match(sighting_events: DataFrame, hit_events: DataFrame) -> DataFrame:
     sightings = sighting_events.where("stream_id IS NOT NULL").select(
-        _STREAMER, "event_date", "stream_id", "first_at", "last_at"
+        STREAMER, "event_date", "stream_id", "first_at", "last_at"
     )
     fetched = hit_events.where("lookup_id IS NOT NULL").selectExpr(
-        _STREAMER,
+        STREAMER,
         "explode(array(event_date, event_date - 1)) AS event_date",
         "lookup_id",
         "first_at AS fetched_at",
@@ -77,7 +76,7 @@ def _match(sighting_events: DataFrame, hit_events: DataFrame) -> DataFrame:
         "event_date AS fetch_date",
     )
     return (
-        sightings.join(fetched, [_STREAMER, "event_date"])
+        sightings.join(fetched, [STREAMER, "event_date"])
         .where("fetched_at BETWEEN first_at AND last_at + INTERVAL 24 HOURS")
-        .select("stream_id", "lookup_id", _STREAMER, "fetched_at", "broadcaster_type", "fetch_date")
+        .select("stream_id", "lookup_id", STREAMER, "fetched_at", "broadcaster_type", "fetch_date")
     )

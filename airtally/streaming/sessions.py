@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.times import hour_start
 from airtally.plans.observations import usable
+from airtally.schemas import STREAMER
 from airtally.scratch import checkpoint, checkpoint_with_dates
 from airtally.sources.files import Place
 from airtally.streaming.job import StreamingJob
@@ -15,8 +16,6 @@ from airtally.streaming.tables import KeyedTable
 # Long enough to bridge a reconnect and one missed hourly snapshot.
 MAX_GAP = "INTERVAL 150 MINUTES"
 
-_STREAMER = "streamer_user_id"
-
 
 class StreamerSessions(StreamingJob):
     """Sightings of a streamer belong to one session unless more than `MAX_GAP` lies between them.
@@ -33,18 +32,18 @@ class StreamerSessions(StreamingJob):
             self.folder / "session_broadcasts",
             """streamer_user_id string, first_seen timestamp_ntz, stream_id string,
                last_seen timestamp_ntz, last_date date, peak_viewers bigint, is_absorbed boolean""",
-            keys=[_STREAMER, "first_seen", "stream_id"],
+            keys=[STREAMER, "first_seen", "stream_id"],
             deleted="is_absorbed",
         )
 
     def transform(self, history: DataFrame) -> DataFrame:
         return usable(history).select(
-            _STREAMER, "stream_id", "hour_start", "captured_at", "viewer_count"
+            STREAMER, "stream_id", "hour_start", "captured_at", "viewer_count"
         )
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         # An hour is shorter than the gap, so all sightings within one share a session.
-        fresh = batch.groupBy(_STREAMER, "stream_id", "hour_start").agg(
+        fresh = batch.groupBy(STREAMER, "stream_id", "hour_start").agg(
             F.min("captured_at").alias("first_seen"),
             F.max("captured_at").alias("last_seen"),
             F.max("viewer_count").alias("peak_viewers"),
@@ -59,7 +58,7 @@ class StreamerSessions(StreamingJob):
             {"hour_start": hour_start(F.col("first_seen")), "is_fresh": F.lit(False)}
         )
         pieces = fresh.union(checkpoint(stored.select(fresh.columns)))
-        placed = pieces.join(_changed_sessions(pieces), [_STREAMER, "hour_start"])
+        placed = pieces.join(_changed_sessions(pieces), [STREAMER, "hour_start"])
         # A stored piece whose session now starts earlier also marks its old row for removal.
         moves = F.expr("IF(is_fresh, array(session_start), array(session_start, first_seen))")
         changes = (
@@ -75,7 +74,7 @@ class StreamerSessions(StreamingJob):
         self.table.upsert(changes, number)
 
     def result(self) -> DataFrame:
-        sessions = self.table.read().groupBy(_STREAMER, "first_seen", "last_seen")
+        sessions = self.table.read().groupBy(STREAMER, "first_seen", "last_seen")
         return sessions.agg(
             F.count("*").alias("broadcasts"), F.max("peak_viewers").alias("peak_viewers")
         )
@@ -86,21 +85,21 @@ def _changed_sessions(pieces: DataFrame) -> DataFrame:
 
     The windows see at most one row per hour of a streamer, however many sightings there are.
     """
-    hours = pieces.groupBy(_STREAMER, "hour_start").agg(
+    hours = pieces.groupBy(STREAMER, "hour_start").agg(
         F.min("first_seen").alias("start"),
         F.max("last_seen").alias("end"),
         F.max("is_fresh").alias("is_changed"),
     )
-    in_order = Window.partitionBy(_STREAMER).orderBy("hour_start")
+    in_order = Window.partitionBy(STREAMER).orderBy("hour_start")
     earlier_end = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     is_bridged = F.col("start") <= earlier_end + F.expr(MAX_GAP)
     opening = F.when(is_bridged, None).otherwise(F.col("start"))
-    session = Window.partitionBy(_STREAMER, "session_start")
+    session = Window.partitionBy(STREAMER, "session_start")
     return (
         hours.withColumn("opening", opening)
         .withColumn("session_start", F.max("opening").over(in_order))
         .withColumn("session_end", F.max("end").over(session))
         .withColumn("is_changed", F.max("is_changed").over(session))
         .where("is_changed")
-        .select(_STREAMER, "hour_start", "session_start", "session_end")
+        .select(STREAMER, "hour_start", "session_start", "session_end")
     )

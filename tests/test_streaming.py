@@ -1,5 +1,7 @@
 """The streaming jobs under stops, replayed batches and late rows."""
 
+import random
+from collections import defaultdict
 from datetime import timedelta
 
 import pytest
@@ -10,9 +12,10 @@ from airtally.queries.common_sql import USABLE
 from airtally.streaming.feed import RunStatus
 from airtally.streaming.job import StreamingJob, read_arrivals
 from airtally.streaming.landing import LandingLoad, watch_folder
+from airtally.streaming.late_profiles import LateProfileJoin
 from airtally.streaming.observations import LanguageAudience, StreamerState
 from airtally.streaming.sessions import StreamerSessions
-from tests import odd_dataset
+from tests import odd_dataset, random_dataset
 from tests.builders import (
     RUN,
     TABLES,
@@ -29,6 +32,7 @@ from tests.builders import (
     write_table,
 )
 
+SEED = 2
 EXACT = [name.lower() for name in vars(streams_sql) if name.startswith("STREAMING_")]
 
 
@@ -92,6 +96,40 @@ def test_one_real_row_is_kept_per_broadcast_and_hour(spark, request, replayed_ba
     assert bag(kept.select("stream_id", "hour_start")) == {row[:2]: 1 for row in candidates}
 
 
+def one_date_at_a_time(seed):
+    """The observations and lookups of random tables as deliveries of one date, in any order."""
+    tables, deliveries = random_dataset.tables(seed), defaultdict(list)
+    for table, time in [("stream_history", "captured_at"), ("user_lookups", "fetched_at")]:
+        for row in tables[table]:
+            deliveries[table, str(row[time])[:10]].append(row)
+    order = random.Random(seed).sample(sorted(deliveries), len(deliveries))
+    return tables, [(table, deliveries[table, day]) for table, day in order]
+
+
+def test_sessions_reach_across_dates_that_arrive_apart(spark, tmp_path, deliver):
+    tables, deliveries = one_date_at_a_time(SEED)
+    job = StreamerSessions(spark, tmp_path / "job")
+    job.table.fold_every = 2
+    for table, rows in deliveries:
+        if table == "stream_history":
+            deliver(job, table, *rows)
+    expected = run_sql(write_dataset(tmp_path, **tables), streams_sql.STREAMING_STREAMER_SESSIONS)
+    assert bag(job.result()) == bag(expected)
+
+
+def test_profiles_are_matched_across_dates_that_arrive_apart(spark, tmp_path):
+    tables, deliveries = one_date_at_a_time(SEED)
+    job, inputs = LateProfileJoin(spark, tmp_path / "job"), []
+    for table in ("stream_history", "user_lookups"):
+        (tmp_path / table).mkdir()
+        inputs.append(read_arrivals(spark, tmp_path / table, TABLES[table]))
+    for number, (table, rows) in enumerate(deliveries):
+        write_table(tmp_path / table / f"{number}.parquet", table, rows)
+        job.catch_up(*inputs)
+    expected = run_sql(write_dataset(tmp_path, **tables), streams_sql.STREAMING_LATE_PROFILE_JOIN)
+    assert bag(job.result()) == bag(expected)
+
+
 def test_watched_files_load_once_after_a_stop(spark, tmp_path, landing, staging, monkeypatch):
     for name in ("a.tsv", "b.tsv"):
         land(landing, name, observation())
