@@ -2,7 +2,6 @@
 
 from operator import mul
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, StringIndexer
@@ -75,12 +74,19 @@ def segment_streamers(history: DataFrame, segments: int = 6, seed: int = 1) -> D
     """Each streamer's `segment`, by k-means on standardised logarithms of peak, hours and games."""
     measures = ["peak_viewers", "hours_seen", "games"]
     streamers = checkpoint(behaviour(history).select(STREAMER, *measures))
-    if streamers.isEmpty():
-        return streamers.withColumn("segment", F.lit(0))
-    points = streamers.withColumn("logs", array_to_vector(F.array(*map(F.log1p, measures))))
-    stages = [
-        StandardScaler(withMean=True, inputCol="logs", outputCol="features"),
-        KMeans(k=segments, seed=seed, maxIter=30, tol=0.02, predictionCol="segment"),
-    ]
-    model = Pipeline(stages=stages).fit(points)
-    return model.transform(points).select(*streamers.columns, "segment")
+    # Many streamers share a point, so the iterations see each point once, with its weight.
+    weighted = checkpoint(streamers.groupBy(measures).count())
+    few = sorted(map(list, weighted.select(measures).take(segments + 1)))
+    if len(few) <= segments:
+        own_segment = F.array_position(F.lit(few).cast("array<array<long>>"), F.array(measures)) - 1
+        return streamers.withColumn("segment", own_segment.cast("int"))
+    logs = array_to_vector(F.array(*map(F.log1p, measures)))
+    scaler = StandardScaler(withMean=True, inputCol="logs", outputCol="features")
+    scale = scaler.fit(streamers.withColumn("logs", logs))
+
+    def as_points(rows: DataFrame) -> DataFrame:
+        return scale.transform(rows.withColumn("logs", logs))
+
+    k_means = KMeans(k=segments, seed=seed, maxIter=30, tol=0.02, weightCol="count")
+    assigned = k_means.fit(as_points(weighted)).transform(as_points(streamers))
+    return assigned.select(*streamers.columns, F.col("prediction").alias("segment"))

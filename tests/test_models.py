@@ -119,6 +119,12 @@ def test_identical_streamers_share_a_segment(spark):
     assert column(streamers.segment_streamers(history), "segment") == [0, 0, 0]
 
 
+def test_a_few_distinct_streamers_get_a_segment_each(spark):
+    rows = [observation(streamer=id_, viewers=count) for id_, count in zip("1234", "1129")]
+    found = streamers.segment_streamers(frame(spark, "stream_history", rows))
+    assert column(found, "segment") == [0, 0, 1, 2]
+
+
 def test_inferred_games_beat_the_commonest_game(spark, sample):
     rows = estimates.infer_missing_game(spark, sample).toArrow().to_pandas()
     held_out = rows[rows.game_id != ""]
