@@ -7,7 +7,7 @@ is learned and applied by joins however many games and words there are.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.joins import join_dimension
+from airtally.operators.joins import broadcast_if_small, join_dimension
 from airtally.operators.keys import greatest_per_key
 from airtally.operators.sliced import with_group_total
 from airtally.plans.observations import usable
@@ -44,11 +44,11 @@ def learn_rules(training: DataFrame, shares: DataFrame) -> DataFrame:
     pairs = training.select("game_id", _clues()).groupBy("clue", "game_id").count()
     pairs = with_group_total(pairs, "clue", F.sum, F.col("count"), "uses", spread_by="game_id")
     confidence = F.col("count") / (F.col("uses") + _PRIOR_MISSES)
-    confident = checkpoint(pairs.where(confidence >= MIN_CONFIDENCE))
     # Whole-number weights add up to the same score in any order.
     weight = (1e6 * (F.log1p(-F.col("share")) - F.log1p(-confidence))).cast("long")
     return (
-        join_dimension(confident, shares, "game_id")
+        pairs.where(confidence >= MIN_CONFIDENCE)
+        .join(shares, "game_id")
         .where(weight > 0)
         .groupBy("clue")
         .agg(F.collect_list(F.struct("game_id", weight.alias("weight"))).alias("rules"))
@@ -78,7 +78,7 @@ def infer_games(history: DataFrame) -> DataFrame:
     examples = checkpoint(usable(history).select(_EXAMPLE).distinct())
     is_training = (F.col("game_id") != "") & ~F.col("stream_id").endswith("0")
     training = examples.where(is_training)
-    shares = game_shares(training)
+    shares = broadcast_if_small(game_shares(training))
     commonest = shares.orderBy(F.desc("share"), "game_id").first()
     default = commonest.game_id if commonest else None
     return apply_rules(examples.where(~is_training), learn_rules(training, shares), default)
