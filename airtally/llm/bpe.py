@@ -6,7 +6,6 @@ once, and a text longer than a block is fed in parts, so memory follows the bloc
 
 import codecs
 from collections.abc import Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtally.llm.arrays import blocks, cut_bytes, cut_list, flat_bytes, offsets_of
+from airtally.llm.arrays import blocks, cut_bytes, cut_list, flat_bytes
 from airtally.llm.rows import text_bytes
 from airtally.llm.vocabulary import Vocabulary
 
 BLOCK_BYTES = 1 << 23
 
 _MERGED_AT_ONCE = 1 << 17
-_SPLIT_AT_ONCE = 1 << 15
 _DECODED_AT_ONCE = 1 << 16
 
-# The last bytes of the UTF-8 forms of white space beyond ASCII.
-_MAY_END_SPACE = [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
-
 
 def encode(
     docs: DataFrame, tokenizer: str, keep: Sequence[str] = ("doc_id",), decoded: bool = False
@@ -83,35 +78,24 @@ def encoded_blocks(
 
 
 def _encode_block(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    """Cut the texts where white space begins, which no word spans, and encode each part once."""
+    """Cut the texts at places that no word spans, and encode each distinct part once."""
     data, offsets = flat_bytes(texts)
-    is_solid = np.arange(256) > ord(" ")
-    is_solid[_MAY_END_SPACE] = False
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-    is_cut[spaces] = is_solid.take(data.take(spaces - 1))
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = vocabulary.sure_cuts(data, offsets)
     parts = cut_bytes(data, cuts).dictionary_encode()
+    split = vocabulary.words_of_each(parts.dictionary.cast(pa.binary()))
+    words = pa.concat_arrays([vocabulary.added_words, split.values]).dictionary_encode()
 
-    found, counts = [vocabulary.added_words], []
-    for at in range(0, len(parts.dictionary), _SPLIT_AT_ONCE):
-        some = parts.dictionary[at : at + _SPLIT_AT_ONCE].to_numpy(zero_copy_only=False)
-        split = [vocabulary.words(part.decode(errors="replace")) for part in some]
-        found.append(pa.array(list(chain.from_iterable(split)), pa.binary()))
-        counts += map(len, split)
-    words, added = pa.concat_arrays(found).dictionary_encode(), len(vocabulary.added_words)
-
+    added = len(vocabulary.added_words)
     ordinary = words.dictionary[added:]
     by_word = [cut_list(vocabulary.added_ids, np.arange(added + 1))]
     for block in blocks(pc.binary_length(ordinary).to_numpy(), _MERGED_AT_ONCE):
         ids, edges, _ = vocabulary.transducer.run(*flat_bytes(ordinary[block]))
         by_word.append(cut_list(ids, edges))
-    by_part = _joined(pa.concat_arrays(by_word).take(words.indices[added:]), offsets_of(counts))
+    by_part = _joined(pa.concat_arrays(by_word).take(words.indices[added:]), split.offsets)
     return _joined(by_part.take(parts.indices), np.searchsorted(cuts, offsets))
 
 
-def _joined(lists: pa.ListArray, edges: np.ndarray) -> pa.ListArray:
+def _joined(lists: pa.ListArray, edges: np.ndarray | pa.Array) -> pa.ListArray:
     return cut_list(lists.values, lists.offsets.to_numpy()[edges])
 
 

@@ -6,22 +6,29 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
+from airtally.llm.arrays import cut_list
 from airtally.llm.merges import MergeTransducer
 
-# How byte-level tokenizers split words when their file names no pattern.
-_DEFAULT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The usual word patterns: the one that applies if a file names none, and the one that drops space.
+_KEEPING_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_DROPPING_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Latin-1 and typographic punctuation are in NFC, and are classed alike by all Unicode versions and
 # pattern engines. Text with anything else is split by the file's own normaliser and pattern.
 _UNUSUAL = r"[^\t-\r -~¡-ÿ‐-‧]"
 
+# In UTF-8: Latin-1 letters, perhaps after a space. Both patterns make one word of that.
+_ONE_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
+
 # Marks an added token among words; no UTF-8 text has this byte.
 _ADDED = b"\xff"
 
 _SPACE_RUN = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_SPLIT = dict(type="Split", pattern={"Regex": _DROPPING_SPACE}, behavior="Removed", invert=True)
 
 
 def _byte_spellings() -> list[str]:
@@ -36,7 +43,7 @@ def _steps(section: dict | None, key: str) -> list[dict]:
 
 
 class Vocabulary:
-    """Raises `ValueError` for a file that uses more than NFC, lower case and a word pattern."""
+    """Raises `ValueError` for a file that uses more than NFC, lower case and a usual pattern."""
 
     def __init__(self, path: str):
         library = Tokenizer.from_file(path)
@@ -62,9 +69,9 @@ class Vocabulary:
         self._margin = max([4, *map(len, added)])
         self._delicate = re.compile(rf"[\s'{re.escape(''.join(text[0] for text in added))}]")
 
-        self._lowers, self._squeezes = {"type": "Lowercase"} in normalisers, _SPACE_RUN in normalisers
-        pattern = splitters[0]["pattern"]["Regex"] if len(splitters) > 1 else _DEFAULT_PATTERN
-        self._pattern = regex.compile(pattern)
+        self._lowers = {"type": "Lowercase"} in normalisers
+        self._drops_space = len(splitters) > 1
+        self._pattern = regex.compile(_DROPPING_SPACE if self._drops_space else _KEEPING_SPACE)
         self._normaliser, self._splitter = library.normalizer, library.pre_tokenizer
         self._to_latin = {ord(letter): byte for byte, letter in enumerate(letters)}
 
@@ -76,8 +83,6 @@ class Vocabulary:
         """The normalised words of a text, and its added tokens as they stand in `added_words`."""
         if self._is_unusual(text):
             return self._unusual_words(text)
-        if self._squeezes and ("  " in text or not text.isprintable()):
-            text = re.sub(r"\s+", " ", text)
         return self._pattern.findall(text.lower() if self._lowers else text, concurrent=False)
 
     def _unusual_words(self, text: str) -> list[bytes]:
@@ -91,6 +96,37 @@ class Vocabulary:
                 words.append(word.translate(self._to_latin).encode("latin-1"))
         return words
 
+    def words_of_each(self, parts: pa.BinaryArray) -> pa.ListArray:
+        """The `words` of many short texts, most of which are a single word."""
+        is_word = pc.match_substring_regex(parts, _ONE_WORD).to_numpy(zero_copy_only=False)
+        words = parts.filter(is_word).cast(pa.string())
+        words = pc.utf8_lower(words) if self._lowers else words
+        words = pc.ascii_ltrim(words, " ") if self._drops_space else words
+        others = (part.decode(errors="replace") for part in parts.filter(~is_word).to_pylist())
+        lists = [
+            cut_list(words.cast(pa.binary()), np.arange(len(words) + 1)),
+            pa.array(map(self.words, others), pa.list_(pa.binary())),
+        ]
+        place = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays(lists).take(place)
+
+    @staticmethod
+    def sure_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The `offsets` between texts, and places in their bytes that no word can span.
+
+        Those are before a stop, comma, space or line break that follows a Latin letter, and before
+        a space or line break that follows any other visible ASCII character.
+        """
+        is_mark = (data == ord(".")) | (data == ord(","))
+        places = np.flatnonzero(is_mark | (data == ord(" ")) | (data == ord("\n")))
+        lead, last = (data.take(places - back, mode="clip") for back in (2, 1))
+        small = last | 0x20
+        after_letter = (ord("a") <= small) & (small <= ord("z")) | (lead == 0xC3) & (small != 0xB7)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[places] = after_letter | (0x20 < last) & (last < 0x7F) & ~is_mark.take(places)
+        is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
+
     def last_cut(self, text: str) -> tuple[int, bool]:
         """The last place where `text` can be split whatever follows, and if a word spans it."""
         for place in range(len(text) - 1, 0, -1):
@@ -132,20 +168,17 @@ def _stands_alone(character: str) -> bool:
 
 def _require_supported(file: dict, normalisers: list[dict], splitters: list[dict]) -> None:
     model, decoder = file["model"], file["decoder"] or {"type": "ByteLevel"}
-    shape = [
-        (step["type"], step.get("use_regex"), step.get("behavior"), step.get("invert"))
-        for step in splitters
-    ]
-    default_split = [("ByteLevel", True, None, None)]
-    own_split = [("Split", None, "Removed", True), ("ByteLevel", False, None, None)]
-    options = [
+    *splits, to_bytes = splitters or [{"type": None}]
+    known = [{"type": "NFC"}, {"type": "Lowercase"}, *([_SPACE_RUN] if splits else [])]
+    departures = [
+        (model["type"], to_bytes["type"], decoder["type"]) != ("BPE", "ByteLevel", "ByteLevel"),
+        splits != ([] if to_bytes.get("use_regex") else [_SPLIT]),
+        to_bytes.get("add_prefix_space"),
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")),
-        *(step.get("add_prefix_space") for step in splitters),
-        *(step not in ({"type": "NFC"}, {"type": "Lowercase"}, _SPACE_RUN) for step in normalisers),
+        *(step not in known for step in normalisers),
     ]
     for token in file["added_tokens"]:
-        options += [token["single_word"], token["lstrip"], token["rstrip"]]
-        options += [token["normalized"] and normalisers, re.search(r"\s", token["content"])]
-    kinds = model["type"], decoder["type"]
-    if kinds != ("BPE", "ByteLevel") or shape not in (default_split, own_split) or any(options):
+        departures += [token["single_word"], token["lstrip"], token["rstrip"]]
+        departures += [token["normalized"] and normalisers, re.search(r"[\s.,]", token["content"])]
+    if any(departures):
         raise ValueError("only plain byte-level BPE tokenizers are supported")
