@@ -77,18 +77,21 @@ def chunks(docs: DataFrame) -> DataFrame:
     count = F.size("phrases")
 
     def cut_after(phrase: Column, index: Column) -> Column:
-        is_cut = (F.xxhash64(phrase) % PHRASES_PER_CHUNK == 0) | ((index + 1) % MAX_PHRASES == 0)
-        return F.when(is_cut & (index + 1 < count), index + 1)
+        is_cut = (F.xxhash64(phrase) % PHRASES_PER_CHUNK == 0) & (index + 1 < count)
+        return F.when(is_cut, index + 1)
 
-    def chunk(end: Column, index: Column) -> Column:
-        start = F.coalesce(F.get("ends", index - 1), F.lit(0))
-        return F.array_join(F.slice("phrases", start + 1, end - start), "")
+    def chunks_up_to(end: Column, index: Column) -> Column:
+        def chunk(start: Column) -> Column:
+            size = F.least(end - start, F.lit(MAX_PHRASES))
+            return F.array_join(F.slice("phrases", start + 1, size), "")
+
+        first = F.coalesce(F.get("ends", index - 1), F.lit(0))
+        return F.transform(F.sequence(first, F.greatest(first, end - 1), F.lit(MAX_PHRASES)), chunk)
 
     ends = F.array_append(F.array_compact(F.transform("phrases", cut_after)), count)
     # The outer form keeps the optimizer from adding a filter that would cut every text again.
-    return phrased.withColumn("ends", ends).select(
-        *_ROW, F.posexplode_outer(F.transform("ends", chunk)).alias("position", "chunk")
-    )
+    cut = F.posexplode_outer(F.flatten(F.transform("ends", chunks_up_to)))
+    return phrased.withColumn("ends", ends).select(*_ROW, cut.alias("position", "chunk"))
 
 
 def _recipes(chunked: DataFrame, chunk_hash: Callable[[str], Column]) -> DataFrame:
