@@ -14,6 +14,11 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
 
+def valid_text() -> Column:
+    """`text` in a form that Python can read: empty for null, and U+FFFD for stray bytes."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+
+
 def text_hash() -> Column:
     """Tells apart the documents that share a `doc_id`."""
     return F.xxhash64("text").alias("text_hash")

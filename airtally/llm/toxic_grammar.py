@@ -14,7 +14,7 @@ WORD, FILLER, INSULT, INTENSIFIER, THREAT = "word", "filler", "insult", "intensi
 INTENT, TARGET, NEGATION, REPORT, QUOTE = "intent", "target", "negation", "report", "quote"
 CLASSES = (WORD, FILLER, INSULT, INTENSIFIER, THREAT, INTENT, TARGET, NEGATION, REPORT, QUOTE)
 
-_ATTACKS = (INSULT, THREAT)
+ATTACKS = (INSULT, THREAT)
 
 # What an attack's weight is multiplied by in each context.
 PLAIN_INSULT = 0.9
@@ -61,7 +61,7 @@ def _reported_speech(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
     elif symbol == REPORT:
         yield Arc((quoted, True), WORD)
     else:
-        yield Arc(state, symbol, REPORTED if symbol in _ATTACKS and any(state) else 1.0)
+        yield Arc(state, symbol, REPORTED if symbol in ATTACKS and any(state) else 1.0)
 
 
 def _negation(negated: bool, symbol: str) -> Iterator[Arc]:
@@ -69,14 +69,14 @@ def _negation(negated: bool, symbol: str) -> Iterator[Arc]:
     if symbol == NEGATION:
         yield Arc(True, FILLER)
     else:
-        weight = NEGATED if symbol in _ATTACKS and negated else 1.0
+        weight = NEGATED if symbol in ATTACKS and negated else 1.0
         yield Arc(negated and symbol in (FILLER, TARGET), symbol, weight)
 
 
 def _target(state: tuple[str | None, str], symbol: str) -> Iterator[Arc]:
     """Takes exactly one attack, and notes whether a target stands next to it on either side."""
     attack, aim = state
-    if symbol in _ATTACKS:
+    if symbol in ATTACKS:
         if attack is None:
             yield Arc((symbol, "aimed" if aim == "adjacent" else "adjacent"), symbol)
     elif symbol == FILLER or aim == "aimed":

@@ -1,11 +1,16 @@
 """The words of the toxicity grammar: common ones listed, further insults learned from labels."""
 
 import heapq
+import re
+from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.llm.rows import valid_text
 from airtally.llm.toxic_grammar import (
     FILLER,
     INSULT,
@@ -40,25 +45,46 @@ COMMON_WORDS = {
     QUOTE: '" “ ” „ « »',
 }
 
-# A learned term is a whole word, or a stem with this mark that stands for all words it begins.
-STEM_MARK = "*"
-STEM_LENGTHS = range(4, 9)
+LETTERS = r"[^\W\d_]+"
 
-MAX_EXAMPLES = 20_000
+# A learned term is a whole word, or a stem with this mark that stands for all longer words.
+STEM_MARK = "+"
+STEM_LENGTHS = range(3, 11)
+
+# Any text may use a harmless word that looks like an insult once, and again for so many words.
+WORDS_PER_CHANCE = 250
+
+MAX_EXAMPLES = 10_000
 MAX_CANDIDATES = 20_000
-MAX_TERMS = 2_000
+MAX_TERMS = 1_000
 
-# A term must earn `_MIN_GAIN`. A toxic text pays for its first term and half for its second, and
-# each clean text with the term costs `_CLEAN_COST`.
-_MIN_GAIN = 2.5
+# A term must earn `_MIN_GAIN` from the texts that insist on it. A toxic one pays for its first term
+# and half for its second, and a clean one costs. What chance alone can earn grows with the root of
+# the number of toxic texts, and so does the bar.
+_MIN_GAIN = 1.5
+_CHANCE_GAIN = 0.2
 _PAYMENTS = (1.0, 0.5, 0.0)
-_CLEAN_COST = 6
+_CLEAN_COST = 2
+
+# Before any is seen, one in this many texts that use a term in passing is taken to be toxic.
+_DOUBT = 20
+
+
+def terms_of(word: str) -> list[str]:
+    return [word, *[word[:size] + STEM_MARK for size in STEM_LENGTHS if size < len(word)]]
+
+
+def uses_by_chance(words: int) -> float:
+    return 1 + words / WORDS_PER_CHANCE
 
 
 def learn_insults(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> dict[str, float]:
-    """The words and stems that explain the `toxic` labels, each with a weight below 1.
+    """The words and stems that `toxic` texts insist on, which is to use them beyond chance.
+
+    A term's weight is the smoothed share of toxic texts among those that use it in passing and
+    show no other sign.
 
     Learns from at most `max_examples` labelled ids, chosen by hash. Labels with a null id or value
     are skipped, an id with both labels is toxic, and copies of a text count once. Without toxic
@@ -71,45 +97,61 @@ def learn_insults(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
     examples = store(
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .groupBy("text")
+        .groupBy(valid_text().alias("text"))
         .agg(F.max("is_toxic").alias("is_toxic"))
-        .select(F.xxhash64("text").alias("example"), "is_toxic", words.alias("words"))
+        .withColumn("example", F.xxhash64("text"))
     )
-    uses = examples.select("example", "is_toxic", F.explode("words").alias("word"))
+    is_toxic, common = F.col("is_toxic"), set(COMMON_WORDS[INSULT].split())
     candidates = (
-        uses.groupBy("word")
-        .agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("clean"))
-        .select(_terms("word"), "toxic", "clean")
+        _uses(examples, lambda term, insists: insists or term in common)
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .withColumn("is_common", F.col("term").isin(COMMON_WORDS[INSULT].split()))
-        .where(f"is_common OR toxic - {_CLEAN_COST} * clean >= {_MIN_GAIN}")
-        .orderBy(F.desc("is_common"), F.desc("toxic"), "term")
-        .limit(MAX_CANDIDATES)
+        .agg(
+            F.sum(F.when(is_toxic, F.col("uses"))).alias("uses"),
+            F.count_if(~is_toxic).alias("clean"),
+            F.collect_list(F.when(is_toxic, F.col("example"))).alias("examples"),
+        )
+        .withColumn("is_common", F.col("term").isin(common))
+        .where(f"is_common OR size(examples) - {_CLEAN_COST} * clean >= {_MIN_GAIN}")
+        .orderBy(F.desc("is_common"), F.desc(F.size("examples")), "term")
     )
-    evidence = (
-        uses.where("is_toxic")
-        .select("example", _terms("word"))
-        .join(F.broadcast(candidates), "term")
-        .groupBy(*candidates.columns)
-        .agg(F.collect_set("example").alias("examples"))
+    shortlist = candidates.take(MAX_CANDIDATES)
+    if not (learned := _cover(shortlist)):
+        return {}
+    signs = learned | common
+    caught = {(one,) for row in shortlist if row.term in signs for one in row.examples}
+    caught = from_rows(docs.sparkSession, caught, examples.select("example").schema)
+    others = examples.join(F.broadcast(caught), "example", "anti")
+    in_passing = (
+        _uses(others, lambda term, insists: term in learned)
+        .groupBy("term")
+        .agg((F.count_if(is_toxic) + 1) / (F.count("*") + _DOUBT))
     )
-    return _cover(evidence.collect())
+    return dict.fromkeys(sorted(learned), 1 / _DOUBT) | dict(in_passing.collect())
+
+
+def _uses(examples: DataFrame, is_wanted: Callable[[str, bool], bool]) -> DataFrame:
+    """How often each `example` `uses` each `term` that is wanted, given whether it insists on it."""
 
+    @F.arrow_udf("map<string, int>")
+    def counted(texts: pa.Array) -> pa.Array:
+        counts = (_count_terms(text.as_py(), is_wanted) for text in texts)
+        return pa.array(counts, pa.map_(pa.string(), pa.int32()))
 
-def _terms(word: str) -> Column:
-    stems = [
-        F.when(F.length(word) >= size, F.concat(F.left(word, F.lit(size)), F.lit(STEM_MARK)))
-        for size in STEM_LENGTHS
-    ]
-    return F.explode(F.array_compact(F.array(word, *stems))).alias("term")
+    return examples.select("example", "is_toxic", F.explode(counted("text")).alias("term", "uses"))
 
 
-def _cover(candidates: list) -> dict[str, float]:
+def _count_terms(text: str, is_wanted: Callable[[str, bool], bool]) -> list[tuple[str, int]]:
+    words = re.findall(LETTERS, text.lower())
+    counts, chance = Counter(words), uses_by_chance(len(words))
+    for size in STEM_LENGTHS:
+        counts.update([word[:size] + STEM_MARK for word in words if size < len(word)])
+    return [(term, uses) for term, uses in counts.items() if is_wanted(term, uses > chance)]
+
+
+def _cover(candidates: list) -> set[str]:
     """Greedily take the terms that explain most of what is still unexplained.
 
     A harmless word that happens to stand only in toxic texts, as in a family of near copies, earns
@@ -117,23 +159,24 @@ def _cover(candidates: list) -> dict[str, float]:
     """
     examples = np.unique([example for row in candidates for example in row.examples])
     explained, payments = np.zeros(len(examples), int), np.array(_PAYMENTS)
-    queue, learned = [], {}
+    queue, learned = [], set()
     for row in candidates:
         members = np.searchsorted(examples, row.examples)
         if row.is_common:
-            explained[members] += 1
+            explained[members] = len(payments)
         else:
-            queue.append((-len(members), -row.toxic, -len(row.term), row.term, row.clean, members))
+            queue.append((-len(members), -row.uses, -len(row.term), row.term, row.clean, members))
     heapq.heapify(queue)
+    bar = max(_MIN_GAIN, _CHANCE_GAIN * len(examples) ** 0.5)
     while queue and len(learned) < MAX_TERMS:
         promised, *order, term, clean, members = heapq.heappop(queue)
         gain = payments.take(explained[members], mode="clip").sum() - _CLEAN_COST * clean
-        if gain < _MIN_GAIN:
+        if gain < bar:
             continue
         if gain < -promised:
             heapq.heappush(queue, (-gain, *order, term, clean, members))
         elif not any(_overlap(term, other) for other in learned):
-            learned[term] = len(members) / (len(members) + clean + 1)
+            learned.add(term)
             explained[members] += 1
     return learned
 

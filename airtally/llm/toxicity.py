@@ -1,4 +1,9 @@
-"""Toxicity as the weight that a finite-state grammar gives to a text's worst clause."""
+"""Toxicity from the clauses that a weighted finite-state grammar matches.
+
+A text scores as high as its worst clause, or higher if it keeps attacking: a word that may well be
+harmless when used once is not when clause after clause has it. Each attack beyond chance that is
+neither denied nor reported halves the score's distance from 1.
+"""
 
 import re
 from collections.abc import Iterator, Mapping
@@ -9,14 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.rows import text_bytes
-from airtally.llm.toxic_grammar import FILLER, INSULT, QUOTE, THREAT, WORD, clause_grammar
-from airtally.llm.toxic_lexicon import COMMON_WORDS, STEM_MARK
+from airtally.llm.rows import valid_text
+from airtally.llm.toxic_grammar import ATTACKS, FILLER, INSULT, QUOTE, WORD, clause_grammar
+from airtally.llm.toxic_lexicon import COMMON_WORDS, LETTERS, STEM_MARK, terms_of, uses_by_chance
 
 THRESHOLD = 0.3
 
 _QUOTES = "".join(COMMON_WORDS[QUOTE].split())
-_TOKEN = re.compile(rf"[^\W\d_]+(?:'[^\W\d_]+)?|[{_QUOTES},]")
+_TOKEN = re.compile(rf"{LETTERS}(?:'{LETTERS})?|[{_QUOTES},]")
 _CLAUSE = re.compile(r"[^.!?;]+")
 
 
@@ -45,14 +50,14 @@ def toxicity(insults: Mapping[str, float] | None = None) -> Column:
     scorer = Scorer(insults or {})
 
     @F.arrow_udf("double")
-    def worst_clause(texts: pa.Array) -> pa.Array:
+    def score_texts(texts: pa.Array) -> pa.Array:
         scores = np.zeros(len(texts))
         suspects = pc.match_substring_regex(texts, scorer.attack.pattern, ignore_case=True)
         for row in np.flatnonzero(suspects):
             scores[row] = scorer.score(texts[row].as_py())
         return pa.array(scores)
 
-    return worst_clause(F.make_valid_utf8(text_bytes().cast("string")))
+    return score_texts(valid_text())
 
 
 class Scorer:
@@ -66,13 +71,17 @@ class Scorer:
         self._classes = {term: (INSULT, weight) for term, weight in insults.items()} | {
             word: (name, 1.0) for name, words in COMMON_WORDS.items() for word in words.split()
         }
-        self._stem_lengths = sorted({len(term) - 1 for term in insults if term[-1] == STEM_MARK})
-        attacks = [term for term, (name, _) in self._classes.items() if name in (INSULT, THREAT)]
+        attacks = [term for term, (name, _) in self._classes.items() if name in ATTACKS]
         self.attack = re.compile("|".join(re.escape(term.rstrip(STEM_MARK)) for term in attacks))
 
     def score(self, text: str) -> float:
-        clauses = self._suspect_clauses(text.lower().replace("’", "'"))
-        return max((self._grammar.best_weight(self._lattice(one)) for one in clauses), default=0.0)
+        worst, attacks = 0.0, 0
+        for clause in self._suspect_clauses(text.lower().replace("’", "'")):
+            for in_context, as_word in self._attacks(clause):
+                worst = max(worst, in_context * as_word)
+                attacks += in_context >= THRESHOLD
+        beyond_chance = max(0.0, attacks - uses_by_chance(len(text.split())))
+        return max(worst, 1 - 0.5**beyond_chance)
 
     def _suspect_clauses(self, text: str) -> Iterator[str]:
         """A clause that begins inside a quotation gets the opening mark too."""
@@ -84,10 +93,18 @@ class Scorer:
                         yield '"' * (marks % 2) + clause
                     marks += sum(map(clause.count, _QUOTES))
 
-    def _lattice(self, clause: str) -> Iterator[dict[str, float]]:
-        """An attack may also be read as a filler, which lets a path pick another one."""
+    def _attacks(self, clause: str) -> Iterator[tuple[float, float]]:
+        """For each attack, the weight of the best path that picks it, and that of its word.
+
+        An attack may also be read as a filler, which lets a path pick another one.
+        """
+        words = list(self._classified(clause))
+        lattice = [(name, FILLER) if name in ATTACKS else (name,) for name, _ in words]
+        for (name, weight), paths in zip(words, self._grammar.best_weights(lattice)):
+            if name in ATTACKS:
+                yield paths[name], weight
+
+    def _classified(self, clause: str) -> Iterator[tuple[str, float]]:
         for token in _TOKEN.findall(clause):
             for word in [token] if token in self._classes else token.split("'"):
-                terms = [word, *(word[:size] + STEM_MARK for size in self._stem_lengths)]
-                name, weight = next(filter(None, map(self._classes.get, terms)), (WORD, 1.0))
-                yield {name: weight, FILLER: 1.0} if name in (INSULT, THREAT) else {name: weight}
+                yield next(filter(None, map(self._classes.get, terms_of(word))), (WORD, 1.0))

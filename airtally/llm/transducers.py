@@ -5,7 +5,7 @@ Weights lie between 0 and 1. They multiply along a path, and of several paths th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -59,15 +59,26 @@ class Transducer:
 
         return Transducer.of(self.alphabet, (self.start, then.start), arcs_from, final_weight)
 
-    def best_weight(self, lattice: Iterable[Mapping[str, float]]) -> float:
-        """The best path's weight, where each step of `lattice` offers weighted input symbols."""
-        best = {self.start: 1.0}
-        for readings in lattice:
+    def best_weights(self, lattice: Sequence[Sequence[str]]) -> list[dict[str, float]]:
+        """For each symbol that a step of `lattice` offers, the weight of the best path with it."""
+        forward = [{self.start: 1.0}]
+        for symbols in lattice:
             reached = {}
-            for state, so_far in best.items():
-                for symbol, weight in readings.items():
-                    for arc in self.arcs[state, symbol]:
-                        path = so_far * weight * arc.weight
-                        reached[arc.target] = max(path, reached.get(arc.target, 0.0))
-            best = reached
-        return max((path * self.final_weights[state] for state, path in best.items()), default=0.0)
+            for state, _, arc in self._steps(forward[-1], symbols):
+                so_far = forward[-1][state] * arc.weight
+                reached[arc.target] = max(so_far, reached.get(arc.target, 0.0))
+            forward.append(reached)
+
+        through, to_end = [], self.final_weights
+        for symbols, reached in zip(reversed(lattice), reversed(forward[:-1])):
+            best, earlier = dict.fromkeys(symbols, 0.0), dict.fromkeys(reached, 0.0)
+            for state, symbol, arc in self._steps(reached, symbols):
+                rest = arc.weight * to_end[arc.target]
+                earlier[state] = max(earlier[state], rest)
+                best[symbol] = max(best[symbol], reached[state] * rest)
+            through.append(best)
+            to_end = earlier
+        return through[::-1]
+
+    def _steps(self, states: Iterable[State], symbols: Sequence[str]) -> list[tuple]:
+        return [(at, read, arc) for at in states for read in symbols for arc in self.arcs[at, read]]
