@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +14,8 @@ from airtally.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_stored: ContextVar[list[str]] = ContextVar("stored")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session gets a temporary one by default."""
@@ -54,5 +59,18 @@ def store(rows: DataFrame) -> DataFrame:
     step, where every self-join squares it. A written table has its true size.
     """
     folder = _unused_path(rows.sparkSession, "step")
+    _stored.get([]).append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove the folders that `store` makes within this block when it ends."""
+    token = _stored.set(made := [])
+    try:
+        yield
+    finally:
+        _stored.reset(token)
+        for folder in map(Location.of, made):
+            folder.system.remove_folder(folder.path)

@@ -7,9 +7,9 @@ from airtally.operators.joins import broadcast_if_small
 from airtally.plans import feed
 from airtally.plans.refresh import LookupSource, refresh
 from airtally.sources.files import Place
+from airtally.sources.merged_tables import DatedTable, KeyedTable
 from airtally.sources.tables import Table
 from airtally.streaming.job import StreamingJob
-from airtally.streaming.tables import DatedTable, KeyedTable
 
 
 class RunStatus(StreamingJob):

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from airtally.scratch import released_afterwards
 from airtally.sources.files import Location, Place
-from airtally.streaming.tables import KeyedTable
+from airtally.sources.merged_tables import KeyedTable
 
 MAX_BYTES_PER_BATCH = 256 << 30
 
@@ -58,7 +59,7 @@ class StreamingJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "progress").uri)
             .trigger(**trigger)
-            .foreachBatch(self.write_batch)
+            .foreachBatch(released_afterwards()(self.write_batch))
             .start()
         )
 

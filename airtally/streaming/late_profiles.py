@@ -1,27 +1,33 @@
 """Join broadcasts to the profiles that were fetched within a day after they were seen."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.operators.intervals import ROWS_PER_TILE, join_within, join_within_tiled
+from airtally.operators.joins import broadcast_if_small
 from airtally.plans.lookups import hits
 from airtally.plans.observations import usable
 from airtally.schemas import STREAMER
 from airtally.sources.files import Place
+from airtally.sources.merged_tables import DatedTable
 from airtally.streaming.job import StreamingJob
-from airtally.streaming.tables import DatedTable
 
 
 class LateProfileJoin(StreamingJob):
     """One row per broadcast and hit fetched 0 to 24 hours after any sighting of it.
 
     Either side may come any time after the other, so both are kept in a table of events by date
-    rather than in an ever-growing join state. A batch meets only the neighbouring dates.
+    rather than in an ever-growing join state. A batch meets only the neighbouring dates, and a
+    streamer with more than `rows_per_tile` events on those is joined in tiles.
     """
 
-    def __init__(self, spark: SparkSession, folder: Place):
+    def __init__(self, spark: SparkSession, folder: Place, rows_per_tile: int = ROWS_PER_TILE):
         super().__init__(folder)
+        self.rows_per_tile = rows_per_tile
         self.events = DatedTable(
             spark,
             self.folder / "events",
@@ -53,30 +59,42 @@ class LateProfileJoin(StreamingJob):
         own_dates = self.events.append(spans, number)
         dates = {day + timedelta(days) for day in own_dates for days in (-1, 0, 1)}
         nearby = self.events.read(dates)
-        is_new = F.col("batch") == number
-        new, old = nearby.where(is_new), nearby.where(~is_new)
-        found = _match(new, nearby).union(_match(old, new)).distinct()
-        unseen = found.join(self.matches.read(dates), ["stream_id", "lookup_id"], "anti")
+        sizes = nearby.groupBy(STREAMER).count()
+        hot = broadcast_if_small(sizes.where(F.col("count") > self.rows_per_tile))
+        if hot.isEmpty():
+            found = _new_matches(nearby, number, join_within)
+        else:
+            in_tiles = partial(join_within_tiled, rows_per_tile=self.rows_per_tile)
+            found = _new_matches(nearby.join(hot, STREAMER, "anti"), number, join_within).union(
+                _new_matches(nearby.join(hot, STREAMER, "semi"), number, in_tiles)
+            )
+        unseen = found.distinct().join(self.matches.read(dates), ["stream_id", "lookup_id"], "anti")
         self.matches.append(unseen, number)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("fetch_date", "batch")
 
 
-def _match(sighting_events: DataFrame, hit_events: DataFrame) -> DataFrame:
-    sightings = sighting_events.where("stream_id IS NOT NULL").select(
-        STREAMER, "event_date", "stream_id", "first_at", "last_at"
+def _new_matches(events: DataFrame, number: int, join: Callable[..., DataFrame]) -> DataFrame:
+    """The matches in which batch `number` has a part: new sightings, or old ones with new hits."""
+    sightings = events.where("stream_id IS NOT NULL").selectExpr(
+        STREAMER,
+        "event_date",
+        f"batch = {number} AS is_new_sighting",
+        "stream_id",
+        "first_at AS since",
+        "last_at + INTERVAL 24 HOURS AS until",
     )
-    fetched = hit_events.where("lookup_id IS NOT NULL").selectExpr(
+    fetched = events.where("lookup_id IS NOT NULL").selectExpr(
         STREAMER,
-        "explode(array(event_date, event_date - 1)) AS event_date",
+        "explode(array(event_date, event_date - 1)) AS sighting_date",
+        f"explode(IF(batch = {number}, array(true, false), array(true))) AS is_new_sighting",
         "lookup_id",
-        "first_at AS fetched_at",
+        "first_at AS at",
         "broadcaster_type",
         "event_date AS fetch_date",
     )
-    return (
-        sightings.join(fetched, [STREAMER, "event_date"])
-        .where("fetched_at BETWEEN first_at AND last_at + INTERVAL 24 HOURS")
-        .select("stream_id", "lookup_id", STREAMER, "fetched_at", "broadcaster_type", "fetch_date")
+    fetched = fetched.withColumnRenamed("sighting_date", "event_date")
+    return join(sightings, fetched, [STREAMER, "event_date", "is_new_sighting"]).selectExpr(
+        "stream_id", "lookup_id", STREAMER, "at AS fetched_at", "broadcaster_type", "fetch_date"
     )

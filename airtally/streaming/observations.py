@@ -9,8 +9,8 @@ from airtally.operators.keys import greatest_per_key, least_per_key
 from airtally.plans.observations import usable
 from airtally.scratch import checkpoint_with_dates
 from airtally.sources.files import Place
+from airtally.sources.merged_tables import DatedTable, KeyedTable
 from airtally.streaming.job import AggregatingJob, StreamingJob
-from airtally.streaming.tables import DatedTable, KeyedTable
 
 
 class UnknownStreamers(AggregatingJob):

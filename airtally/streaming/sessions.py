@@ -1,17 +1,19 @@
 """On-air sessions of streamers, kept current as sightings arrive in any order."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.times import hour_start
+from airtally.operators.joins import broadcast_if_small
 from airtally.plans.observations import usable
 from airtally.schemas import STREAMER
 from airtally.scratch import checkpoint, checkpoint_with_dates
 from airtally.sources.files import Place
+from airtally.sources.merged_tables import DatedKeyedTable
 from airtally.streaming.job import StreamingJob
-from airtally.streaming.tables import KeyedTable
 
 # Long enough to bridge a reconnect and one missed hourly snapshot.
 MAX_GAP = "INTERVAL 150 MINUTES"
@@ -21,18 +23,19 @@ class StreamerSessions(StreamingJob):
     """Sightings of a streamer belong to one session unless more than `MAX_GAP` lies between them.
 
     The table has a row per session and broadcast, which carries the whole session's times. That
-    keeps the count of broadcasts exact when a late row joins two sessions. A batch rewrites only
-    the sessions that it adds to.
+    keeps the count of broadcasts exact when a late row joins two sessions. The table is split by
+    the date on which a session ends. A batch merges only its own streamers' sessions around the
+    times it has for them, and rewrites only those that it adds to.
     """
 
     def __init__(self, spark: SparkSession, folder: Place):
         super().__init__(folder)
-        self.table = KeyedTable(
+        self.table = DatedKeyedTable(
             spark,
             self.folder / "session_broadcasts",
             """streamer_user_id string, first_seen timestamp_ntz, stream_id string,
                last_seen timestamp_ntz, last_date date, peak_viewers bigint, is_absorbed boolean""",
-            keys=[STREAMER, "first_seen", "stream_id"],
+            keys=["last_date", STREAMER, "first_seen", "stream_id"],
             deleted="is_absorbed",
         )
 
@@ -53,22 +56,25 @@ class StreamerSessions(StreamingJob):
         if not dates:
             return
         # Sessions only grow, and one that ended days before the batch cannot be reached by it.
-        recent = self.table.read(F.col("last_date") >= min(dates) - timedelta(days=1))
-        stored = recent.withColumns(
+        nearby = self.table.read(min(dates) - timedelta(days=1), partial(within_reach, fresh))
+        stored = nearby.withColumns(
             {"hour_start": hour_start(F.col("first_seen")), "is_fresh": F.lit(False)}
         )
         pieces = fresh.union(checkpoint(stored.select(fresh.columns)))
         placed = pieces.join(_changed_sessions(pieces), [STREAMER, "hour_start"])
-        # A stored piece whose session now starts earlier also marks its old row for removal.
-        moves = F.expr("IF(is_fresh, array(session_start), array(session_start, first_seen))")
+        # A stored piece whose key has changed also marks its old row for removal.
+        new_key = "struct(session_start AS first_seen, to_date(session_end) AS last_date)"
+        old_key = "struct(first_seen, to_date(last_seen) AS last_date)"
+        keys = F.inline(F.expr(f"IF(is_fresh, array({new_key}), array({new_key}, {old_key}))"))
+        has_moved = F.expr("first_seen != session_start OR last_date != to_date(session_end)")
+        carried = [STREAMER, "stream_id", "peak_viewers", "session_start", "session_end"]
         changes = (
-            placed.withColumn("first_seen", F.explode(moves))
+            placed.select(*carried, keys)
             .groupBy(self.table.keys)
             .agg(
                 F.max("session_end").alias("last_seen"),
-                F.to_date(F.max("session_end")).alias("last_date"),
                 F.max("peak_viewers").alias("peak_viewers"),
-                F.expr("any(first_seen != session_start)").alias("is_absorbed"),
+                F.max(has_moved).alias("is_absorbed"),
             )
         )
         self.table.upsert(changes, number)
@@ -80,6 +86,16 @@ class StreamerSessions(StreamingJob):
         )
 
 
+def within_reach(fresh: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The `sessions` that lie no further than the gap from their streamer's `fresh` pieces."""
+    reach = fresh.groupBy(STREAMER).agg(
+        F.expr(f"min(first_seen) - {MAX_GAP} AS since"),
+        F.expr(f"max(last_seen) + {MAX_GAP} AS until"),
+    )
+    reached = sessions.join(broadcast_if_small(reach), STREAMER)
+    return reached.where("last_seen >= since AND first_seen <= until").select(sessions.columns)
+
+
 def _changed_sessions(pieces: DataFrame) -> DataFrame:
     """For each streamer and hour in which pieces start: their session, if it has a fresh piece.
 

@@ -6,8 +6,8 @@ from pyspark.errors import PySparkException
 
 from airtally import scratch
 from airtally.sources.files import Location
+from airtally.sources.merged_tables import DatedKeyedTable, DatedTable, KeyedTable
 from airtally.sources.tables import Table, VersionedTable
-from airtally.streaming.tables import DatedTable, KeyedTable
 from tests.builders import Stop, bag, column, stop_at_rename, tuples
 
 
@@ -110,6 +110,26 @@ def test_upserts_survive_folding(spark, tmp_path):
         "0000000006",
         "0000000007",
     }
+    assert table.numbers() == [3, 4, 5, 6, 7]
+
+
+def test_an_upsert_that_reached_only_some_dates_does_not_count(spark, tmp_path, monkeypatch):
+    table = DatedKeyedTable(spark, tmp_path / "t", "id bigint, day date", ["day"], fold_every=1)
+    table.upsert(three_days(spark), 0)
+    raised = three_days(spark).selectExpr("id + 10 AS id", "day")
+    stop_at_rename(monkeypatch, 2)
+    with pytest.raises(Stop):
+        table.upsert(raised, 1)
+    assert column(table.read(), "id") == [0, 1, 2]
+    table.upsert(raised, 1)
+    assert column(table.read(since=date(2024, 3, 2)), "id") == [11, 12]
+
+
+def test_only_the_steps_stored_within_a_block_are_released(spark):
+    earlier = scratch.store(spark.range(1))
+    with scratch.released_afterwards():
+        own = scratch.store(spark.range(1))
+    assert [Location.of(rows.inputFiles()[0]).exists() for rows in (earlier, own)] == [True, False]
 
 
 def test_precedence_outranks_the_order_of_writing(spark, tmp_path):
