@@ -24,9 +24,25 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
     The other side of the join then stays where it is, however few values its key has.
     """
+    rows, count = _counted(rows)
+    return F.broadcast(rows) if count <= max_rows else rows
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
     size = Observation()
-    rows = checkpoint(rows.observe(size, F.count("*").alias("rows")))
-    return F.broadcast(rows) if size.get["rows"] <= max_rows else rows
+    return checkpoint(rows.observe(size, F.count("*").alias("rows"))), size.get["rows"]
+
+
+def narrow_to(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The rows with one of the distinct `keys`, found before any later work on them is done.
+
+    Few keys are broadcast, and many are joined with the hot ones salted.
+    """
+    (key,) = keys.columns
+    keys, count = _counted(keys.withColumn("_is_wanted", F.lit(True)))
+    if count <= max_rows:
+        return rows.join(F.broadcast(keys), key, "semi").select(rows.columns)
+    return join_dimension(rows, keys, key).where("_is_wanted").select(rows.columns)
 
 
 def hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:

@@ -1,19 +1,20 @@
 """Page through the live feed and store every response, good or not.
 
 A chain of cursors is serial, so each run is paged by one lane at a time and runs go in parallel.
+A run carries the cursors that it has followed from pass to pass, so that it stops at any of them.
 """
 
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.times import parse_run_id
+from airtally.functions.times import parse_run_id, time_literal
 from airtally.plans import feed
-from airtally.schemas import FEED_PAGE
-from airtally.scratch import store
+from airtally.scratch import checkpoint, store
 from airtally.sources.service import Lane, Service, call_service
 from airtally.sources.tables import Table
 
@@ -36,18 +37,16 @@ def scan_feed(
     A run whose request fails at every attempt is left broken, for a later call to resume.
     """
     follow = partial(_follow_cursors, page_size=page_size, page_budget=pages_per_pass)
-    work = _resume_points(runs, pages)
+    work = store(_resume_points(runs, pages))
     requests = 0
     while True:
         number = pages.next_number()
-        sent = pages.append(call_service(work, "run_id", service, follow, FEED_PAGE, not requests))
+        sent = call_service(work, "run_id", service, follow, pages)
         requests += sent
         # With so few requests, no run can have used up its pages for this pass.
         if sent < pages_per_pass:
             return requests
-        work = store(_paused_runs(pages, number))
-        if work.isEmpty():
-            return requests
+        work = store(_paused_runs(work, pages.read_batch(number)))
 
 
 def resume_runs(resume_list: DataFrame, service: Service, pages: Table) -> int:
@@ -56,37 +55,55 @@ def resume_runs(resume_list: DataFrame, service: Service, pages: Table) -> int:
     return scan_feed(runs, service, pages)
 
 
+def stored_pages(pages: Table, first_run: str, last_run: str) -> DataFrame:
+    """The responses of the runs between two ids, by a filter that reaches the files."""
+    since, last = (datetime.strptime(run, "%Y%m%d%H%M%S") for run in (first_run, last_run))
+    started_at, until = F.col("run_started_at"), time_literal(last + timedelta(seconds=1))
+    return pages.read().where((started_at >= time_literal(since)) & (started_at < until))
+
+
 def _resume_points(runs: DataFrame, pages: Table) -> DataFrame:
-    """Those of `runs` that can go on, each with its `resume_cursor`."""
+    """Those of `runs` that can go on, each with its `resume_cursor` and the cursors `followed`."""
     runs = runs.groupBy(feed.run_id()).agg(F.min("run_started_at").alias("run_started_at"))
+    start = {"resume_cursor": F.lit(""), "followed": F.array().cast("array<string>")}
     if not pages.location.exists():
-        return runs.withColumn("resume_cursor", F.lit(""))
+        return runs.withColumns(start)
     runs = store(runs)
-    stored = pages.read().withColumn("run_id", feed.run_id()).join(runs, "run_id", "semi")
-    states = feed.run_states(feed.read_links(stored)).select("run_id", "run_state", "resume_cursor")
+    first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
+    if first is None:
+        return runs.withColumns(start)
+    stored = stored_pages(pages, first, last).withColumn("run_id", feed.run_id())
+    links = feed.read_links(stored.join(runs, "run_id", "semi"))
+    chain = checkpoint(feed.chain_pages(links))
+    states = feed.run_states(links, chain).select("run_id", "run_state", "resume_cursor")
+    followed = chain.groupBy("run_id").agg(F.collect_list("cursor").alias("followed"))
     return (
         runs.join(states, "run_id", "left")
+        .join(followed, "run_id", "left")
         .where("run_state IS NULL OR run_state = 'broken'")
         .drop("run_state")
-        .fillna("")
+        .withColumns({name: F.coalesce(name, value) for name, value in start.items()})
     )
 
 
-def _paused_runs(pages: Table, number: int) -> DataFrame:
-    """The runs that batch `number` left at a cursor which they have never asked for."""
-    asked = pages.read().select(feed.run_id(), F.col("after_cursor").alias("resume_cursor"))
+def _paused_runs(work: DataFrame, responses: DataFrame) -> DataFrame:
+    """The runs of `work` that its `responses` left at a cursor which they have never followed."""
+    progress = (
+        feed.decode_pages(responses)
+        .groupBy(feed.run_id())
+        .agg(F.expr("collect_set(after_cursor) asked"), F.expr("collect_set(next_cursor) named"))
+    )
     return (
-        feed.decode_pages(pages.read_batch(number))
-        .select(feed.run_id(), "run_started_at", F.col("next_cursor").alias("resume_cursor"))
-        .dropna()
-        .join(asked, ["run_id", "resume_cursor"], "anti")
+        work.join(progress, "run_id")
+        .withColumn("followed", F.concat("followed", "asked"))
+        .withColumn("resume_cursor", F.explode(F.array_except("named", "followed")))
+        .select(work.columns)
     )
 
 
 def _follow_cursors(run: dict, lane: Lane, page_size: int, page_budget: int) -> Iterator[dict]:
-    cursor = run["resume_cursor"]
-    followed = set()
-    while cursor not in followed and len(followed) < page_budget:
+    cursor, followed = run["resume_cursor"], set(run["followed"])
+    for _ in range(page_budget):
         followed.add(cursor)
         params = {"first": page_size, "after": cursor} if cursor else {"first": page_size}
         attempts = lane.ask(params, run.get("context"))
@@ -99,7 +116,7 @@ def _follow_cursors(run: dict, lane: Lane, page_size: int, page_budget: int) ->
                 **attempt.response._asdict(),
             }
         cursor = _next_cursor(attempts[-1].envelope)
-        if not cursor:
+        if not cursor or cursor in followed:
             return
 
 

@@ -18,7 +18,6 @@ from airtally.functions.times import (
 from airtally.operators.sliced import SlicedWindow, hash_slice
 from airtally.plans.feed import run_id
 from airtally.plans.lookups import decode_lookups
-from airtally.schemas import USER_LOOKUP
 from airtally.scratch import checkpoint
 from airtally.sources.service import Lane, Policy, Service, call_service
 from airtally.sources.tables import Table
@@ -62,9 +61,7 @@ def request_profiles(
     waves = math.ceil(waiting.count() / (service.policy.requests_per_second * seconds_per_wave))
     for wave in range(waves):
         work = waiting.where(F.pmod(F.xxhash64("requested_id"), F.lit(waves)) == wave)
-        responses.append(
-            call_service(work, "requested_id", service, _request, USER_LOOKUP, fresh=wave == 0)
-        )
+        call_service(work, "requested_id", service, _request, responses)
     return stored()
 
 

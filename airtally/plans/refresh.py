@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from airtally.operators.joins import narrow_to
 from airtally.plans.lookups import found_profiles
 from airtally.plans.profile_requests import request_profiles
 from airtally.plans.reconcile import Reconciliation, reconcile
@@ -31,8 +32,8 @@ class RefreshReport:
 
 
 def stored_lookups(lookups: DataFrame) -> LookupSource:
-    """Answers from responses that were fetched earlier."""
-    return lambda ids: found_profiles(lookups).join(ids, "user_id", "semi")
+    """Answers from responses that were fetched earlier. Only those to the ids are decoded."""
+    return lambda ids: found_profiles(narrow_to(lookups, ids.toDF("requested_id")))
 
 
 def live_lookups(

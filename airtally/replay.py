@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.text import or_blank
+from airtally.operators.joins import narrow_to
 from airtally.plans import feed
 from airtally.plans.feed_scan import PAGES_PER_PASS
 from airtally.plans.loader import Staging
@@ -93,7 +94,8 @@ def recorded_user_service(lookups: DataFrame, policy: Policy = REPLAY_POLICY) ->
     """The nth request for an id gets its nth recorded response, and nothing once they run out."""
 
     def prepare(work: DataFrame) -> DataFrame:
-        recorded = lookups.distinct().withColumn("asked", F.col("requested_id"))
+        wanted = narrow_to(lookups, work.select("requested_id"))
+        recorded = wanted.distinct().withColumn("asked", F.col("requested_id"))
         first = _first_attempts(recorded, ["requested_id"], "lookup_id", policy.attempts)
         return work.join(_as_context(first, "requested_id"), "requested_id", "left")
 
@@ -119,9 +121,9 @@ def recorded_feed(
     def prepare(work: DataFrame) -> DataFrame:
         ahead = (
             cursors.toDF("run_id", "resume_cursor", "start")
-            .join(work, ["run_id", "resume_cursor"])
-            .join(cursors, "run_id")
-            .where(f"place >= start AND place < start + {pages_per_pass}")
+            .join(work, ["run_id", "resume_cursor"], "semi")
+            .withColumn("place", F.expr(f"explode(sequence(start, start + {pages_per_pass - 1}))"))
+            .join(cursors, ["run_id", "place"])
         )
         due = recorded.join(ahead, ["run_id", "asked"], "semi")
         first = _first_attempts(due, ["run_id", "asked"], "fetch_id", policy.attempts)

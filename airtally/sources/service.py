@@ -1,27 +1,30 @@
 """Calls to a remote service from Spark tasks, under one quota for the whole job.
 
-Tasks cannot share a counter, so the work is split into a fixed number of *lanes*, and each keeps to
-its share of the quota. The total holds however the lanes are scheduled, provided that speculative
+Tasks cannot share a counter, so the work is split into *lanes*, and those that get any work share
+the quota equally. The total holds however the lanes are scheduled, provided that speculative
 execution is off, as it is by default.
 """
 
 import json
+import math
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from http.client import HTTPException
+from http.client import HTTPConnection, HTTPException, HTTPResponse, HTTPSConnection
 from itertools import batched
 from typing import Any, NamedTuple
 from urllib import error, parse, request
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from airtally.functions.times import utc_now
+from airtally.scratch import checkpoint
+from airtally.sources.tables import Table
 
 _ROWS_PER_BATCH = 500
 
@@ -88,6 +91,38 @@ class Service:
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
 
+class KeepAlive:
+    """Opens requests like `urlopen`, over one connection per host that a task keeps.
+
+    Proxies and redirects are left to `urlopen`.
+    """
+
+    def __init__(self, kinds: Mapping[str, Callable[..., HTTPConnection]] | None = None):
+        self._kinds = kinds or {"http": HTTPConnection, "https": HTTPSConnection}
+        self._idle = {}
+
+    def __call__(self, outgoing: request.Request, timeout: float) -> HTTPResponse:
+        if outgoing.type in request.getproxies() or outgoing.type not in self._kinds:
+            return request.urlopen(outgoing, timeout=timeout)
+        origin = outgoing.type, outgoing.host
+        reused = self._idle.pop(origin, None)
+        connection = reused or self._kinds[outgoing.type](outgoing.host, timeout=timeout)
+        try:
+            connection.request("GET", outgoing.selector, headers=dict(outgoing.header_items()))
+            reply = connection.getresponse()
+        except (OSError, HTTPException) as failure:
+            connection.close()
+            # A server may close a connection that stood idle, which is no failure of the request.
+            if reused and not isinstance(failure, TimeoutError):
+                return self(outgoing, timeout)
+            raise
+        if 300 <= reply.status < 400:
+            connection.close()
+            return request.urlopen(outgoing, timeout=timeout)
+        self._idle[origin] = connection
+        return reply
+
+
 @dataclass(frozen=True)
 class HttpGet:
     """A `Send` over HTTP. The credentials in `headers` never reach a row, a plan or a log."""
@@ -95,7 +130,7 @@ class HttpGet:
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 30
-    opener: Callable = field(default=request.urlopen, repr=False)
+    opener: Callable = field(default_factory=KeepAlive, repr=False)
 
     def __call__(self, asked: Request) -> Response:
         separator = "&" if "?" in self.url else "?"
@@ -116,8 +151,8 @@ class HttpGet:
 class Lane:
     """One task's way to the service: one of `lanes` equal shares of the quota, with retries.
 
-    A lane that is not `fresh` follows earlier requests which may have spent the burst, so it
-    starts without one.
+    Earlier requests may have spent the burst, so a lane starts with only as much of it as has built
+    up in the `idle_seconds` since the last of them.
     """
 
     def __init__(
@@ -125,7 +160,7 @@ class Lane:
         send: Send,
         policy: Policy,
         lanes: int,
-        fresh: bool,
+        idle_seconds: float,
         clock: Callable[[], float] = time.monotonic,
         sleep: Callable[[float], None] = time.sleep,
     ):
@@ -135,7 +170,7 @@ class Lane:
         self._sleep = sleep
         self._interval = lanes / policy.requests_per_second
         self._lead = (policy.burst // lanes - 1) * self._interval
-        self._due = clock() + (0 if fresh else self._lead + self._interval)
+        self._due = clock() + max(0, self._lead + self._interval - max(0, idle_seconds))
 
     def ask(self, params: Mapping[str, str | int], context: Any = None) -> list[Attempt]:
         """Send one request until its response is good or the attempts are used up."""
@@ -163,23 +198,35 @@ def call_service(
     key: str,
     service: Service,
     handle: Callable[[dict, Lane], Iterable[dict]],
-    schema: StructType,
-    fresh: bool = True,
-) -> DataFrame:
-    """The rows that `handle` yields for each row of `work`, which is spread over lanes by `key`.
+    responses: Table,
+) -> int:
+    """Append to `responses` the rows that `handle` yields for each row of `work`; returns how many.
 
-    Every action on the result sends the requests again, so write it once and read that.
+    The work is spread over the lanes by `key`. The latest `fetched_at` in `responses` tells how
+    much of the burst earlier calls have left.
     """
     send, policy = service.send, service.policy
     lanes = min(policy.burst, work.sparkSession.sparkContext.defaultParallelism)
-    arrow_schema = to_arrow_schema(schema)
+    lane_no, used = F.pmod(F.xxhash64(key), F.lit(lanes)).cast("int"), Observation()
+    work = checkpoint(work.observe(used, F.size(F.collect_set(lane_no)).alias("lanes")))
+    if not (busy_lanes := used.get["lanes"]):
+        return 0
+    last_sent, arrow_schema = _last_sent(responses), to_arrow_schema(responses.schema)
 
     def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane = Lane(send, policy, lanes, fresh and TaskContext.get().attemptNumber() == 0)
+        idle = (utc_now() - last_sent).total_seconds() if last_sent else math.inf
+        lane = Lane(send, policy, busy_lanes, 0 if TaskContext.get().attemptNumber() else idle)
         pieces = (piece for batch in batches for piece in batch.to_pylist())
         results = (result for piece in pieces for result in handle(piece, lane))
         for rows in batched(results, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     prepared = service.prepare(work) if service.prepare else work
-    return prepared.repartition(lanes, key).mapInArrow(run_lane, schema)
+    in_lanes = prepared.repartitionById(lanes, lane_no)
+    return responses.append(in_lanes.mapInArrow(run_lane, responses.schema))
+
+
+def _last_sent(responses: Table) -> datetime | None:
+    if numbers := responses.numbers():
+        return responses.read_batch(numbers[-1]).agg(F.max("fetched_at")).first()[0]
+    return None

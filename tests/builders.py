@@ -161,6 +161,10 @@ def column(rows, name):
     return sorted(value for (value,) in tuples(rows.select(name)))
 
 
+def plan_text(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def contents(*folders: Path):
     """Every file under the folders, with its bytes."""
     found = (path for folder in folders for path in folder.rglob("*"))

@@ -2,6 +2,7 @@
 
 import io
 import json
+import math
 import time
 from datetime import timedelta
 from urllib import error, parse, response
@@ -11,7 +12,7 @@ from pyspark import TaskContext
 
 from airtally import replay
 from airtally.plans import feed
-from airtally.plans.feed_scan import scan_feed
+from airtally.plans.feed_scan import scan_feed, stored_pages
 from airtally.plans.profile_requests import (
     quota_audit,
     request_outcomes,
@@ -20,7 +21,7 @@ from airtally.plans.profile_requests import (
 )
 from airtally.schemas import FEED_PAGE, USER_LOOKUP, text_struct
 from airtally.sources.frames import from_rows
-from airtally.sources.service import HttpGet, Lane, Policy, Request, Response, Service
+from airtally.sources.service import HttpGet, KeepAlive, Lane, Policy, Request, Response, Service
 from airtally.sources.tables import Table
 from tests.builders import (
     RUN,
@@ -32,6 +33,7 @@ from tests.builders import (
     item,
     lookup,
     page,
+    plan_text,
     stop_at_rename,
     tuples,
 )
@@ -50,14 +52,14 @@ class FakeClock:
         self.now += seconds
 
 
-def lane_with(replies, policy=Policy(), lanes=1, fresh=True):
+def lane_with(replies, policy=Policy(), lanes=1, idle_seconds=math.inf):
     clock, sent_at = FakeClock(), []
 
     def send(request):
         sent_at.append(clock.now)
         return replies(request)
 
-    return Lane(send, policy, lanes, fresh, clock, clock.sleep), sent_at
+    return Lane(send, policy, lanes, idle_seconds, clock, clock.sleep), sent_at
 
 
 def keeps_to_quota(times, policy, slack=1e-6):
@@ -89,12 +91,54 @@ def test_all_lanes_together_keep_to_the_quota(lanes):
 
 
 def test_a_restarted_lane_has_no_burst():
-    lane, sent_at = lane_with(lambda _: Response(200, "{}"), fresh=False)
+    lane, sent_at = lane_with(lambda _: Response(200, "{}"), idle_seconds=0)
     for _ in range(3):
         lane.ask({})
     assert sent_at == pytest.approx([0.1, 0.2, 0.3])
 
 
+def test_a_lane_starts_with_the_burst_that_has_built_up():
+    lane, sent_at = lane_with(lambda _: Response(200, "{}"), idle_seconds=0.5)
+    for _ in range(7):
+        lane.ask({})
+    assert sent_at == pytest.approx([0] * 5 + [0.1, 0.2], abs=1e-9)
+
+
+def test_a_connection_is_reused_and_replaced_once_the_server_has_closed_it(monkeypatch):
+    monkeypatch.setattr("urllib.request.getproxies", dict)
+    connections = []
+
+    class Connection(list):
+        def __init__(self, host, timeout):
+            connections.append(self)
+
+        def request(self, method, target, headers):
+            if len(self) == 2:
+                raise ConnectionResetError
+            self.append((target, headers["Authorization"]))
+
+        def getresponse(self):
+            return response.addinfourl(io.BytesIO(b"{}"), {}, "", 200)
+
+        def close(self):
+            self.append("closed")
+
+    opener = KeepAlive({"https": Connection})
+    client = HttpGet("https://api.example/users", {"Authorization": TOKEN}, opener=opener)
+    assert [client(Request({"id": n})) for n in range(3)] == [(200, "{}")] * 3
+    first, second, third = ((f"/users?id={n}", TOKEN) for n in range(3))
+    assert connections == [[first, second, "closed"], [third]]
+
+
+def test_back_to_back_calls_share_one_burst(spark, tmp_path):
+    policy = Policy(requests_per_second=1, burst=8)
+    service = Service(lambda _: Response(200, "{}"), policy)
+    table = Table(spark, tmp_path / "responses", USER_LOOKUP)
+    for call in range(2):
+        request_profiles(ids(spark, range(8 * call, 8 * call + 8)), service, table, RUN)
+    assert tuples(quota_audit(table.read(), policy).select("requests", "over_quota")) == [(16, 0)]
+
+
 def test_failures_are_retried_with_growing_pauses_and_a_miss_is_not():
     lane, sent_at = lane_with(lambda _: Response(503, "{}"))
     assert [attempt.envelope for attempt in lane.ask({})] == [None] * 3
@@ -234,7 +278,8 @@ class TestFeedScan:
         assert scan([first]) == 0
         assert contents(tmp_path) == before
 
-    def test_long_runs_take_several_passes_and_loops_end(self, scan, stored):
+    @pytest.mark.parametrize("pages_per_pass, passes", [(1, 5), (2, 3), (3, 2), (500, 1)])
+    def test_the_size_of_a_pass_changes_nothing(self, scan, stored, pages_per_pass, passes):
         cursors = ["", "a", "b", "c", "d"]
         looping, failing = RUN + timedelta(hours=1), RUN + timedelta(hours=2)
         scan(
@@ -243,7 +288,32 @@ class TestFeedScan:
                 *[page(*link, run=looping) for link in zip(cursors, ["a", "b", "c", "a"])],
                 page("", "a", run=failing),
             ],
-            pages_per_pass=2,
+            pages_per_pass,
         )
         assert self.states(stored) == [("complete", 5, 5), ("looped", 4, 4), ("broken", 1, 4)]
-        assert len(stored.numbers()) == 3
+        assert len(stored.numbers()) == passes
+
+    def test_a_loop_longer_than_a_pass_is_asked_for_once(self, scan, stored):
+        cursors = ["", *map(str, range(1, 501)), "1"]
+        assert scan([page(*link) for link in zip(cursors, cursors[1:])], 500) == 501
+        assert bag(stored.read().select("http_status")) == {(200,): 501}
+
+    def test_a_resumed_run_stops_at_a_cursor_from_before_the_break(self, scan, stored, configure):
+        start = [page("", "a"), page("a", "b")]
+        scan(start)
+        assert scan([*start, page("b", "a")]) == 1
+        assert self.states(stored) == [("looped", 3, 6)]
+        configure("spark.sql.maxMetadataStringLength", 2000)
+        earlier = plan_text(stored_pages(stored, "20240310023000", "20240310023000"))
+        assert "GreaterThanOrEqual(run_started_at" in earlier.partition("PushedFilters")[2]
+
+    def test_a_single_run_has_the_whole_quota(self, spark, stored):
+        def send(request):
+            number = int(request.params.get("after", 0)) + 1
+            cursor = str(number) if number < 25 else None
+            return Response(200, json.dumps({"pagination": {"cursor": cursor}}))
+
+        runs = frame(spark, "feed_pages", [page("", "")]).select("run_started_at")
+        assert scan_feed(runs, Service(send), stored) == 25
+        times = column(stored.read(), "fetched_at")
+        assert times[-1] - times[0] < timedelta(seconds=1)
