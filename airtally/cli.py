@@ -22,10 +22,10 @@ from airtally.sources.frames import from_rows
 from airtally.sources.landing import list_folder
 from airtally.sources.service import HttpGet, Policy, Service
 from airtally.sources.tables import Table, TsvTable
-from airtally.sources.tsv import OnMalformed
+from airtally.sources.tsv import Header, OnMalformed
 from airtally.streaming.feed import RunStatus
 from airtally.streaming.job import read_arrivals
-from airtally.streaming.landing import LandingLoad, watch_folder
+from airtally.streaming.landing import LandingLoad
 from airtally.streaming.late_profiles import LateProfileJoin
 from airtally.streaming.observations import HourlyDeduplication, LanguageAudience, StreamerState
 from airtally.streaming.sessions import StreamerSessions
@@ -46,9 +46,11 @@ _OPTIONS = {
     "--pages": dict(required=True, help="Parquet table of the feed's responses"),
     "--lookups": dict(required=True, help="Parquet table of the user service's responses"),
     "--snapshots": dict(required=True, help="folder that keeps every run's snapshot"),
-    "--history": dict(required=True, help="headerless TSV file or folder of all observations"),
+    "--history": dict(required=True, help="TSV file or folder of all observations"),
     "--landing": dict(required=True, help="folder in which snapshots wait to be loaded"),
-    "--users": dict(required=True, help="TSV folder of profiles, with headers"),
+    "--users": dict(required=True, help="TSV folder of profiles"),
+    "--history-header": dict(action="store_true", help="the history's files begin with a header"),
+    "--no-users-header": dict(action="store_true", help="the user table's files have no header"),
     "--table": dict(required=True, help="catalog name of the staging table, as database.table"),
     "--location": dict(required=True, help="folder of the staging table"),
     "--strict": dict(action="store_true", help="fail on malformed records instead of quarantining"),
@@ -77,7 +79,10 @@ _OPTIONS = {
     "folder": dict(help="folder that holds the five tables"),
 }
 _SERVICE_OPTIONS = "--headers-file --rate --burst"
-_REFRESH_OPTIONS = f"--users --malformed --lookups --users-url --resume {_SERVICE_OPTIONS}"
+_HISTORY_OPTIONS = "--history --history-header --malformed"
+_USERS_OPTIONS = "--users --no-users-header"
+_COLLECT_OPTIONS = "--pages --snapshots --history --landing"
+_REFRESH_OPTIONS = f"{_USERS_OPTIONS} --lookups --users-url --resume {_SERVICE_OPTIONS}"
 
 
 def _service(url: str, args: Arguments) -> Service:
@@ -103,14 +108,22 @@ def _pages(spark: SparkSession, args: Arguments) -> DataFrame:
     return pages.where(pages.run_started_at >= time_literal(args.since)) if args.since else pages
 
 
+def _history_header(args: Arguments) -> Header:
+    return schemas.SNAPSHOT_HEADER if args.history_header else None
+
+
+def _users_header(args: Arguments) -> Header:
+    return None if args.no_users_header else schemas.USER_HEADER
+
+
 def _history(spark: SparkSession, args: Arguments) -> Table:
-    return TsvTable(spark, args.history, schemas.OBSERVATION, header=None, malformed=args.malformed)
+    layout = dict(header=_history_header(args), malformed=args.malformed)
+    return TsvTable(spark, args.history, schemas.OBSERVATION, **layout)
 
 
 def _users(spark: SparkSession, args: Arguments) -> Table:
-    return TsvTable(
-        spark, args.users, schemas.PROFILE, header=schemas.USER_HEADER, malformed=args.malformed
-    )
+    layout = dict(header=_users_header(args), malformed=args.malformed)
+    return TsvTable(spark, args.users, schemas.PROFILE, **layout)
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
@@ -127,6 +140,13 @@ def _scan(spark: SparkSession, args: Arguments) -> None:
     print(f"{scan_feed(run, _service(args.feed_url, args), pages)} requests")
 
 
+def _snapshot(spark: SparkSession, args: Arguments) -> None:
+    """The hourly job: scan the live feed, then collect and publish that run."""
+    args.since = args.resume = args.resume or utc_now().replace(microsecond=0)
+    _scan(spark, args)
+    _collect(spark, args)
+
+
 def _resume(spark: SparkSession, args: Arguments) -> None:
     """List the unfinished runs, and go on with those that are broken."""
     unfinished = collector.write_resume_list(_pages(spark, args), args.target)
@@ -157,14 +177,24 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Load snapshots as they land, with a ledger row for each."""
     job = LandingLoad(args.landing, loader.Staging(spark, args.table, args.location), args.target)
-    job.start(watch_folder(spark, args.landing), every=args.every).awaitTermination()
+    if args.every:
+        job.watch(args.every).awaitTermination()
+    else:
+        job.sweep()
     _deliver(job.result(), args)
 
 
 def _missing(spark: SparkSession, args: Arguments) -> None:
     """List the keys that the history has and the user table lacks."""
     outcome = reconcile_files(
-        spark, args.history, args.users, args.stream_key, args.user_key, malformed=args.malformed
+        spark,
+        args.history,
+        args.users,
+        args.stream_key,
+        args.user_key,
+        stream_header=_history_header(args),
+        user_header=_users_header(args),
+        malformed=args.malformed,
     )
     print(outcome)
     _deliver(outcome.missing, args)
@@ -224,19 +254,20 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "scan": (_scan, f"--feed-url --pages --resume {_SERVICE_OPTIONS}"),
     "resume": (_resume, f"--feed-url --pages --since --target {_SERVICE_OPTIONS}"),
-    "collect": (_collect, "--pages --since --snapshots --history --landing"),
+    "collect": (_collect, f"{_COLLECT_OPTIONS} --since"),
+    "snapshot": (_snapshot, f"--feed-url {_COLLECT_OPTIONS} --resume {_SERVICE_OPTIONS}"),
     "inventory": (_inventory, "--landing --output"),
     "load": (_load, "--landing --table --location --strict"),
     "watch": (_watch, "--landing --table --location --target --every --output"),
-    "missing": (_missing, "--history --users --malformed --stream-key --user-key --output"),
-    "refresh": (_refresh, f"--history {_REFRESH_OPTIONS}"),
+    "missing": (_missing, f"{_HISTORY_OPTIONS} {_USERS_OPTIONS} --stream-key --user-key --output"),
+    "refresh": (_refresh, f"{_HISTORY_OPTIONS} {_REFRESH_OPTIONS}"),
     "ingest": (
         _ingest,
-        f"--pages --since --snapshots --history --landing --table --location {_REFRESH_OPTIONS}",
+        f"{_COLLECT_OPTIONS} --since --table --location --malformed {_REFRESH_OPTIONS}",
     ),
-    "repair": (_repair, "--history --malformed --landing"),
-    "compact": (_compact, "--history --malformed --target"),
-    "promote": (_promote, "--history --malformed --target --quarantine --dates"),
+    "repair": (_repair, f"{_HISTORY_OPTIONS} --landing"),
+    "compact": (_compact, f"{_HISTORY_OPTIONS} --target"),
+    "promote": (_promote, f"{_HISTORY_OPTIONS} --target --quarantine --dates"),
     "stream": (_stream, "job --inputs --target --every --output"),
     "query": (_query, "name folder --output"),
 }

@@ -2,7 +2,8 @@
 
 Records end with CRLF and tabs split their fields. A field with a tab, quote, CR or LF stands in
 double quotes, with inner quotes doubled. Backslashes mean nothing, empty lines are not records,
-an unclosed quote runs to the end of the file, and null is written as an empty field.
+an unclosed quote runs to the end of the file, and null is written as an empty field. Text after a
+closing quote stays part of its field, and a quote within an unquoted field is ordinary text.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,8 @@ RECORD_END = "\r\n"
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^\t]*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD}\t)*+"{_QUOTED_TEXT}\z'
-_QUOTED_FIELD = rf'"(?<=\A"|\t"|\r\n"){_QUOTED_TEXT}"?'
+_QUOTED_FIELD = rf'"(?<=\A"|\A\ufeff"|\t"|\r\n"){_QUOTED_TEXT}"?'
+_NEXT_RECORD = rf'\G(?:\A\ufeff)?+(?:\r\n)*+((?:[^"\r]++|{_QUOTED_FIELD}|"|\r(?!\n))++)'
 
 
 def format_record(columns: Sequence[str]) -> Column:
@@ -37,14 +39,18 @@ def format_header(names: Sequence[str]) -> str:
 
 def count_records(file_text: Column, field_count: int) -> Column:
     """The number of records with `field_count` fields after the header of a file's text."""
-    lines = F.split(F.regexp_replace(file_text, _QUOTED_FIELD, "_"), RECORD_END)
     fitting = F.filter(
-        F.array_remove(lines, ""),
-        lambda record, index: (index > 0) & (F.size(F.split(record, "\t")) == field_count),
+        split_records(file_text),
+        lambda record, index: (index > 0) & (F.size(split_fields(record)) == field_count),
     )
     return F.size(fitting).cast("long")
 
 
+def split_records(file_text: Column) -> Column:
+    """The records of a file's text, without their line ends or a byte order mark."""
+    return F.regexp_extract_all(file_text, F.lit(_NEXT_RECORD), 1)
+
+
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a line that starts a record leaves a quoted field open."""
     return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
@@ -58,5 +64,6 @@ def split_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    text = F.replace(F.regexp_extract(field, f'"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
+    inside, after = (F.regexp_extract(field, f'(?s)"({_QUOTED_TEXT})"?(.*)', n) for n in (1, 2))
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(field.startswith('"'), text).otherwise(field)

@@ -3,34 +3,36 @@
 Each of the three writes becomes visible at once and can be told from what is stored, so running
 the job again after a stop does exactly what is left. The new snapshots of a call form one batch. A
 second copy of each waits in the batch's outbox, and publishing moves that copy to landing.
+
+A snapshot of any length is a folder `stream_<run_id>.tsv` of parts, so many tasks can write it and
+one rename publishes it. A ledger of the runs seen keeps each call to those with something new.
 """
 
 import logging
 import re
 import time
-from collections import defaultdict
 from dataclasses import dataclass
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.tab_format import RECORD_END, format_header, format_record
+from airtally.functions.tab_format import RECORD_END, format_record
 from airtally.operators.joins import broadcast_if_small
 from airtally.plans import feed
 from airtally.schemas import OBSERVATION, SNAPSHOT_HEADER, text_struct
 from airtally.scratch import checkpoint
-from airtally.sources.files import Location, Place, write_files
+from airtally.sources.files import Location, Place, write_lines
 from airtally.sources.frames import from_rows
 from airtally.sources.landing import snapshot_files
+from airtally.sources.merged_tables import KeyedTable
 from airtally.sources.tables import Batches, TsvTable, save_version
 
 log = logging.getLogger(__name__)
 
-# A longer run goes on in `stream_<run_id>_part2.tsv` and so forth, each written by its own task.
-PAGES_PER_FILE = 500
+PAGES_PER_PART = 500
 
-_SNAPSHOT_NAME = r"^stream_(\d{14})(?:_part\d+)?\.tsv$"
+_SNAPSHOT_NAME = r"^stream_(\d{14})\.tsv(?:/|$)"
 _OUTBOX = "_outbox"
 _WITHHELD = "_withheld"
 _FINISHED = "_FINISHED"
@@ -55,7 +57,7 @@ def collect(
     snapshots: Place,
     history: Place,
     landing: Place,
-    pages_per_file: int = PAGES_PER_FILE,
+    pages_per_part: int = PAGES_PER_PART,
 ) -> CollectionReport:
     """Save every complete run of `pages` that has no snapshot yet.
 
@@ -65,10 +67,7 @@ def collect(
     """
     started = time.monotonic()
     batches = Batches(snapshots)
-    texts = _snapshot_texts(_pages_to_save(pages, batches), pages_per_file)
-    copies = F.explode(F.array("file_name", F.concat(F.lit(f"{_OUTBOX}/"), "file_name")))
-    with batches.new_batch() as folder:
-        write_files(texts.withColumn("file_path", copies), folder)
+    _save_snapshots(pages.withColumn("run_id", feed.run_id()), batches, pages_per_part)
     unfinished = _unfinished(batches)
     rows_saved = _extend_history(pages.sparkSession, unfinished, history)
     published, withheld = _publish(unfinished, Location.of(landing))
@@ -103,42 +102,71 @@ def write_resume_list(pages: DataFrame, resume_list: Place) -> DataFrame:
     return save_version(unfinished, resume_list)
 
 
-def _files_by_run(folder: Location, recursive: bool = False) -> dict[str, list[str]]:
-    """The names of the snapshot files of each run; its first part comes first."""
-    runs = defaultdict(list)
-    for file in folder.files(recursive):
-        if match := re.match(_SNAPSHOT_NAME, file.name):
-            runs[match[1]].append(file.name)
-    return runs
+def _snapshots_in(folder: Location) -> dict[str, str]:
+    """The name of each run's snapshot."""
+    matches = (re.match(_SNAPSHOT_NAME, entry.name) for entry in folder.entries())
+    return {match[1]: match[0] for match in matches if match}
 
 
-def _pages_to_save(pages: DataFrame, batches: Batches) -> DataFrame:
-    """The pages of the complete runs without a snapshot, with their `run_id` and `page_no`."""
-    pages = pages.withColumn("run_id", feed.run_id())
-    if saved := _files_by_run(batches.location, recursive=True):
-        saved_runs = from_rows(pages.sparkSession, zip(saved), text_struct(["run_id"]))
-        pages = pages.join(saved_runs, "run_id", "anti")
+def _save_snapshots(pages: DataFrame, batches: Batches, pages_per_part: int) -> None:
+    """Write the complete runs that have no snapshot as one batch, and note the runs looked at."""
+    ledger = _ledger(pages.sparkSession, batches)
+    changed = broadcast_if_small(
+        pages.groupBy("run_id")
+        .agg(F.sum(F.hash("fetch_id")).alias("current"))
+        .join(ledger.read(), "run_id", "left")
+        .where("is_saved IS NULL OR NOT is_saved AND responses != current")
+        .selectExpr("run_id", "current AS responses")
+    )
+    if changed.isEmpty():
+        return
+    pages = pages.join(changed, "run_id", "semi")
     chain = checkpoint(feed.chain_pages(feed.read_links(pages)))
     ended = broadcast_if_small(chain.where("next_cursor IS NULL").select("run_id"))
-    complete = chain.join(ended, "run_id", "semi")
-    return pages.join(complete.select("run_id", "fetch_id", "page_no"), ["run_id", "fetch_id"])
-
-
-def _snapshot_texts(pages: DataFrame, pages_per_file: int) -> DataFrame:
-    """The `file_name` and `file_text` of each snapshot file, with items in the feed's order."""
-    parts = pages.withColumn("part", F.ceil(F.col("page_no") / pages_per_file))
-    # A page without items stays, without a line, so that a run without any still gets its file.
-    items = feed.flatten(parts, ["run_id", "part", "page_no"], outer=True)
-    record = F.concat(format_record(OBSERVATION.names), F.lit(RECORD_END))
-    in_order = F.sort_array(F.collect_list(F.struct("page_no", "item_no", "line")))["line"]
-    header = F.lit(format_header(SNAPSHOT_HEADER))
-    name = F.expr("concat('stream_', run_id, IF(part = 1, '', concat('_part', part)), '.tsv')")
+    complete = chain.join(ended, "run_id", "semi").select("run_id", "fetch_id", "page_no")
+    lines = _snapshot_lines(pages.join(complete, ["run_id", "fetch_id"]), pages_per_part)
+    with batches.new_batch() as folder:
+        write_lines(lines, folder)
+    outcomes = changed.join(ended.withColumn("is_saved", F.lit(True)), "run_id", "left")
+    ledger.upsert(outcomes.fillna(False), ledger.next_number())
+
+
+def _ledger(spark: SparkSession, batches: Batches) -> KeyedTable:
+    """Per run, whether it `is_saved`, and a checksum of the `responses` that it was judged on.
+
+    Snapshots that the ledger may have missed, through a stop or by being older, are added first.
+    """
+    ledger = KeyedTable(
+        spark,
+        batches.location / "_ledger" / "runs",
+        "run_id string, is_saved boolean, responses bigint",
+        keys=["run_id"],
+        precedence=["is_saved"],
+    )
+    number = ledger.next_number()
+    unsure = _unfinished(batches) if number else map(batches.folder, batches.numbers())
+    if runs := [(run,) for folder in unsure for run in _snapshots_in(folder)]:
+        saved = from_rows(spark, runs, text_struct(["run_id"]))
+        ledger.upsert(saved.selectExpr("*", "true AS is_saved", "0L AS responses"), number)
+    return ledger
+
+
+def _snapshot_lines(pages: DataFrame, pages_per_part: int) -> DataFrame:
+    """Each `line` of each `file_path`, the outbox's copies included, in the feed's order."""
+    part = ["run_id", "part"]
+    parts = pages.withColumn("part", F.ceil(F.col("page_no") / pages_per_part)).repartition(*part)
+    # A page without items stays, so that a part without any still gets its header.
+    items = feed.flatten(parts, [*part, "page_no"], outer=True)
+    opens = F.expr(f"(page_no - 1) % {pages_per_part} = 0 AND coalesce(item_no, 0) = 0")
+    header = F.when(F.col("opens"), "\t".join(SNAPSHOT_HEADER))
+    record = F.when(F.isnotnull("item_no"), format_record(OBSERVATION.names))
+    path = F.format_string("stream_%s.tsv/part-%05d.tsv", *part)
     return (
-        items.withColumn("line", F.when(F.col("item_no").isNotNull(), record))
-        .repartition("run_id", "part")
-        .groupBy("run_id", "part")
-        .agg(F.concat(header, F.array_join(in_order, "")).alias("file_text"))
-        .withColumn("file_name", name)
+        items.withColumn("opens", opens)
+        .where("opens OR item_no IS NOT NULL")
+        .withColumn("line", F.concat_ws(RECORD_END, header, record))
+        .withColumn("file_path", F.explode(F.array(path, F.concat(F.lit(f"{_OUTBOX}/"), path))))
+        .sortWithinPartitions("file_path", "page_no", "item_no")
     )
 
 
@@ -152,7 +180,7 @@ def _extend_history(spark: SparkSession, folders: list[Location], history: Place
     """Append the batches of snapshots that the history lacks, each known by its first run."""
     table = TsvTable(spark, history, OBSERVATION, header=None, label="runs_from")
     return sum(
-        table.append(snapshot_files(spark, folder).rows(), int(min(_files_by_run(folder))))
+        table.append(snapshot_files(spark, folder).rows(), int(min(_snapshots_in(folder))))
         for folder in folders
     )
 
@@ -161,9 +189,9 @@ def _publish(folders: list[Location], landing: Location) -> tuple[int, list[str]
     """Publish every waiting run that can be; returns how many were, and the runs withheld."""
     published, withheld, failures = 0, [], {}
     for folder in folders:
-        for run, names in _files_by_run(folder / _OUTBOX).items():
+        for run, name in _snapshots_in(folder / _OUTBOX).items():
             try:
-                if _publish_run(folder, names, landing):
+                if _publish_run(folder, name, landing):
                     published += 1
                 else:
                     log.warning("run %s is in %s already and was not published", run, landing.uri)
@@ -177,11 +205,8 @@ def _publish(folders: list[Location], landing: Location) -> tuple[int, list[str]
     return published, withheld
 
 
-def _publish_run(folder: Location, names: list[str], landing: Location) -> bool:
-    """Move a run's files out of the outbox, which is what keeps them from being published twice."""
-    is_free = not any((landing / name).exists() for name in names)
-    target = landing if is_free else folder / _WITHHELD
-    # The first part goes last, so after a stop it still decides for the others.
-    for name in reversed(names):
-        (folder / _OUTBOX / name).move_to(target / name)
+def _publish_run(folder: Location, name: str, landing: Location) -> bool:
+    """Move a snapshot out of the outbox, which is what keeps it from being published twice."""
+    is_free = not (landing / name).exists()
+    (folder / _OUTBOX / name).move_to((landing if is_free else folder / _WITHHELD) / name)
     return is_free

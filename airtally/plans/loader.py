@@ -3,23 +3,26 @@
 A load first *claims* its files by moving them from landing into an archive folder that carries the
 load's number. It then parses that folder into one Parquet batch of the same number. So a file is
 always in exactly one state: waiting, claimed or staged. After a stop, the claimed folder without a
-batch is what is left to do.
+batch is what is left to do. A file that cannot be read is set aside, so it holds up no other.
 """
 
 import json
 import logging
-from dataclasses import dataclass, field
+import re
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.schemas import OBSERVATION, text_struct
 from airtally.sources.files import Location, Place
 from airtally.sources.frames import from_rows
-from airtally.sources.landing import snapshot_files, take_files
+from airtally.sources.landing import put_back, snapshot_files, take_files, waiting_names
 from airtally.sources.tables import Batches, Table
+from airtally.sources.tsv import percent_decoded
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +30,7 @@ PREVIEW_ROWS = 20
 REJECT = "file_name string, record_no bigint, field_count int, record string"
 
 _STAGED = "_STAGED"
+_READ_FAILURE = re.compile(r"\[FAILED_READ_FILE\S*\] .*? file \S*/batch=\d+/([^/\s]*\.tsv)[/.]")
 
 
 class MalformedRecordsError(ValueError):
@@ -35,14 +39,15 @@ class MalformedRecordsError(ValueError):
 
 @dataclass(frozen=True)
 class LoadCounts:
+    """`unreadable` names the files that were set aside, which `files` does not count."""
+
     files: int = 0
     rows: int = 0
     rejected: int = 0
+    unreadable: tuple[str, ...] = ()
 
     def __add__(self, other: "LoadCounts") -> "LoadCounts":
-        return LoadCounts(
-            self.files + other.files, self.rows + other.rows, self.rejected + other.rejected
-        )
+        return LoadCounts(**{name: own + getattr(other, name) for name, own in vars(self).items()})
 
 
 @dataclass(frozen=True)
@@ -58,9 +63,9 @@ class LoadReport:
 class Staging:
     """An external catalog table of 14 strings, named `database.table`.
 
-    Next to its location lie `<location>_archive` with the loaded files and `<location>_quarantine`
-    with the records that did not fit. A database that has to be created goes to
-    `database_location`, or else to the session's warehouse.
+    Next to its location lie `<location>_archive` with the loaded files, `<location>_quarantine`
+    with the records that did not fit, and `<location>_unreadable` with the files set aside. A
+    database that has to be created goes to `database_location`, or else to the session's warehouse.
     """
 
     def __init__(
@@ -78,6 +83,7 @@ class Staging:
         self.loads = Table(spark, location, text_struct([*OBSERVATION.names, "file_name"]))
         self.archive = Batches(location.parent / f"{location.name}_archive")
         self.quarantine = Table(spark, location.parent / f"{location.name}_quarantine", REJECT)
+        self.unreadable = Batches(location.parent / f"{location.name}_unreadable")
 
     def ensure(self) -> None:
         """Create the database and the table unless they exist."""
@@ -125,11 +131,27 @@ class Staging:
 
     def stage_claimed(self, strict: bool = False) -> LoadCounts:
         """Add the claimed files to the table, after quarantining their malformed records."""
-        number = self.next_load()
+        number, counts = self.next_load(), LoadCounts()
+        while file_count := len(waiting_names(self.archive.folder(number))):
+            try:
+                return counts + self._stage(number, file_count, strict)
+            except Py4JJavaError as failure:
+                if not (culprit := _READ_FAILURE.search(str(failure))):
+                    raise
+                file = self.archive.folder(number) / unquote(culprit[1])
+                counts += self._set_aside(file, failure)
+        return counts
+
+    def _set_aside(self, file: Location, reason: Exception) -> LoadCounts:
+        folder = self.unreadable.folder(self.unreadable.next_number())
+        (folder / "reason.txt").write_once(str(reason).encode())
+        file.move_to(folder / unquote(file.name))
+        log.warning("%s could not be read and was moved to %s", unquote(file.name), folder.uri)
+        return LoadCounts(unreadable=(unquote(file.name),))
+
+    def _stage(self, number: int, file_count: int, strict: bool) -> LoadCounts:
         folder = self.archive.folder(number)
-        file_count = len(folder.files())
-        if not file_count:
-            return LoadCounts()
+        as_landed = {"file_name": percent_decoded(F.col("file_name"))}
         # One pass writes the rows and notes which files need a second look for their rejects.
         tally = Observation()
         records = snapshot_files(self.spark, folder).records()
@@ -137,10 +159,11 @@ class Staging:
             tally,
             F.expr("count_if(malformed IS NULL) AS rows"),
             F.expr("count(malformed) AS rejected"),
-            F.expr("collect_set(IF(malformed IS NULL, NULL, file_name)) AS flawed_files"),
+            F.collect_set(F.when(F.isnotnull("malformed"), _entry_name())).alias("flawed_files"),
         )
         with self.loads.new_batch(number) as batch:
-            records.where("malformed IS NULL").drop("malformed").write.parquet(batch.uri)
+            rows = records.where("malformed IS NULL").withColumns(as_landed)
+            rows.select(self.loads.schema.names).write.parquet(batch.uri)
             found = tally.get
             if flawed_files := set(found["flawed_files"]):
                 if strict:
@@ -148,14 +171,23 @@ class Staging:
                         f"{found['rejected']} malformed records, the first in {min(flawed_files)}"
                     )
                 rejects = snapshot_files(self.spark, folder, flawed_files).rejects()
-                self.quarantine.append(rejects, number)
-        (folder / _STAGED).write_once(b"")
+                self.quarantine.append(rejects.withColumns(as_landed), number)
+        counts = LoadCounts(file_count, found["rows"], found["rejected"])
+        (folder / _STAGED).write_once(json.dumps(asdict(counts)).encode())
         self.spark.catalog.refreshTable(self.name)
-        return LoadCounts(file_count, found["rows"], found["rejected"])
+        return counts
+
+    def counts_of(self, number: int) -> LoadCounts:
+        """What a load added, as noted in its marker. One that left no note is counted again."""
+        folder = self.archive.folder(number)
+        if (folder / _STAGED).exists() and (note := (folder / _STAGED).read_bytes()):
+            return LoadCounts(**json.loads(note) | {"unreadable": ()})
+        counts = (table.read_batch(number).count() for table in (self.loads, self.quarantine))
+        return LoadCounts(len(waiting_names(folder)), *counts)
 
     def file_ledger(self, number: int) -> DataFrame:
         """One row per file of a load, empty ones included: what it added and what was rejected."""
-        names = [(file.name,) for file in self.archive.folder(number).files()]
+        names = [(unquote(name),) for name in waiting_names(self.archive.folder(number))]
         loaded = self.loads.read_batch(number).select("file_name", "streamer_user_id")
         rejected = self.quarantine.read_batch(number).select("file_name", "record_no")
         entries = (
@@ -163,13 +195,18 @@ class Staging:
             .unionByName(loaded, allowMissingColumns=True)
             .unionByName(rejected, allowMissingColumns=True)
         )
-        return entries.groupBy("file_name").agg(
+        return entries.groupBy(_entry_name()).agg(
             F.count("streamer_user_id").alias("loaded_rows"),
             F.count("record_no").alias("rejected_rows"),
             F.count_distinct("streamer_user_id").alias("streamers"),
         )
 
 
+def _entry_name() -> Column:
+    """The landed file, or the folder of parts, that `file_name` belongs to."""
+    return F.substring_index("file_name", "/", 1).alias("file_name")
+
+
 def load_waiting_files(landing: Place, staging: Staging, strict: bool = False) -> LoadCounts:
     """Finish any interrupted load, then stage the `.tsv` files in `landing`. Others are left alone.
 
@@ -178,11 +215,10 @@ def load_waiting_files(landing: Place, staging: Staging, strict: bool = False) -
     landing = Location.of(landing)
     try:
         resumed = staging.stage_claimed(strict)
-        take_files((file.name for file in landing.files()), landing, staging.claimed())
+        take_files(waiting_names(landing), landing, staging.claimed())
         return resumed + staging.stage_claimed(strict)
     except MalformedRecordsError:
-        claimed = staging.claimed()
-        take_files((file.name for file in claimed.files()), claimed, landing)
+        put_back(staging.claimed(), landing)
         raise
 
 
@@ -200,8 +236,8 @@ def load(landing: Place, staging: Staging, strict: bool = False) -> LoadReport:
 class DailyLedger:
     """What each scheduled load added, as one small JSON file per load.
 
-    An entry is the difference between the table as it is and the entry before. If a load stops
-    before its entry is written, the next entry therefore accounts for it.
+    An entry adds up the notes of the loads since the entry before, so it never reads the table, and
+    it accounts for a load that stopped before its own entry was written.
     """
 
     SCHEMA = "load_date date, files_loaded bigint, rows_loaded bigint, staged_rows bigint"
@@ -219,14 +255,13 @@ class DailyLedger:
         if entries:
             before = json.loads((self.location / entries[-1].name).read_bytes())
         loads = self.staging.next_load()
-        new_folders = map(self.staging.archive.folder, range(before["loads"], loads))
-        staged_rows = self.staging.read().count()
+        added = sum(map(self.staging.counts_of, range(before["loads"], loads)), LoadCounts())
         entry = {
             "load_date": load_date.isoformat(),
             "loads": loads,
-            "files_loaded": sum(len(folder.files()) for folder in new_folders),
-            "rows_loaded": staged_rows - before["staged_rows"],
-            "staged_rows": staged_rows,
+            "files_loaded": added.files,
+            "rows_loaded": added.rows,
+            "staged_rows": before["staged_rows"] + added.rows,
         }
         (self.location / f"{len(entries):010d}.json").write_once(json.dumps(entry).encode())
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from itertools import batched
 from operator import truediv
 from urllib.parse import unquote
 
@@ -22,6 +24,9 @@ from airtally.sources.file_systems import Entry, HadoopFiles, MountedFiles
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)")
 
+_PARALLEL_STEPS = 16
+_STEPS_AT_ONCE = 1000
+
 
 def _qualified(path: str) -> str:
     """The URI that Spark would make of a path."""
@@ -75,10 +80,17 @@ class Location:
     def exists(self) -> bool:
         return self.entry() is not None
 
+    def entries(self, hidden: bool = False) -> list[Entry]:
+        """What this folder holds, by name. A missing folder holds nothing.
+
+        Names that Spark's readers skip, as writers keep unfinished work under them, are `hidden`.
+        """
+        entries = self.system.entries(self.path) if self.exists() else []
+        return sorted(entry for entry in entries if hidden or not is_hidden(entry.name))
+
     def files(self, recursive: bool = False) -> list[Entry]:
-        """The files of this folder, by name. A missing folder has none."""
         found = []
-        for entry in self._visible_entries():
+        for entry in self.entries():
             if entry.is_file:
                 found.append(entry)
             elif recursive:
@@ -86,12 +98,7 @@ class Location:
         return found
 
     def folder_names(self) -> list[str]:
-        return [entry.name for entry in self._visible_entries() if not entry.is_file]
-
-    def _visible_entries(self) -> list[Entry]:
-        """Like Spark's readers, skip the names under which writers keep unfinished work."""
-        entries = self.system.entries(self.path) if self.exists() else []
-        return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+        return [entry.name for entry in self.entries() if not entry.is_file]
 
     def make_folder(self) -> None:
         self.system.make_folder(self.path)
@@ -134,16 +141,45 @@ class Location:
 Place = str | os.PathLike | Location
 
 
+def is_hidden(name: str) -> bool:
+    return name.startswith(("_", "."))
+
+
+def for_each[T](action: Callable[[T], None], items: Iterable[T]) -> None:
+    """Do a step that waits on the file system, such as a rename, for many items at a time."""
+    with ThreadPoolExecutor(_PARALLEL_STEPS) as pool:
+        for some in batched(items, _STEPS_AT_ONCE):
+            list(pool.map(action, some))
+
+
+def write_lines(lines: DataFrame, folder: Location) -> None:
+    """Write each `line` and a CRLF to the relative `file_path` under `folder`.
+
+    Spark's writers choose the names of their files, while here the name carries meaning. The lines
+    of one file must lie in one partition, sorted by `file_path` and then in their order.
+    """
+    with folder.parent.draft_folder() as draft:
+
+        def put_in_place(partition: str) -> None:
+            (part,) = (draft / partition).files()
+            path = unquote(partition.removeprefix("file_path="))
+            (draft / partition / part.name).move_to(_below(folder, path))
+
+        writer = lines.select("file_path", "line").write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("file_path").text(draft.uri, "none", RECORD_END)
+        for_each(put_in_place, draft.folder_names())
+
+
 def write_files(files: DataFrame, folder: Location) -> None:
     """Let the executors write each row's `file_text` to the relative `file_path` under `folder`.
 
-    Spark's writers choose the names of their files, while here the name carries meaning.
+    Where only Hadoop reaches the folder, a text that lacks a last CRLF gets it.
     """
-    files = files.select("file_path", "file_text")
     if isinstance(folder.system, MountedFiles):
-        _write_in_place(files, folder)
+        _write_in_place(files.select("file_path", "file_text"), folder)
     else:
-        _write_and_rename(files, folder)
+        line = F.regexp_replace("file_text", rf"{RECORD_END}\z", "")
+        write_lines(files.withColumn("line", line), folder)
 
 
 def _below(folder: Location, path: str) -> Location:
@@ -152,20 +188,14 @@ def _below(folder: Location, path: str) -> Location:
 
 def _write_in_place(files: DataFrame, folder: Location) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = []
         for batch in batches:
             for path, text in zip(*batch.columns):
                 _below(folder, path.as_py()).write_once(text.as_buffer())
-            yield batch.select(["file_path"])
+            written = [batch.select(["file_path"])[:1]]
+        yield from written
 
-    files.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
-
-
-def _write_and_rename(files: DataFrame, folder: Location) -> None:
-    """Each file is written as a partition of one line, so one that lacks a last CRLF gets it."""
-    lines = files.withColumn("file_text", F.regexp_replace("file_text", rf"{RECORD_END}\z", ""))
-    with folder.parent.draft_folder() as draft:
-        lines.write.partitionBy("file_path").text(draft.uri, "none", RECORD_END)
-        for partition in draft.folder_names():
-            (part,) = (draft / partition).files()
-            path = unquote(partition.removeprefix("file_path="))
-            (draft / partition / part.name).move_to(_below(folder, path))
+    # One file of each task shows whether its machine wrote to the same folder as this one sees.
+    for (path,) in files.mapInArrow(write, "file_path string").collect():
+        if not _below(folder, path).exists():
+            raise OSError(f"{folder.uri} is not shared with all executors")

@@ -1,46 +1,55 @@
-"""The flat landing folder in which snapshots wait for the loader."""
+"""The landing folder, in which snapshots wait for the loader.
 
+An entry whose name ends in `.tsv` is a snapshot: one file, or a folder of parts.
+"""
+
+import re
 from collections.abc import Collection, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from airtally.schemas import OBSERVATION, SNAPSHOT_HEADER, TEXT, TIME, struct
-from airtally.sources.files import Location, Place
+from airtally.sources.files import Location, Place, for_each
 from airtally.sources.frames import from_rows
-from airtally.sources.tsv import FILE_NAME, SUFFIX, TsvFiles
+from airtally.sources.tsv import SUFFIX, TsvFiles, file_name
 
 LISTING = struct(file_name=TEXT, size_bytes=LongType(), landed_at=TIME)
 
-_PARALLEL_RENAMES = 16
 _NAMES_AT_ONCE = 1000
 
 
-def is_loadable(file_name: Column) -> Column:
-    return file_name.endswith(SUFFIX)
+def is_loadable(name: Column) -> Column:
+    return name.endswith(SUFFIX)
+
+
+def waiting_names(landing: Location) -> list[str]:
+    return [entry.name for entry in landing.entries(hidden=True) if entry.name.endswith(SUFFIX)]
 
 
 def list_folder(spark: SparkSession, landing: Place) -> DataFrame:
-    """The name, size and arrival time of each file, empty ones too. A missing folder has none."""
-    entries = [
-        (file.name, file.size, datetime.fromtimestamp(file.modified, UTC).replace(tzinfo=None))
-        for file in Location.of(landing).files()
-    ]
-    return from_rows(spark, entries, LISTING)
+    """The name, size and arrival time of each file and snapshot. A missing folder has none."""
+    landing, listing = Location.of(landing), []
+    for entry in landing.entries(hidden=True):
+        if entry.is_file or entry.name.endswith(SUFFIX):
+            parts = [entry] if entry.is_file else (landing / entry.name).files()
+            landed_at = datetime.fromtimestamp(entry.modified, UTC).replace(tzinfo=None)
+            listing.append((entry.name, sum(part.size for part in parts), landed_at))
+    return from_rows(spark, listing, LISTING)
 
 
 def read_texts(spark: SparkSession, landing: Place) -> DataFrame:
-    """The name, arrival time and whole text of each loadable file that is not empty."""
-    files = spark.read.load(Location.of(landing).uri, "binaryFile", pathGlobFilter=f"*{SUFFIX}")
-    return files.selectExpr(
-        f"{FILE_NAME} AS file_name",
-        "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
-        " AS landed_at",
-        "CAST(content AS STRING) AS file_text",
+    """The name, arrival time and whole text of each loadable file or part that is not empty."""
+    reader = spark.read.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    since_epoch = "unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
+    return reader.load(Location.of(landing).uri, "binaryFile").select(
+        file_name(),
+        F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch}").alias("landed_at"),
+        F.col("content").cast(TEXT).alias("file_text"),
     )
 
 
@@ -58,15 +67,27 @@ def snapshot_files(
 
 
 def take_files(names: Iterable[str], landing: Location, target: Location) -> None:
-    """Move the loadable ones of the named files from `landing` to `target`.
+    """Move the loadable ones of the named entries from `landing` to `target`.
 
-    A file that is gone was taken before. One whose name `target` already holds stays for later.
+    Whatever would keep Spark from opening a name is percent-encoded on the way. An entry that is
+    gone was taken before. One whose name `target` already holds stays for later.
     """
 
     def take(name: str) -> None:
-        if name.endswith(SUFFIX) and (landing / name).exists() and not (target / name).exists():
-            (landing / name).move_to(target / name)
+        if name.endswith(SUFFIX) and (landing / name).exists():
+            taken = target / re.sub(r"\A[._]|[:%]", lambda mark: f"%{ord(mark[0]):X}", name)
+            if not taken.exists():
+                (landing / name).move_to(taken)
+
+    for some in batched(names, _NAMES_AT_ONCE):
+        for_each(take, set(some))
+
+
+def put_back(taken: Location, landing: Location) -> None:
+    """Undo `take_files`, except for names that have landed again since."""
+
+    def give(name: str) -> None:
+        if not (landing / unquote(name)).exists():
+            (taken / name).move_to(landing / unquote(name))
 
-    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        for some in batched(names, _NAMES_AT_ONCE):
-            list(pool.map(take, set(some)))
+    for_each(give, waiting_names(taken))

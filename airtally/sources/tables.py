@@ -32,6 +32,11 @@ class Batches:
         self.label = label
 
     def numbers(self) -> list[int]:
+        if (own := self.location.entry()) and own.is_file:
+            raise NotADirectoryError(
+                f"{self.location.uri} is one file, which can be read but not added to; "
+                "move it into a folder of its own and name that folder"
+            )
         names = (name.partition("=") for name in self.location.folder_names())
         return sorted(int(number) for label, _, number in names if label == self.label)
 

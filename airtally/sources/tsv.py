@@ -1,11 +1,12 @@
 """Files in the quoted tab format that `functions.tab_format` describes."""
 
+import logging
 import re
 from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,13 +16,16 @@ from airtally.functions.tab_format import (
     format_header,
     format_record,
     split_fields,
+    split_records,
 )
+from airtally.operators.joins import broadcast_if_small
 from airtally.operators.sliced import SlicedWindow
-from airtally.schemas import text_struct
 from airtally.scratch import checkpoint
-from airtally.sources.files import Location, Place
+from airtally.sources.files import Location, Place, for_each, is_hidden
 from airtally.sources.frames import empty
 
+log = logging.getLogger(__name__)
+
 # The names in the first record of a file, or None for a file that starts with its data.
 Header = Sequence[str] | None
 
@@ -29,24 +33,12 @@ OnMalformed = Literal["fail", "skip", "keep"]
 
 SUFFIX = ".tsv"
 
-# Spark's CSV source reads a file with quoted line breaks in one task. Larger files than this are
-# read in blocks instead, at the price of a shuffle.
-SPLIT_ABOVE_BYTES = 1 << 30
-RECORDS_PER_FILE = 1_000_000
-
-# Spark reports the name of a row's file as it would stand in a URI.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+# A file up to this size is cut into records as one value. A larger one is read in blocks, at the
+# price of a shuffle. Both give the same records, and the same expression splits those into fields.
+SPLIT_ABOVE_BYTES = 64 << 20
+RECORDS_PER_FILE = 100_000
 
-_MAX_FIELDS = 1 << 20
-_CSV_OPTIONS = {
-    "sep": "\t",
-    "lineSep": RECORD_END,
-    "escape": '"',
-    # Left at its default, this option drops NUL characters from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-    "multiLine": True,
-    "columnNameOfCorruptRecord": "malformed",
-}
+_RECORDS = "file_name string, record_no bigint, record string"
 
 
 def write(rows: DataFrame, folder: Place, header: Header) -> None:
@@ -64,16 +56,29 @@ def write(rows: DataFrame, folder: Place, header: Header) -> None:
         lines = lines.select(F.concat(opening, "line"))
     writer = lines.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
     writer.text(folder.uri, compression="none", lineSep=RECORD_END)
-    for part in folder.files():
-        (folder / part.name).move_to(folder / (part.name.removesuffix(".txt") + SUFFIX))
+
+    def rename(name: str) -> None:
+        (folder / name).move_to(folder / (name.removesuffix(".txt") + SUFFIX))
+
+    for_each(rename, [part.name for part in folder.files()])
+
+
+def percent_decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def file_name() -> Column:
+    """The name of the file that a row is read from, after that of its folder if it is a part."""
+    name = F.regexp_extract("_metadata.file_path", rf"/((?:[^/]*\{SUFFIX}/)?[^/]*)\z", 1)
+    return percent_decoded(name).alias("file_name")
 
 
 class TsvFiles:
     """One file, or the `.tsv` files of a folder, read by position into a declared text schema.
 
     A missing location, an empty file and a file with only a header all give no rows, and reading
-    creates nothing. Empty fields are ''. Either `recursive` widens a folder to its subfolders,
-    or `names` narrows it to the files so named.
+    creates nothing. Empty fields are ''. A subfolder named like a `.tsv` file holds the parts of
+    one. Either `recursive` widens a folder to all subfolders, or `names` narrows it.
     """
 
     def __init__(
@@ -94,14 +99,30 @@ class TsvFiles:
         self._paths, self._pattern, self._sizes = _select(Location.of(place), recursive, names)
 
     def records(self) -> DataFrame:
-        """Every data record: `file_name`, the schema's columns, and `malformed`.
+        """Every data record: `file_name`, `record_no`, `field_count`, its columns and `malformed`.
 
-        `malformed` is the text of a record with another number of fields, and null otherwise.
+        `record_no` counts a file's data records from 1. `malformed` is the text of a record with
+        another number of fields than the schema, and null otherwise.
         """
-        columns = ["file_name", *self._columns, "malformed"]
-        parts = [self._read_whole(), *self._read_in_blocks()]
-        found = reduce(DataFrame.union, [part.select(columns) for part in parts])
-        return found.fillna("", self._columns)
+        found = [empty(self._spark, StructType.fromDDL(_RECORDS))]
+        if any(size <= self._split_above_bytes for size in self._sizes):
+            found.append(_cut_files(self._scan(large=False)))
+        if any(size > self._split_above_bytes for size in self._sizes):
+            found.append(_join_lines(self._scan(large=True)))
+        return (
+            reduce(DataFrame.unionByName, found)
+            .withColumn("record_no", F.col("record_no") - (1 if self._header else 0))
+            .where("record_no > 0")
+            # A generator's output is computed once, however many filters and columns use it.
+            .withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))
+            .selectExpr(
+                "file_name",
+                "record_no",
+                "size(fields) AS field_count",
+                *[f"nvl(get(fields, {n}), '') AS `{name}`" for n, name in enumerate(self._columns)],
+                f"IF(size(fields) = {len(self._columns)}, NULL, record) AS malformed",
+            )
+        )
 
     def rows(self, malformed: OnMalformed = "fail") -> DataFrame:
         """The schema's columns.
@@ -119,74 +140,22 @@ class TsvFiles:
         return self.records().where(wanted[malformed]).select(self._columns)
 
     def rejects(self) -> DataFrame:
-        """The records that do not fit: `file_name`, `record_no`, `field_count` and `record`.
-
-        `record_no` counts a file's data records from 1.
-        """
-        is_reject = F.col("malformed").isNotNull()
-        # Of the records that fit, only each file's first position reaches the shuffle.
-        first_position = F.min("position").over(Window.partitionBy("file_path"))
-        numbered = (
-            self._read_whole()
-            .withColumn("position", F.monotonically_increasing_id())
-            .groupBy("file_path", "file_name", "malformed", F.when(is_reject, F.col("position")))
-            .agg(F.min("position").alias("position"))
-            .withColumn("record_no", F.col("position") - first_position + 1)
-        )
-        columns = [
-            "file_name",
-            "record_no",
-            F.size(split_fields(F.col("malformed"))).alias("field_count"),
-            F.col("malformed").alias("record"),
-        ]
-        parts = [numbered, *self._read_in_blocks()]
-        return reduce(DataFrame.union, [part.where(is_reject).select(columns) for part in parts])
-
-    def _scan(self, reader: DataFrameReader, large: bool) -> DataFrame:
-        """The rows of either the large or the other files, each with its file and block."""
-        rows = reader.load(self._paths, pathGlobFilter=self._pattern, recursiveFileLookup=True)
+        """The records that do not fit: `file_name`, `record_no`, `field_count` and `record`."""
+        rejected = self.records().where("malformed IS NOT NULL")
+        return rejected.selectExpr("file_name", "record_no", "field_count", "malformed AS record")
+
+    def _scan(self, large: bool) -> DataFrame:
+        """As `value`, either the lines of the large files or the whole texts of the others."""
+        reader = self._spark.read.options(pathGlobFilter=self._pattern, recursiveFileLookup=True)
+        rows = reader.text(self._paths, wholetext=not large, lineSep=RECORD_END)
         is_large = F.col("_metadata.file_size") > self._split_above_bytes
-        return rows.where(is_large == large).selectExpr(
+        return rows.where(is_large == large).select(
             "_metadata.file_path",
-            f"{FILE_NAME} AS file_name",
+            "_metadata.file_size",
             "_metadata.file_block_start",
-            "*",
-        )
-
-    def _read_whole(self) -> DataFrame:
-        columns = [*self._columns, "malformed"]
-        if not self._sizes:
-            return empty(self._spark, text_struct(["file_path", "file_name", *columns]))
-        names = self._header or self._columns
-        reader = self._spark.read.format("csv").schema(text_struct([*names, "malformed"]))
-        # A file with other line ends is one very wide record, which must not overflow the parser.
-        widest = len(columns) + min(max(self._sizes), _MAX_FIELDS)
-        reader = reader.options(header=bool(self._header), maxColumns=widest, **_CSV_OPTIONS)
-        rows = self._scan(reader, large=False)
-        rows = rows.withColumnsRenamed(dict(zip(names, self._columns, strict=True)))
-        # Spark refuses to scan for the corrupt-record column alone, so it is tied to a real one.
-        nothing = F.nullif(columns[0], columns[0])
-        return rows.withColumn("malformed", F.coalesce("malformed", nothing))
-
-    def _read_in_blocks(self) -> list[DataFrame]:
-        """The records of the large files, if there are any."""
-        if all(size <= self._split_above_bytes for size in self._sizes):
-            return []
-        reader = self._spark.read.format("text").option("lineSep", RECORD_END)
-        records = (
-            _join_lines(self._scan(reader, large=True))
-            .withColumn("record_no", F.col("record_no") - (1 if self._header else 0))
-            .where(F.col("record_no") > 0)
-            .withColumn("fields", split_fields(F.col("record")))
+            file_name(),
+            "value",
         )
-        return [
-            records.select(
-                "file_name",
-                "record_no",
-                *[F.get("fields", index).alias(name) for index, name in enumerate(self._columns)],
-                F.when(F.size("fields") != len(self._columns), F.col("record")).alias("malformed"),
-            )
-        ]
 
 
 def _select(
@@ -195,15 +164,22 @@ def _select(
     """The paths and the pattern of names by which Spark finds the wanted files, and their sizes."""
     if (own := place.entry()) and own.is_file:
         return [_literal(place)], "*", [own.size]
-    wanted = [
-        file
-        for file in place.files(recursive)
-        if file.name.endswith(SUFFIX) and (names is None or file.name in names)
-    ]
+    paths, sizes, is_whole_folder = [], [], names is None
+    for entry in place.entries(hidden=True):
+        is_named = entry.name.endswith(SUFFIX) and (names is None or entry.name in names)
+        if is_named and (is_hidden(entry.name) or ":" in entry.name):
+            log.warning("Spark cannot open %s under that name", (place / entry.name).uri)
+            is_whole_folder = False
+        elif is_hidden(entry.name):
+            continue
+        elif is_named or (recursive and not entry.is_file):
+            parts = [entry] if entry.is_file else (place / entry.name).files(recursive=True)
+            sizes += [part.size for part in parts if part.name.endswith(SUFFIX)]
+            paths.append(place / entry.name)
+        elif not entry.is_file:
+            is_whole_folder = False
     # Spark lists a folder much faster than it looks up each of the files in it.
-    is_whole_folder = recursive or (names is None and not place.folder_names())
-    paths = [place] if is_whole_folder else [place / file.name for file in wanted]
-    return list(map(_literal, paths)), f"*{SUFFIX}", [file.size for file in wanted]
+    return list(map(_literal, [place] if is_whole_folder else paths)), f"*{SUFFIX}", sizes
 
 
 def _literal(place: Location) -> str:
@@ -211,6 +187,14 @@ def _literal(place: Location) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", place.uri)
 
 
+def _cut_files(files: DataFrame) -> DataFrame:
+    """Number the records of files that were read whole."""
+    records = F.posexplode(split_records(F.col("value"))).alias("earlier", "record")
+    return files.select("file_name", records).selectExpr(
+        "file_name", "earlier + 1L AS record_no", "record"
+    )
+
+
 def _join_lines(lines: DataFrame) -> DataFrame:
     """Number the records of files read line by line, rejoining those with a quoted CRLF.
 
@@ -228,6 +212,9 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     }
     # The checkpoint fixes the blocks and line numbers, which another scan might choose anew.
     lines = checkpoint(lines.withColumns(marks))
+    # If the last line is ended too, only a byte order mark is unaccounted for.
+    unaccounted = F.max("file_size") - F.sum(F.octet_length(line) + len(RECORD_END))
+    endings = lines.groupBy("file_path").agg(unaccounted.isin(0, 3).alias("is_ended"))
     in_file = SlicedWindow(["file_path"], F.col("file_block_start"), ["line_no"])
     lines = in_file.sum_before(lines, F.col("opens").cast("long"), "flips")
     lines = in_file.max_before(lines, F.expr("IF(settles, flips, NULL)"), "settled_flips")
@@ -236,6 +223,11 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     lines = in_file.sum_before(lines, starts_record.cast("long"), "records_before")
     record_no = F.col("records_before") + starts_record.cast("long")
     in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "line_no", "value")))
-    return lines.groupBy("file_path", "file_name", record_no.alias("record_no")).agg(
-        F.array_join(in_order["value"], RECORD_END).alias("record")
+    record = F.col("record")
+    quoted_end = F.when(F.col("is_ended") & ends_inside_quotes(record), RECORD_END).otherwise("")
+    return (
+        lines.groupBy("file_path", "file_name", record_no.alias("record_no"))
+        .agg(F.make_valid_utf8(F.array_join(in_order["value"], RECORD_END)).alias("record"))
+        .join(broadcast_if_small(endings), "file_path")
+        .select("file_name", "record_no", F.concat(record, quoted_end).alias("record"))
     )

@@ -1,33 +1,24 @@
 """Load snapshots into staging as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from airtally.plans.loader import Staging
+from airtally.scratch import new_folder
 from airtally.sources.files import Location, Place
-from airtally.sources.landing import is_loadable, take_files
+from airtally.sources.landing import is_loadable, take_files, waiting_names
 from airtally.sources.tables import Table
-from airtally.sources.tsv import FILE_NAME
-from airtally.streaming.job import ANY_FILE_AGE, StreamingJob
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def watch_folder(spark: SparkSession, landing: Place, max_files: int = 10_000) -> DataFrame:
-    """Arrival notices made by listing `landing`, where the uploader sends none.
-
-    Spark's file source passes over empty files, so those wait for the batch loader.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE)
-    return reader.load(Location.of(landing).uri).selectExpr(f"{FILE_NAME} AS file_name")
+from airtally.streaming.job import StreamingJob
 
 
 class LandingLoad(StreamingJob):
     """Stages the files that a stream of arrival notices names, with a ledger row for each.
 
-    A notice is a row with a `file_name`, from the uploader or from `watch_folder`. A file is loaded
-    by moving it, so a repeated notice or a batch given twice finds nothing left to load.
+    A notice is a row with a `file_name`, and where the uploader sends none there is `watch`. A file
+    is loaded by moving it, so a repeated notice or a batch given twice finds nothing left to load.
     """
 
     def __init__(self, landing: Place, staging: Staging, folder: Place):
@@ -39,18 +30,37 @@ class LandingLoad(StreamingJob):
             self.folder / "ledger",
             "file_name string, loaded_rows bigint, rejected_rows bigint, streamers bigint",
         )
+        self._unrecorded = self.ledger.next_number()
         staging.ensure()
 
     def transform(self, notices: DataFrame) -> DataFrame:
         return notices.select("file_name").where(is_loadable(F.col("file_name")))
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
+        self._load(notice.file_name for notice in batch.toLocalIterator())
+
+    def sweep(self) -> None:
+        """Load all that waits. Spark's file source would pass over empty and hidden files."""
+        self._load(waiting_names(self.landing))
+
+    def watch(self, every: str) -> StreamingQuery:
+        """Sweep `every` so often, such as "5 minutes"."""
+        spark = self.staging.spark
+        return (
+            spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+            .writeStream.option("checkpointLocation", new_folder(spark, "ticks").uri)
+            .trigger(processingTime=every)
+            .foreachBatch(lambda tick, number: self.sweep())
+            .start()
+        )
+
+    def _load(self, names: Iterable[str]) -> None:
         self.staging.stage_claimed()
-        names = (notice.file_name for notice in batch.toLocalIterator())
         take_files(names, self.landing, self.staging.claimed())
         self.staging.stage_claimed()
-        for load in sorted(set(self.staging.loads.numbers()) - set(self.ledger.numbers())):
+        for load in range(self._unrecorded, self.staging.next_load()):
             self.ledger.append(self.staging.file_ledger(load), load)
+            self._unrecorded = load + 1
 
     def result(self) -> DataFrame:
         return self.ledger.read()

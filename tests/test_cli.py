@@ -54,6 +54,22 @@ def test_the_jobs_follow_one_another(run, services, landing):
     assert "2024-03-01 10:00:00" in run("stream state --inputs @staged --target @state")
 
 
+def test_one_command_goes_from_the_feed_to_landing(run, services, landing):
+    places = "--pages @pages --snapshots @snapshots --history @history --landing @landing"
+    shown = run(f"snapshot --feed-url feed --headers-file @headers.json {places}")
+    assert "1 requests" in shown and "runs_published=1" in shown
+    assert len(list(landing.iterdir())) == 1
+
+
+def test_headers_are_optional_and_one_user_file_is_not_added_to(run, tmp_path):
+    land(tmp_path, "history.tsv", observation(streamer="7"))
+    (tmp_path / "users.tsv").write_bytes(b"7" + b"\t" * 9 + b"\r\n")
+    files = "--history @history.tsv --history-header --users @users.tsv --no-users-header"
+    assert "known_ids=1, seen_ids=1, missing_ids=0" in run(f"missing {files}")
+    with pytest.raises(NotADirectoryError, match="move it into a folder"):
+        run(f"refresh {files} --lookups @lookups")
+
+
 def test_broken_runs_are_resumed(run, services, tmp_path):
     (tmp_path / "pages").mkdir()
     recorded = [page("", "lost"), page("", None, run=RUN + timedelta(hours=1))]

@@ -3,9 +3,21 @@ from types import SimpleNamespace
 
 import pytest
 
-from airtally.plans import collector
+from airtally.plans import collector, landing_checks, loader
 from airtally.schemas import SNAPSHOT_HEADER
-from tests.builders import RUN, Stop, contents, frame, item, page, read_tab_file, stop_at_rename
+from airtally.sources.files import Location
+from airtally.sources.landing import list_folder
+from tests.builders import (
+    RUN,
+    Stop,
+    contents,
+    frame,
+    item,
+    page,
+    read_tab_file,
+    stop_at_rename,
+    tuples,
+)
 
 FULL, EMPTY, BROKEN = "stream_20240310023000.tsv", "stream_20240310033000.tsv", "20240310043000"
 
@@ -27,6 +39,13 @@ def collect(spark, tmp_path, landing):
     return run
 
 
+def read_snapshot(folder):
+    """The records of all parts, each of which must begin with the header."""
+    parts = [read_tab_file(path) for path in sorted(folder.glob("*.tsv"))]
+    assert {part[0] for part in parts} == {SNAPSHOT_HEADER}
+    return [record for part in parts for record in part[1:]]
+
+
 def history_records(tmp_path):
     return sorted(r for path in (tmp_path / "history").rglob("*.tsv") for r in read_tab_file(path))
 
@@ -35,9 +54,8 @@ def test_complete_runs_are_saved_and_published_in_page_order(collect, tmp_path,
     report = collect()
     assert (report.rows_saved, report.runs_published, report.runs_withheld) == (5, 2, ())
     assert sorted(path.name for path in landing.iterdir()) == [FULL, EMPTY]
-    assert read_tab_file(landing / EMPTY) == [SNAPSHOT_HEADER]
-    header, *records = read_tab_file(landing / FULL)
-    assert header == SNAPSHOT_HEADER
+    assert read_snapshot(landing / EMPTY) == []
+    records = read_snapshot(landing / FULL)
     assert [(r[0][-2:], r[1]) for r in records] == [
         ("01", "2"),
         ("01", "1"),
@@ -47,7 +65,7 @@ def test_complete_runs_are_saved_and_published_in_page_order(collect, tmp_path,
     ]
     assert history_records(tmp_path) == sorted(records)
     (kept,) = (tmp_path / "snapshots").rglob(FULL)
-    assert kept.read_bytes() == (landing / FULL).read_bytes()
+    assert read_snapshot(kept) == records
 
 
 def test_the_rate_covers_the_whole_call(collect, monkeypatch):
@@ -68,20 +86,47 @@ def test_a_broken_run_is_collected_once_its_gap_is_closed(collect, tmp_path, lan
     collect()
     report = collect([*PAGES, page("lost", "", [item("8")], RUN + timedelta(hours=2))])
     assert (report.rows_saved, report.runs_published) == (2, 1)
-    assert len(read_tab_file(landing / f"stream_{BROKEN}.tsv")) == 3
+    assert len(read_snapshot(landing / f"stream_{BROKEN}.tsv")) == 2
     assert len(history_records(tmp_path)) == 7
 
 
-def test_a_long_run_is_written_in_parts(spark, collect, landing):
-    collect(pages_per_file=2)
-    second = landing / FULL.replace(".tsv", "_part2.tsv")
-    assert [len(read_tab_file(path)) for path in (landing / FULL, second)] == [5, 2]
-    assert collector.read_published(spark, landing).where("run_id = '20240310023000'").count() == 5
+def test_a_long_run_is_one_entry_made_by_one_rename(spark, collect, landing, staging, monkeypatch):
+    cursors, targets, move_to = ["", *map(str, range(1, 1200)), None], [], Location.move_to
+    monkeypatch.setattr(Location, "move_to", lambda a, b: (targets.append(b.path), move_to(a, b)))
+    collect([page(cursors[n], cursors[n + 1], [item(str(n))]) for n in range(1200)])
+    assert [path for path in targets if path.startswith(str(landing))] == [str(landing / FULL)]
+    assert [record[1] for record in read_snapshot(landing / FULL)] == list(map(str, range(1200)))
+    assert len(list((landing / FULL).iterdir())) == 3
+
+    size = sum(map(len, contents(landing).values()))
+    inventory = landing_checks.inventory(list_folder(spark, landing)).drop("delay_seconds")
+    assert tuples(inventory) == [(FULL, size, True, "20240310023000")]
+    assert loader.load(landing, staging).counts == loader.LoadCounts(1, 1200, 0)
+    assert tuples(staging.file_ledger(0)) == [(FULL, 1200, 0, 1)]
+
+
+def test_a_call_neither_lists_old_snapshots_nor_parses_old_runs(collect, monkeypatch):
+    collect()
+    listed, parsed, entries, read_links = [], [], Location.entries, collector.feed.read_links
+
+    def noting_entries(folder, **options):
+        listed.append(folder.path)
+        return entries(folder, **options)
+
+    def noting_links(pages):
+        parsed.append(pages.count())
+        return read_links(pages)
+
+    monkeypatch.setattr(Location, "entries", noting_entries)
+    monkeypatch.setattr(collector.feed, "read_links", noting_links)
+    assert collect([*PAGES, page("", None, run=RUN + timedelta(hours=3))]).runs_published == 1
+    assert parsed == [1]
+    assert not any("snapshots/batch=0000000000" in path for path in listed)
 
 
 def test_a_published_run_is_never_overwritten_or_added_to(collect, landing):
     (landing / FULL).write_text("from another collector")
-    assert collect(pages_per_file=2).runs_withheld == ("20240310023000",)
+    assert collect(pages_per_part=2).runs_withheld == ("20240310023000",)
     assert (landing / FULL).read_text() == "from another collector"
     assert sorted(path.name for path in landing.iterdir()) == [FULL, EMPTY]
 
@@ -95,12 +140,12 @@ def test_a_failed_publish_is_reported_and_made_up_for(collect, tmp_path, landing
     assert len(history_records(tmp_path)) == 5
 
 
-@pytest.mark.parametrize("rename", range(1, 9))
+@pytest.mark.parametrize("rename", [1, 8, *range(9, 15)])
 def test_a_stop_loses_and_repeats_nothing(collect, tmp_path, landing, monkeypatch, rename):
     stop_at_rename(monkeypatch, rename)
     with pytest.raises(Stop):
-        collect(pages_per_file=1)
-    collect(pages_per_file=1)
-    published = sorted(r for path in landing.iterdir() for r in read_tab_file(path)[1:])
+        collect(pages_per_part=1)
+    collect(pages_per_part=1)
+    published = sorted(r for path in landing.iterdir() for r in read_snapshot(path))
     assert len(published) == 5
     assert history_records(tmp_path) == published

@@ -14,6 +14,7 @@ from airtally.queries.staging_sql import LOAD_STAGING
 from airtally.schemas import OBSERVATION, PROFILE
 from airtally.sources.landing import list_folder, read_texts
 from airtally.sources.tables import Table
+from airtally.streaming.landing import LandingLoad
 from tests.builders import (
     Stop,
     bag,
@@ -84,8 +85,38 @@ def test_malformed_records_are_quarantined(landing, staging):
     assert tuples(staging.quarantine.read()) == [("a [1].tsv", 2, 2, 'torn\t"x\ty"')]
 
 
+@pytest.mark.parametrize("job", ["load", "watch"])
+def test_files_of_any_name_and_size_load(spark, tmp_path, landing, staging, job):
+    names = [".x.tsv", "100%25+.tsv", "_a.tsv", "a_10:00.tsv"]
+    for name in names:
+        land(landing, name, ROW, tail="torn")
+    (landing / "empty.tsv").write_text("")
+    assert column(list_folder(spark, landing), "file_name") == [*names, "empty.tsv"]
+    watcher = LandingLoad(landing, staging, tmp_path / "job")
+    if job == "load":
+        assert loader.load(landing, staging).counts == loader.LoadCounts(5, 4, 4)
+    watcher.sweep()
+    expected = [*((name, 1, 1, 1) for name in names), ("empty.tsv", 0, 0, 0)]
+    assert sorted(tuples(watcher.result())) == expected
+    assert bag(staging.read()) == {fields(ROW): 4}
+    assert list(landing.iterdir()) == []
+
+
+def test_an_unreadable_file_is_set_aside_and_holds_up_no_other(tmp_path, landing, staging):
+    land(landing, "bad one.tsv", observation(stream="bad"))
+    land(landing, "good.tsv", observation(stream="good"))
+    # A wrong checksum waits where the file will be claimed, so reading it fails.
+    (staging.claimed() / ".bad one.tsv.crc").write_once(b"crc\0\0\0\2\0wrong sum")
+    assert loader.load(landing, staging).counts == loader.LoadCounts(1, 1, 0, ("bad one.tsv",))
+    aside = {path.name: text for path, text in contents(tmp_path / "staging_unreadable").items()}
+    assert aside.keys() == {"bad one.tsv", "reason.txt"} and b"Checksum" in aside["reason.txt"]
+    land(landing, "later.tsv", observation(stream="later"))
+    loader.load(landing, staging)
+    assert column(staging.read(), "stream_id") == ["good", "later"]
+
+
 def test_a_strict_load_fails_and_puts_the_files_back(landing, staging):
-    land(landing, "good.tsv", ROW)
+    land(landing, "_good.tsv", ROW)
     land(landing, "torn.tsv", ROW, tail="torn\r\n")
     before = contents(landing)
     with pytest.raises(loader.MalformedRecordsError, match="torn.tsv"):
@@ -120,6 +151,16 @@ def test_the_ledger_accounts_for_a_load_that_stopped_before_its_entry(tmp_path,
     ]
 
 
+def test_the_ledger_never_reads_the_table(tmp_path, landing, staging, monkeypatch):
+    monkeypatch.delattr(loader.Staging, "read")
+    monkeypatch.delattr(Table, "read_batch")
+    ledger = loader.DailyLedger(staging, tmp_path / "ledger")
+    for day in (1, 2):
+        land(landing, "a.tsv", *[ROW] * day)
+        ledger.load(landing, date(2024, 3, day))
+    assert column(ledger.read(), "staged_rows") == [1, 3]
+
+
 def test_the_preview_shows_loaded_records(spark, sample):
     shown = bag(staging_queries.staging_preview(spark, sample))
     assert shown.total() == 20
@@ -181,7 +222,7 @@ class TestIngest:
         run()
         assert contents(tmp_path) == before
 
-    @pytest.mark.parametrize("rename", [1, 3, 4, 6, 7, 8])
+    @pytest.mark.parametrize("rename", [3, 4, 6, 7, 9, 10, 11])
     def test_it_resumes_after_a_stop_in_any_stage(self, run, staging, users, monkeypatch, rename):
         stop_at_rename(monkeypatch, rename)
         with pytest.raises(Stop):

@@ -1,17 +1,20 @@
 """The streaming jobs under stops, replayed batches and late rows."""
 
 import random
+import time
 from collections import defaultdict
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airtally import replay
 from airtally.queries import streams, streams_sql
 from airtally.queries.common_sql import USABLE
+from airtally.streaming import sessions
 from airtally.streaming.feed import RunStatus
 from airtally.streaming.job import StreamingJob, read_arrivals
-from airtally.streaming.landing import LandingLoad, watch_folder
+from airtally.streaming.landing import LandingLoad
 from airtally.streaming.late_profiles import LateProfileJoin
 from airtally.streaming.observations import LanguageAudience, StreamerState
 from airtally.streaming.sessions import StreamerSessions
@@ -21,6 +24,8 @@ from tests.builders import (
     TABLES,
     Stop,
     bag,
+    contents,
+    frame,
     item,
     land,
     observation,
@@ -99,9 +104,9 @@ def test_one_real_row_is_kept_per_broadcast_and_hour(spark, request, replayed_ba
 def one_date_at_a_time(seed):
     """The observations and lookups of random tables as deliveries of one date, in any order."""
     tables, deliveries = random_dataset.tables(seed), defaultdict(list)
-    for table, time in [("stream_history", "captured_at"), ("user_lookups", "fetched_at")]:
+    for table, column in [("stream_history", "captured_at"), ("user_lookups", "fetched_at")]:
         for row in tables[table]:
-            deliveries[table, str(row[time])[:10]].append(row)
+            deliveries[table, str(row[column])[:10]].append(row)
     order = random.Random(seed).sample(sorted(deliveries), len(deliveries))
     return tables, [(table, deliveries[table, day]) for table, day in order]
 
@@ -135,9 +140,12 @@ def test_watched_files_load_once_after_a_stop(spark, tmp_path, landing, staging,
         land(landing, name, observation())
     job = LandingLoad(landing, staging, tmp_path / "job")
     stop_at_rename(monkeypatch, 3)
-    with pytest.raises(StreamingQueryException):
-        job.catch_up(watch_folder(spark, landing))
-    job.catch_up(watch_folder(spark, landing))
+    with pytest.raises(Stop):
+        job.sweep()
+    watching, deadline = job.watch("1 hour"), time.monotonic() + 120
+    while watching.isActive and not watching.lastProgress and time.monotonic() < deadline:
+        time.sleep(0.1)
+    watching.stop()
     assert sorted(tuples(job.result())) == [("a.tsv", 1, 0, 1), ("b.tsv", 1, 0, 1)]
     assert staging.read().count() == 2
 
@@ -152,6 +160,33 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path, deliver):
     ]
 
 
+def test_a_very_late_row_touches_only_its_own_session(spark, tmp_path, deliver, monkeypatch):
+    job, year = StreamerSessions(spark, tmp_path / "job"), 365 * 24 * 60
+    job.table.fold_every = 1
+    own = [seen_after(minutes, "a", 1) for minutes in (-year, -year // 2, 0)]
+    deliver(job, "stream_history", *own, *({**row, "streamer_user_id": "2"} for row in own))
+    table, merged, merge = tmp_path / "job" / "session_broadcasts", [], sessions._changed_sessions
+    before = contents(table)
+
+    def counting(pieces):
+        merged.append(pieces.count())
+        return merge(pieces)
+
+    monkeypatch.setattr(sessions, "_changed_sessions", counting)
+    assert deliver(job, "stream_history", seen_after(60 - year, "b", 7))[0][3:] == (2, 7)
+    assert merged == [2]
+    written = {path.relative_to(table).parts[0] for path in contents(table).keys() - before.keys()}
+    assert written == {"last_date=2023-03-11"}
+
+
+def test_profiles_are_matched_alike_when_streamers_are_hot(spark, tmp_path):
+    tables = random_dataset.tables(SEED)
+    inputs = [frame(spark, name, tables[name]) for name in ("stream_history", "user_lookups")]
+    job = LateProfileJoin(spark, tmp_path / "job", rows_per_tile=3)
+    expected = run_sql(write_dataset(tmp_path, **tables), streams_sql.STREAMING_LATE_PROFILE_JOIN)
+    assert bag(replay.stream_through(job, *inputs, deliveries=2)) == bag(expected)
+
+
 def test_a_late_row_does_not_set_the_state_back(spark, tmp_path, deliver):
     job = StreamerState(spark, tmp_path / "job")
     current = deliver(job, "stream_history", seen_after(0, "now", 1))
