@@ -57,7 +57,7 @@ def learn_rules(training: DataFrame, shares: DataFrame) -> DataFrame:
 
 def apply_rules(examples: DataFrame, rules: DataFrame, default: str | None) -> DataFrame:
     """Add the `predicted_game_id` with the highest score, or `default` where no rule applies."""
-    asked = examples.withColumn("question", F.xxhash64("streamer_user_id", "streamer_title"))
+    asked = examples.withColumn("question", F.struct("streamer_user_id", "streamer_title"))
     scores = (
         join_dimension(checkpoint(asked.select("question", _clues()).distinct()), rules, "clue")
         .select("question", F.inline("rules").alias("best_game", "weight"))

@@ -76,10 +76,9 @@ def segment_streamers(history: DataFrame, segments: int = 6, seed: int = 1) -> D
     streamers = checkpoint(behaviour(history).select(STREAMER, *measures))
     # Many streamers share a point, so the iterations see each point once, with its weight.
     weighted = checkpoint(streamers.groupBy(measures).count())
-    few = sorted(map(list, weighted.select(measures).take(segments + 1)))
-    if len(few) <= segments:
-        own_segment = F.array_position(F.lit(few).cast("array<array<long>>"), F.array(measures)) - 1
-        return streamers.withColumn("segment", own_segment.cast("int"))
+    # Spark's k-means fails without two points to tell apart, and then there is only one grouping.
+    if len(weighted.take(2)) < 2:
+        return streamers.withColumn("segment", F.lit(0))
     logs = array_to_vector(F.array(*map(F.log1p, measures)))
     scaler = StandardScaler(withMean=True, inputCol="logs", outputCol="features")
     scale = scaler.fit(streamers.withColumn("logs", logs))

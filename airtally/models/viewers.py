@@ -3,8 +3,7 @@
 import math
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,28 +14,30 @@ from airtally.plans.profiles import broadcaster_types
 from airtally.schemas import STREAMER
 from airtally.scratch import checkpoint
 
-# With fewer examples than this, a forecast is just the previous reading.
-MIN_TRAINING_ROWS = 100
-
 _RECENT_READINGS = 6
 _MAX_LOG_VIEWERS = math.log(1e12)
 
-# The forecast's inputs. `level` is the previous reading and `recent` the median of those before it.
-_FORECAST_FEATURES = (
-    "level",
-    "exp(-level)",
+# The forecast's inputs, each with the weight that it has before any example is seen. `level` is
+# the previous reading and `recent` the median of those before it.
+_FORECAST_PRIOR = {
+    "1": 0.0,
+    "level": 0.0,
+    "exp(-level)": 0.0,
     # Noise fades by the next hour, more so in a small audience, and a spike fades entirely.
-    "coalesce(level - recent, 0)",
-    "coalesce((level - recent) * exp(-recent / 2), 0)",
-    "coalesce(greatest(level - recent - 1, 0), 0)",
+    "coalesce(level - recent, 0)": -0.3,
+    "coalesce((level - recent) * exp(-recent / 2), 0)": -0.3,
+    "coalesce(greatest(level - recent - 1, 0), 0)": -0.5,
     # A young broadcast is still gathering its audience.
-    "IF(recent IS NULL, 1, 0)",
-    "coalesce(exp(-age_hours), 0)",
-    "coalesce(exp(-age_hours - level), 0)",
+    "IF(recent IS NULL, 1, 0)": 0.0,
+    "coalesce(exp(-age_hours), 0)": 0.2,
+    "coalesce(exp(-age_hours - level), 0)": 0.0,
     # Audiences follow the time of day.
-    "sin(hour(hour_start) * pi() / 12)",
-    "cos(hour(hour_start) * pi() / 12)",
-)
+    "sin(hour(hour_start) * pi() / 12)": 0.0,
+    "cos(hour(hour_start) * pi() / 12)": 0.0,
+}
+
+# A prior weight counts as much as this many examples in which its input is 1.
+_PRIOR_EXAMPLES = 100
 
 SUSPECT_SCORE = 4
 SUSPECT_EXTRA_VIEWERS = 25
@@ -47,8 +48,9 @@ _LEAST_VARIANCE = 0.01
 def forecast_next_hour(history: DataFrame, learn_before: datetime) -> DataFrame:
     """Forecast each hourly reading from `learn_before` on that follows one in the hour before.
 
-    A linear model of the hourly change is fitted to the earlier readings. A forecast uses nothing
-    that was captured in or after its own hour.
+    A linear model of the hourly change is fitted to the earlier readings, and the fewer they are,
+    the nearer it stays to a prior that reverts to the recent median. A forecast uses nothing that
+    was captured in or after its own hour.
     """
     age = seconds_between(F.col("streamer_start_time"), F.col("captured_at")).cast("double") / 3600
     readings = (
@@ -75,24 +77,28 @@ def forecast_next_hour(history: DataFrame, learn_before: datetime) -> DataFrame:
         .where(F.col("previous_hour") + hours(1) == F.col("hour_start"))
         .withColumns({"level": F.log1p("previous_viewers"), "recent": F.expr(median)})
         .drop("older", "previous_hour")
-    ).withColumns(
-        {
-            "features": array_to_vector(F.array(*map(F.expr, _FORECAST_FEATURES))),
-            "label": F.log1p("viewers") - F.col("level"),
-        }
     )
     is_past = F.col("hour_start") < time_literal(learn_before)
-    training, asked = steps.where(is_past), steps.where(~is_past)
-    if training.count() < MIN_TRAINING_ROWS:
-        asked = asked.withColumn("prediction", F.lit(0.0))
-    else:
-        asked = LinearRegression(solver="normal", regParam=0.001).fit(training).transform(asked)
+    terms = zip(_FORECAST_PRIOR, _fit_weights(steps.where(is_past)))
+    prediction = F.expr(" + ".join(f"{weight!r}D * {feature}" for feature, weight in terms))
+    asked = steps.where(~is_past).withColumn("prediction", prediction)
     level = F.least(F.greatest(F.expr("level + prediction"), F.lit(0.0)), F.lit(_MAX_LOG_VIEWERS))
     return asked.withColumn("predicted_viewers", F.expm1(level)).select(
         "stream_id", "hour_start", "previous_viewers", "viewers", "predicted_viewers"
     )
 
 
+def _fit_weights(training: DataFrame) -> list[float]:
+    """Ridge regression towards the prior, solved from sums of products that one pass collects."""
+    values = [*_FORECAST_PRIOR, "log1p(viewers) - level"]
+    count = len(_FORECAST_PRIOR)
+    named = training.selectExpr(*(f"{value} AS x{index}" for index, value in enumerate(values)))
+    products = (f"coalesce(sum(x{i} * x{j}), 0)" for i in range(count) for j in range(count + 1))
+    sums = np.array(named.selectExpr(*products).first(), float).reshape(count, count + 1)
+    pull, prior = _PRIOR_EXAMPLES * np.eye(count), list(_FORECAST_PRIOR.values())
+    return np.linalg.solve(sums[:, :-1] + pull, sums[:, -1] + pull @ prior).tolist()
+
+
 def score_inflation(history: DataFrame, profiles: DataFrame) -> DataFrame:
     """Score each broadcast by how many standard deviations its peak lies above the usual audience.
 

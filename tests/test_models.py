@@ -122,7 +122,8 @@ def test_identical_streamers_share_a_segment(spark):
 def test_a_few_distinct_streamers_get_a_segment_each(spark):
     rows = [observation(streamer=id_, viewers=count) for id_, count in zip("1234", "1129")]
     found = streamers.segment_streamers(frame(spark, "stream_history", rows))
-    assert column(found, "segment") == [0, 0, 1, 2]
+    groups = found.groupBy("segment").agg(F.sort_array(F.collect_list("streamer_user_id")))
+    assert column(groups, groups.columns[1]) == [["1", "2"], ["3"], ["4"]]
 
 
 def test_inferred_games_beat_the_commonest_game(spark, sample):
@@ -142,14 +143,19 @@ def test_held_out_games_are_not_learned(spark):
         assert column(found, "predicted_game_id") == [predicted]
 
 
-def test_forecasts_beat_the_previous_reading(spark, sample):
-    rows = estimates.forecast_broadcast_viewers(spark, sample).toArrow().to_pandas()
+@pytest.mark.parametrize(
+    "since, ratio",
+    [("", 0.9), ("2024-02-29 18", 0.97), ("2024-02-29 22", 0.97), ("2024-03-01", 0.97)],
+)
+def test_forecasts_beat_the_previous_reading_with_any_training(spark, sample, since, ratio):
+    history = stream_history(spark, sample).where(F.col("captured_at") >= since)
+    rows = viewers.forecast_next_hour(history, estimates.FORECAST_FROM).toArrow().to_pandas()
 
     def error(predicted):
         return np.sqrt(np.mean((np.log1p(predicted) - np.log1p(rows.viewers)) ** 2))
 
     assert rows.predicted_viewers.min() >= 0
-    assert error(rows.predicted_viewers) <= 0.9 * error(rows.previous_viewers)
+    assert error(rows.predicted_viewers) <= ratio * error(rows.previous_viewers)
 
 
 def test_forecasts_do_not_see_their_own_hour_or_later(spark, sample):
