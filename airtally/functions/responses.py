@@ -1,8 +1,10 @@
 """Decoding of the JSON envelopes in which the feed and the user service answer."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from airtally.functions.text import or_null
 from airtally.schemas import TEXT, struct
@@ -22,17 +24,18 @@ def decode(responses: DataFrame, element: DataType) -> DataFrame:
     - `item_count`: their number, or 0.
     - `next_cursor`: the cursor to follow; null for a failure and where the scan ends.
     """
-    envelope = struct(data=ArrayType(element), pagination=struct(cursor=TEXT), last=BooleanType())
-    # `from_json` ignores whatever follows the first value. In a list with a known last element,
-    # such a tail is an error or changes the length.
-    listed = F.concat(F.lit('{"parts":['), "body", F.lit(',{"last":true}]}'))
+    envelope = struct(data=ArrayType(element), pagination=struct(cursor=TEXT), last=TEXT)
+    # `from_json` ignores whatever follows the first value. In a list whose last element no body can
+    # know, such a tail is an error or changes that element.
+    marker = uuid.uuid4().hex
+    listed = F.concat(F.lit('{"parts":['), "body", F.lit(f',{{"last":"{marker}"}}]}}'))
     parsed = F.from_json(listed, struct(parts=ArrayType(envelope), flawed=TEXT), _STRICT_JSON)
     # `flawed` marks bad syntax and a value of an unexpected type alike. Only those few bodies are
     # parsed again, to tell the two apart.
     is_good = F.expr(
-        """(http_status = 200 AND size(parts) = 2 AND get(parts, 0) IS NOT NULL
-            AND get(parts, 1).last AND (flawed IS NULL OR try_parse_json(body) IS NOT NULL))
-           IS TRUE"""
+        f"""(http_status = 200 AND size(parts) = 2 AND get(parts, 0) IS NOT NULL
+             AND get(parts, 1).last = '{marker}'
+             AND (flawed IS NULL OR try_parse_json(body) IS NOT NULL)) IS TRUE"""
     )
     content = F.when(F.col("is_good"), F.get("parts", 0))
     return (

@@ -9,6 +9,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.joins import MAX_BROADCAST_ROWS
+
 WORDS = [f"word_{index}" for index in range(8)]
 
 # About 13 bits for a key, which lets through about 3 in 1,000 keys that were never added.
@@ -25,16 +27,27 @@ def build_filter(keys: DataFrame) -> DataFrame:
     return blocks.withColumn("block_count", F.lit(block_count).cast("long"))
 
 
-def certainly_absent(keys: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The distinct `keys` that the filter `blocks` proves were never added to it."""
+def certainly_absent(
+    keys: DataFrame, blocks: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The distinct non-null `keys` that the filter `blocks` proves were never added to it.
+
+    Keys are shuffled once: with a filter small enough to broadcast, only the absent ones, and with
+    a larger one, as a set per block. That many blocks leave each a tiny share of the keys.
+    """
     (key,) = keys.columns
-    shape = blocks.select("block_count").first()
-    probes = keys.distinct().select(key, _block(key, shape.block_count if shape else 1))
+    (block_count,) = blocks.select("block_count").first() or (1,)
     has_all_bits = F.lit(True)
     for index, word in enumerate(WORDS):
         has_all_bits &= F.col(word).bitwiseAND(_bit(key, index)) != 0
-    probed = probes.join(blocks, "block_no", "left")
-    return probed.where(~F.coalesce(has_all_bits, F.lit(False))).select(key)
+    is_absent = ~F.coalesce(has_all_bits, F.lit(False))
+    probes = keys.select(key, _block(key, block_count))
+    if block_count <= max_broadcast:
+        probed = probes.join(F.broadcast(blocks), "block_no", "left")
+        return probed.where(is_absent).select(key).distinct()
+    by_block = probes.groupBy("block_no").agg(F.collect_set(key).alias("keys"))
+    probed = by_block.join(blocks, "block_no", "left").withColumn(key, F.explode("keys"))
+    return probed.where(is_absent).select(key)
 
 
 def _block(key: str, block_count: int) -> Column:

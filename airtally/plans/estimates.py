@@ -18,6 +18,9 @@ HLL_LG_REGISTERS = 14
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 2000
 
+# The tasks' word sketches are first merged into this many, and only those meet in one task.
+SKETCH_GROUPS = 256
+
 
 def reconciliation_counts(history: DataFrame, profiles: DataFrame) -> DataFrame:
     """About how many ids are known, seen, and seen but not known. No id is shuffled.
@@ -96,7 +99,13 @@ def frequent_title_words(history: DataFrame, min_share: float = 0.002) -> DataFr
     )
     candidates, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
     return (
-        words.selectExpr(f"approx_top_k(word, {candidates}, {tracked}) AS top", "count(*) AS total")
+        words.withColumn("sketch_group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("sketch_group")
+        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) sketch"), F.expr("count(*) total"))
+        # Without a key, a task that has no sketch would still try to combine, and fail.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) sketch"), F.expr("sum(total) total"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {candidates})"))
         .select("total", F.inline("top").alias("word", "occurrences"))
         .where(F.col("occurrences") >= 0.75 * min_share * F.col("total"))
         .drop("total")

@@ -2,6 +2,9 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +21,9 @@ from airtally.sources.tables import Table, VersionedTable, replace_dates
 # Up to this many capture dates of landed records are turned into a filter on the history.
 MAX_FILTERED_DAYS = 10_000
 
+_MAX_RANGES = 64
+_DAY_LENGTH = len("yyyy-MM-dd")
+
 
 class RowTotalError(RuntimeError):
     """A rewritten table does not account for the rows it was made from."""
@@ -27,16 +33,34 @@ def _capture_date() -> Column:
     return parse_capture_time(F.col("captured_at")).cast("date")
 
 
+def _day() -> Column:
+    """How `captured_at` begins, which is its date if it is well-formed."""
+    return or_blank("captured_at").substr(1, _DAY_LENGTH)
+
+
+def on_days(history: DataFrame, days: Collection[str]) -> DataFrame:
+    """The rows whose `captured_at` begins with one of `days`, which need not be real dates.
+
+    The filter also holds plain ranges, with which a Parquet scan can skip what lies outside them.
+    """
+    captured_at, ranges = F.col("captured_at"), []
+    for stretch in batched(sorted(days), len(days) // _MAX_RANGES + 1):
+        first, last = stretch[0], stretch[-1]
+        within = captured_at.between(first, last)
+        ranges.append(within | captured_at.startswith(last) if len(last) == _DAY_LENGTH else within)
+    may_fit = reduce(or_, ranges, captured_at.isNull() if "" in days else F.lit(False))
+    return history.where(may_fit & _day().isin(list(days)))
+
+
 def _compare(landed: DataFrame, history: DataFrame) -> DataFrame:
     """Whole rows as keys: `is_seen` in `landed`, `is_known` in `history`.
 
     Landing holds a few days and the history holds years, so the history of other days is kept out
     of the shuffle where possible.
     """
-    day = or_blank("captured_at").substr(1, len("yyyy-MM-dd"))
-    landed_days = landed.select(day).distinct().take(MAX_FILTERED_DAYS + 1)
+    landed_days = landed.select(_day()).distinct().take(MAX_FILTERED_DAYS + 1)
     if len(landed_days) <= MAX_FILTERED_DAYS:
-        history = history.where(day.isin([text for (text,) in landed_days]))
+        history = on_days(history, [day for (day,) in landed_days])
     return key_status(landed, history)
 
 
@@ -104,7 +128,7 @@ def promote(
     date by a run without `dates`.
     """
     if dates is not None:
-        history = history.where(_capture_date().isin(list(dates)))
+        history = on_days(history, list(map(str, dates))).where(_capture_date().isNotNull())
     typed = Location.of(typed)
     rows = fully_typed(history).select("capture_date", *OBSERVATION.names)
     unusable = rejects(history).withColumn("capture_date", _capture_date())

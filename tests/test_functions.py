@@ -50,6 +50,7 @@ def test_times_ignore_the_daylight_saving_gap_of_the_session(spark):
 
 # The damaged bodies are made up for the test.
 BODIES = {
+    '{"data":[{"id":"1"}]},{"last":true}]} junk': False,
     "{}": True,
     '{"last": "page"}': True,
     ' {"data": []}\n': True,

@@ -1,14 +1,26 @@
 """Properties of the physical plans that decide how the jobs behave on large data."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from airtally.operators.bloom import build_filter, certainly_absent
+from airtally.operators.intervals import join_within, join_within_tiled
+from airtally.operators.joins import narrow_to
+from airtally.plans import history as upkeep
+from airtally.plans.refresh import stored_lookups
 from airtally.queries import analytics, collection, estimates, history, reconciliation
+from airtally.scratch import store
+from airtally.sources.dataset import stream_history, user_lookups
+from tests.builders import bag, column, plan_text
 
 
 @pytest.fixture
-def plan_of(spark, sample, capsys):
+def plan_of(spark, sample, capsys, configure):
+    configure("spark.sql.maxMetadataStringLength", 2000)
+
     def explain(query):
         rows = query(spark, sample)
         capsys.readouterr()
@@ -49,3 +61,54 @@ def test_top_streamers_are_cut_down_before_the_shuffle(plan_of):
 
 def test_only_sketches_are_shuffled_for_estimated_counts(plan_of):
     assert "hashpartitioning" not in plan_of(estimates.approx_reconciliation_counts)
+
+
+def test_lookups_are_narrowed_before_they_are_decoded(spark, sample, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lookups = user_lookups(spark, sample)
+    ids = store(lookups.select("requested_id").distinct().limit(5))
+    above, _, below = plan_text(stored_lookups(lookups)(ids)).partition("from_json")
+    assert "Join" not in above and re.search("BroadcastHashJoin .* LeftSemi", below)
+    assert bag(narrow_to(lookups, ids, max_rows=0)) == bag(narrow_to(lookups, ids))
+
+
+def test_days_reach_the_scan_of_the_history(spark, sample, tmp_path, plan_of, monkeypatch):
+    pushed = r"PushedFilters: \[.*GreaterThanOrEqual\(captured_at"
+    assert re.search(pushed, plan_of(history.landing_history_balance))
+    plans, replace_dates = [], upkeep.replace_dates
+
+    def noting(outputs, *others):
+        plans.extend(map(plan_text, outputs.values()))
+        replace_dates(outputs, *others)
+
+    monkeypatch.setattr(upkeep, "replace_dates", noting)
+    rows = stream_history(spark, sample)
+    upkeep.promote(rows, tmp_path / "typed", tmp_path / "unusable", [date(2024, 3, 1)])
+    assert [bool(re.search(pushed, plan)) for plan in plans] == [True, True]
+
+
+@pytest.mark.parametrize("max_broadcast, shuffles", [(1000, ["id"]), (0, ["block_no"] * 2)])
+def test_screening_shuffles_each_side_once_at_most(spark, configure, max_broadcast, shuffles):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    seen = spark.range(0, 2200, 1, 2).selectExpr("id % 1100 AS id")
+    absent = certainly_absent(seen, store(build_filter(spark.range(1000))), max_broadcast)
+    assert re.findall(r"hashpartitioning\((\w+)", plan_text(absent)) == shuffles
+    found = column(absent, "id")
+    assert found[0] >= 1000 and 95 <= len(found) == len(set(found))
+
+
+def test_word_sketches_are_merged_in_two_levels(plan_of):
+    plan = plan_of(estimates.approx_frequent_title_words)
+    assert re.findall(r"partial_approx_top_k(\w*)", plan) == ["_combine", "_accumulate"]
+    assert plan.count("Exchange") == 2 and "hashpartitioning(sketch_group" in plan
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark):
+    time = "TIMESTAMP_NTZ '2024-03-01' + id * INTERVAL 1 MINUTE"
+    spans = spark.range(300).selectExpr("1 AS key", f"{time} AS since", f"{time} * 2 AS until")
+    moments = spark.range(400).selectExpr("1 AS key", f"{time} AS at")
+    spans, moments = store(spans), store(moments)
+    tiled = join_within_tiled(spans, moments, ["key"], rows_per_tile=20)
+    assert bag(tiled) == bag(join_within(spans, moments, ["key"]))
+    by_task = bag(tiled.select(F.spark_partition_id()))
+    assert max(by_task.values()) < by_task.total() / 4
