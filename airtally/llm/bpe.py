@@ -141,7 +141,8 @@ class Decoder:
 
     def __init__(self, vocabulary: Vocabulary, readable: bool = False):
         spellings, self._separator = vocabulary.spellings(readable)
-        self._spellings = pc.binary_join_element_wise(self._separator, spellings, b"").fill_null(b"")
+        separated = pc.binary_join_element_wise(self._separator, spellings, b"")
+        self._spellings = separated.fill_null(b"")
         self._unfinished, self._has_begun = b"", False
 
     def feed(self, ids: np.ndarray, final: bool = False) -> str:
@@ -157,6 +158,7 @@ class Decoder:
     def decode_all(self, lists: pa.ListArray) -> pa.Array:
         def whole(ids: np.ndarray) -> str:
             starts = range(0, len(ids), _DECODED_AT_ONCE)
-            return "".join(self.feed(ids[at:][:_DECODED_AT_ONCE], at == starts[-1]) for at in starts)
+            fed = (self.feed(ids[at:][:_DECODED_AT_ONCE], at == starts[-1]) for at in starts)
+            return "".join(fed)
 
         return pa.array(map(whole, lists.to_numpy(zero_copy_only=False)), pa.string())

@@ -15,6 +15,7 @@ import xxhash
 from airtally.llm.anchors import cut
 from airtally.llm.arrays import blocks, flat_bytes, opens_run
 from airtally.llm.collection_bwt import WorkFiles, longest_matches
+from airtally.llm.rows import ROW_KEY
 
 # The most different fragments that one batch sends to an anchor, and that one transform compares.
 MAX_SENT = 16
@@ -22,14 +23,14 @@ MAX_COMPARED = 256
 
 SCHEMA = pa.schema(
     [
-        *((name, pa.int64()) for name in ("anchor", "digest_a", "digest_b", "id_hash", "text_hash")),
+        *((name, pa.int64()) for name in ("anchor", "digest_a", "digest_b", *ROW_KEY)),
         *((name, pa.int32()) for name in ("start", "end", "anchor_at", "anchor_length")),
         *((name, pa.bool_()) for name in ("repeated", "open", "crowded")),
         ("text", pa.binary()),
     ]
 )
 
-_PLACE = ["id_hash", "text_hash", "start"]
+_PLACE = [*ROW_KEY, "start"]
 
 
 def of_texts(texts: pa.Table, length: int, anchor_length: int, with_text: bool) -> pa.Table:

@@ -42,7 +42,7 @@ SENTENCES = {
     "Denial": rf"(?:not|never|no longer) {_UNDER}\w+",
     "MitGrant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": r"this permission notice shall be included in all copies or substantial portions",
-    "IscGrant": r"permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "IscGrant": r"permission to use copy modify and (?:or )?distribute this software for any",
     "BsdGrant": r"redistribution and use in source and binary forms with or without modification",
     "BsdSource": r"redistributions of source code must retain the above copyright notice",
     "BsdBinary": r"redistributions in binary form must reproduce the above copyright notice",
@@ -78,7 +78,9 @@ RULES = (
         "permissive",
         "Reserved? BsdGrant BsdSource BsdBinary BsdAdvertising BsdEndorsement AsIs?",
     ),
-    Rule("BSD-3-Clause", "permissive", "Reserved? BsdGrant BsdSource BsdBinary BsdEndorsement AsIs?"),
+    Rule(
+        "BSD-3-Clause", "permissive", "Reserved? BsdGrant BsdSource BsdBinary BsdEndorsement AsIs?"
+    ),
     Rule("BSD-2-Clause", "permissive", "Reserved? BsdGrant BsdSource BsdBinary AsIs?"),
     Rule("MIT", "permissive", "Reserved? MitGrant MitNotice AsIs?"),
     Rule("ISC", "permissive", "Reserved? IscGrant AsIs"),
@@ -134,11 +136,14 @@ def scan_licenses(
         return F.replace(spaced, F.lit("licence"), F.lit("license"))
 
     def identifier(sentence: Column) -> Column:
-        known = [F.when(sentence.rlike(rf"\b(?:{form})\b"), name) for name, form in sentences.items()]
+        known = [
+            F.when(sentence.rlike(rf"\b(?:{form})\b"), name) for name, form in sentences.items()
+        ]
         return F.coalesce(*known, F.when(sentence.rlike(r"\blicense[ds]?\b"), UNKNOWN))
 
     lowered = docs.select("doc_id", F.lower(or_blank("text")).alias("text"))
-    legal = F.filter(F.split(F.when(is_legal(F.col("text")), F.col("text")), _SENTENCE_END), is_legal)
+    text = F.col("text")
+    legal = F.filter(F.split(F.when(is_legal(text), text), _SENTENCE_END), is_legal)
     identifiers = F.array_compact(F.transform(F.transform(legal, normalised), identifier))
     identified = lowered.select("doc_id", F.coalesce(identifiers, F.array()).alias("sentence_ids"))
     strictest = F.get(F.lit(list(CATEGORIES)), F.array_max("matched.strictness"))
@@ -157,8 +162,8 @@ def _matched_rules(identifiers: str, rules: Sequence[Rule]) -> Column:
         return "".join(f"(?:<{step.rstrip('?')}>){'?' * step.endswith('?')}" for step in steps)
 
     def apply(state: Column, rule: Column) -> Column:
-        unread = F.regexp_replace(state.unread, rule.pattern, F.lit("-"))
-        fits = F.struct(unread.alias("unread"), F.array_append(state.matched, rule).alias("matched"))
+        unread = F.regexp_replace(state.unread, rule.pattern, F.lit("-")).alias("unread")
+        fits = F.struct(unread, F.array_append(state.matched, rule).alias("matched"))
         return F.when(F.regexp_like(state.unread, rule.pattern), fits).otherwise(state)
 
     table = F.array(

@@ -85,7 +85,7 @@ class MergeTransducer:
         return token_at[starts], np.searchsorted(starts, offsets), pending
 
     def _merge(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Apply each lane's best merge until none is left: each token at its first byte, else -1."""
+        """Merge each lane's best pair until none is left. Gives tokens at their starts, else -1."""
         tokens, places = symbols.astype(np.int32), np.arange(len(symbols), dtype=np.int32)
         ranks = self._ranks(symbols, np.roll(symbols, -1))
         while len(sizes):

@@ -98,7 +98,7 @@ def pack(
         population = (
             population.repartition(shuffle_partitions(pieces), "pool", "island")
             .groupBy("pool", "island")
-            .agg(F.first("sizes").alias("sizes"), F.sort_array(F.collect_list("bins")).alias("bins"))
+            .agg(F.expr("first(sizes) AS sizes"), F.expr("sort_array(collect_list(bins)) AS bins"))
             .mapInArrow(partial(_epoch, capacity, islands, epoch, children), _PACKINGS)
         )
     places = (
@@ -118,7 +118,7 @@ def pack(
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Join up packed pieces: `sequence_id`, `tokens`, and the `doc_ids` and `offsets` of its parts."""
+    """Join up packed pieces: `sequence_id`, `tokens`, and its parts' `doc_ids` and `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens")))
     joined = F.aggregate("parts.tokens", F.lit(b""), lambda head, part: F.concat(head, part))
     return (

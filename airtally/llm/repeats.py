@@ -67,7 +67,8 @@ def find_repeats(
         .repartition(shuffle_partitions(docs), *ROW_KEY)
         .sortWithinPartitions(*ROW_KEY)
     )
-    marked = placed.join(_maximal_spans(_repeated_spans(placed, min_bytes)), ROW_KEY, "left").select(
+    spans = _maximal_spans(_repeated_spans(placed, min_bytes))
+    marked = placed.join(spans, ROW_KEY, "left").select(
         "row",
         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),

@@ -56,7 +56,6 @@ def top_k(
     if k < 1:
         raise ValueError("k must be positive")
     identity = [F.col("vec_id").cast("long").alias("vec_id"), "vector"]
-    ticket = F.xxhash64("vec_id", "vector")
     queries, query_count = store_counted(queries.select(*identity).distinct())
     candidates, candidate_count = store_counted(
         candidates.groupBy(*identity)
@@ -71,7 +70,8 @@ def top_k(
     def dealt(side: DataFrame, own: str, other: str):
         """Each row goes to its own block, once for every block of the other side."""
         return (
-            side.withColumns({"ticket": ticket, own: F.pmod(ticket, F.lit(blocks[own])).cast("int")})
+            side.withColumn("ticket", F.xxhash64("vec_id", "vector"))
+            .withColumn(own, F.pmod("ticket", F.lit(blocks[own])).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
             .repartition(shuffle_partitions(side), *blocks)
             .groupBy(*blocks)
@@ -152,11 +152,11 @@ class SortedLists:
         return best, depths
 
     def _score(
-        self, query_ids: np.ndarray, queries: np.ndarray, active: np.ndarray, new: np.ndarray, k: int
+        self, own_ids: np.ndarray, queries: np.ndarray, active: np.ndarray, new: np.ndarray, k: int
     ) -> np.ndarray:
         """Random access: the new candidates that are among each query's best `k` of them."""
         scores = _as_long(queries[active] @ self._vectors[new].T)
-        wanted = query_ids[active, None] != self._ids[new]
+        wanted = own_ids[active, None] != self._ids[new]
         if len(new) > k:
             others = np.where(wanted, scores, _LONG.min)
             wanted &= scores >= np.partition(others, -k, axis=1)[:, [-k]]
@@ -172,4 +172,5 @@ def _keep_best(found: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _as_long(scores: np.ndarray) -> np.ndarray:
-    return (scores.clip(_LONG.min, _LONG.max) if scores.dtype == object else scores).astype(np.int64)
+    in_range = scores.clip(_LONG.min, _LONG.max) if scores.dtype == object else scores
+    return in_range.astype(np.int64)

@@ -18,7 +18,8 @@ def prose(seed, words):
     choose = random.Random(seed)
     syllables = "ka lo mi ne ru sa té vo zü ña".split()
     return " ".join(
-        "".join(choose.choices(syllables, k=choose.randint(1, 4))) + choose.choice(["", "", "", "."])
+        "".join(choose.choices(syllables, k=choose.randint(1, 4)))
+        + choose.choice(["", "", "", "."])
         for _ in range(words)
     )
 

@@ -81,8 +81,9 @@ def test_the_lookahead_covers_a_chain_of_merges_from_the_right():
     merges = [(letter, letter + 1, 256 + letter) for letter in reversed(range(20))]
     transducer = MergeTransducer(merges, range(256), range(256))
     assert transducer.lookahead == 21
-    firsts = [transducer.run(np.arange(n, dtype=np.uint8), np.array([0, n]))[0][0] for n in (20, 21)]
-    assert firsts == [256, 0]
+    for size, first_token in [(20, 256), (21, 0)]:
+        ids, _, _ = transducer.run(np.arange(size, dtype=np.uint8), np.array([0, size]))
+        assert ids[0] == first_token
     assert MergeTransducer(merges[::-1], range(256), range(256)).lookahead == 2
 
 
@@ -106,7 +107,8 @@ def test_odd_rows_make_an_exact_round_trip(spark):
 def test_word_ends_can_be_decoded_as_spaces(spark):
     ids = ids_of(Tokenizer.from_file(WORDS), "Héllo,  WORLD")
     rows = table(spark, [([*ids, None, -1],), (None,)], "ids array<int>")
-    assert tuples(decode(rows, WORDS, readable=True).select("decoded")) == [("héllo , world ",), ("",)]
+    decoded = decode(rows, WORDS, readable=True).select("decoded")
+    assert tuples(decoded) == [("héllo , world ",), ("",)]
 
 
 def test_a_tokenizer_of_another_kind_is_refused(tmp_path):

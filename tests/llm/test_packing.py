@@ -27,7 +27,8 @@ def expected_pieces(docs):
 
 def sequence_lengths(packed, capacity=1024):
     filled = Counter()
-    for sequence, offset, length in sorted(tuples(packed.select(["sequence_id", "offset", "length"]))):
+    places = tuples(packed.select(["sequence_id", "offset", "length"]))
+    for sequence, offset, length in sorted(places):
         assert offset == filled[sequence]
         filled[sequence] += length
     assert max(filled.values()) <= capacity

@@ -36,14 +36,17 @@ def brute_force(docs, length):
 def found(spark, docs, length):
     rows = find_repeats(documents(spark, docs), length).collect()
     return Counter(
-        (row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), row.kept_bytes or b"") for row in rows
+        (row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), row.kept_bytes or b"")
+        for row in rows
     )
 
 
 @settings(max_examples=100, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from([0, 1, 255, 300]), max_size=12), min_size=1, max_size=5))
 def test_the_transform_equals_that_of_sorted_suffixes(tmp_path_factory, strings):
-    suffixes = sorted((one[at:], n, at) for n, one in enumerate(strings) for at in range(len(one) + 1))
+    suffixes = sorted(
+        (one[at:], n, at) for n, one in enumerate(strings) for at in range(len(one) + 1)
+    )
     alphabet = sorted({symbol for one in strings for symbol in one})
     with work_files(str(tmp_path_factory.getbasetemp())) as files:
         bwt, lcp = build([np.array(one, int) for one in strings], files)
@@ -61,7 +64,9 @@ def test_each_window_is_in_one_fragment_and_equal_ones_share_an_anchor(texts, an
         for at in range(start, end - length + 1):
             windows.append((source, at - offsets[source]))
             assert anchors.setdefault(data[at : at + length].tobytes(), anchor) == anchor
-    assert windows == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - length + 1)]
+    assert windows == [
+        (n, at) for n, text in enumerate(texts) for at in range(len(text) - length + 1)
+    ]
 
 
 def test_the_sample_equals_brute_force_with_one_shuffle_of_the_texts(spark, data_root):

@@ -41,7 +41,8 @@ def brute_force(docs):
 
 
 def test_the_sample_equals_brute_force(spark, sample):
-    assert bag(queries.near_duplicate_groups(spark, sample)) == brute_force(sample_documents(sample))
+    found = queries.near_duplicate_groups(spark, sample)
+    assert bag(found) == brute_force(sample_documents(sample))
 
 
 def test_odd_rows_equal_brute_force(spark):
@@ -57,7 +58,8 @@ def test_chains_and_crowds_are_linked_however_cells_are_cut(spark, count, distan
     choose, prints = random.Random(distance), set()
 
     def flipped(value, bits):
-        return value ^ sum(1 << 8 * byte + choose.randrange(8) for byte in choose.sample(range(8), bits))
+        places = (8 * byte + choose.randrange(8) for byte in choose.sample(range(8), bits))
+        return value ^ sum(1 << place for place in places)
 
     walker = centre = choose.getrandbits(64)
     for _ in range(300):
@@ -70,7 +72,8 @@ def test_chains_and_crowds_are_linked_however_cells_are_cut(spark, count, distan
 
 
 def test_one_row_of_each_component_stays(spark):
-    docs = documents(spark, [(2, "A b"), (1, "a  B"), (1, "a  B"), (None, "c"), (4, None), (3, " ")])
+    rows = [(2, "A b"), (1, "a  B"), (1, "a  B"), (None, "c"), (4, None), (3, " ")]
+    docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert bag(kept.select("doc_id", "text")) == {(1, "a  B"): 1, (None, "c"): 1, (3, " "): 1}

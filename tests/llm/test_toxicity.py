@@ -107,6 +107,6 @@ def test_held_out_documents_are_told_apart_without_their_labels(spark, sample, t
     assert bag(queries.toxicity_scores(spark, str(tmp_path))) == scores
 
     truth = dict(tuples(run_sql(sample, "SELECT doc_id, toxic FROM labels")))
-    pairs = [(truth[doc_id], guess) for doc_id, held, _, guess in scores if held and doc_id in truth]
+    pairs = [(truth.get(doc_id), guess) for doc_id, held_out, _, guess in scores if held_out]
     caught, missed, wronged = map(pairs.count, [(1, 1), (1, 0), (0, 1)])
     assert caught >= 4 * missed and caught >= 9 * wronged and caught

@@ -71,7 +71,8 @@ def test_the_models_equal_brute_force_and_judge_unlisted_hosts(spark, monkeypatc
     found = filter_urls(pages(spark, urls), [Rule(ALLOW, "aa", "/"), Rule(BLOCK, "bb", "/")], 3)
 
     def trains(url):
-        return int.from_bytes(xxhash.xxh64_digest(url.encode(), 42), signed=True) % CALIBRATION_FOLDS
+        digest = xxhash.xxh64_digest(url.encode(), 42)
+        return int.from_bytes(digest, signed=True) % CALIBRATION_FOLDS
 
     allowed, blocked = (mean_log_likelihood(filter(trains, listed[v]), 3) for v in (ALLOW, BLOCK))
     assert len(judged := found.collect()) == len(urls)
@@ -81,7 +82,7 @@ def test_the_models_equal_brute_force_and_judge_unlisted_hosts(spark, monkeypatc
 
 
 def test_odd_rows_are_allowed_when_nothing_is_known_to_be_blocked(spark):
-    odd = [(None, None), (1, ""), (1, ""), (2, "http://a.org/" + "x" * 50_000), (3, "http://a.com/")]
+    odd = [(None, None), (1, ""), (1, ""), (2, "http://a.org/" + "x" * 50_000), (3, "ftp://a.com/")]
     found = filter_urls(table(spark, odd, "page_id long, url string"), queries.URL_RULES)
     assert bag(found.select("verdict", "block_probability")) == {(ALLOW, 0.5): len(odd)}
 
