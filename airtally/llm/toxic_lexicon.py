@@ -62,8 +62,8 @@ MAX_TERMS = 1_000
 # A term must earn `_MIN_GAIN` from the texts that insist on it. A toxic one pays for its first term
 # and half for its second, and a clean one costs. What chance alone can earn grows with the root of
 # the number of toxic texts, and so does the bar.
-_MIN_GAIN = 1.5
-_CHANCE_GAIN = 0.2
+_MIN_GAIN = 1
+_CHANCE_GAIN = 0.15
 _PAYMENTS = (1.0, 0.5, 0.0)
 _CLEAN_COST = 2
 
@@ -85,7 +85,7 @@ def learn_insults(
     """The words and stems that `toxic` texts insist on, which is to use them beyond chance.
 
     A term's weight is the smoothed share of toxic texts among those that use it in passing and
-    show no other sign.
+    show no other sign. A term that clean texts use as often as toxic ones is left out.
 
     Learns from at most `max_examples` labelled ids, chosen by hash. Labels with a null id or value
     are skipped, an id with both labels is toxic, and copies of a text count once. Without toxic
@@ -124,17 +124,21 @@ def learn_insults(
     signs = learned | common
     caught = {(one,) for row in shortlist if row.term in signs for one in row.examples}
     caught = from_rows(docs.sparkSession, caught, examples.select("example").schema)
-    others = examples.join(F.broadcast(caught), "example", "anti")
-    in_passing = (
-        _uses(others, lambda term, insists: term in learned)
+    is_unexplained = F.isnull("is_caught")
+    weights = (
+        _uses(examples, lambda term, insists: term in learned)
+        .join(F.broadcast(caught.withColumn("is_caught", F.lit(True))), "example", "left")
         .groupBy("term")
-        .agg((F.count_if(is_toxic) + 1) / (F.count("*") + _DOUBT))
+        .agg(
+            (F.count_if(is_unexplained & is_toxic) + 1) / (F.count_if(is_unexplained) + _DOUBT),
+            F.expr("sum(IF(is_toxic, uses, -uses))").alias("lead"),
+        )
     )
-    return dict.fromkeys(sorted(learned), 1 / _DOUBT) | dict(in_passing.collect())
+    return dict(sorted(weights.where("lead > 0").drop("lead").collect()))
 
 
 def _uses(examples: DataFrame, is_wanted: Callable[[str, bool], bool]) -> DataFrame:
-    """How often each `example` `uses` each `term` that is wanted, given whether it insists on it."""
+    """How often each `example` `uses` each wanted `term`, given whether it insists on it."""
 
     @F.arrow_udf("map<string, int>")
     def counted(texts: pa.Array) -> pa.Array:
