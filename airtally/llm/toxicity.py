@@ -96,9 +96,13 @@ class Scorer:
     def _attacks(self, clause: str) -> Iterator[tuple[float, float]]:
         """For each attack, the weight of the best path that picks it, and that of its word.
 
-        An attack may also be read as a filler, which lets a path pick another one.
+        An attack may also be read as a filler, which lets a path pick another one. One
+        ordinary word closes every context, so it stands for a whole run of them.
         """
-        words = list(self._classified(clause))
+        words = []
+        for word in self._classified(clause):
+            if word[0] != WORD or words[-1:] != [word]:
+                words.append(word)
         lattice = [(name, FILLER) if name in ATTACKS else (name,) for name, _ in words]
         for (name, weight), paths in zip(words, self._grammar.best_weights(lattice)):
             if name in ATTACKS:
