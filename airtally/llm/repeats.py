@@ -140,7 +140,9 @@ def _cut_documents(batches: Batches, length: int, anchor_length: int) -> Iterato
     for batch in batches:
         docs = pa.table(batch.select([*ROW_KEY, "text"])).drop_null()
         for block in blocks(pc.binary_length(docs["text"]).to_numpy(), _BYTES_AT_ONCE):
-            yield of_texts(docs[block], length, anchor_length, with_text=False)
+            rows = of_texts(docs[block], length, anchor_length, with_text=False)
+            yield settled(rows)
+            yield rows.filter(rows["open"])
 
 
 def _screen(batches: Batches) -> Iterator[pa.Table]:

@@ -110,6 +110,12 @@ def test_a_passage_in_most_documents_is_spread_and_still_exact(spark, configure)
     assert found(spark, docs, 400) == Counter(brute_force(docs, 400))
 
 
+def test_a_row_that_is_repeated_many_times_loses_all_its_text(spark):
+    text = prose(1, 600)
+    size = len(text.encode())
+    assert found(spark, [(None, text)] * 3000, 400) == {(None, size, ((0, size),), b""): 3000}
+
+
 def test_removal_keeps_whole_characters_and_all_columns(spark):
     # The characters around the passage differ, but share their bytes next to it.
     rows = [(1, "aä-passage-éb"), (2, "cŤ-passage-èd"), (3, "-passage-"), (4, None), (5, "")]
