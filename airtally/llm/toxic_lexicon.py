@@ -67,8 +67,10 @@ _CHANCE_GAIN = 0.15
 _PAYMENTS = (1.0, 0.5, 0.0)
 _CLEAN_COST = 2
 
-# Before any is seen, one in this many texts that use a term in passing is taken to be toxic.
-_DOUBT = 20
+# Few texts use a term only in passing, so some are imagined: this share of the toxic texts that
+# have it at all, and this many clean ones.
+_IMAGINED_TOXIC = 0.05
+_IMAGINED_CLEAN = 2
 
 
 def terms_of(word: str) -> list[str]:
@@ -124,15 +126,14 @@ def learn_insults(
     signs = learned | common
     caught = {(one,) for row in shortlist if row.term in signs for one in row.examples}
     caught = from_rows(docs.sparkSession, caught, examples.select("example").schema)
-    is_unexplained = F.isnull("is_caught")
+    in_passing = F.isnull("is_caught")
+    toxic = F.count_if(in_passing & is_toxic) + _IMAGINED_TOXIC * F.count_if(is_toxic)
+    clean = F.count_if(in_passing & ~is_toxic) + _IMAGINED_CLEAN
     weights = (
         _uses(examples, lambda term, insists: term in learned)
         .join(F.broadcast(caught.withColumn("is_caught", F.lit(True))), "example", "left")
         .groupBy("term")
-        .agg(
-            (F.count_if(is_unexplained & is_toxic) + 1) / (F.count_if(is_unexplained) + _DOUBT),
-            F.expr("sum(IF(is_toxic, uses, -uses))").alias("lead"),
-        )
+        .agg(toxic / (toxic + clean), F.expr("sum(IF(is_toxic, uses, -uses)) AS lead"))
     )
     return dict(sorted(weights.where("lead > 0").drop("lead").collect()))
 
