@@ -86,6 +86,11 @@ def read_published(spark: SparkSession, landing: Place) -> DataFrame:
     return records.select(run_id.alias("run_id"), *OBSERVATION.names)
 
 
+def read_runs(spark: SparkSession, snapshots: Place) -> DataFrame:
+    """How each run stood when the collector last looked at it."""
+    return _ledger(spark, Batches(snapshots)).read().drop("responses")
+
+
 def write_resume_list(pages: DataFrame, resume_list: Place) -> DataFrame:
     """Store and return the unfinished runs, what each has fetched, and the cursor to go on from.
 
@@ -111,44 +116,46 @@ def _snapshots_in(folder: Location) -> dict[str, str]:
 def _save_snapshots(pages: DataFrame, batches: Batches, pages_per_part: int) -> None:
     """Write the complete runs that have no snapshot as one batch, and note the runs looked at."""
     ledger = _ledger(pages.sparkSession, batches)
+    _enter_missed_snapshots(ledger, batches)
     changed = broadcast_if_small(
         pages.groupBy("run_id")
         .agg(F.sum(F.hash("fetch_id")).alias("current"))
         .join(ledger.read(), "run_id", "left")
-        .where("is_saved IS NULL OR NOT is_saved AND responses != current")
+        .where("run_state IS NULL OR run_state != 'complete' AND responses != current")
         .selectExpr("run_id", "current AS responses")
     )
     if changed.isEmpty():
         return
     pages = pages.join(changed, "run_id", "semi")
-    chain = checkpoint(feed.chain_pages(feed.read_links(pages)))
-    ended = broadcast_if_small(chain.where("next_cursor IS NULL").select("run_id"))
+    links = feed.read_links(pages)
+    chain = checkpoint(feed.chain_pages(links))
+    runs = broadcast_if_small(feed.run_states(links, chain).join(changed, "run_id"))
+    ended = runs.where("run_state = 'complete'")
     complete = chain.join(ended, "run_id", "semi").select("run_id", "fetch_id", "page_no")
     lines = _snapshot_lines(pages.join(complete, ["run_id", "fetch_id"]), pages_per_part)
     with batches.new_batch() as folder:
         write_lines(lines, folder)
-    outcomes = changed.join(ended.withColumn("is_saved", F.lit(True)), "run_id", "left")
-    ledger.upsert(outcomes.fillna(False), ledger.next_number())
+    ledger.upsert(runs, ledger.next_number())
 
 
 def _ledger(spark: SparkSession, batches: Batches) -> KeyedTable:
-    """Per run, whether it `is_saved`, and a checksum of the `responses` that it was judged on.
-
-    Snapshots that the ledger may have missed, through a stop or by being older, are added first.
-    """
-    ledger = KeyedTable(
+    """Each run's state, with a checksum of its `responses`. A complete run has its snapshot."""
+    return KeyedTable(
         spark,
         batches.location / "_ledger" / "runs",
-        "run_id string, is_saved boolean, responses bigint",
+        """run_id string, run_state string, requests bigint, failures bigint, page_count bigint,
+           item_count bigint, resume_cursor string, responses bigint""",
         keys=["run_id"],
-        precedence=["is_saved"],
     )
+
+
+def _enter_missed_snapshots(ledger: KeyedTable, batches: Batches) -> None:
+    """Add, without counts, the runs that were saved before the ledger or just before a stop."""
     number = ledger.next_number()
     unsure = _unfinished(batches) if number else map(batches.folder, batches.numbers())
-    if runs := [(run,) for folder in unsure for run in _snapshots_in(folder)]:
-        saved = from_rows(spark, runs, text_struct(["run_id"]))
-        ledger.upsert(saved.selectExpr("*", "true AS is_saved", "0L AS responses"), number)
-    return ledger
+    if runs := [(run, "complete") for folder in unsure for run in _snapshots_in(folder)]:
+        saved = from_rows(ledger.spark, runs, text_struct(["run_id", "run_state"]))
+        ledger.upsert(saved.join(ledger.read(), saved.columns, "left"), number)
 
 
 def _snapshot_lines(pages: DataFrame, pages_per_part: int) -> DataFrame:

@@ -29,10 +29,7 @@ def collect_live_feed(spark: SparkSession, folder: str) -> DataFrame:
     pages = Table(spark, work / "pages", FEED_PAGE)
     scan_feed(recorded.select("run_started_at"), replay.recorded_feed(recorded), pages)
     collector.collect(pages.read(), work / "snapshots", work / "history", work / "landing")
-    runs = feed.run_states(feed.read_links(pages.read()))
-    return runs.select(
-        "run_id", "run_state", "requests", "failures", "page_count", "item_count", "resume_cursor"
-    )
+    return collector.read_runs(spark, work / "snapshots")
 
 
 def resume_collection(spark: SparkSession, folder: str) -> DataFrame:
