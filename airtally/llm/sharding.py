@@ -23,7 +23,11 @@ VIRTUAL_NODES = 256
 # Rows arrive in waves that each go round the whole ring, so shards fill up only near the end.
 WAVES = 8
 
-# Bounds the counts that are collected and the plan that is broadcast, `WAVES` rows per node.
+# A wave's rows on one arc are numbered by one task. Far more than is usual, and more than this,
+# as a hot key gives, arrive in several smaller waves instead.
+ROWS_PER_TASK = 100_000
+
+# Bounds the counts that are collected and the plan that is broadcast: about `WAVES` per node.
 MAX_RING_NODES = 1 << 17
 
 
@@ -47,7 +51,8 @@ class Ring:
         def next_node(position: pa.Array) -> pa.Array:
             return pa.array(np.searchsorted(points, position.to_numpy()) % len(points))
 
-        return next_node(F.xxhash64(key))
+        # Known not to be null, so that a join adds no filter that would call Python again.
+        return F.coalesce(next_node(F.xxhash64(key)), F.lit(0))
 
     def fill(self, arrivals: Iterable[tuple], capacities: list[int]) -> Iterator[tuple]:
         """Pour each `(wave, arc, count)` clockwise, giving a row per shard that takes some."""
@@ -82,8 +87,8 @@ def assign_shards(
         F.struct("*").alias("row"),
         ring.arc_of(key).alias("arc"),
         F.xxhash64(F.to_json(F.struct("*"))).alias("ticket"),
-    ).withColumn("wave", F.pmod("ticket", F.lit(WAVES)))
-    arrivals = sorted(arriving.groupBy("wave", "arc").count().collect())
+    )
+    arriving, arrivals = _in_waves(arriving, len(ring.owners))
     capacities = _capacities(sum(count for *_, count in arrivals), shards, slack)
     schema = StructType.fromDDL(
         "wave long, arc long, since long, until long, shard int, first_slot long, home_shard int"
@@ -105,6 +110,21 @@ def assign_shards(
     )
 
 
+def _in_waves(arriving: DataFrame, nodes: int) -> tuple[DataFrame, list[tuple]]:
+    """Give rows a `wave` by their `ticket`, and list how many each wave brings to each `arc`."""
+
+    def counted(rows: DataFrame) -> tuple[DataFrame, list[tuple]]:
+        return rows, sorted(rows.groupBy("wave", "arc").count().collect())
+
+    arriving, counts = counted(arriving.withColumn("wave", F.expr(f"pmod(ticket, {WAVES}) << 32")))
+    most = max(ROWS_PER_TASK, 4 * sum(count for *_, count in counts) // (WAVES * nodes))
+    if not (hot := [(wave, arc, -(-count // most)) for wave, arc, count in counts if count > most]):
+        return arriving, counts
+    parts = from_rows(arriving.sparkSession, hot, StructType.fromDDL("wave long, arc long, n long"))
+    split = arriving.join(F.broadcast(parts), ["wave", "arc"], "left")
+    return counted(split.withColumn("wave", F.expr("wave + pmod(ticket >> 32, coalesce(n, 1))")))
+
+
 def _capacities(rows: int, shards: int, slack: float) -> list[int]:
     if slack:
         return [math.ceil(rows * (1 + slack) / shards)] * shards

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from airtally.llm import queries
+from airtally.llm import queries, sharding
 from airtally.llm.sharding import Ring, assign_shards, write_shards
 from tests.builders import bag, tuples
 from tests.llm.corpora import ODD_DOCS, documents, sample_documents
@@ -55,6 +55,20 @@ def test_odd_rows_and_a_hot_key_are_balanced(spark):
     assert bag(placed.select(["doc_id", "text", "row"])) == Counter((*r, "extra") for r in rows)
 
 
+def test_a_hot_key_arrives_in_many_small_waves(spark, monkeypatch):
+    seen, fill = [], Ring.fill
+
+    def noting(ring, arrivals, capacities):
+        seen.extend(count for *_, count in arrivals)
+        return fill(ring, arrivals, capacities)
+
+    monkeypatch.setattr(Ring, "fill", noting)
+    monkeypatch.setattr(sharding, "ROWS_PER_TASK", 10)
+    rows = spark.range(3000).selectExpr("id", "IF(id < 2000, NULL, id) AS key")
+    assert loads(assign_shards(rows, "key", 3).toArrow()) == dict.fromkeys(range(3), 1000)
+    assert max(seen) < 30
+
+
 def test_no_rows_fill_no_shards(spark):
     assert tuples(assign_shards(documents(spark, []), "doc_id", 3)) == []
 
