@@ -96,13 +96,20 @@ def settled(rows: pa.Table) -> pa.Table:
 
 
 def compare(rows: pa.Table, length: int, files: WorkFiles) -> pa.Table:
-    """The spans of repeated windows among fragments that stand in the order of their anchors."""
-    edges = np.append(np.flatnonzero(opens_run(_column(rows, "anchor"))), len(rows))
-    found = [
-        _compare_together(rows[edges[block.start] : edges[block.stop]], length, files)
-        for block in blocks(np.diff(edges), MAX_COMPARED)
-    ]
-    return pa.concat_tables([_blank(0), *found])
+    """The spans of repeated windows among fragments that stand in the order of their anchors.
+
+    An anchor that recurs within one of its fragments cannot be abbreviated. Those are collected
+    apart, since a transform takes as many passes as its longest string has symbols.
+    """
+    group, places = np.cumsum(opens_run(_column(rows, "anchor"))), _column(rows, "anchor_at")
+    recurs = np.bincount(group, places < 0)[group] > 0
+    rows, found = _replace(rows, anchor_at=np.where(recurs, -1, places)), [_blank(0)]
+    for alike in (rows.filter(recurs), rows.filter(~recurs)):
+        edges = np.append(np.flatnonzero(opens_run(_column(alike, "anchor"))), len(alike))
+        for block in blocks(np.diff(edges), MAX_COMPARED):
+            collection = alike[edges[block.start] : edges[block.stop]]
+            found.append(_compare_together(collection, length, files))
+    return pa.concat_tables(found)
 
 
 def _compare_together(rows: pa.Table, length: int, files: WorkFiles) -> pa.Table:
@@ -120,11 +127,9 @@ def _abbreviated(rows: pa.Table) -> list[np.ndarray]:
     """The fragments' bytes, with each anchor written as a name of two symbols that no byte is.
 
     Every window holds its whole anchor, so this keeps equal windows equal and others apart, while
-    the transform gets less than half the columns. An anchor that recurs in a fragment is spelled.
+    the transform gets less than half the columns.
     """
     places = _column(rows, "anchor_at")
-    group = np.cumsum(opens_run(_column(rows, "anchor")))
-    places = np.where(np.bincount(group, places < 0)[group] > 0, -1, places)
     names, strings = {}, []
     ends = places + _column(rows, "anchor_length")
     for text, place, end in zip(rows["text"].to_pylist(), places.tolist(), ends.tolist()):
