@@ -31,7 +31,6 @@ from airtally.llm.rows import (
 )
 from airtally.operators.components import component_roots
 from airtally.operators.joins import broadcast_if_small
-from airtally.operators.sliced import with_group_total
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -64,12 +63,17 @@ def near_duplicates(
     rooted = attach(prints, roots, "fingerprint").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
-    grouped = with_group_total(rooted, "root", F.min, seniority(), "keeper", spread_by="doc_id")
-    return grouped.select(
+    keepers = (
+        rooted.groupBy("root")
+        .agg(F.min(seniority()).alias("keeper"), F.count("*").alias("members"))
+        .where("members > 1")
+    )
+    keeper = F.coalesce("keeper", seniority())
+    return attach(rooted, keepers, "root").select(
         "doc_id",
         "fingerprint",
-        F.col("keeper.doc_id").alias("component_id"),
-        (seniority() == F.col("keeper")).alias("kept"),
+        keeper["doc_id"].alias("component_id"),
+        (seniority() == keeper).alias("kept"),
         "text_hash",
     )
 
