@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.times import period_number
-from airtally.operators.joins import broadcast_if_small
+from airtally.operators.joins import broadcast_if_small, shuffle_partitions
 
 # The rows of a side are cut into tiles of about this many, each within one period of time.
 ROWS_PER_TILE = 1000
@@ -31,8 +31,7 @@ def join_within_tiled(
         .where("span.earliest <= moment.latest AND moment.earliest <= span.latest")
         .select(meeting)
     )
-    # The sides are small next to the comparisons, so adaptive execution would merge their tasks.
-    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spans)
     spans = spans.join(meetings, [*keys, "span_tile"]).repartition(tasks, *meeting)
     moments = moments.join(meetings, [*keys, "moment_tile"]).repartition(tasks, *meeting)
     return join_within(spans, moments, meeting).drop("span_tile", "moment_tile")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.tab_format import RECORD_END, format_record
-from airtally.operators.joins import broadcast_if_small
+from airtally.operators.joins import broadcast_if_small, shuffle_partitions
 from airtally.plans import feed
 from airtally.schemas import OBSERVATION, SNAPSHOT_HEADER, text_struct
 from airtally.scratch import checkpoint
@@ -161,7 +161,9 @@ def _enter_missed_snapshots(ledger: KeyedTable, batches: Batches) -> None:
 def _snapshot_lines(pages: DataFrame, pages_per_part: int) -> DataFrame:
     """Each `line` of each `file_path`, the outbox's copies included, in the feed's order."""
     part = ["run_id", "part"]
-    parts = pages.withColumn("part", F.ceil(F.col("page_no") / pages_per_part)).repartition(*part)
+    parts = pages.withColumn("part", F.ceil(F.col("page_no") / pages_per_part))
+    # The cost is in the number of files, so tasks must not be merged for having few bytes.
+    parts = parts.repartition(shuffle_partitions(pages), *part)
     # A page without items stays, so that a part without any still gets its header.
     items = feed.flatten(parts, [*part, "page_no"], outer=True)
     opens = F.expr(f"(page_no - 1) % {pages_per_part} = 0 AND coalesce(item_no, 0) = 0")
