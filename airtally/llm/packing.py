@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 from airtally.llm.arrays import cut_bytes, cut_list, offsets_of, ranges
 from airtally.llm.bpe import encoded_blocks
 from airtally.llm.genetic_packing import Island
-from airtally.llm.rows import shuffle_partitions, store_counted, text_bytes
+from airtally.llm.rows import store_counted, text_bytes
 from airtally.llm.vocabulary import Vocabulary
+from airtally.operators.joins import shuffle_partitions
 from airtally.scratch import store
 
 CAPACITY = 1024

@@ -35,7 +35,8 @@ from airtally.llm.fragments import (
     whole_anchors,
     with_texts,
 )
-from airtally.llm.rows import ROW_KEY, id_hash, shuffle_partitions, text_hash
+from airtally.llm.rows import ROW_KEY, id_hash, text_hash
+from airtally.operators.joins import shuffle_partitions
 from airtally.scratch import new_folder
 from airtally.sources.file_systems import MountedFiles
 

@@ -34,11 +34,6 @@ def seniority() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """For shuffles ahead of heavy work, which adaptive execution would merge for being small."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`store`, and the number of rows written."""
     written = Observation()

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import ranges
-from airtally.llm.rows import shuffle_partitions, store_counted
+from airtally.llm.rows import store_counted
+from airtally.operators.joins import shuffle_partitions
 
 QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 8192

@@ -20,17 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import blocks, opens_run, ranges
-from airtally.llm.rows import (
-    attach,
-    keep_rows,
-    seniority,
-    shuffle_partitions,
-    store_counted,
-    text_bytes,
-    text_hash,
-)
+from airtally.llm.rows import attach, keep_rows, seniority, store_counted, text_bytes, text_hash
 from airtally.operators.components import component_roots
-from airtally.operators.joins import broadcast_if_small
+from airtally.operators.joins import broadcast_if_small, shuffle_partitions
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.text import ascii_lower, or_blank
-from airtally.llm.rows import attach, shuffle_partitions
+from airtally.llm.rows import attach
+from airtally.operators.joins import shuffle_partitions
 from airtally.scratch import store
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
