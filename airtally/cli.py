@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally import schemas
 from airtally.functions.times import time_literal, utc_now
-from airtally.plans import collector, history, landing_checks, loader
+from airtally.plans import adoption, collector, erasure, history, landing_checks, loader
 from airtally.plans.feed_scan import resume_runs, scan_feed
 from airtally.plans.ingest import ingest
+from airtally.plans.plain_staging import measure_damage
 from airtally.plans.reconcile import reconcile_files
 from airtally.plans.refresh import LookupSource, live_lookups, refresh, stored_lookups
 from airtally.queries.catalog import all_queries
@@ -51,6 +52,12 @@ _OPTIONS = {
     "--users": dict(required=True, help="TSV folder of profiles"),
     "--history-header": dict(action="store_true", help="the history's files begin with a header"),
     "--no-users-header": dict(action="store_true", help="the user table's files have no header"),
+    "--old-history": dict(required=True, help="the single history file to take over"),
+    "--old-users": dict(required=True, help="the single user file to take over"),
+    "--old-staging": dict(required=True, help="folder of snapshots that served as a text table"),
+    "--old-history-header": dict(action="store_true", help="--old-history begins with a header"),
+    "--old-users-header": dict(action="store_true", help="--old-users begins with a header"),
+    "--ledger": dict(required=True, help="folder of the ledger of erased accounts"),
     "--table": dict(required=True, help="catalog name of the staging table, as database.table"),
     "--location": dict(required=True, help="folder of the staging table"),
     "--strict": dict(action="store_true", help="fail on malformed records instead of quarantining"),
@@ -235,6 +242,30 @@ def _promote(spark: SparkSession, args: Arguments) -> None:
     print(f"{typed.count()} typed rows")
 
 
+def _adopt(spark: SparkSession, args: Arguments) -> None:
+    """Take over a single history file, a single user file and a text staging folder."""
+    places = args.old_history, args.old_users, args.old_staging
+    report = adoption.adopt(
+        adoption.FlatInstallation(*places, args.old_history_header, args.old_users_header),
+        TsvTable(spark, args.history, schemas.OBSERVATION, header=None),
+        TsvTable(spark, args.users, schemas.PROFILE, header=_users_header(args)),
+        loader.Staging(spark, args.table, args.location),
+    )
+    print(report)
+
+
+def _damage(spark: SparkSession, args: Arguments) -> None:
+    """Show how far a text table that ignores quotes and headers distorts each snapshot."""
+    _deliver(measure_damage(spark, args.old_staging), args)
+
+
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Remove closed accounts from the history and the user table, and keep a ledger."""
+    lookups = Table(spark, args.lookups, schemas.USER_LOOKUP).read()
+    print(erasure.erase(_history(spark, args), _users(spark, args), lookups, args.ledger))
+    _deliver(erasure.read_ledger(spark, args.ledger), args)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job until it has caught up, or for good."""
     make_job, layouts = _STREAMS[args.job]
@@ -268,6 +299,13 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "repair": (_repair, f"{_HISTORY_OPTIONS} --landing"),
     "compact": (_compact, f"{_HISTORY_OPTIONS} --target"),
     "promote": (_promote, f"{_HISTORY_OPTIONS} --target --quarantine --dates"),
+    "adopt": (
+        _adopt,
+        "--old-history --old-history-header --old-users --old-users-header --old-staging"
+        f" --history {_USERS_OPTIONS} --table --location",
+    ),
+    "damage": (_damage, "--old-staging --output"),
+    "erase": (_erase, f"{_HISTORY_OPTIONS} {_USERS_OPTIONS} --lookups --ledger --output"),
     "stream": (_stream, "job --inputs --target --every --output"),
     "query": (_query, "name folder --output"),
 }

@@ -43,11 +43,21 @@ def narrow_to(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_RO
 
     Few keys are broadcast, and many are joined with the hot ones salted.
     """
+    return _filter_by(rows, keys, max_rows, listed=True)
+
+
+def leave_out(rows: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The rows that `narrow_to` drops, those with a null key included."""
+    return _filter_by(rows, keys, max_rows, listed=False)
+
+
+def _filter_by(rows: DataFrame, keys: DataFrame, max_rows: int, listed: bool) -> DataFrame:
     (key,) = keys.columns
-    keys, count = _counted(keys.withColumn("_is_wanted", F.lit(True)))
+    keys, count = _counted(keys.withColumn("_is_listed", F.lit(True)))
     if count <= max_rows:
-        return rows.join(F.broadcast(keys), key, "semi").select(rows.columns)
-    return join_dimension(rows, keys, key).where("_is_wanted").select(rows.columns)
+        return rows.join(F.broadcast(keys), key, "semi" if listed else "anti").select(rows.columns)
+    marked = join_dimension(rows, keys, key)
+    return marked.where(F.isnotnull("_is_listed") == listed).select(rows.columns)
 
 
 def hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:

@@ -16,7 +16,7 @@ from airtally.plans.observations import fully_typed, rejects
 from airtally.schemas import OBSERVATION
 from airtally.sources.files import Location, Place
 from airtally.sources.landing import snapshot_files
-from airtally.sources.tables import Table, VersionedTable, replace_dates
+from airtally.sources.tables import RowTotalError, Table, VersionedTable, replace_dates
 
 # Up to this many capture dates of landed records are turned into a filter on the history.
 MAX_FILTERED_DAYS = 10_000
@@ -25,10 +25,6 @@ _MAX_RANGES = 64
 _DAY_LENGTH = len("yyyy-MM-dd")
 
 
-class RowTotalError(RuntimeError):
-    """A rewritten table does not account for the rows it was made from."""
-
-
 def _capture_date() -> Column:
     return parse_capture_time(F.col("captured_at")).cast("date")
 

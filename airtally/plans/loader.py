@@ -14,13 +14,13 @@ from datetime import date
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.schemas import OBSERVATION, text_struct
 from airtally.sources.files import Location, Place
 from airtally.sources.frames import from_rows
-from airtally.sources.landing import put_back, snapshot_files, take_files, waiting_names
+from airtally.sources.landing import entry_name, put_back, snapshot_files, take_files, waiting_names
 from airtally.sources.tables import Batches, Table
 from airtally.sources.tsv import percent_decoded
 
@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 20
 REJECT = "file_name string, record_no bigint, field_count int, record string"
 
+# The label of the batch that a table took over from an earlier installation.
+ADOPTED = "adopted"
+
 _STAGED = "_STAGED"
 _READ_FAILURE = re.compile(r"\[FAILED_READ_FILE\S*\] .*? file \S*/batch=\d+/([^/\s]*\.tsv)[/.]")
 
@@ -81,9 +84,9 @@ class Staging:
         self.database_location = database_location
         # The files also hold each row's source, which the catalog table does not show.
         self.loads = Table(spark, location, text_struct([*OBSERVATION.names, "file_name"]))
-        self.archive = Batches(location.parent / f"{location.name}_archive")
-        self.quarantine = Table(spark, location.parent / f"{location.name}_quarantine", REJECT)
-        self.unreadable = Batches(location.parent / f"{location.name}_unreadable")
+        self.archive = Batches(location.sibling("_archive"))
+        self.quarantine = Table(spark, location.sibling("_quarantine"), REJECT)
+        self.unreadable = Batches(location.sibling("_unreadable"))
 
     def ensure(self) -> None:
         """Create the database and the table unless they exist."""
@@ -159,7 +162,7 @@ class Staging:
             tally,
             F.expr("count_if(malformed IS NULL) AS rows"),
             F.expr("count(malformed) AS rejected"),
-            F.collect_set(F.when(F.isnotnull("malformed"), _entry_name())).alias("flawed_files"),
+            F.collect_set(F.when(F.isnotnull("malformed"), entry_name())).alias("flawed_files"),
         )
         with self.loads.new_batch(number) as batch:
             rows = records.where("malformed IS NULL").withColumns(as_landed)
@@ -195,18 +198,13 @@ class Staging:
             .unionByName(loaded, allowMissingColumns=True)
             .unionByName(rejected, allowMissingColumns=True)
         )
-        return entries.groupBy(_entry_name()).agg(
+        return entries.groupBy(entry_name()).agg(
             F.count("streamer_user_id").alias("loaded_rows"),
             F.count("record_no").alias("rejected_rows"),
             F.count_distinct("streamer_user_id").alias("streamers"),
         )
 
 
-def _entry_name() -> Column:
-    """The landed file, or the folder of parts, that `file_name` belongs to."""
-    return F.substring_index("file_name", "/", 1).alias("file_name")
-
-
 def load_waiting_files(landing: Place, staging: Staging, strict: bool = False) -> LoadCounts:
     """Finish any interrupted load, then stage the `.tsv` files in `landing`. Others are left alone.
 
@@ -254,6 +252,8 @@ class DailyLedger:
         before = {"loads": 0, "staged_rows": 0}
         if entries:
             before = json.loads((self.location / entries[-1].name).read_bytes())
+        elif (adopted := self.staging.loads.with_label(ADOPTED)).has(0):
+            before["staged_rows"] = adopted.read_batch(0).count()
         loads = self.staging.next_load()
         added = sum(map(self.staging.counts_of, range(before["loads"], loads)), LoadCounts())
         entry = {

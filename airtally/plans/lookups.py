@@ -49,6 +49,18 @@ def found_profiles(lookups: DataFrame) -> DataFrame:
     return answers.where("is_hit").select(F.col("requested_id").alias("user_id"), *RECORD_FIELDS)
 
 
+def closed_accounts(lookups: DataFrame) -> DataFrame:
+    """Each `user_id` other than '' whose answer is a miss, `confirmed_at` that answer's time."""
+    good = decode_lookups(lookups.where("requested_id != ''")).where("is_good")
+    answers = greatest_per_key(
+        good.select("requested_id", "fetched_at", "lookup_id", "is_hit"),
+        ["requested_id"],
+        ["fetched_at", "lookup_id"],
+    )
+    misses = answers.where("NOT is_hit")
+    return misses.selectExpr("requested_id AS user_id", "fetched_at AS confirmed_at")
+
+
 def look_up_all(ids: DataFrame, lookups: DataFrame) -> DataFrame:
     """The profile of each of the distinct `ids`. One that is not found stays, with nulls."""
     joined = ids.toDF("user_id").join(found_profiles(lookups), "user_id", "left")

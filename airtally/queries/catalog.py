@@ -13,10 +13,21 @@ from airtally.queries import (
     reconciliation,
     staging,
     streams,
+    upkeep,
     users,
 )
 
-_MODULES = (collection, staging, reconciliation, users, history, analytics, streams, estimates)
+_MODULES = (
+    collection,
+    staging,
+    reconciliation,
+    users,
+    history,
+    upkeep,
+    analytics,
+    streams,
+    estimates,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

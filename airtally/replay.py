@@ -16,7 +16,8 @@ from airtally.plans import feed
 from airtally.plans.feed_scan import PAGES_PER_PASS
 from airtally.plans.loader import Staging
 from airtally.scratch import store
-from airtally.sources.files import Location, write_files
+from airtally.sources import tsv
+from airtally.sources.files import Location, join_files, write_files
 from airtally.sources.service import Policy, Request, Response, Service
 from airtally.sources.tables import Table
 from airtally.streaming.job import StreamingJob, read_arrivals
@@ -32,6 +33,14 @@ def working_copy(rows: DataFrame, folder: Location) -> Table:
     return table
 
 
+def single_file(rows: DataFrame, file: Location) -> Location:
+    """Write `rows` as one tab-separated file without a header, and return `file`."""
+    with file.parent.draft_folder() as parts:
+        tsv.write(rows, parts, header=None)
+        join_files(rows.sparkSession, parts, file)
+    return file
+
+
 def new_staging(spark: SparkSession, folder: Location) -> Staging:
     """A staging table that does not exist yet, in a database of its own within `folder`."""
     name = f"replay_{uuid.uuid4().hex}.observations"

@@ -24,6 +24,7 @@ class HadoopFiles:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._streams = spark._jvm.org.apache.hadoop.io.IOUtils
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(f"{root}/").getFileSystem(settings)
 
@@ -53,6 +54,12 @@ class HadoopFiles:
         with closing(self._system.create(self._path(path))) as stream:
             stream.write(content)
 
+    def concatenate(self, sources: list[str], target: str) -> None:
+        with closing(self._system.create(self._path(target))) as whole:
+            for source in sources:
+                with closing(self._system.open(self._path(source))) as part:
+                    self._streams.copyBytes(part, whole, 1 << 20)
+
     @staticmethod
     def _entry(status) -> Entry:
         modified = status.getModificationTime() / 1000

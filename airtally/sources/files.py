@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+import shutil
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import reduce
-from itertools import batched
+from itertools import accumulate, batched
 from operator import truediv
 from urllib.parse import unquote
 
@@ -24,6 +25,8 @@ from airtally.sources.file_systems import Entry, HadoopFiles, MountedFiles
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)")
 
+DRAFT_PREFIX = "_draft-"
+
 _PARALLEL_STEPS = 16
 _STEPS_AT_ONCE = 1000
 
@@ -74,6 +77,12 @@ class Location:
     def parent(self) -> Location:
         return replace(self, path=self.path.rpartition("/")[0])
 
+    def sibling(self, suffix: str) -> Location:
+        return self.parent / (self.name + suffix)
+
+    def below(self, path: str) -> Location:
+        return reduce(truediv, path.split("/"), self)
+
     def entry(self) -> Entry | None:
         return self.system.entry(self.path)
 
@@ -97,6 +106,11 @@ class Location:
                 found += (self / entry.name).files(recursive)
         return found
 
+    def walk(self) -> Iterator[Location]:
+        """The files that a reader finds in this folder and its subfolders."""
+        for entry in self.entries():
+            yield from [self / entry.name] if entry.is_file else (self / entry.name).walk()
+
     def folder_names(self) -> list[str]:
         return [entry.name for entry in self.entries() if not entry.is_file]
 
@@ -123,14 +137,17 @@ class Location:
         if self.exists():
             return
         self.parent.make_folder()
-        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
+        draft = self.parent.unused_draft()
         self.system.write(draft.path, content)
         self.system.rename(draft.path, self.path)
 
+    def unused_draft(self) -> Location:
+        return self / (DRAFT_PREFIX + uuid.uuid4().hex)
+
     @contextmanager
     def draft_folder(self) -> Iterator[Location]:
         """A new place in this folder that readers skip. Whatever is left in it is removed."""
-        holder = self / f"_draft-{uuid.uuid4().hex}"
+        holder = self.unused_draft()
         holder.make_folder()
         try:
             yield holder / "data"
@@ -163,7 +180,7 @@ def write_lines(lines: DataFrame, folder: Location) -> None:
         def put_in_place(partition: str) -> None:
             (part,) = (draft / partition).files()
             path = unquote(partition.removeprefix("file_path="))
-            (draft / partition / part.name).move_to(_below(folder, path))
+            (draft / partition / part.name).move_to(folder.below(path))
 
         writer = lines.select("file_path", "line").write.option("maxRecordsPerFile", 0)
         writer.partitionBy("file_path").text(draft.uri, "none", RECORD_END)
@@ -182,8 +199,35 @@ def write_files(files: DataFrame, folder: Location) -> None:
         write_lines(files.withColumn("line", line), folder)
 
 
-def _below(folder: Location, path: str) -> Location:
-    return reduce(truediv, path.split("/"), folder)
+def join_files(spark: SparkSession, parts: Location, target: Location) -> None:
+    """Make the new file `target` of the files in `parts`, one after the other.
+
+    On a mount, tasks copy the parts to their offsets. Hadoop lets only one stream write a file.
+    """
+    files = parts.files()
+    paths = [(parts / file.name).path for file in files]
+    with target.parent.draft_folder() as draft:
+        if isinstance(target.system, MountedFiles):
+            offsets = list(accumulate((file.size for file in files), initial=0))
+            draft.write_once(b"")
+            if paths:
+                places = pa.table({"path": paths, "offset": offsets[:-1]})
+                _copy_to_offsets(spark.createDataFrame(places), draft.path)
+        else:
+            target.system.concatenate(paths, draft.path)
+        draft.move_to(target)
+
+
+def _copy_to_offsets(places: DataFrame, target: str) -> None:
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in batch.to_pylist():
+                with open(place["path"], "rb") as part, open(target, "r+b") as whole:
+                    whole.seek(place["offset"])
+                    shutil.copyfileobj(part, whole)
+            yield batch
+
+    places.mapInArrow(copy, places.schema).write.format("noop").mode("append").save()
 
 
 def _write_in_place(files: DataFrame, folder: Location) -> None:
@@ -191,11 +235,11 @@ def _write_in_place(files: DataFrame, folder: Location) -> None:
         written = []
         for batch in batches:
             for path, text in zip(*batch.columns):
-                _below(folder, path.as_py()).write_once(text.as_buffer())
+                folder.below(path.as_py()).write_once(text.as_buffer())
             written = [batch.select(["file_path"])[:1]]
         yield from written
 
     # One file of each task shows whether its machine wrote to the same folder as this one sees.
     for (path,) in files.mapInArrow(write, "file_path string").collect():
-        if not _below(folder, path).exists():
+        if not folder.below(path).exists():
             raise OSError(f"{folder.uri} is not shared with all executors")

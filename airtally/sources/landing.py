@@ -4,7 +4,7 @@ An entry whose name ends in `.tsv` is a snapshot: one file, or a folder of parts
 """
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import UTC, datetime
 from itertools import batched
 from urllib.parse import unquote
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from airtally.schemas import OBSERVATION, SNAPSHOT_HEADER, TEXT, TIME, struct
-from airtally.sources.files import Location, Place, for_each
+from airtally.scratch import new_folder
+from airtally.sources.files import Location, Place, for_each, is_hidden
 from airtally.sources.frames import from_rows
-from airtally.sources.tsv import SUFFIX, TsvFiles, file_name
+from airtally.sources.tsv import SUFFIX, TsvFiles, file_name, percent_decoded
 
 LISTING = struct(file_name=TEXT, size_bytes=LongType(), landed_at=TIME)
 
@@ -27,6 +28,11 @@ def is_loadable(name: Column) -> Column:
     return name.endswith(SUFFIX)
 
 
+def entry_name() -> Column:
+    """The landed file, or the folder of parts, that `file_name` belongs to."""
+    return F.substring_index("file_name", "/", 1).alias("file_name")
+
+
 def waiting_names(landing: Location) -> list[str]:
     return [entry.name for entry in landing.entries(hidden=True) if entry.name.endswith(SUFFIX)]
 
@@ -66,6 +72,40 @@ def snapshot_files(
     return TsvFiles(spark, folder, OBSERVATION, header=SNAPSHOT_HEADER, names=names)
 
 
+def read_in_place(
+    spark: SparkSession, folder: Place, read: Callable[[TsvFiles], DataFrame]
+) -> DataFrame:
+    """What `read` makes of all snapshots in a folder that has to stay as it is.
+
+    The rare one under a name that Spark cannot open is read from a copy in the shared folder.
+    `read` must keep the column `file_name`.
+    """
+    folder = Location.of(folder)
+    names = set(waiting_names(folder))
+    awkward = {name for name in names if is_hidden(name) or ":" in name}
+    if not awkward:
+        return read(snapshot_files(spark, folder))
+    copies = new_folder(spark, "renamed")
+    for name in awkward:
+        _copy(folder / name, copies / _openable(name))
+    copied = read(snapshot_files(spark, copies))
+    return read(snapshot_files(spark, folder, names - awkward)).union(
+        copied.withColumn("file_name", percent_decoded(F.col("file_name")))
+    )
+
+
+def _copy(source: Location, target: Location) -> None:
+    if source.entry().is_file:
+        target.write_once(source.read_bytes())
+    else:
+        for part in source.entries():
+            _copy(source / part.name, target / _openable(part.name))
+
+
+def _openable(name: str) -> str:
+    return re.sub(r"\A[._]|[:%]", lambda mark: f"%{ord(mark[0]):X}", name)
+
+
 def take_files(names: Iterable[str], landing: Location, target: Location) -> None:
     """Move the loadable ones of the named entries from `landing` to `target`.
 
@@ -75,7 +115,7 @@ def take_files(names: Iterable[str], landing: Location, target: Location) -> Non
 
     def take(name: str) -> None:
         if name.endswith(SUFFIX) and (landing / name).exists():
-            taken = target / re.sub(r"\A[._]|[:%]", lambda mark: f"%{ord(mark[0]):X}", name)
+            taken = target / _openable(name)
             if not taken.exists():
                 (landing / name).move_to(taken)
 

@@ -5,21 +5,39 @@ folder of Parquet or TSV files. Each table has one writer at a time, and data th
 is never deleted: how long to keep superseded folders is up to whoever runs the jobs.
 """
 
+import copy
+import json
+import posixpath
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from datetime import date
 from functools import reduce
 from itertools import product
+from typing import NamedTuple, Self
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally.sources import tsv
-from airtally.sources.files import Location, Place
+from airtally.sources.files import DRAFT_PREFIX, Location, Place, for_each
 from airtally.sources.frames import empty
 
+_REPLACING = "_REPLACING"
+
+
+class RowTotalError(RuntimeError):
+    """What was written does not read back with as many rows as it should have."""
+
+
+class Replacement(NamedTuple):
+    """The draft `name` holds the rows that take the place of `files`, relative to the table."""
+
+    name: str
+    files: list[str]
+
 
 class Batches:
     """A folder that grows by numbered subfolders, `batch=0000000000` and onwards.
@@ -31,12 +49,21 @@ class Batches:
         self.location = Location.of(place)
         self.label = label
 
-    def numbers(self) -> list[int]:
+    def with_label(self, label: str) -> Self:
+        """The same folder, as a job with its own numbers sees it."""
+        other = copy.copy(self)
+        other.label = label
+        return other
+
+    def require_folder(self) -> None:
         if (own := self.location.entry()) and own.is_file:
             raise NotADirectoryError(
-                f"{self.location.uri} is one file, which can be read but not added to; "
-                "move it into a folder of its own and name that folder"
+                f"{self.location.uri} is one file, which can be read but not changed; "
+                "adopt it, or move it into a folder of its own and name that folder"
             )
+
+    def numbers(self) -> list[int]:
+        self.require_folder()
         names = (name.partition("=") for name in self.location.folder_names())
         return sorted(int(number) for label, _, number in names if label == self.label)
 
@@ -60,7 +87,7 @@ class Batches:
 
 
 class Table(Batches):
-    """An append-only Parquet table. Files that the folder held before count as part of it."""
+    """A Parquet table that grows by batches. Files that the folder held before are part of it."""
 
     def __init__(
         self, spark: SparkSession, place: Place, schema: StructType | str, label: str = "batch"
@@ -71,7 +98,17 @@ class Table(Batches):
 
     def read(self) -> DataFrame:
         """All rows; none if the table does not exist yet."""
-        return self._read(self.location)
+        return self._read(self._current())
+
+    def read_with_paths(self) -> DataFrame:
+        """All rows, each with a `file_path` that `file_at` understands."""
+        return self._read(self._current(), with_paths=True)
+
+    def file_at(self, file_path: str) -> Location:
+        return self.location.below(self._relative(unquote(urlsplit(file_path).path)))
+
+    def read_files(self, files: list[Location]) -> DataFrame:
+        return self._read(files)
 
     def read_batch(self, number: int) -> DataFrame:
         return self._read(self.folder(number))
@@ -98,17 +135,83 @@ class Table(Batches):
                 draft.move_to(target)
         return written.get["rows"]
 
+    def write_to(self, rows: DataFrame, folder: Location) -> None:
+        """Fill a new folder in the table's format."""
+        self._write(rows.select(self.schema.names), folder)
+
+    def expect_rows(self, folder: Location, expected: int) -> None:
+        if (found := self._read(folder).count()) != expected:
+            raise RowTotalError(f"{folder.uri} has {found} rows instead of {expected}")
+
+    def prepare_replacement(
+        self, files: list[Location], rows: DataFrame, total: int
+    ) -> Replacement:
+        """Write out of sight the `total` rows that are to take the place of `files`."""
+        draft = self.location.unused_draft()
+        self.write_to(rows, draft / "data")
+        self.expect_rows(draft / "data", total)
+        paths = sorted(self._relative(file.path) for file in files)
+        return Replacement(draft.name.removeprefix(DRAFT_PREFIX), paths)
+
+    def replace_files(self, replacement: Replacement) -> Location:
+        """Show the prepared rows and move the old files to the folder returned. Repeatable.
+
+        While the files are on their way out, a note in the table tells `read` to skip them.
+        """
+        draft, note = self.location / (DRAFT_PREFIX + replacement.name), self.location / _REPLACING
+        aside = self.location.sibling("_replaced") / replacement.name
+
+        def set_aside(path: str) -> None:
+            if self.location.below(path).exists():
+                self.location.below(path).move_to(aside.below(path))
+
+        if draft.exists():
+            note.write_once(json.dumps(replacement).encode())
+            draft.move_to(self._rewritten(replacement))
+        if note.exists():
+            for_each(set_aside, replacement.files)
+            note.move_to(aside / note.name)
+        return aside
+
+    def set_drafts_aside(self) -> None:
+        """Move what killed writers left, and no reader sees, to `<location>_replaced`."""
+        self.require_folder()
+        aside = self.location.sibling("_replaced")
+        for entry in self.location.entries(hidden=True):
+            if entry.name.startswith(DRAFT_PREFIX):
+                (self.location / entry.name).move_to(aside / entry.name)
+
+    def _rewritten(self, replacement: Replacement) -> Location:
+        return self.location / f"rewritten={replacement.name}"
+
+    def _relative(self, path: str) -> str:
+        return posixpath.relpath(path, self.location.path)
+
+    def _current(self) -> Location | list[Location]:
+        """The whole folder, or those of its files that are not being replaced."""
+        if (note := self.location / _REPLACING).exists():
+            replacement = Replacement(*json.loads(note.read_bytes()))
+            if self._rewritten(replacement).exists():
+                replaced = set(map(self.location.below, replacement.files))
+                return [file for file in self.location.walk() if file not in replaced]
+        return self.location
+
     def _write(self, rows: DataFrame, folder: Location) -> None:
         rows.to(self.schema).write.parquet(folder.uri)
 
-    def _read(self, folder: Location) -> DataFrame:
-        if not folder.exists():
-            return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(folder.uri, recursiveFileLookup=True)
+    def _read(self, source: Location | list[Location], with_paths: bool = False) -> DataFrame:
+        if isinstance(source, Location):
+            source = [source] if source.exists() else []
+        rows, path = empty(self.spark, self.schema), F.lit("")
+        if source:
+            reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+            rows = reader.parquet(*map(tsv.literal_path, source))
+            path = F.col("_metadata.file_path")
+        return rows.withColumn("file_path", path) if with_paths else rows
 
 
 class TsvTable(Table):
-    """An append-only table of tab-separated files."""
+    """The same, of tab-separated files."""
 
     def __init__(
         self,
@@ -124,12 +227,17 @@ class TsvTable(Table):
         self.header = header
         self.malformed = malformed
 
+    def read_with_paths(self) -> DataFrame:
+        if self.malformed == "skip":
+            raise ValueError("a job that rewrites files must see their torn records, not skip them")
+        return super().read_with_paths()
+
     def _write(self, rows: DataFrame, folder: Location) -> None:
         tsv.write(rows, folder, self.header)
 
-    def _read(self, folder: Location) -> DataFrame:
-        files = tsv.TsvFiles(self.spark, folder, self.schema, header=self.header, recursive=True)
-        return files.rows(self.malformed)
+    def _read(self, source: Location | list[Location], with_paths: bool = False) -> DataFrame:
+        files = tsv.TsvFiles(self.spark, source, self.schema, header=self.header, recursive=True)
+        return files.rows(self.malformed, with_paths)
 
 
 class VersionedTable(Batches):

@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +38,7 @@ SUFFIX = ".tsv"
 SPLIT_ABOVE_BYTES = 64 << 20
 RECORDS_PER_FILE = 100_000
 
-_RECORDS = "file_name string, record_no bigint, record string"
+_RECORDS = "file_path string, file_name string, record_no bigint, record string"
 
 
 def write(rows: DataFrame, folder: Place, header: Header) -> None:
@@ -74,7 +74,7 @@ def file_name() -> Column:
 
 
 class TsvFiles:
-    """One file, or the `.tsv` files of a folder, read by position into a declared text schema.
+    """One file, a list of them or those of a folder, read by position into a declared text schema.
 
     A missing location, an empty file and a file with only a header all give no rows, and reading
     creates nothing. Empty fields are ''. A subfolder named like a `.tsv` file holds the parts of
@@ -84,7 +84,7 @@ class TsvFiles:
     def __init__(
         self,
         spark: SparkSession,
-        place: Place,
+        place: Place | list[Location],
         schema: StructType,
         *,
         header: Header,
@@ -96,13 +96,19 @@ class TsvFiles:
         self._columns = schema.names
         self._header = header
         self._split_above_bytes = split_above_bytes
-        self._paths, self._pattern, self._sizes = _select(Location.of(place), recursive, names)
+        self._paths, self._pattern, self._sizes = _select(place, recursive, names)
 
-    def records(self) -> DataFrame:
+    def lines(self) -> DataFrame:
+        """Each `file_name` with every `line`, ended by CRLF, CR or LF whatever the quotes say."""
+        if not self._sizes:
+            return empty(self._spark, StructType.fromDDL("file_name string, line string"))
+        return self._reader().text(self._paths).select(file_name(), F.col("value").alias("line"))
+
+    def records(self, with_paths: bool = False) -> DataFrame:
         """Every data record: `file_name`, `record_no`, `field_count`, its columns and `malformed`.
 
         `record_no` counts a file's data records from 1. `malformed` is the text of a record with
-        another number of fields than the schema, and null otherwise.
+        another number of fields than the schema, and null otherwise. `with_paths` adds `file_path`.
         """
         found = [empty(self._spark, StructType.fromDDL(_RECORDS))]
         if any(size <= self._split_above_bytes for size in self._sizes):
@@ -121,11 +127,12 @@ class TsvFiles:
                 "size(fields) AS field_count",
                 *[f"nvl(get(fields, {n}), '') AS `{name}`" for n, name in enumerate(self._columns)],
                 f"IF(size(fields) = {len(self._columns)}, NULL, record) AS malformed",
+                *(["file_path"] if with_paths else []),
             )
         )
 
-    def rows(self, malformed: OnMalformed = "fail") -> DataFrame:
-        """The schema's columns.
+    def rows(self, malformed: OnMalformed = "fail", with_paths: bool = False) -> DataFrame:
+        """The schema's columns, and `file_path` if asked for.
 
         A record with another number of fields will `fail` the read, unless the caller chooses to
         `skip` it or to `keep` it, cut or padded to fit.
@@ -137,17 +144,20 @@ class TsvFiles:
             "skip": fits,
             "keep": F.lit(True),
         }
-        return self.records().where(wanted[malformed]).select(self._columns)
+        columns = [*self._columns, "file_path"] if with_paths else self._columns
+        return self.records(with_paths).where(wanted[malformed]).select(columns)
 
     def rejects(self) -> DataFrame:
         """The records that do not fit: `file_name`, `record_no`, `field_count` and `record`."""
         rejected = self.records().where("malformed IS NOT NULL")
         return rejected.selectExpr("file_name", "record_no", "field_count", "malformed AS record")
 
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.options(pathGlobFilter=self._pattern, recursiveFileLookup=True)
+
     def _scan(self, large: bool) -> DataFrame:
         """As `value`, either the lines of the large files or the whole texts of the others."""
-        reader = self._spark.read.options(pathGlobFilter=self._pattern, recursiveFileLookup=True)
-        rows = reader.text(self._paths, wholetext=not large, lineSep=RECORD_END)
+        rows = self._reader().text(self._paths, wholetext=not large, lineSep=RECORD_END)
         is_large = F.col("_metadata.file_size") > self._split_above_bytes
         return rows.where(is_large == large).select(
             "_metadata.file_path",
@@ -159,11 +169,14 @@ class TsvFiles:
 
 
 def _select(
-    place: Location, recursive: bool, names: Collection[str] | None
+    place: Place | list[Location], recursive: bool, names: Collection[str] | None
 ) -> tuple[list[str], str, list[int]]:
     """The paths and the pattern of names by which Spark finds the wanted files, and their sizes."""
+    if isinstance(place, list):
+        return list(map(literal_path, place)), f"*{SUFFIX}", [file.entry().size for file in place]
+    place = Location.of(place)
     if (own := place.entry()) and own.is_file:
-        return [_literal(place)], "*", [own.size]
+        return [literal_path(place)], "*", [own.size]
     paths, sizes, is_whole_folder = [], [], names is None
     for entry in place.entries(hidden=True):
         is_named = entry.name.endswith(SUFFIX) and (names is None or entry.name in names)
@@ -179,10 +192,10 @@ def _select(
         elif not entry.is_file:
             is_whole_folder = False
     # Spark lists a folder much faster than it looks up each of the files in it.
-    return list(map(_literal, [place] if is_whole_folder else paths)), f"*{SUFFIX}", sizes
+    return list(map(literal_path, [place] if is_whole_folder else paths)), f"*{SUFFIX}", sizes
 
 
-def _literal(place: Location) -> str:
+def literal_path(place: Location) -> str:
     """Spark's readers take a path for a glob pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", place.uri)
 
@@ -190,8 +203,8 @@ def _literal(place: Location) -> str:
 def _cut_files(files: DataFrame) -> DataFrame:
     """Number the records of files that were read whole."""
     records = F.posexplode(split_records(F.col("value"))).alias("earlier", "record")
-    return files.select("file_name", records).selectExpr(
-        "file_name", "earlier + 1L AS record_no", "record"
+    return files.select("file_path", "file_name", records).selectExpr(
+        "file_path", "file_name", "earlier + 1L AS record_no", "record"
     )
 
 
@@ -229,5 +242,6 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         lines.groupBy("file_path", "file_name", record_no.alias("record_no"))
         .agg(F.make_valid_utf8(F.array_join(in_order["value"], RECORD_END)).alias("record"))
         .join(broadcast_if_small(endings), "file_path")
-        .select("file_name", "record_no", F.concat(record, quoted_end).alias("record"))
+        .withColumn("record", F.concat(record, quoted_end))
+        .drop("is_ended")
     )

@@ -6,7 +6,7 @@ import pytest
 
 from airtally import cli
 from airtally.sources.service import Response
-from tests.builders import RUN, land, observation, page, write_table
+from tests.builders import RUN, land, lookup, observation, page, write_table
 
 
 @pytest.fixture
@@ -70,6 +70,22 @@ def test_headers_are_optional_and_one_user_file_is_not_added_to(run, tmp_path):
         run(f"refresh {files} --lookups @lookups")
 
 
+def test_flat_files_are_adopted_and_then_erased_from(run, landing, tmp_path):
+    land(tmp_path, "history.tsv", observation(streamer="7"), observation(streamer="8"))
+    land(landing, "staged.tsv", observation(streamer="7"))
+    (tmp_path / "users.tsv").write_bytes(b"7" + b"\t" * 9 + b"\r\n")
+    write_table(tmp_path / "lookups.parquet", "user_lookups", [lookup("7")])
+    old = "--old-history @history.tsv --old-history-header --old-users @users.tsv"
+    staged = f"--old-staging @landing --table db_{uuid.uuid4().hex}.staged --location @staged"
+    tables = "--history @history --users @users"
+    assert "staged.tsv" in run("damage --old-staging @landing")
+    assert "history=Totals(rows=2, rejected=0)" in run(f"adopt {old} {staged} {tables}")
+    shown = run(f"erase {tables} --lookups @lookups.parquet --ledger @ledger")
+    assert "observations_removed=1, profiles_removed=1" in shown
+    run(f"adopt {old} {staged} {tables}")
+    assert "known_ids=0, seen_ids=1" in run(f"missing {tables}")
+
+
 def test_broken_runs_are_resumed(run, services, tmp_path):
     (tmp_path / "pages").mkdir()
     recorded = [page("", "lost"), page("", None, run=RUN + timedelta(hours=1))]

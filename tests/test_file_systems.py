@@ -36,6 +36,8 @@ def test_files_are_written_listed_and_moved(remote):
         "ingest_end_to_end",
         "staging_daily_loads",
         "promote_typed_observations",
+        "adopt_flat_files",
+        "erase_closed_accounts",
         "streaming_landing_load",
         "streaming_run_status",
     ],
