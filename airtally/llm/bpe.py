@@ -103,7 +103,7 @@ class Encoder:
     """Encodes one text as it arrives, and gives each token as soon as it is stable.
 
     It holds the few characters since the last safe cut and the transducer's unsettled bytes. Only
-    an unbroken run of white space, apostrophes or combining marks is held until it ends.
+    a stretch without any safe cut, such as combining marks that NFC may reorder, is held whole.
     """
 
     def __init__(self, vocabulary: Vocabulary):

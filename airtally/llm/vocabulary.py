@@ -68,6 +68,9 @@ class Vocabulary:
         # A cut is safe this far behind white space, a contraction or the start of an added token.
         self._margin = max([4, *map(len, added)])
         self._delicate = re.compile(rf"[\s'{re.escape(''.join(text[0] for text in added))}]")
+        # No added token has white space, and one with an apostrophe could begin within a run.
+        apostrophes = "" if "'" in "".join(added) else "|'{3}"
+        self._within_run = regex.compile(rf"\p{{White_Space}}{{3}}{apostrophes}").fullmatch
 
         self._lowers = {"type": "Lowercase"} in normalisers
         self._drops_space = len(splitters) > 1
@@ -132,6 +135,9 @@ class Vocabulary:
         for place in range(len(text) - 1, 0, -1):
             if text[place] in " \n" and not text[place - 1].isspace():
                 return place, False
+            # Only the last character of such a run can belong to what follows it.
+            if self._within_run(text[place - 1 : place + 2]):
+                return place, text[place] == "'" or not self._drops_space
             around = text[max(0, place - self._margin) : place + 2]
             if (
                 place + 1 < len(text)

@@ -2,7 +2,7 @@ import hashlib
 import json
 import random
 from collections import Counter
-from itertools import batched
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +64,18 @@ def test_every_common_character_is_split_as_in_the_library(pair):
     assert in_blocks(vocabulary, texts, 1 << 20) == [ids_of(library, text) for text in texts]
 
 
-@pytest.mark.parametrize("alphabet", ["a", "ha", "etaoinshr", "0123", "-=.", "日本語の"])
+@pytest.mark.parametrize("run", [" ", "\n", "\t ", "\u2000\u00a0", "'"])
+def test_a_run_may_be_cut_whatever_stands_around_it(pair, run):
+    vocabulary, library = pair
+    neighbours = ["", "s", "ll", "!", "'", " ", "\x1c", "\u0301", "<|endoftext|>"]
+    for before, after in product(neighbours, repeat=2):
+        text = before + run * 4 + after
+        assert streamed(Encoder(vocabulary), text, 1) == ids_of(library, text), repr(text)
+
+
+@pytest.mark.parametrize(
+    "alphabet", ["a", "ha", "etaoinshr", "0123", "-=.", "日本語の", " ", "\n", " \t\r\n\u3000", "'"]
+)
 def test_an_endless_word_is_encoded_in_bounded_memory(pair, alphabet):
     vocabulary, library = pair
     word = "".join(random.Random(1).choices(alphabet, k=4000))
