@@ -39,8 +39,8 @@ class FlatInstallation:
 
 @dataclass(frozen=True)
 class Totals:
-    rows: int
-    rejected: int
+    rows: int = 0
+    rejected: int = 0
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,8 @@ def adopt(old: FlatInstallation, history: Table, users: Table, staging: Staging)
     """Copy every record of `old` into the new tables, with its text unchanged.
 
     Repeated rows and stray headers are rows like any other, and a missing or empty file has none.
-    A record with another number of fields goes to `<location>_quarantine` beside its table.
+    A record with another number of fields goes to `<location>_quarantine` beside its table. A table
+    that found no record gets no batch, so a mistyped path can be put right by another call.
     """
     spark = staging.spark
     history_header = SNAPSHOT_HEADER if old.history_has_header else None
@@ -73,8 +74,7 @@ def adopt(old: FlatInstallation, history: Table, users: Table, staging: Staging)
             if not table.numbers():
                 drafts.enter_context(_copied(records(), table))
     spark.catalog.refreshTable(staging.name)
-    notes = ((table.folder(0) / _TOTALS).read_bytes() for table in sources)
-    report = AdoptionReport(*(Totals(**json.loads(note)) for note in notes))
+    report = AdoptionReport(*map(_totals_of, sources))
     log.info("%s", report)
     return report
 
@@ -92,6 +92,11 @@ def rows_per_id(history: DataFrame, staged: DataFrame, profiles: DataFrame) -> D
     )
 
 
+def _totals_of(table: Table) -> Totals:
+    note = table.folder(0) / _TOTALS
+    return Totals(**json.loads(note.read_bytes())) if note.exists() else Totals()
+
+
 @contextmanager
 def _copied(records: DataFrame, table: Table) -> Iterator[None]:
     """Write and check the table's batch and its quarantine. They show when the block ends."""
@@ -100,7 +105,7 @@ def _copied(records: DataFrame, table: Table) -> Iterator[None]:
     counted = records.observe(
         tally, F.expr("count_if(malformed IS NULL) AS rows"), F.expr("count(malformed) AS rejected")
     )
-    with table.new_batch(0) as batch, ExitStack() as earlier:
+    with table.location.draft_folder() as batch, ExitStack() as earlier:
         table.write_to(counted.where("malformed IS NULL"), batch)
         totals = Totals(**tally.get)
         table.expect_rows(batch, totals.rows)
@@ -111,3 +116,6 @@ def _copied(records: DataFrame, table: Table) -> Iterator[None]:
             quarantine.write_to(malformed, rejects)
             quarantine.expect_rows(rejects, totals.rejected)
         yield
+        earlier.close()
+        if totals != Totals():
+            batch.move_to(table.folder(0))

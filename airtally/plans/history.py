@@ -15,7 +15,7 @@ from airtally.operators.keys import key_status, missing_keys
 from airtally.plans.observations import fully_typed, rejects
 from airtally.schemas import OBSERVATION
 from airtally.sources.files import Location, Place
-from airtally.sources.landing import snapshot_files
+from airtally.sources.landing import waiting_observations
 from airtally.sources.tables import RowTotalError, Table, VersionedTable, replace_dates
 
 # Up to this many capture dates of landed records are turned into a filter on the history.
@@ -65,7 +65,7 @@ def repair(history: Table, landing: Place) -> DataFrame:
 
     A collector that stopped between its two writes leaves such records.
     """
-    landed = snapshot_files(history.spark, landing).rows(malformed="skip")
+    landed = waiting_observations(history.spark, landing)
     number = history.next_number()
     history.append(missing_keys(_compare(landed, history.read())))
     return history.read_batch(number)
@@ -77,7 +77,7 @@ def landing_balance(history: DataFrame, landing: Place) -> DataFrame:
     Rows `only_landed` call for a `repair`. Rows `only_in_history` belong to a snapshot that was
     never published, or cut off on the way, and will not reach staging.
     """
-    landed = snapshot_files(history.sparkSession, landing).rows(malformed="skip")
+    landed = waiting_observations(history.sparkSession, landing)
     status = _compare(landed, history)
     hour = hour_start(parse_capture_time(F.col("captured_at"))).alias("hour_start")
     by_hour = status.groupBy(hour).agg(

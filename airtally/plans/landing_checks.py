@@ -10,8 +10,9 @@ from airtally.operators.sliced import with_group_total
 from airtally.schemas import OBSERVATION
 from airtally.scratch import checkpoint
 from airtally.sources.files import Place
-from airtally.sources.landing import is_loadable, snapshot_files
+from airtally.sources.landing import is_loadable, read_in_place
 from airtally.sources.tables import save_version
+from airtally.sources.tsv import TsvFiles
 
 
 def inventory(listing: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def load_is_needed(listing: DataFrame) -> bool:
 
 def quarantine_malformed(spark: SparkSession, landing: Place, quarantine: Place) -> DataFrame:
     """Store and return the records that a load would reject, with their file, place and text."""
-    return save_version(snapshot_files(spark, landing).rejects(), quarantine)
+    return save_version(read_in_place(spark, landing, TsvFiles.rejects), quarantine)
 
 
 def duplicate_files(files: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from airtally.plans.refresh import live_lookups, refresh, stored_lookups
 from airtally.schemas import PROFILE, USER_HEADER, USER_LOOKUP
 from airtally.scratch import new_folder
 from airtally.sources.dataset import landing_files, stream_history, user_lookups, user_profiles
-from airtally.sources.landing import snapshot_files
+from airtally.sources.landing import waiting_observations
 from airtally.sources.tables import Table, TsvTable, VersionedTable, save_version
 
 USERS_URL = "https://api.example/users"
@@ -36,7 +36,7 @@ def bootstrap_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     work = new_folder(spark, "bootstrap")
     landing = replay.restore_files(landing_files(spark, folder), work / "landing")
     users = TsvTable(spark, work / "users", PROFILE, header=USER_HEADER)
-    observations = snapshot_files(spark, landing).rows(malformed="skip")
+    observations = waiting_observations(spark, landing)
     refresh(observations, users, stored_lookups(user_lookups(spark, folder)))
     return users.read()
 

@@ -15,9 +15,9 @@ from pyspark.sql.types import LongType
 
 from airtally.schemas import OBSERVATION, SNAPSHOT_HEADER, TEXT, TIME, struct
 from airtally.scratch import new_folder
-from airtally.sources.files import Location, Place, for_each, is_hidden
+from airtally.sources.files import Location, Place, for_each
 from airtally.sources.frames import from_rows
-from airtally.sources.tsv import SUFFIX, TsvFiles, file_name, percent_decoded
+from airtally.sources.tsv import SUFFIX, TsvFiles, file_name, percent_decoded, spark_can_open
 
 LISTING = struct(file_name=TEXT, size_bytes=LongType(), landed_at=TIME)
 
@@ -82,7 +82,7 @@ def read_in_place(
     """
     folder = Location.of(folder)
     names = set(waiting_names(folder))
-    awkward = {name for name in names if is_hidden(name) or ":" in name}
+    awkward = {name for name in names if not spark_can_open(name)}
     if not awkward:
         return read(snapshot_files(spark, folder))
     copies = new_folder(spark, "renamed")
@@ -94,6 +94,12 @@ def read_in_place(
     )
 
 
+def waiting_observations(spark: SparkSession, landing: Place) -> DataFrame:
+    """The rows that a load of `landing` would stage."""
+    records = read_in_place(spark, landing, TsvFiles.records)
+    return records.where("malformed IS NULL").select(OBSERVATION.names)
+
+
 def _copy(source: Location, target: Location) -> None:
     if source.entry().is_file:
         target.write_once(source.read_bytes())

@@ -63,6 +63,10 @@ def write(rows: DataFrame, folder: Place, header: Header) -> None:
     for_each(rename, [part.name for part in folder.files()])
 
 
+def spark_can_open(name: str) -> bool:
+    return not is_hidden(name) and ":" not in name
+
+
 def percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
@@ -176,11 +180,13 @@ def _select(
         return list(map(literal_path, place)), f"*{SUFFIX}", [file.entry().size for file in place]
     place = Location.of(place)
     if (own := place.entry()) and own.is_file:
+        if not spark_can_open(place.name):
+            raise ValueError(f"Spark cannot open {place.uri} under that name")
         return [literal_path(place)], "*", [own.size]
     paths, sizes, is_whole_folder = [], [], names is None
     for entry in place.entries(hidden=True):
         is_named = entry.name.endswith(SUFFIX) and (names is None or entry.name in names)
-        if is_named and (is_hidden(entry.name) or ":" in entry.name):
+        if is_named and not spark_can_open(entry.name):
             log.warning("Spark cannot open %s under that name", (place / entry.name).uri)
             is_whole_folder = False
         elif is_hidden(entry.name):

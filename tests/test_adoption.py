@@ -80,10 +80,18 @@ def test_every_record_is_taken_over_once_and_unchanged(old, history, users, stag
 
 def test_headers_are_skipped_and_missing_or_empty_files_have_no_rows(old, history, users, staging):
     old.history.write_bytes(b"")
-    old = replace(old, staging=old.staging / "missing", users_have_header=True)
-    report = adopt(old, history, users, staging)
+    mistyped = replace(old, staging=old.staging / "missing", users_have_header=True)
+    report = adopt(mistyped, history, users, staging)
     assert report == AdoptionReport(Totals(0, 0), Totals(2, 0), Totals(0, 0))
     assert column(users.read(), "user_id") == ["007", "007"]
+    assert adopt(old, history, users, staging) == replace(report, staging=REPORT.staging)
+
+
+def test_a_single_file_that_spark_would_skip_is_not_taken_for_empty(old, history, users, staging):
+    hidden = old.users.with_name("_users.tsv")
+    hidden.write_bytes(old.users.read_bytes())
+    with pytest.raises(ValueError, match="cannot open"):
+        adopt(replace(old, users=hidden), history, users, staging)
 
 
 def test_the_recurring_jobs_go_on_with_the_new_tables(

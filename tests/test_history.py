@@ -30,6 +30,15 @@ def test_a_second_append_leaves_the_first_intact(spark, tmp_path, stored):
     assert before.items() < contents(tmp_path).items()
 
 
+def test_a_repair_reads_files_under_any_name_and_leaves_them(stored, landing):
+    for name in ("plain%41.tsv", "_hidden.tsv", ".dot.tsv", "at_10:00.tsv"):
+        land(landing, name, on(1, name))
+    before = contents(landing)
+    appended = column(history.repair(stored, landing), "stream_id")
+    assert appended == sorted(path.name for path in before)
+    assert contents(landing) == before
+
+
 @pytest.mark.parametrize("max_days", [history.MAX_FILTERED_DAYS, 1])
 def test_a_repair_appends_each_lacking_record_once(stored, landing, monkeypatch, max_days):
     monkeypatch.setattr(history, "MAX_FILTERED_DAYS", max_days)
