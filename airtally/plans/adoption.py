@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from airtally.sources.tsv import TsvFiles
 
 log = logging.getLogger(__name__)
 
+# A lone file has no others to keep the cluster busy, so it is read in blocks sooner than usual.
+SPLIT_ABOVE_BYTES = 8 << 20
+
 _TOTALS = "_TOTALS"
 
 
@@ -62,9 +66,10 @@ def adopt(old: FlatInstallation, history: Table, users: Table, staging: Staging)
     spark = staging.spark
     history_header = SNAPSHOT_HEADER if old.history_has_header else None
     users_header = USER_HEADER if old.users_have_header else None
+    lone_file = partial(TsvFiles, spark, split_above_bytes=SPLIT_ABOVE_BYTES)
     sources: dict[Table, Callable[[], DataFrame]] = {
-        history: lambda: TsvFiles(spark, old.history, OBSERVATION, header=history_header).records(),
-        users: lambda: TsvFiles(spark, old.users, PROFILE, header=users_header).records(),
+        history: lambda: lone_file(old.history, OBSERVATION, header=history_header).records(),
+        users: lambda: lone_file(old.users, PROFILE, header=users_header).records(),
         staging.loads: lambda: read_in_place(spark, old.staging, TsvFiles.records),
     }
     sources = {table.with_label(ADOPTED): records for table, records in sources.items()}
