@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airtally.plans.loader import ADOPTED, REJECT, Staging
 from airtally.schemas import OBSERVATION, PROFILE, SNAPSHOT_HEADER, USER_HEADER
+from airtally.scratch import released_afterwards
 from airtally.sources.files import Place
 from airtally.sources.landing import read_in_place
 from airtally.sources.tables import Table
@@ -69,7 +70,7 @@ def adopt(old: FlatInstallation, history: Table, users: Table, staging: Staging)
     }
     sources = {table.with_label(ADOPTED): records for table, records in sources.items()}
     staging.ensure()
-    with ExitStack() as drafts:
+    with released_afterwards(), ExitStack() as drafts:
         for table, records in sources.items():
             if not table.numbers():
                 drafts.enter_context(_copied(records(), table))

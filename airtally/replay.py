@@ -10,14 +10,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.tab_format import format_record
 from airtally.functions.text import or_blank
 from airtally.operators.joins import narrow_to
 from airtally.plans import feed
 from airtally.plans.feed_scan import PAGES_PER_PASS
 from airtally.plans.loader import Staging
 from airtally.scratch import store
-from airtally.sources import tsv
-from airtally.sources.files import Location, join_files, write_files
+from airtally.sources.files import Location, write_files, write_single_file
 from airtally.sources.service import Policy, Request, Response, Service
 from airtally.sources.tables import Table
 from airtally.streaming.job import StreamingJob, read_arrivals
@@ -35,9 +35,7 @@ def working_copy(rows: DataFrame, folder: Location) -> Table:
 
 def single_file(rows: DataFrame, file: Location) -> Location:
     """Write `rows` as one tab-separated file without a header, and return `file`."""
-    with file.parent.draft_folder() as parts:
-        tsv.write(rows, parts, header=None)
-        join_files(rows.sparkSession, parts, file)
+    write_single_file(rows.select(format_record(rows.columns).alias("line")), file)
     return file
 
 

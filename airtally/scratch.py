@@ -52,15 +52,15 @@ def checkpoint_with_dates(rows: DataFrame, column: str) -> tuple[DataFrame, list
     return rows, list(seen.get["dates"])
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write `rows` as a table and read it back.
+def store(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Write `rows` as a table, by default with the session's `compression`, and read it back.
 
     Loops use this instead of `checkpoint`, which hands the planner's size estimate on to the next
     step, where every self-join squares it. A written table has its true size.
     """
     folder = _unused_path(rows.sparkSession, "step")
     _stored.get([]).append(folder)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-import shutil
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +15,7 @@ from operator import truediv
 from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ DRAFT_PREFIX = "_draft-"
 
 _PARALLEL_STEPS = 16
 _STEPS_AT_ONCE = 1000
+_LINES_AT_ONCE = 4096
 
 
 def _qualified(path: str) -> str:
@@ -199,35 +200,51 @@ def write_files(files: DataFrame, folder: Location) -> None:
         write_lines(files.withColumn("line", line), folder)
 
 
-def join_files(spark: SparkSession, parts: Location, target: Location) -> None:
-    """Make the new file `target` of the files in `parts`, one after the other.
+def write_single_file(lines: DataFrame, target: Location) -> None:
+    """Make the new file `target` of each `line` and a CRLF.
 
-    On a mount, tasks copy the parts to their offsets. Hadoop lets only one stream write a file.
+    On a mount, the lines wait in compressed parts, which tasks unpack to their offsets. Hadoop lets
+    only one stream write a file, so there plain parts are copied one after the other.
     """
-    files = parts.files()
-    paths = [(parts / file.name).path for file in files]
-    with target.parent.draft_folder() as draft:
+    with target.parent.draft_folder() as parts, target.parent.draft_folder() as draft:
         if isinstance(target.system, MountedFiles):
-            offsets = list(accumulate((file.size for file in files), initial=0))
+            ended = F.concat("line", F.lit(RECORD_END)).cast("binary")
+            sized = lines.select(ended.alias("line"), F.length(ended).alias("size"))
+            sized.write.parquet(parts.uri, compression="zstd")
             draft.write_once(b"")
-            if paths:
-                places = pa.table({"path": paths, "offset": offsets[:-1]})
-                _copy_to_offsets(spark.createDataFrame(places), draft.path)
+            _unpack_to_offsets(lines.sparkSession, parts, draft.path)
         else:
+            lines.select("line").write.text(parts.uri, "none", RECORD_END)
+            paths = [(parts / file.name).path for file in parts.files()]
             target.system.concatenate(paths, draft.path)
         draft.move_to(target)
 
 
-def _copy_to_offsets(places: DataFrame, target: str) -> None:
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack_to_offsets(spark: SparkSession, parts: Location, target: str) -> None:
+    def values(path: str, column: str) -> Iterator[list]:
+        with pq.ParquetFile(path) as part:
+            for batch in part.iter_batches(_LINES_AT_ONCE, columns=[column], use_threads=False):
+                yield batch[column].to_numpy(zero_copy_only=False).tolist()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [sum(map(sum, values(path, "size"))) for path in batch["path"].to_pylist()]
+            yield batch.append_column("size", pa.array(sizes, pa.int64()))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place in batch.to_pylist():
-                with open(place["path"], "rb") as part, open(target, "r+b") as whole:
+                with open(target, "r+b") as whole:
                     whole.seek(place["offset"])
-                    shutil.copyfileobj(part, whole)
+                    whole.writelines(map(b"".join, values(place["path"], "line")))
             yield batch
 
-    places.mapInArrow(copy, places.schema).write.format("noop").mode("append").save()
+    paths = [(parts / file.name).path for file in parts.files()]
+    listed = spark.createDataFrame(pa.table({"path": paths}))
+    sizes = dict(listed.mapInArrow(measure, "path string, size bigint").collect())
+    offsets = list(accumulate(map(sizes.get, paths), initial=0))
+    places = spark.createDataFrame(pa.table({"path": paths, "offset": offsets[:-1]}))
+    places.mapInArrow(unpack, places.schema).write.format("noop").mode("append").save()
 
 
 def _write_in_place(files: DataFrame, folder: Location) -> None:

@@ -12,17 +12,14 @@ from pyspark.sql.types import StructType
 
 from airtally.functions.tab_format import (
     RECORD_END,
-    ends_inside_quotes,
     format_header,
     format_record,
     split_fields,
     split_records,
 )
-from airtally.operators.joins import broadcast_if_small
-from airtally.operators.sliced import SlicedWindow
-from airtally.scratch import checkpoint
 from airtally.sources.files import Location, Place, for_each, is_hidden
 from airtally.sources.frames import empty
+from airtally.sources.tsv_blocks import join_lines
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +31,7 @@ OnMalformed = Literal["fail", "skip", "keep"]
 SUFFIX = ".tsv"
 
 # A file up to this size is cut into records as one value. A larger one is read in blocks, at the
-# price of a shuffle. Both give the same records, and the same expression splits those into fields.
+# price of a compressed copy. Both give the same records, which one expression splits into fields.
 SPLIT_ABOVE_BYTES = 64 << 20
 RECORDS_PER_FILE = 100_000
 
@@ -71,9 +68,9 @@ def percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def file_name() -> Column:
+def file_name(path: str = "_metadata.file_path") -> Column:
     """The name of the file that a row is read from, after that of its folder if it is a part."""
-    name = F.regexp_extract("_metadata.file_path", rf"/((?:[^/]*\{SUFFIX}/)?[^/]*)\z", 1)
+    name = F.regexp_extract(path, rf"/((?:[^/]*\{SUFFIX}/)?[^/]*)\z", 1)
     return percent_decoded(name).alias("file_name")
 
 
@@ -118,7 +115,7 @@ class TsvFiles:
         if any(size <= self._split_above_bytes for size in self._sizes):
             found.append(_cut_files(self._scan(large=False)))
         if any(size > self._split_above_bytes for size in self._sizes):
-            found.append(_join_lines(self._scan(large=True)))
+            found.append(join_lines(self._scan(large=True), file_name("file_path")))
         return (
             reduce(DataFrame.unionByName, found)
             .withColumn("record_no", F.col("record_no") - (1 if self._header else 0))
@@ -212,42 +209,3 @@ def _cut_files(files: DataFrame) -> DataFrame:
     return files.select("file_path", "file_name", records).selectExpr(
         "file_path", "file_name", "earlier + 1L AS record_no", "record"
     )
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Number the records of files read line by line, rejoining those with a quoted CRLF.
-
-    Some lines end the same way whether they began inside quotes or not. From the last such line
-    on, every line that would open a quote flips the state, so running counts give the state at
-    the start of each line without reading a file in order.
-    """
-    line = F.col("value")
-    opens = ends_inside_quotes(line)
-    marks = {
-        "line_no": F.monotonically_increasing_id(),
-        "is_empty": line == "",
-        "opens": opens,
-        "settles": line.contains('"') & (opens == ends_inside_quotes(F.concat(F.lit('"'), line))),
-    }
-    # The checkpoint fixes the blocks and line numbers, which another scan might choose anew.
-    lines = checkpoint(lines.withColumns(marks))
-    # If the last line is ended too, only a byte order mark is unaccounted for.
-    unaccounted = F.max("file_size") - F.sum(F.octet_length(line) + len(RECORD_END))
-    endings = lines.groupBy("file_path").agg(unaccounted.isin(0, 3).alias("is_ended"))
-    in_file = SlicedWindow(["file_path"], F.col("file_block_start"), ["line_no"])
-    lines = in_file.sum_before(lines, F.col("opens").cast("long"), "flips")
-    lines = in_file.max_before(lines, F.expr("IF(settles, flips, NULL)"), "settled_flips")
-    starts_record = F.expr("(flips - coalesce(settled_flips, 0)) % 2 = 0")
-    lines = lines.where(~(starts_record & F.col("is_empty")))
-    lines = in_file.sum_before(lines, starts_record.cast("long"), "records_before")
-    record_no = F.col("records_before") + starts_record.cast("long")
-    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "line_no", "value")))
-    record = F.col("record")
-    quoted_end = F.when(F.col("is_ended") & ends_inside_quotes(record), RECORD_END).otherwise("")
-    return (
-        lines.groupBy("file_path", "file_name", record_no.alias("record_no"))
-        .agg(F.make_valid_utf8(F.array_join(in_order["value"], RECORD_END)).alias("record"))
-        .join(broadcast_if_small(endings), "file_path")
-        .withColumn("record", F.concat(record, quoted_end))
-        .drop("is_ended")
-    )

@@ -146,6 +146,20 @@ def test_many_tasks_write_one_file(spark, tmp_path):
     assert sorted(read_tab_file(tmp_path / "one.tsv")) == sorted(map(fields, AWKWARD))
 
 
+def test_one_file_is_written_without_a_second_plain_copy(spark, tmp_path, monkeypatch):
+    move_to, on_disk = Location.move_to, []
+
+    def measure_and_move(source, target):
+        on_disk.append(sum(path.stat().st_size for path in tmp_path.rglob("*") if path.is_file()))
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", measure_and_move)
+    rows = [observation(streamer=str(number)) for number in range(5000)]
+    replay.single_file(frame(spark, "stream_history", rows), Location.of(tmp_path / "one.tsv"))
+    assert sorted(read_tab_file(tmp_path / "one.tsv")) == sorted(map(fields, rows))
+    assert max(on_disk) < 1.5 * (tmp_path / "one.tsv").stat().st_size
+
+
 def test_damage_is_measured_file_by_file(spark, landing):
     land(landing, "clean.tsv", observation(), observation(), observation(viewers="None"))
     land(landing, "quote.tsv", observation(streamer_title='say "hi"'))
