@@ -1,6 +1,6 @@
 """Cutting texts into fragments so that equal windows always get the same anchor.
 
-A *window* is any `length` bytes of one text. Its *anchor* is the shorter string in it with the
+A *window* is any `length` symbols of one text. Its *anchor* is the shorter string in it with the
 least hash, which depends on nothing outside the window. A *fragment* is a run of consecutive
 windows with one anchor. See Schleimer, Wilkerson and Aiken, "Winnowing" (2003).
 """
@@ -18,7 +18,7 @@ _MIXER = 0x9E3779B97F4A7C15
 
 
 class Cuts(NamedTuple):
-    """Per fragment: which text it is from, its byte range in the data, and its anchor's hash.
+    """Per fragment: which text it is from, its range in the data, and its anchor's hash.
 
     `anchor_at` is the anchor's offset in the fragment, or -1 if there is more than one.
     """
@@ -74,7 +74,7 @@ def _scan(data: np.ndarray, at: int, length: int, anchor_length: int) -> tuple[n
 
 
 def _hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the `length` bytes at every offset. Collisions cost time, never a result."""
+    """A hash of the `length` symbols at every offset. Collisions cost time, never a result."""
     hashes = data.astype(np.uint64)
     for power, step in enumerate(_doubling_steps(length), 1):
         joined = hashes[:-step] * np.uint64(pow(_MIXER, 3**power, 1 << 64))

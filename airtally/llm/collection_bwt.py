@@ -57,9 +57,9 @@ def build(strings: Sequence[np.ndarray], files: WorkFiles) -> tuple[np.ndarray,
 
 def _write_columns(strings: Sequence[np.ndarray], file: BinaryIO) -> np.dtype:
     """Store the last symbols of all strings, then the symbols before those, and so on."""
-    table = np.full((len(strings), max(map(len, strings)) + 1), _START, np.uint16)
+    table = np.full((len(strings), max(map(len, strings)) + 1), _START, np.uint32)
     for row, string in zip(table, strings):
-        row[: len(string)] = string[::-1] + np.uint16(1)
+        row[: len(string)] = string[::-1] + np.uint32(1)
     numbers = np.cumsum(np.bincount(table.ravel()) > 0) - 1
     symbol_type = np.min_scalar_type(numbers[-1])
     file.seek(0)

@@ -16,6 +16,7 @@ from airtally.llm.anchors import cut
 from airtally.llm.arrays import blocks, flat_bytes, opens_run
 from airtally.llm.collection_bwt import WorkFiles, longest_matches
 from airtally.llm.rows import ROW_KEY
+from airtally.llm.symbols import Bytes, Unit, Words
 
 # The most different fragments that one batch sends to an anchor, and that one transform compares.
 MAX_SENT = 16
@@ -33,15 +34,16 @@ SCHEMA = pa.schema(
 _PLACE = [*ROW_KEY, "start"]
 
 
-def of_texts(texts: pa.Table, length: int, anchor_length: int, with_text: bool) -> pa.Table:
+def of_texts(
+    texts: pa.Table, length: int, anchor_length: int, with_text: bool, unit: Unit = Bytes
+) -> pa.Table:
     """Cut the `text` of documents, or of fragments at their `start`, and pool the result."""
     data, offsets = flat_bytes(texts["text"].combine_chunks())
-    cuts = cut(data, offsets, length, anchor_length)
-
-    def pieces() -> Iterator[memoryview]:
-        return map(data.data.__getitem__, map(slice, cuts.start.tolist(), cuts.end.tolist()))
-
-    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces())), np.int64)
+    symbols = unit(data, offsets)
+    cuts = cut(symbols.hashes, symbols.offsets, length, anchor_length)
+    start, end = symbols.byte_ranges(cuts.start, cuts.end)
+    pieces = _slices(symbols.hashes, cuts.start, cuts.end)
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), np.int64)
     origins = _column(texts, "start") if "start" in texts.column_names else 0
     shift = (origins - offsets[:-1])[cuts.source]
     rows = _replace(
@@ -51,17 +53,21 @@ def of_texts(texts: pa.Table, length: int, anchor_length: int, with_text: bool)
         digest_b=digests[1::2],
         id_hash=_column(texts, "id_hash")[cuts.source],
         text_hash=_column(texts, "text_hash")[cuts.source],
-        start=cuts.start + shift,
-        end=cuts.end + shift,
+        start=start + shift,
+        end=end + shift,
         anchor_at=cuts.anchor_at,
         anchor_length=np.full(len(cuts.source), anchor_length),
         open=np.ones(len(cuts.source), bool),
     )
     if with_text:
-        rows = _replace(rows, text=list(map(bytes, pieces())))
+        rows = _replace(rows, text=list(map(bytes, _slices(data, start, end))))
     return pool(rows, MAX_SENT if anchor_length < length else None)
 
 
+def _slices(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[memoryview]:
+    return map(values.data.__getitem__, map(slice, start.tolist(), end.tolist()))
+
+
 def pool(rows: pa.Table, crowd: int | None, complete: bool = False) -> pa.Table:
     """Let one of several equal open fragments speak for all, and mark the crowded anchors.
 
@@ -95,7 +101,7 @@ def settled(rows: pa.Table) -> pa.Table:
     return _spans(rows.take(first), _column(rows, "start")[first], ends)
 
 
-def compare(rows: pa.Table, length: int, files: WorkFiles) -> pa.Table:
+def compare(rows: pa.Table, unit: Unit, length: int, files: WorkFiles) -> pa.Table:
     """The spans of repeated windows among fragments that stand in the order of their anchors.
 
     An anchor that recurs within one of its fragments cannot be abbreviated. Those are collected
@@ -108,35 +114,39 @@ def compare(rows: pa.Table, length: int, files: WorkFiles) -> pa.Table:
         edges = np.append(np.flatnonzero(opens_run(_column(alike, "anchor"))), len(alike))
         for block in blocks(np.diff(edges), MAX_COMPARED):
             collection = alike[edges[block.start] : edges[block.stop]]
-            found.append(_compare_together(collection, length, files))
+            found.append(_compare_together(collection, unit, length, files))
     return pa.concat_tables(found)
 
 
-def _compare_together(rows: pa.Table, length: int, files: WorkFiles) -> pa.Table:
-    strings = _abbreviated(rows)
-    start, end = _column(rows, "start"), _column(rows, "end")
-    window = length - (end - start - [len(string) for string in strings])
+def _compare_together(rows: pa.Table, unit: Unit, length: int, files: WorkFiles) -> pa.Table:
+    data, offsets = flat_bytes(rows["text"].combine_chunks())
+    symbols = unit(data, offsets)
+    strings = _abbreviated(rows, symbols)
+    window = length - (np.diff(symbols.offsets) - [len(string) for string in strings])
     is_repeated = longest_matches(strings, files) >= window[:, None]
     owner, from_end = np.nonzero(np.diff(is_repeated, append=False, prepend=False))
     owner, nearest, furthest = owner[0::2], from_end[0::2], from_end[1::2] - 1
-    last_end = (end + window)[owner]
-    return _spans(rows.take(owner), last_end - furthest - length, last_end - nearest)
+    last_end = (symbols.offsets[1:] + window)[owner]
+    start, end = symbols.byte_ranges(last_end - furthest - length, last_end - nearest)
+    shift = (_column(rows, "start") - offsets[:-1])[owner]
+    return _spans(rows.take(owner), start + shift, end + shift)
 
 
-def _abbreviated(rows: pa.Table) -> list[np.ndarray]:
-    """The fragments' bytes, with each anchor written as a name of two symbols that no byte is.
+def _abbreviated(rows: pa.Table, symbols: Bytes | Words) -> list[np.ndarray]:
+    """The fragments' symbols, with each anchor written as a name of two symbols that no text has.
 
     Every window holds its whole anchor, so this keeps equal windows equal and others apart, while
-    the transform gets less than half the columns.
+    the transform gets far fewer columns.
     """
     places = _column(rows, "anchor_at")
     names, strings = {}, []
     ends = places + _column(rows, "anchor_length")
-    for text, place, end in zip(rows["text"].to_pylist(), places.tolist(), ends.tolist()):
-        string = np.frombuffer(text, np.uint8)
+    whole = np.split(symbols.numbers, symbols.offsets[1:-1])
+    for string, place, end in zip(whole, places.tolist(), ends.tolist()):
         if place >= 0:
-            high, low = divmod(names.setdefault(text[place:end], len(names)), 16)
-            string = np.concatenate([string[:place], [256 + low, 272 + high], string[end:]])
+            high, low = divmod(names.setdefault(string[place:end].tobytes(), len(names)), 16)
+            name = [symbols.alphabet + low, symbols.alphabet + 16 + high]
+            string = np.concatenate([string[:place], name, string[end:]])
         strings.append(string)
     return strings
 

@@ -10,7 +10,8 @@ passage between them, and each collection gets its own transform:
    collection (`collection_bwt`) tell which of its windows start in two places.
 3. An anchor with too many fragments is cut again by longer anchors, at last by whole windows.
 
-No step gathers a hot passage in one task, and the documents are shuffled once for all three uses.
+Runs of words are found by the same steps, with a word as one symbol (`symbols`). No step gathers a
+hot passage in one task, and the documents are shuffled once for all uses.
 """
 
 import math
@@ -36,6 +37,7 @@ from airtally.llm.fragments import (
     with_texts,
 )
 from airtally.llm.rows import ROW_KEY, id_hash, text_hash
+from airtally.llm.symbols import Bytes, Unit, Words
 from airtally.operators.joins import shuffle_partitions
 from airtally.scratch import new_folder
 from airtally.sources.file_systems import MountedFiles
@@ -49,7 +51,10 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, whole_characters: bool = False
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    whole_characters: bool = False,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Find each byte under a string of `min_bytes` UTF-8 bytes that also starts anywhere else.
 
@@ -58,9 +63,14 @@ def find_repeats(
     bytes as `start` and `end`, and the `kept_bytes` around them; columns of those names are
     replaced. A null text has no bytes and null `kept_bytes`. With `whole_characters`, a character
     that a span covers only in part is kept, so that the kept bytes are valid text.
+
+    With `min_words`, a run of that many words that also starts anywhere else is found too, however
+    few bytes it has and whatever ASCII white space stands between its words.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
     others = F.struct(docs.colRegex("`(?!text$).*`")).alias("row")
     # Sorted, so that a task that runs again sees the same batches and sends its rows the same way.
     placed = (
@@ -68,8 +78,10 @@ def find_repeats(
         .repartition(shuffle_partitions(docs), *ROW_KEY)
         .sortWithinPartitions(*ROW_KEY)
     )
-    spans = _maximal_spans(_repeated_spans(placed, min_bytes))
-    marked = placed.join(spans, ROW_KEY, "left").select(
+    spans = _repeated_spans(placed, Bytes, min_bytes)
+    if min_words is not None:
+        spans = spans.union(_repeated_spans(placed, Words, min_words))
+    marked = placed.join(_maximal_spans(spans), ROW_KEY, "left").select(
         "row",
         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -85,13 +97,16 @@ def find_repeats(
     return trimmed.select(row.alias("row")).select("row.*")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None
+) -> DataFrame:
     """The documents with their repeated passages cut out of `text`, and `n_chars` set to match.
 
     A document that is left with nothing goes. One that was null or empty to begin with stays.
     """
     blanked = F.struct("*").withField("text", F.lit("")).alias("document")
-    found = find_repeats(docs.select("doc_id", "text", blanked), min_bytes, whole_characters=True)
+    texts = docs.select("doc_id", "text", blanked)
+    found = find_repeats(texts, min_bytes, whole_characters=True, min_words=min_words)
     text = F.col("kept_bytes").cast("string")
     document = F.col("document").withField("text", text)
     if "n_chars" in docs.columns:
@@ -101,10 +116,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     return left.select(document.alias("document")).select("document.*")
 
 
-def _repeated_spans(placed: DataFrame, length: int) -> DataFrame:
+def _repeated_spans(placed: DataFrame, unit: Unit, length: int) -> DataFrame:
     """Byte ranges of documents that together cover exactly the repeated windows."""
     partitions, folder = shuffle_partitions(placed), _work_folder(placed)
-    choices = length * 9 // 25 + 1
+    choices = unit.anchor_choices(length)
     coarse, fine = length - choices + 1, length - math.isqrt(choices) + 1
 
     def step(rows: DataFrame, task: Callable[..., Iterator[pa.Table]], *arguments) -> DataFrame:
@@ -118,14 +133,14 @@ def _repeated_spans(placed: DataFrame, length: int) -> DataFrame:
         return rows.repartition(partitions, "anchor").sortWithinPartitions("anchor")
 
     wanted = (
-        step(by_anchor(step(placed, _cut_documents, length, coarse)), _screen)
+        step(by_anchor(step(placed, _cut_documents, unit, length, coarse)), _screen)
         .repartition(partitions, *ROW_KEY)
         .groupBy(*ROW_KEY)
         .agg(F.collect_list(F.struct(*SCHEMA.names)).alias("fragments"))
     )
-    rows = step(placed.join(wanted.hint("merge"), ROW_KEY), _fetch, length, fine)
-    rows = step(by_anchor(rows), _compare, length, folder, length)
-    return step(by_anchor(rows), _compare, length, folder, None)
+    rows = step(placed.join(wanted.hint("merge"), ROW_KEY), _fetch, unit, length, fine)
+    rows = step(by_anchor(rows), _compare, unit, length, folder, length)
+    return step(by_anchor(rows), _compare, unit, length, folder, None)
 
 
 def _work_folder(rows: DataFrame) -> str | None:
@@ -137,11 +152,13 @@ def _work_folder(rows: DataFrame) -> str | None:
     return folder.path
 
 
-def _cut_documents(batches: Batches, length: int, anchor_length: int) -> Iterator[pa.Table]:
+def _cut_documents(
+    batches: Batches, unit: Unit, length: int, anchor_length: int
+) -> Iterator[pa.Table]:
     for batch in batches:
         docs = pa.table(batch.select([*ROW_KEY, "text"])).drop_null()
-        for block in blocks(pc.binary_length(docs["text"]).to_numpy(), _BYTES_AT_ONCE):
-            rows = of_texts(docs[block], length, anchor_length, with_text=False)
+        for block in blocks(pc.binary_length(docs["text"]).to_numpy(), unit.BYTES_AT_ONCE):
+            rows = of_texts(docs[block], length, anchor_length, with_text=False, unit=unit)
             yield settled(rows)
             yield rows.filter(rows["open"])
 
@@ -152,7 +169,7 @@ def _screen(batches: Batches) -> Iterator[pa.Table]:
         yield closed
 
 
-def _fetch(batches: Batches, length: int, finer: int) -> Iterator[pa.Table]:
+def _fetch(batches: Batches, unit: Unit, length: int, finer: int) -> Iterator[pa.Table]:
     for batch in batches:
         # Rows that repeat each other were each handed the fragments of all of them.
         docs = batch.filter(opens_run(*(batch[name].to_numpy() for name in ROW_KEY)))
@@ -161,25 +178,28 @@ def _fetch(batches: Batches, length: int, finer: int) -> Iterator[pa.Table]:
         rivals = with_texts(rows.filter(rows["open"]), docs["text"], source)
         yield settled(rows)
         yield rivals.filter(pc.invert(rivals["crowded"]))
-        yield from _recut(rivals, length, finer)
+        yield from _recut(rivals, unit, length, finer)
 
 
 def _compare(
-    batches: Batches, length: int, folder: str | None, finer: int | None
+    batches: Batches, unit: Unit, length: int, folder: str | None, finer: int | None
 ) -> Iterator[pa.Table]:
     with work_files(folder) as files:
         for rivals, closed in whole_anchors(batches):
             pooled = pool(rivals, finer and MAX_COMPARED, complete=True)
             rivals = pooled.filter(pooled["open"])
-            found = compare(rivals.filter(pc.invert(rivals["crowded"])), length, files)
+            found = compare(rivals.filter(pc.invert(rivals["crowded"])), unit, length, files)
             yield settled(pa.concat_tables([closed, pooled, found]))
-            yield from _recut(rivals, length, finer)
+            yield from _recut(rivals, unit, length, finer)
 
 
-def _recut(rivals: pa.Table, length: int, anchor_length: int | None) -> Iterator[pa.Table]:
+def _recut(
+    rivals: pa.Table, unit: Unit, length: int, anchor_length: int | None
+) -> Iterator[pa.Table]:
     crowded = rivals.filter(rivals["crowded"])
     for at in range(0, len(crowded), _RECUT_AT_ONCE):
-        rows = of_texts(crowded.slice(at, _RECUT_AT_ONCE), length, anchor_length, with_text=True)
+        some = crowded.slice(at, _RECUT_AT_ONCE)
+        rows = of_texts(some, length, anchor_length, with_text=True, unit=unit)
         yield settled(rows)
         yield rows.filter(rows["open"])
 

@@ -16,6 +16,9 @@ from airtally.llm.simhash import drop_near_duplicates
 from airtally.llm.toxicity import drop_toxic
 from airtally.scratch import store
 
+# Fifty words of ordinary prose are a passage, though they seldom reach the limit in bytes.
+PASSAGE_WORDS = 50
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents, with the insults learned from the corpus's labelled ones."""
@@ -34,7 +37,7 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages, and drop the documents that consist of nothing else."""
-    return remove_repeats(docs)
+    return remove_repeats(docs, min_words=PASSAGE_WORDS)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

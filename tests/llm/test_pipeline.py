@@ -48,5 +48,15 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, corpus):
     assert sequence_lengths(packed)
 
 
+def test_a_shared_passage_of_many_words_in_few_bytes_is_cut_out(spark):
+    words = [f"w{number}" for number in range(100)]
+    passage, phrase = " ".join(words[:51]), " ".join(words[51:])
+    assert len(passage.encode()) < 400
+    untouched = [(3, f"e {phrase} f"), (4, f"g {phrase} h")]
+    docs = documents(spark, [(1, f"a {passage} b"), (2, f"c\n{passage}"), *untouched])
+    left = corpus_pipeline.suffix_array_dedup(spark, docs, "")
+    assert bag(left.select("doc_id", "text")) == Counter([(1, "a  b"), (2, "c\n"), *untouched])
+
+
 def test_no_documents_give_no_pieces(spark, corpus):
     assert tuples(corpus_pipeline.run(spark, corpus([]))) == []

@@ -110,6 +110,39 @@ def test_a_passage_in_most_documents_is_spread_and_still_exact(spark, configure)
     assert found(spark, docs, 400) == Counter(brute_force(docs, 400))
 
 
+def spans_with_words(docs, min_bytes, min_words):
+    def runs(text):
+        words = list(re.finditer(rb"\S+", (text or "").encode()))
+        spelled = [word[0] for word in words]
+        for at, last in enumerate(words[min_words - 1 :]):
+            yield b" ".join(spelled[at : at + min_words]), words[at].start(), last.end()
+
+    seen = Counter(run for _, text in docs for run, _, _ in runs(text))
+    for (_, text), (doc_id, size, spans, _) in zip(docs, brute_force(docs, min_bytes)):
+        covered = bytearray(size)
+        for start, end in [*spans, *(span for run, *span in runs(text) if seen[run] > 1)]:
+            covered[start:end] = b"x" * (end - start)
+        yield doc_id, tuple(run.span() for run in re.finditer(b"x+", covered))
+
+
+@pytest.mark.parametrize("min_words", [1, 12, 50])
+def test_runs_of_words_equal_brute_force(spark, min_words):
+    choose, hot = random.Random(min_words), prose("hot", 60).split()
+
+    def spaced(words):
+        return "".join(choose.choice([" ", " ", "\n", "\t\r\n"]) + word for word in words).strip()
+
+    texts = [
+        *(spaced(choose.choices(["a", "aä"], [5, 1], k=n % 90)) for n in range(300)),
+        *(f"{prose(n, 20)} {spaced(hot[: 45 + n % 16])} {prose(-n, n % 3)}" for n in range(600)),
+    ]
+    docs = ODD_DOCS + list(enumerate(texts, 20))
+    rows = find_repeats(documents(spark, docs), min_words=min_words).collect()
+    assert Counter((row.doc_id, tuple(map(tuple, row.spans))) for row in rows) == Counter(
+        spans_with_words(docs, 400, min_words)
+    )
+
+
 def test_a_row_that_is_repeated_many_times_loses_all_its_text(spark):
     text = prose(1, 600)
     size = len(text.encode())
