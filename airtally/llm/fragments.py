@@ -31,7 +31,13 @@ SCHEMA = pa.schema(
     ]
 )
 
+# Fragments without their text, in the form in which most of them are shuffled.
+PACKED = pa.schema(
+    [(name, pa.int64()) for name in (*ROW_KEY, "anchor", "digest_a", "digest_b", "low", "high")]
+)
+
 _PLACE = [*ROW_KEY, "start"]
+_FLAGS = ("repeated", "open", "crowded")
 
 
 def of_texts(
@@ -158,7 +164,43 @@ def with_texts(rows: pa.Table, texts: pa.Array, source: np.ndarray) -> pa.Table:
     return _replace(rows, text=[data[start:end].tobytes() for start, end in zip(starts, ends)])
 
 
-def whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Table]]:
+def packed(rows: pa.Table) -> pa.Table:
+    """Fragments without text as `PACKED` rows, laid out so that a shuffle compresses them well.
+
+    The fragments of a document follow each other, and so do the low bytes of a row's small numbers.
+    """
+    rows = _sorted(rows, "text_hash")
+    start, end = _column(rows, "start"), _column(rows, "end")
+    flags = sum(_column(rows, name) << bit for bit, name in enumerate(_FLAGS))
+    state = _column(rows, "anchor_length") << len(_FLAGS) | flags
+    numbers = np.column_stack([start, end - start, _column(rows, "anchor_at"), state])
+    low, high = _transposed(numbers.astype("<i4")).view("<i8").T
+    return pa.table([*rows.select(PACKED.names[:-2]).columns, low, high], schema=PACKED)
+
+
+def unpacked(rows: pa.RecordBatch | pa.Table) -> pa.Table:
+    """The fragments that were `packed`."""
+    halves = np.column_stack([_column(rows, "low"), _column(rows, "high")])
+    start, size, anchor_at, state = _transposed(halves.astype("<i8")).view("<i4").T
+    return _replace(
+        _blank(len(rows)),
+        **{name: rows[name] for name in PACKED.names[:-2]},
+        **{name: state >> bit & 1 == 1 for bit, name in enumerate(_FLAGS)},
+        start=start,
+        end=start + size,
+        anchor_at=anchor_at,
+        anchor_length=state >> len(_FLAGS),
+    )
+
+
+def _transposed(numbers: np.ndarray) -> np.ndarray:
+    """The 16 bytes of each row, written as a square and read by columns."""
+    return numbers.view(np.uint8).reshape(-1, 4, 4).transpose(0, 2, 1).reshape(-1, 16)
+
+
+def whole_anchors(
+    batches: Iterator[pa.RecordBatch | pa.Table],
+) -> Iterator[tuple[pa.Table, pa.Table]]:
     """Regroup batches sorted by anchor so that none is split, as open rows and closed rows."""
 
     def apart(rows: pa.Table) -> tuple[pa.Table, pa.Table]:

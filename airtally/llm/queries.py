@@ -21,6 +21,9 @@ from airtally.scratch import store
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 
+# Fifty words of ordinary prose are a passage, though they seldom reach the limit in bytes.
+PASSAGE_WORDS = 50
+
 NEIGHBOURS = 5
 QUERY_EVERY = 50
 
@@ -60,14 +63,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeated passages, and a digest of the rest."""
+    """How much of each document lies in repeated passages of 400 bytes, and a digest of the rest.
+
+    Repeated runs of fifty words, of any size in bytes, are measured in columns of their own.
+    """
+    docs = corpus.documents(spark, folder).select("doc_id", "text")
     kept = F.coalesce("kept_bytes", F.lit(b""))
-    return find_repeats(corpus.documents(spark, folder).select("doc_id", "text")).select(
+    in_word_runs = F.aggregate("word_spans", F.lit(0), lambda n, span: n + (span.end - span.start))
+    return find_repeats(docs, min_words=PASSAGE_WORDS, words_apart=True).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length(kept)).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(kept, 256).alias("kept_sha256"),
+        in_word_runs.cast("long").alias("n_repeated_word_bytes"),
+        F.size("word_spans").cast("long").alias("n_repeated_word_spans"),
     )
 
 

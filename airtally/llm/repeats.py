@@ -28,11 +28,14 @@ from airtally.llm.arrays import blocks, opens_run
 from airtally.llm.collection_bwt import work_files
 from airtally.llm.fragments import (
     MAX_COMPARED,
+    PACKED,
     SCHEMA,
     compare,
     of_texts,
+    packed,
     pool,
     settled,
+    unpacked,
     whole_anchors,
     with_texts,
 )
@@ -48,6 +51,7 @@ _BYTES_AT_ONCE = 1 << 23
 _RECUT_AT_ONCE = 1 << 11
 
 Batches = Iterator[pa.RecordBatch]
+Task = Callable[..., Iterator[pa.Table]]
 
 
 def find_repeats(
@@ -55,6 +59,7 @@ def find_repeats(
     min_bytes: int = MIN_BYTES,
     whole_characters: bool = False,
     min_words: int | None = None,
+    words_apart: bool = False,
 ) -> DataFrame:
     """Find each byte under a string of `min_bytes` UTF-8 bytes that also starts anywhere else.
 
@@ -65,12 +70,15 @@ def find_repeats(
     that a span covers only in part is kept, so that the kept bytes are valid text.
 
     With `min_words`, a run of that many words that also starts anywhere else is found too, however
-    few bytes it has and whatever ASCII white space stands between its words.
+    few bytes it has and whatever ASCII white space stands between its words. With `words_apart`,
+    such runs are listed as `word_spans`, and `spans` and `kept_bytes` follow `min_bytes` alone.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     if min_words is not None and min_words < 1:
         raise ValueError("min_words must be positive")
+    if words_apart and min_words is None:
+        raise ValueError("words_apart needs min_words")
     others = F.struct(docs.colRegex("`(?!text$).*`")).alias("row")
     # Sorted, so that a task that runs again sees the same batches and sends its rows the same way.
     placed = (
@@ -78,23 +86,25 @@ def find_repeats(
         .repartition(shuffle_partitions(docs), *ROW_KEY)
         .sortWithinPartitions(*ROW_KEY)
     )
-    spans = _repeated_spans(placed, Bytes, min_bytes)
-    if min_words is not None:
-        spans = spans.union(_repeated_spans(placed, Words, min_words))
-    marked = placed.join(_maximal_spans(spans), ROW_KEY, "left").select(
+    found = {"spans": _repeated_spans(placed, Bytes, min_bytes)}
+    if words_apart:
+        found["word_spans"] = _repeated_spans(placed, Words, min_words)
+    elif min_words is not None:
+        found["spans"] = found["spans"].union(_repeated_spans(placed, Words, min_words))
+    joined = placed
+    for name, spans in found.items():
+        joined = joined.join(_maximal_spans(spans, name), ROW_KEY, "left")
+    marked = joined.select(
         "row",
         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.coalesce("spans", F.array()).alias("spans"),
+        *(F.coalesce(name, F.array()).alias(name) for name in found),
         "text",
     )
     trimmed = marked.mapInArrow(partial(_remove_spans, whole_characters), marked.schema)
-    row = (
-        F.col("row")
-        .withField("n_bytes", F.col("n_bytes"))
-        .withField("spans", F.col("spans"))
-        .withField("kept_bytes", F.col("text"))
-    )
-    return trimmed.select(row.alias("row")).select("row.*")
+    row = F.col("row")
+    for name in ("n_bytes", *found):
+        row = row.withField(name, F.col(name))
+    return trimmed.select(row.withField("kept_bytes", F.col("text")).alias("row")).select("row.*")
 
 
 def remove_repeats(
@@ -122,21 +132,22 @@ def _repeated_spans(placed: DataFrame, unit: Unit, length: int) -> DataFrame:
     choices = unit.anchor_choices(length)
     coarse, fine = length - choices + 1, length - math.isqrt(choices) + 1
 
-    def step(rows: DataFrame, task: Callable[..., Iterator[pa.Table]], *arguments) -> DataFrame:
+    def step(rows: DataFrame, task: Task, *arguments, schema: pa.Schema = SCHEMA) -> DataFrame:
         def fragments(batches: Batches) -> Batches:
             for table in task(batches, *arguments):
                 yield from table.to_batches()
 
-        return rows.mapInArrow(fragments, from_arrow_schema(SCHEMA))
+        return rows.mapInArrow(fragments, from_arrow_schema(schema))
 
     def by_anchor(rows: DataFrame) -> DataFrame:
         return rows.repartition(partitions, "anchor").sortWithinPartitions("anchor")
 
+    without_text = step(placed, _cut_documents, unit, length, coarse, schema=PACKED)
     wanted = (
-        step(by_anchor(step(placed, _cut_documents, unit, length, coarse)), _screen)
+        step(by_anchor(without_text), _screen, schema=PACKED)
         .repartition(partitions, *ROW_KEY)
         .groupBy(*ROW_KEY)
-        .agg(F.collect_list(F.struct(*SCHEMA.names)).alias("fragments"))
+        .agg(F.collect_list(F.struct(*PACKED.names)).alias("fragments"))
     )
     rows = step(placed.join(wanted.hint("merge"), ROW_KEY), _fetch, unit, length, fine)
     rows = step(by_anchor(rows), _compare, unit, length, folder, length)
@@ -159,21 +170,21 @@ def _cut_documents(
         docs = pa.table(batch.select([*ROW_KEY, "text"])).drop_null()
         for block in blocks(pc.binary_length(docs["text"]).to_numpy(), unit.BYTES_AT_ONCE):
             rows = of_texts(docs[block], length, anchor_length, with_text=False, unit=unit)
-            yield settled(rows)
-            yield rows.filter(rows["open"])
+            yield packed(pa.concat_tables([settled(rows), rows.filter(rows["open"])]))
 
 
 def _screen(batches: Batches) -> Iterator[pa.Table]:
-    for rivals, closed in whole_anchors(batches):
-        yield pool(rivals, MAX_COMPARED, complete=True)
-        yield closed
+    for rivals, closed in whole_anchors(map(unpacked, batches)):
+        pooled = pool(rivals, MAX_COMPARED, complete=True)
+        decided = settled(pooled.filter(pc.invert(pooled["open"])))
+        yield packed(pa.concat_tables([closed, decided, pooled.filter(pooled["open"])]))
 
 
 def _fetch(batches: Batches, unit: Unit, length: int, finer: int) -> Iterator[pa.Table]:
     for batch in batches:
         # Rows that repeat each other were each handed the fragments of all of them.
         docs = batch.filter(opens_run(*(batch[name].to_numpy() for name in ROW_KEY)))
-        rows = pa.Table.from_struct_array(docs["fragments"].flatten()).cast(SCHEMA)
+        rows = unpacked(pa.Table.from_struct_array(docs["fragments"].flatten()))
         source = pc.list_parent_indices(docs["fragments"]).filter(rows["open"]).to_numpy()
         rivals = with_texts(rows.filter(rows["open"]), docs["text"], source)
         yield settled(rows)
@@ -204,7 +215,7 @@ def _recut(
         yield rows.filter(rows["open"])
 
 
-def _maximal_spans(spans: DataFrame) -> DataFrame:
+def _maximal_spans(spans: DataFrame, name: str) -> DataFrame:
     in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -215,7 +226,7 @@ def _maximal_spans(spans: DataFrame) -> DataFrame:
         .groupBy(*ROW_KEY, "run")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
         .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+        .agg(F.sort_array(F.collect_list("span")).alias(name))
     )
 
 

@@ -10,15 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.llm import corpus
 from airtally.llm.exact_dedup import drop_exact_duplicates
-from airtally.llm.queries import corpus_insults, packing_plan
+from airtally.llm.queries import PASSAGE_WORDS, corpus_insults, packing_plan
 from airtally.llm.repeats import remove_repeats
 from airtally.llm.simhash import drop_near_duplicates
 from airtally.llm.toxicity import drop_toxic
 from airtally.scratch import store
 
-# Fifty words of ordinary prose are a passage, though they seldom reach the limit in bytes.
-PASSAGE_WORDS = 50
-
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents, with the insults learned from the corpus's labelled ones."""

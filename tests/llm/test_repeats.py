@@ -7,6 +7,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,14 +70,26 @@ def test_each_window_is_in_one_fragment_and_equal_ones_share_an_anchor(texts, an
     ]
 
 
+@pytest.mark.parametrize("count", [0, 1, 200])
+def test_fragments_are_the_same_after_packing(count):
+    choose = random.Random(count)
+
+    def fragment(number):
+        hashes = [choose.randrange(-(2**63), 2**63) for _ in range(4)]
+        extent = sorted(choose.choices([0, 255, 256, 70_000, 2**31 - 1], k=2))
+        anchor = choose.choice([-1, 0, 144, 70_000]), choose.choice([0, 256, 70_000])
+        flags = choose.choices([False, True], k=3)
+        return dict(zip(fragments.SCHEMA.names, [*hashes, number, *extent, *anchor, *flags]))
+
+    rows = pa.Table.from_pylist([fragment(n) for n in range(count)], fragments.SCHEMA)
+    assert fragments.unpacked(fragments.packed(rows)) == rows
+
+
 def test_the_sample_equals_brute_force_with_one_shuffle_of_the_texts(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows = queries.repeated_passages(spark, folder)
     assert final_plan(rows).count("FileScan") == 1
-    assert Counter(map(tuple, rows.collect())) == Counter(
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(sample_documents(folder), 400)
-    )
+    assert Counter(map(tuple, rows.collect())) == Counter(passage_report(sample_documents(folder)))
 
 
 def test_odd_rows_and_lengths_around_the_limit_equal_brute_force(spark):
@@ -143,6 +156,43 @@ def test_runs_of_words_equal_brute_force(spark, min_words):
     )
 
 
+def word_spans(docs, min_words):
+    beyond_any_text = max(len((text or "").encode()) for _, text in docs) + 1
+    return [spans for _, spans in spans_with_words(docs, beyond_any_text, min_words)]
+
+
+def passage_report(docs):
+    for (doc_id, size, spans, kept), runs in zip(brute_force(docs, 400), word_spans(docs, 50)):
+        removal = size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        yield doc_id, size, *removal, sum(end - start for start, end in runs), len(runs)
+
+
+def test_fifty_repeated_words_under_the_byte_limit_are_reported_but_not_removed(spark, tmp_path):
+    fifty, too_few = (" ".join(f"{size}w{n}" for n in range(size)) for size in (50, 49))
+    texts = [f"{mark} {shared} {mark}" for shared in (fifty, too_few) for mark in "ab"]
+    pq.write_table(pa.table({"doc_id": range(4), "text": texts}), tmp_path / "documents.parquet")
+    runs = [(len(fifty), 1)] * 2 + [(0, 0)] * 2
+    assert bag(queries.repeated_passages(spark, str(tmp_path))) == Counter(
+        (n, len(text), 0, 0, hashlib.sha256(text.encode()).hexdigest(), *runs[n])
+        for n, text in enumerate(texts)
+    )
+
+
+def test_runs_of_words_listed_apart_equal_brute_force_on_odd_rows(spark):
+    shared = prose("shared", 55)
+    docs = [*ODD_DOCS, (20, f"{shared} and {shared}"), (None, shared.replace(" ", "\n"))]
+    rows = find_repeats(documents(spark, docs), min_words=50, words_apart=True).collect()
+    assert Counter(
+        (
+            (row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), row.kept_bytes or b""),
+            tuple(map(tuple, row.word_spans)),
+        )
+        for row in rows
+    ) == Counter(zip(brute_force(docs, 400), word_spans(docs, 50)))
+    with pytest.raises(ValueError, match="min_words"):
+        find_repeats(documents(spark, docs), words_apart=True)
+
+
 def test_a_row_that_is_repeated_many_times_loses_all_its_text(spark):
     text = prose(1, 600)
     size = len(text.encode())
